@@ -3,18 +3,26 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartload.days import Days
 from cartload.session import run_together
 from cartload.sources import storage
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def distinct_days(rows: DataFrame, by: str) -> set[date | None]:
+    """The distinct values of a date column; the calendar bounds how many are collected."""
+    return {row[by] for row in rows.select(by).distinct().collect()}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -80,11 +88,20 @@ class Warehouse:
         """Replace the `dt` partitions of independent tables side by side. One that fails does not stop the others."""
         run_together(self.spark, {name: partial(self.replace_partitions, name, rows) for name, rows in tables.items()})
 
-    def vacate(self, name: str, by: str, days: Iterable[date]) -> None:
-        """Leave date partitions without rows, for when their last row has moved elsewhere."""
-        for day in days:
-            nothing = self.spark.createDataFrame([], self.read(name).drop(by).schema).limit(0)
-            self._overwrite(nothing, "static").save(f"{self.path(name)}/{by}={day}")
+    def replace_keys(self, name: str, keys: DataFrame, rows: DataFrame, by: str) -> None:
+        """Replace the stored rows that match `keys` with `rows`, which may lie in other date partitions.
+
+        Only partitions that lose or gain a row are rewritten. `keys` and `rows` are read more than once.
+        """
+        stored = self.read(name)
+        touched = distinct_days(stored.join(keys, keys.columns, "semi").select(by).union(rows.select(by)), by)
+        in_touched = F.col(by).isin(list(touched - {None})) | (F.col(by).isNull() & (None in touched))
+        merged = storage.materialize(stored.where(in_touched).join(keys, keys.columns, "anti").unionByName(rows))
+        self.replace_partitions(name, merged, by)
+        # A dynamic overwrite skips a partition that has lost its last row.
+        for emptied in touched - distinct_days(merged, by):
+            folder = f"{self.path(name)}/{by}={emptied or _NULL_PARTITION}"
+            self._overwrite(merged.drop(by).limit(0), "static").save(folder)
 
     def publish(self, *names: str) -> None:
         """Make stored tables available to `spark.sql` under their names."""
