@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from cartload.functions.amounts import total
 from cartload.operators.joins import enrich
 from cartload.operators.ordering import in_sequence
-from cartload.sources.storage import materialize
+from cartload.sources.storage import cached, materialize
 
 _COUNTS = ("support", "predicted_count", "correct_count")
 _SCORES = {
@@ -22,19 +21,14 @@ _SCORES = {
 }
 
 
-@contextmanager
-def training_set(rows: DataFrame, key: str, rows_per_task: int = 100_000) -> Iterator[DataFrame]:
+def training_set(rows: DataFrame, key: str, rows_per_task: int = 100_000) -> AbstractContextManager[DataFrame]:
     """Cache rows in partitions and an order that depend only on their unique `key`, so a seeded fit repeats.
 
     The cache is filled from shared storage, from which a lost executor's part is cheaply read again.
     """
     stored = materialize(rows)
     tasks = max(1, math.ceil(stored.count() / rows_per_task))
-    cached = stored.repartition(tasks, key).sortWithinPartitions(key).persist()
-    try:
-        yield cached
-    finally:
-        cached.unpersist()
+    return cached(stored.repartition(tasks, key).sortWithinPartitions(key))
 
 
 def stratified_holdout(rows: DataFrame, label: str, key: str, fraction: float) -> DataFrame:
