@@ -50,8 +50,8 @@ def clock_text(millis: ColumnOrName, offset_ms: int = BUSINESS_OFFSET_MS) -> Col
 
 def parse_clock(text: ColumnOrName, offset_ms: int = BUSINESS_OFFSET_MS) -> Column:
     """Epoch milliseconds of a text that is exactly a real `yyyy-MM-dd HH:mm:ss` time, else null."""
-    clock = if_matches(text, r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d").try_cast("timestamp_ntz")
-    return F.timestamp_diff("MILLISECOND", F.expr(_EPOCH_CLOCK), clock) - offset_ms
+    clock = if_matches(text, r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d")
+    return F.unix_millis(F.concat(clock, F.lit("Z")).try_cast("timestamp")) - offset_ms
 
 
 def parse_compact_clock(text: ColumnOrName, offset_ms: int = BUSINESS_OFFSET_MS) -> Column:

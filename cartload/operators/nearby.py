@@ -98,7 +98,9 @@ def join_candidates(anchors: DataFrame, partner: Partner) -> DataFrame:
     real = partner.packed().selectExpr("*", f"timestamp_millis({partner.name}.ts_ms) AS event_time")
     if not partner.optional:
         return real
-    return stack(real, anchors.selectExpr(*partner.on, "timestamp_millis(ts_ms) AS event_time"))
+    # In a micro-batch without anchors only the real rows remain, and the join state must still allow for nulls.
+    nullable = real.withColumn(partner.name, F.expr(f"if(event_time IS NULL, NULL, {partner.name})"))
+    return stack(nullable, anchors.selectExpr(*partner.on, "timestamp_millis(ts_ms) AS event_time"))
 
 
 def attach(anchors: DataFrame, partners: Sequence[Partner]) -> DataFrame:

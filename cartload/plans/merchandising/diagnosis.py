@@ -13,6 +13,7 @@ from cartload.functions.amounts import extended_price, rounded_ratio
 from cartload.functions.columns import first_match
 from cartload.operators.joins import enrich
 from cartload.operators.ordering import exact_percentiles
+from cartload.sources.inputs import Inputs
 from cartload.sources.warehouse import Warehouse
 
 # The lowest platform score of each grade; anything lower, or no score, is D.
@@ -88,9 +89,9 @@ def competitiveness(products: DataFrame, benchmarks: DataFrame, weights: Mapping
     return indexes.withColumn("total_score", sum(F.col(f"{index}_index") * weight for index, weight in weights.items()))
 
 
-def load_layered(products: DataFrame, warehouse: Warehouse, weights: Mapping[str, float] = INDEX_WEIGHTS) -> None:
+def load_layered(inputs: Inputs, warehouse: Warehouse, weights: Mapping[str, float] = INDEX_WEIGHTS) -> None:
     """Replace the diagnosis tables layer by layer, each reading the stored one below it."""
-    clean = warehouse.replace("product_graded", graded(products.where("product_id IS NOT NULL")))
+    clean = warehouse.replace("product_graded", graded(inputs.read("product_data").where("product_id IS NOT NULL")))
     middle = warehouse.replace_all(
         {"product_value_ratio": value_ratios(clean), "category_benchmark": category_benchmarks(clean)}
     )
@@ -102,8 +103,9 @@ def load_layered(products: DataFrame, warehouse: Warehouse, weights: Mapping[str
     )
 
 
-def load_direct(products: DataFrame, warehouse: Warehouse, weights: Mapping[str, float] = INDEX_WEIGHTS) -> None:
+def load_direct(inputs: Inputs, warehouse: Warehouse, weights: Mapping[str, float] = INDEX_WEIGHTS) -> None:
     """Replace the dashboard's sorted lists straight from the input, rows without a product id included."""
+    products = inputs.read("product_data")
     rows = with_visit_conversion(with_price_band(graded(products))).select(
         "product_id", "data_date", "grade", "total_amount", "price_band", "sales_volume", "visit_sales_rate"
     )

@@ -21,14 +21,14 @@ def _offer_tables(spark: SparkSession, data_dir: str) -> offers.OfferTables:
 def product_diagnosis_layered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the layered diagnosis; return graded products with their value ratios and tag."""
     warehouse = Warehouse.scratch(spark)
-    diagnosis.load_layered(Inputs(spark, data_dir).read("product_data"), warehouse)
+    diagnosis.load_layered(Inputs(spark, data_dir), warehouse)
     return warehouse.read("product_value_tag")
 
 
 def product_diagnosis_direct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the direct diagnosis; return each product's grade, revenue, price band and visit conversion."""
     warehouse = Warehouse.scratch(spark)
-    diagnosis.load_direct(Inputs(spark, data_dir).read("product_data"), warehouse)
+    diagnosis.load_direct(Inputs(spark, data_dir), warehouse)
     return warehouse.read("product_by_revenue")
 
 

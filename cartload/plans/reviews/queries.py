@@ -10,8 +10,8 @@ from cartload.sources.warehouse import Warehouse
 
 
 def _tagged_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    tags.mine_tags(inputs.read("product_reviews"), inputs.master(), warehouse)
+    warehouse = Warehouse.scratch(spark)
+    tags.mine_tags(Inputs(spark, data_dir), warehouse)
     return warehouse
 
 

@@ -11,7 +11,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartload.operators.joins import stack
@@ -19,6 +19,7 @@ from cartload.operators.training import classification_report, stratified_holdou
 from cartload.plans.reviews import features
 from cartload.session import run_together
 from cartload.sources.csv_files import read_csv
+from cartload.sources.inputs import Inputs
 from cartload.sources.master import MasterData
 from cartload.sources.storage import materialize, read_text, write_text
 from cartload.sources.warehouse import Warehouse
@@ -100,12 +101,6 @@ class RatingModel:
         return cls(read_text(folder.spark, folder.path("name.txt")), encoder, PipelineModel.load(folder.path("learner")))
 
 
-def read_review_csv(spark: SparkSession, train_path: str, test_path: str) -> DataFrame:
-    """Reviews from a training and a test CSV export, told apart by `dataset`."""
-    files = {"train": train_path, "test": test_path}
-    return stack(*(read_csv(spark, path, REVIEW_CSV_SCHEMA).withColumn("dataset", F.lit(name)) for name, path in files.items()))
-
-
 def with_split(reviews: DataFrame) -> DataFrame:
     """Mark test reviews 'test', and rated training reviews 'fit' or, for a fifth of each rating, 'valid'."""
     rated = reviews.where(f"dataset = 'train' AND {_IS_RATED}").select("review_id", "rating")
@@ -155,6 +150,15 @@ def train_rating_model(reviews: DataFrame, master: MasterData, warehouse: Wareho
     return stored
 
 
+def train_from_csv(inputs: Inputs, warehouse: Warehouse, train_csv: str, test_csv: str) -> DataFrame:
+    """Train, choose, save and apply the rating model on a training and a test CSV export of `REVIEW_CSV_SCHEMA`."""
+    exports = (
+        read_csv(inputs.spark, path, REVIEW_CSV_SCHEMA).withColumn("dataset", F.lit(dataset))
+        for dataset, path in {"train": train_csv, "test": test_csv}.items()
+    )
+    return train_rating_model(stack(*exports), inputs.master(), warehouse)
+
+
 def star_report(predictions: DataFrame) -> DataFrame:
     """Precision, recall, F1 and support per star on the rated test reviews. Stars that never occur get zeros."""
     counts = f"split = 'test' AND {_IS_RATED}"

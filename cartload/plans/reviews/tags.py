@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cartload.operators.training import classification_report, training_set
 from cartload.plans.reviews import features
 from cartload.session import run_together
-from cartload.sources.master import MasterData
+from cartload.sources.inputs import Inputs
 from cartload.sources.storage import read_text, write_text
 from cartload.sources.warehouse import Warehouse
 
@@ -75,14 +75,13 @@ class Tagger:
         return cls(json.loads(read_text(folder.spark, folder.path("tags.json"))), PipelineModel.load(folder.path("pipeline")))
 
 
-def mine_tags(
-    reviews: DataFrame, master: MasterData, warehouse: Warehouse, learner: Callable[..., Estimator] = SPARSE_LOGISTIC
-) -> None:
+def mine_tags(inputs: Inputs, warehouse: Warehouse, learner: Callable[..., Estimator] = SPARSE_LOGISTIC) -> None:
     """Train on tagged training reviews, save the tagger and tag the test reviews with the saved copy.
 
     Replaces the folder `tag_model` and the tables `tag_prediction` and `tag_report`.
     """
-    reviews = features.worded(reviews.where("dataset = 'test' OR (dataset = 'train' AND tags IS NOT NULL)"), master)
+    usable = inputs.read("product_reviews").where("dataset = 'test' OR (dataset = 'train' AND tags IS NOT NULL)")
+    reviews = features.worded(usable, inputs.master())
     folder = Warehouse(warehouse.spark, warehouse.path("tag_model"))
     Tagger.fit(reviews.where("dataset = 'train'"), learner).save(folder)
     decisions = Tagger.load(folder).predict(reviews.where("dataset = 'test'"))

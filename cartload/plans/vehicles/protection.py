@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartload.functions.privacy import decrypt, encrypt
+from cartload.sources.inputs import Inputs
 from cartload.sources.warehouse import Warehouse
 
 SECRET_COLUMNS = {"vehicleno": "plate_cipher", "data_hex": "payload_cipher"}
@@ -24,9 +25,9 @@ def decrypt_column(rows: DataFrame, cipher: str, clear: str, key: bytes) -> Data
     return rows.withColumn(clear, decrypt(cipher, key)).withColumn("outcome", F.expr(outcome))
 
 
-def store_encrypted(messages: DataFrame, warehouse: Warehouse, key: bytes) -> DataFrame:
+def store_encrypted(inputs: Inputs, warehouse: Warehouse, key: bytes) -> DataFrame:
     """Replace `vehicle_message_encrypted` with each message once, without clear plate or payload."""
-    protected = encrypt_columns(messages.dropDuplicates(["message_id"]), SECRET_COLUMNS, key)
+    protected = encrypt_columns(inputs.read("vehicle_messages").dropDuplicates(["message_id"]), SECRET_COLUMNS, key)
     return warehouse.replace("vehicle_message_encrypted", protected)
 
 

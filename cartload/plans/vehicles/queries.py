@@ -24,6 +24,6 @@ def hex_payload_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_column_encryption(spark: SparkSession, data_dir: str, key: bytes = DEMONSTRATION_KEY) -> DataFrame:
     """Store the messages with plate and payload encrypted; return the encrypted values and their sizes."""
-    stored = protection.store_encrypted(Inputs(spark, data_dir).read("vehicle_messages"), Warehouse.scratch(spark), key)
+    stored = protection.store_encrypted(Inputs(spark, data_dir), Warehouse.scratch(spark), key)
     ciphers = protection.SECRET_COLUMNS.values()
     return stored.selectExpr("message_id", *ciphers, *(f"int(length({name}) / 2) AS {name}_bytes" for name in ciphers))

@@ -10,6 +10,8 @@ from cartload.functions.columns import if_matches
 from cartload.functions.geodesy import distance_metres
 from cartload.functions.wide_numbers import hex_to_decimal, shift_point
 from cartload.operators.ordering import in_sequence
+from cartload.sources.inputs import Inputs
+from cartload.sources.warehouse import Warehouse
 
 WORD_DIGITS = 64
 WORD_SCALE = 18
@@ -47,3 +49,11 @@ def payload_words(messages: DataFrame) -> DataFrame:
         "message_id", "pos", F.concat(F.lit("0x"), "word").alias("word_hex"), hex_to_decimal("word").alias("word_decimal")
     )
     return numbers.withColumn("word_scaled", shift_point("word_decimal", WORD_SCALE))
+
+
+def load_telemetry(inputs: Inputs, warehouse: Warehouse) -> None:
+    """Replace the tables of daily mileage and of payload words."""
+    messages = inputs.read("vehicle_messages")
+    warehouse.replace_all(
+        {"vehicle_mileage": daily_mileage(usable_fixes(messages)), "vehicle_payload_word": payload_words(messages)}
+    )

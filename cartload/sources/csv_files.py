@@ -22,4 +22,6 @@ def read_csv(spark: SparkSession, path: str, schema: str, multiline: bool = True
 
     Fields may hold line breaks unless `multiline` is off; Spark then reads each file in one task, so keep them small.
     """
-    return spark.read.schema(schema).options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
+    # With the default null marker, the empty text, a quoted "" would be read as null too.
+    options = {**_DIALECT, "multiLine": multiline, "enforceSchema": False, "nullValue": "\0"}
+    return spark.read.schema(schema).options(**options).csv(path)

@@ -12,6 +12,7 @@ from cartload.functions.amounts import total
 from cartload.functions.clock import day_of_millis
 from cartload.functions.columns import first_match
 from cartload.session import run_together
+from cartload.sources.inputs import Inputs
 from cartload.sources.json_text import parse_objects
 from cartload.sources.storage import cached
 from cartload.sources.stream_table import StreamTable
@@ -89,8 +90,8 @@ def hash_bucket(key: str, buckets: int = HASH_BUCKETS, hot_keys: Mapping[str, in
 
 
 def store_bucketed(
-    log: DataFrame, warehouse: Warehouse, buckets: int = HASH_BUCKETS, hot_keys: Mapping[str, int] = HOT_KEY_BUCKETS
+    inputs: Inputs, warehouse: Warehouse, buckets: int = HASH_BUCKETS, hot_keys: Mapping[str, int] = HOT_KEY_BUCKETS
 ) -> DataFrame:
     """Replace `log_by_device` with the log in one folder per bucket. A large bucket is written by many tasks."""
-    bucketed = log.withColumn("bucket", hash_bucket("device_key", buckets, hot_keys))
+    bucketed = inputs.read("app_log").withColumn("bucket", hash_bucket("device_key", buckets, hot_keys))
     return warehouse.replace("log_by_device", bucketed.hint("rebalance", "bucket"), "bucket")

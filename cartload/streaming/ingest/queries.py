@@ -29,7 +29,7 @@ def log_day_archive(spark: SparkSession, data_dir: str, run: StreamRun | None =
 
 def log_hash_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the log out in hash buckets by device; return rows and devices per bucket."""
-    stored = log_files.store_bucketed(Inputs(spark, data_dir).read("app_log"), Warehouse.scratch(spark))
+    stored = log_files.store_bucketed(Inputs(spark, data_dir), Warehouse.scratch(spark))
     return stored.groupBy("bucket").agg(F.count("*").alias("row_count"), F.count_distinct("device_key").alias("key_count"))
 
 

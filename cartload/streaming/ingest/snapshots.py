@@ -86,7 +86,7 @@ def announce_once(statuses: DataFrame, quiet_ms: int | None) -> DataFrame:
         statuses.select(*columns).schema,
         "was_announced boolean, completed_ms bigint, reason string",
         "append",
-        GroupStateTimeout.NoTimeout if quiet_ms is None else GroupStateTimeout.ProcessingTimeTimeout,
+        GroupStateTimeout.ProcessingTimeTimeout,
     )
 
 
@@ -116,7 +116,7 @@ def _load_snapshot(run: StreamRun, name: str, changes: DataFrame, rows: DataFram
     run.each_batch(f"{name}_status", positions, revise)
     announced = announce_once(status.stream(), idle_ms if run.interval else None)
     announcements = run.table(f"{name}_announcement", announced.schema, file_format="json")
-    run.each_batch(f"{name}_announcement", announced, announcements.write)
+    run.start(f"{name}_announcement", announced.writeStream.foreachBatch(announcements.write), has_timers=True)
     return SnapshotLoad(passed, status, announcements)
 
 

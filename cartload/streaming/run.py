@@ -68,11 +68,14 @@ class StreamRun:
         """Add `event_time` from a column of epoch milliseconds, watermarked in a live run."""
         return self.watermarked(stream.withColumn("event_time", F.timestamp_millis(millis)), disorder_ms)
 
-    def start(self, name: str, writer: DataStreamWriter) -> None:
-        """Start the checkpointed query `name`, unless another job of this run already has it running."""
+    def start(self, name: str, writer: DataStreamWriter, has_timers: bool = False) -> None:
+        """Start the checkpointed query `name`, unless another job of this run already has it running.
+
+        A query that `has_timers` never runs out of work, so without an interval it gets exactly one micro-batch.
+        """
         if name in self.queries and self.queries[name].isActive:
             return
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        trigger = {"processingTime": self.interval} if self.interval else {"once" if has_timers else "availableNow": True}
         query = writer.option("checkpointLocation", self.path(f"checkpoints/{name}")).trigger(**trigger).start()
         self.queries[name] = query
         if not self.interval:

@@ -30,7 +30,7 @@ def comment_moderation_stream(spark: SparkSession, data_dir: str, run: StreamRun
 
 def consult_event_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each consultation event as a typed row, or with the reason it was rejected."""
-    return consultations.store_validated(Inputs(spark, data_dir).read("consult_events"), Warehouse.scratch(spark))
+    return consultations.store_validated(Inputs(spark, data_dir), Warehouse.scratch(spark))
 
 
 def shop_performance_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:

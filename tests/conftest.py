@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 import pytest
 
 from cartload.session import build_session
+from cartload.sources.jdbc import JdbcDatabase
+from tests.builders import World
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +20,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
+        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder / 'derby.log'}",
         "spark.sql.warehouse.dir": str(folder / "catalog"),
         # Neither UTC nor the business zone, and it changes to summer time within the sample period.
         "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -27,6 +31,17 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def world(spark, tmp_path) -> World:
+    return World(spark, tmp_path)
+
+
+@pytest.fixture
+def database(spark) -> JdbcDatabase:
+    """An empty in-memory database inside Spark's own process."""
+    return JdbcDatabase(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", rows_per_batch=2)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
