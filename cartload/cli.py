@@ -18,6 +18,7 @@ from cartload.plans.retail import loads as retail
 from cartload.plans.reviews import ratings, tags
 from cartload.plans.vehicles import protection, telemetry
 from cartload.session import build_session
+from cartload.sources import catalog
 from cartload.sources.inputs import Inputs
 from cartload.sources.warehouse import Warehouse
 from cartload.streaming.ingest import change_tables, log_files, log_split, routing, snapshots
@@ -79,6 +80,8 @@ JOBS: dict[str, Callable] = {
     "comment-moderation": comments.moderate_comments,
     "shop-performance": consultations.serve_performance,
     "base-labels": base.keep_base_labels,
+    "user-updates": base.pass_user_updates,
+    "latest-views": activity.sample_latest_views,
     "activity-profiles": activity.keep_profiles,
     "device-search-scores": scores.keep_device_search_scores,
     "order-scores": scores.keep_order_scores,
@@ -110,7 +113,9 @@ _OPTIONS = {
 
 
 def _required_parameters(job: Callable) -> list[str]:
-    return [name for name, parameter in inspect.signature(job).parameters.items() if parameter.default is parameter.empty]
+    return [
+        name for name, parameter in inspect.signature(job).parameters.items() if parameter.default is parameter.empty
+    ]
 
 
 def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
@@ -123,6 +128,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
         required = _required_parameters(job)
         if {"inputs", "run"} & set(required):
             command.add_argument("--inputs", required=True, help="the folder of input tables")
+        if "warehouse" in required:
+            command.add_argument("--database", help="also register the warehouse's tables in this catalog database")
         if "run" in required:
             command.add_argument("--live", action="store_true", help="use watermarks and drop rows that are too late")
             command.add_argument("--interval", help="keep running with this trigger, such as '10 seconds'")
@@ -140,8 +147,9 @@ def run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     available = {**given, "inputs": inputs, "warehouse": Warehouse(spark, arguments.output), "run": run}
     job = JOBS[arguments.job]
     job(*(available[parameter] for parameter in _required_parameters(job)))
-    if run.interval:
-        spark.streams.awaitAnyTermination()
+    run.wait()
+    if given.get("database"):
+        catalog.register_tables(available["warehouse"], arguments.database)
 
 
 def main() -> None:

@@ -20,6 +20,14 @@ def pick(rows: DataFrame, columns: str) -> DataFrame:
     return rows.selectExpr(*(column.strip() for column in columns.split(",")))
 
 
+def computed_once(value: Column) -> Column:
+    """The value itself, for `withColumn`, but evaluated only once per row.
+
+    Spark copies a column's expression into every later filter on it. It does not look through a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def first_match(cases: Iterable[tuple[Column, Any]], default: Any = None) -> Column:
     """The value of the first (condition, value) pair whose condition holds."""
     (condition, value), *others = cases

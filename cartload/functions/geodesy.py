@@ -96,7 +96,9 @@ def geodesic_metres(from_lon: np.ndarray, from_lat: np.ndarray, to_lon: np.ndarr
     return _to_significant_digits(metres)
 
 
-def distance_metres(from_lon: ColumnOrName, from_lat: ColumnOrName, to_lon: ColumnOrName, to_lat: ColumnOrName) -> Column:
+def distance_metres(
+    from_lon: ColumnOrName, from_lat: ColumnOrName, to_lon: ColumnOrName, to_lat: ColumnOrName
+) -> Column:
     """`geodesic_metres` over columns; null where a coordinate is null or the method does not settle."""
 
     @F.pandas_udf("double")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from cartload.functions.columns import computed_once
 from cartload.sources.storage import materialize
 
 # Bounds the sampled keys that are collected, and the edge table that is broadcast (two rows per cut).
@@ -39,11 +40,11 @@ def _with_blocks(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
         return rows.selectExpr("*", "0 AS _block", "false AS _on_edge")
     block = F.col("_block")
     rows = rows.withColumn("_block", F.lit(0))
+    # A binary search, one projection per step.
     for bit in reversed(range(cut_count.bit_length())):
         probe = block + (1 << bit)
         rows = rows.withColumn("_block", F.when(F.get(cuts, probe - 1) <= key, probe).otherwise(block))
-    # A generator stops Spark from inlining every step of this binary search into later filters.
-    rows = rows.withColumn("_block", F.explode(F.array(block)))
+    rows = rows.withColumn("_block", computed_once(block))
 
     def shares_group_with(cut: Column) -> Column:
         return cut.isNotNull() & (F.struct(*(cut[name].alias(name) for name in group)) == F.struct(*group))
@@ -86,7 +87,7 @@ def in_sequence(
         )
     )
 
-    within = Window.partitionBy("_part").orderBy(*order)
+    within = Window.partitionBy(*group, "_block").orderBy(*order)
     so_far = F.sum(F.expr(weight)).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     added = [(so_far + F.coalesce("_before", F.lit(0))).alias(position)]
     if following:

@@ -87,7 +87,11 @@ def _cut_by_join(rows: DataFrame, text: ColumnOrName, dictionary: DataFrame, key
         (so_far, found) -> if(found.start < so_far.next, so_far,
                               struct(found.start + length(found.word) AS next, so_far.cut || array(found.word) AS cut))
     ).cut AS cut"""
-    longest = characters.unionByName(hits).groupBy(F.sha2("run", 256).alias("digest"), "start").agg(F.max("word").alias("word"))
+    longest = (
+        characters.unionByName(hits)
+        .groupBy(F.sha2("run", 256).alias("digest"), "start")
+        .agg(F.max("word").alias("word"))
+    )
     cuts = longest.groupBy("digest").agg(F.expr(walk))
     words = (
         enrich(runs.withColumn("digest", F.sha2("run", 256)), cuts, "digest")

@@ -56,11 +56,15 @@ def _with_points(buyers: DataFrame) -> DataFrame:
 def _best_clustering(points: DataFrame, clusters: int) -> KMeansModel:
     weighted = points.groupBy("point").count().withColumn("features", array_to_vector("point"))
     # As many seeding steps as clusters find enough centres even where a few outliers dominate the first steps.
-    kmeans = partial(KMeans, k=clusters, initSteps=clusters, maxIter=MAX_ITERATIONS, tol=1e-3, weightCol="count", solver="row")
+    kmeans = partial(
+        KMeans, k=clusters, initSteps=clusters, maxIter=MAX_ITERATIONS, tol=1e-3, weightCol="count", solver="row"
+    )
     with training_set(weighted, "point") as rows:
         fits = {seed: partial(kmeans(seed=seed).fit, rows) for seed in range(STARTS)}
         models = run_together(points.sparkSession, fits).values()
-        return min(models, key=lambda model: (model.summary.clusterSizes.count(0), round(model.summary.trainingCost, 6)))
+        return min(
+            models, key=lambda model: (model.summary.clusterSizes.count(0), round(model.summary.trainingCost, 6))
+        )
 
 
 def cluster_buyers(buyers: DataFrame, clusters: int = CLUSTERS) -> DataFrame:

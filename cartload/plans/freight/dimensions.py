@@ -65,7 +65,9 @@ def couriers(freight: Database, master: MasterData) -> DataFrame:
 def shifts(freight: Database, master: MasterData) -> DataFrame:
     """Scheduled runs on a known line of a known type, with its endpoints, distance, cost and planned minutes."""
     names = {"id": "line_id", "name": "line_name", "transport_line_type_id": "line_type"}
-    rows = _present(freight, "line_base_shift").join(master.table("line_base_info").withColumnsRenamed(names), "line_id")
+    rows = _present(freight, "line_base_shift").join(
+        master.table("line_base_info").withColumnsRenamed(names), "line_id"
+    )
     return decode_codes(rows, master.freight_codes(), "line_type", how="inner")
 
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartload.functions.clock import day_of
-from cartload.functions.columns import first_match
+from cartload.functions.columns import computed_once
 from cartload.functions.privacy import mask_name, pseudonym
 from cartload.operators.joins import decode_codes, enrich
 from cartload.operators.latest import first_per_key
-from cartload.sources.feed import CHANGE_ORDER, ChangeFeed, Database, moved
+from cartload.sources.feed import CHANGE_ORDER, ChangeFeed, Database
 from cartload.sources.master import MasterData
 
 # A shipment's statuses in order, with the milestone that reaching each one marks. 60040 only waits for dispatch.
@@ -76,16 +78,12 @@ def implied_milestones(freight: Database, master: MasterData) -> DataFrame:
 
 def observed_milestones(feed: ChangeFeed, master: MasterData) -> DataFrame:
     """One row per cargo item and first captured step of its order. Snapshots and skipped steps mark nothing."""
-    statuses = list(ROUTE)
-    steps = [
-        (moved("status", to=code, origin=previous), ROUTE[code])
-        for previous, code in zip(statuses, statuses[1:])
-        if ROUTE[code]
-    ]
-    cancellation = moved("status", to=CANCELLED) & ~moved("status", to=CANCELLED, origin=CANCELLED)
-    update = first_match([*steps, (cancellation, "cancelled")])
-    milestone = F.when(F.col("op") == "c", "ordered").when(F.col("op") == "u", update)
-    changes = _masked(feed.versions("order_info")).withColumn("milestone", milestone).where("milestone IS NOT NULL")
+    steps = " ".join(f"WHEN '{origin}>{code}' THEN '{ROUTE[code]}'" for origin, code in pairwise(ROUTE) if ROUTE[code])
+    milestone = f"""CASE WHEN op = 'c' THEN 'ordered'
+                         WHEN status = '{CANCELLED}' AND before_row['status'] <> status THEN 'cancelled'
+                         ELSE CASE before_row['status'] || '>' || status {steps} END END"""
+    live_changes = _masked(feed.versions("order_info")).where("op IN ('c', 'u')")
+    changes = live_changes.withColumn("milestone", computed_once(F.expr(milestone))).where("milestone IS NOT NULL")
     firsts = first_per_key(changes, ["id", "milestone"], CHANGE_ORDER)
     timed = firsts.withColumn("event_time", F.expr("if(milestone = 'ordered', create_time, update_time)"))
     return _as_milestone_facts(_with_cargo(timed, feed), master)

@@ -57,7 +57,9 @@ def depot_orders(milestones: DataFrame, depots: DataFrame, district: str = "send
 
 def with_station_names(rows: DataFrame, depots: DataFrame) -> DataFrame:
     """Name depots that were matched by district, whose city and province are therefore the two regions above."""
-    names = depots.selectExpr("org_id", "org_name", "parent_region_name AS city_name", "top_region_name AS province_name")
+    names = depots.selectExpr(
+        "org_id", "org_name", "parent_region_name AS city_name", "top_region_name AS province_name"
+    )
     return rows.join(names, "org_id", "left")
 
 
@@ -66,7 +68,9 @@ def network_orders(milestones: DataFrame) -> DataFrame:
     return _count_orders(milestones, "milestone")
 
 
-def network_totals(daily: DataFrame, days: Days, stored: DataFrame | None = None, as_of: date | None = None) -> DataFrame:
+def network_totals(
+    daily: DataFrame, days: Days, stored: DataFrame | None = None, as_of: date | None = None
+) -> DataFrame:
     """One-day, trailing and to-date figures of `network_orders` for every run day and network milestone.
 
     Given this table's `stored` rows of an earlier day `as_of`, only the days since then are added to its totals.
@@ -74,7 +78,11 @@ def network_totals(daily: DataFrame, days: Days, stored: DataFrame | None = None
     trailing = for_run_days(daily, days, max(REPORT_SPANS)).selectExpr(
         "milestone",
         "dt",
-        *(f"if(age < {span}, order_{name}, NULL) AS {name}_{span}d" for span in REPORT_SPANS for name in ("count", "amount")),
+        *(
+            f"if(age < {span}, order_{name}, NULL) AS {name}_{span}d"
+            for span in REPORT_SPANS
+            for name in ("count", "amount")
+        ),
     )
     increments = daily.selectExpr("milestone", "dt", "order_count AS count_td", "order_amount AS amount_td")
     if stored is not None:

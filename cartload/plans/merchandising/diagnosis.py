@@ -78,7 +78,9 @@ def category_benchmarks(products: DataFrame) -> DataFrame:
     return products.dropna(subset=["product_id", "category"]).groupBy("category").agg(*means)
 
 
-def competitiveness(products: DataFrame, benchmarks: DataFrame, weights: Mapping[str, float] = INDEX_WEIGHTS) -> DataFrame:
+def competitiveness(
+    products: DataFrame, benchmarks: DataFrame, weights: Mapping[str, float] = INDEX_WEIGHTS
+) -> DataFrame:
     """Each measure over its category's mean, and the weighted sum of these indexes."""
     indexes = enrich(products.where("product_id IS NOT NULL"), benchmarks, "category", "inner").selectExpr(
         "product_id",

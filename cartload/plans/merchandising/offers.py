@@ -59,7 +59,9 @@ def _offer_statuses(tables: OfferTables, as_of: date) -> DataFrame:
 
 def _sent_coupons(tables: OfferTables) -> DataFrame:
     coupons = tables.coupons.where("activity_id IS NOT NULL")
-    return enrich(coupons, tables.paid_orders.withColumn("is_paid", F.lit(True)), "order_id", defaults={"is_paid": False})
+    return enrich(
+        coupons, tables.paid_orders.withColumn("is_paid", F.lit(True)), "order_id", defaults={"is_paid": False}
+    )
 
 
 def _with_age(coupons: DataFrame, as_of: date) -> DataFrame:
@@ -116,7 +118,9 @@ def offer_overview(tables: OfferTables, as_of: date) -> DataFrame:
         .join(benefits, "activity_id", "left")
         .fillna(0, [*counts, "benefit"])
         .withColumn("total_send_amount", extended_price("sent", "benefit"))
-        .select("activity_id", "activity_name", "activity_status", *sends, "total_send_amount", "verify_count", "pay_count")
+        .select(
+            "activity_id", "activity_name", "activity_status", *sends, "total_send_amount", "verify_count", "pay_count"
+        )
     )
 
 
@@ -125,7 +129,10 @@ def offer_reconciliation(overview: DataFrame, tables: OfferTables) -> DataFrame:
     direct = (
         _sent_coupons(tables)
         .groupBy("activity_id")
-        .agg(F.count("*").alias("total_send_count"), F.expr("count(DISTINCT if(is_paid, order_id, NULL)) AS total_pay_count"))
+        .agg(
+            F.count("*").alias("total_send_count"),
+            F.expr("count(DISTINCT if(is_paid, order_id, NULL)) AS total_pay_count"),
+        )
     )
     return (
         overview.selectExpr("activity_id", "send_count_30d AS layered_send_count")

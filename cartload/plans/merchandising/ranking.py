@@ -45,9 +45,7 @@ def product_ranking(daily: DataFrame, sku_info: DataFrame, days: Days) -> DataFr
         .agg(*totals(daily, "sales_amount", "sales_volume", "pay_buyers", "visitors"))
     )
     # Falling revenue, then shop and product with nulls last, as keys that all ascend.
-    standing = F.expr(
-        "struct(-sales_amount AS shortfall, shop_id IS NULL AS no_shop, shop_id, product_id IS NULL AS no_id, product_id)"
-    )
+    standing = F.expr("struct(-sales_amount, shop_id IS NULL, shop_id, product_id IS NULL, product_id)")
     products = enrich(sums, categories, "product_id").withColumns(
         {"pay_conversion_rate": rounded_ratio("pay_buyers", "visitors", 4), "standing": standing}
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartload.days import Days
 from cartload.functions.amounts import extended_price
 from cartload.functions.clock import day_of
 from cartload.operators.joins import decode_codes, enrich
@@ -141,25 +142,31 @@ def favors(shop: Database) -> DataFrame:
     return rows.withColumn("dt", day_of("create_time"))
 
 
-def _named_lines(log: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    fields = {name: _LOG_NAMES.get(name, name) for name in columns}
+def log_lines(log: DataFrame, *columns: str) -> DataFrame:
+    """Launches and page views with the named columns, by default all of user, session, context and page."""
+    fields = {
+        name: _LOG_NAMES.get(name, name) for name in columns or ("user_id", "session_id", "is_new", *CONTEXT, *PAGE)
+    }
     lines = applog.valid_lines(log, *fields.values())
     return lines.selectExpr("log_id", "ts", "dt", "is_view", *(f"{field} AS {name}" for name, field in fields.items()))
 
 
-def page_views(log: DataFrame, *columns: str) -> DataFrame:
-    """Page views with the named columns, by default all of user, session, context and page."""
-    columns = columns or ("user_id", "session_id", "is_new", *CONTEXT, *PAGE)
-    return _named_lines(log, columns).where("is_view").drop("is_view")
+def page_views(lines: DataFrame) -> DataFrame:
+    return lines.where("is_view").drop("is_view")
+
+
+def launches(lines: DataFrame) -> DataFrame:
+    return lines.where("NOT is_view").drop("is_view", *PAGE)
 
 
 def logins(views: DataFrame) -> DataFrame:
     return views.where(applog.is_login("user_id")).drop("is_new", *PAGE)
 
 
-def registrations(shop: Database, log: DataFrame) -> DataFrame:
-    """Each user's sign-up, with the context of their first log line if they have one."""
-    users = shop.current("user_info").selectExpr("id AS user_id", "create_time")
-    lines = _named_lines(log, ("user_id", *CONTEXT)).where("user_id IS NOT NULL")
-    first_lines = first_per_key(lines, ["user_id"], applog.LINE_ORDER).select("user_id", *CONTEXT)
-    return users.withColumn("dt", day_of("create_time")).join(first_lines, "user_id", "left")
+def registrations(shop: Database, lines: DataFrame, days: Days = Days()) -> DataFrame:
+    """The sign-ups of `days`, each with the context of the user's first log line of any day, if there is one."""
+    users = shop.current("user_info").select(
+        F.col("id").alias("user_id"), "create_time", day_of("create_time").alias("dt")
+    )
+    first_lines = first_per_key(lines.where("user_id IS NOT NULL"), ["user_id"], applog.LINE_ORDER)
+    return users.where(days.covers()).join(first_lines.select("user_id", *CONTEXT), "user_id", "left")

@@ -7,7 +7,6 @@ load can be repeated or resumed.
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import date, timedelta
 from functools import partial
 
@@ -21,7 +20,9 @@ from cartload.operators.joins import stack
 from cartload.operators.rollup import REPORT_SPANS, to_date, zero_filled
 from cartload.plans.retail import dimensions, facts, reports, summaries
 from cartload.session import run_together
+from cartload.sources import applog
 from cartload.sources.inputs import Inputs
+from cartload.sources.storage import materialize
 from cartload.sources.warehouse import Warehouse
 
 _DIMENSION_SOURCES = (
@@ -32,7 +33,7 @@ _DIMENSION_SOURCES = (
     "activity_info",
     "activity_rule",
 )
-_FACT_SOURCES = (
+_TRADE_SOURCES = (
     "order_info",
     "order_detail",
     "order_detail_activity",
@@ -42,7 +43,6 @@ _FACT_SOURCES = (
     "cart_info",
     "coupon_use",
     "favor_info",
-    "user_info",
 )
 
 
@@ -75,35 +75,41 @@ def load_dimensions(inputs: Inputs, warehouse: Warehouse, days: Days) -> None:
     run_together(spark, {"daily copies": load_copies, "calendar": load_calendar, "user history": history})
 
 
-def load_facts(
-    inputs: Inputs, warehouse: Warehouse, days: Days, snapshot_day: date | None = None, skip: Collection[str] = ()
-) -> None:
-    """Write the facts of `days`, and the waiting carts under `snapshot_day` (default: the last of the days).
-
-    `skip` names tables fed by the database that are to be left alone.
-    """
-    log, in_days = inputs.log(), days.covers()
-
-    def load_trade() -> None:
-        shop = inputs.shop().snapshot(*_FACT_SOURCES)
-        events = {
-            "fact_order_line": facts.order_lines(shop),
-            "fact_payment_line": facts.payment_lines(shop, inputs.master()),
-            "fact_trade_flow": facts.trade_flow_by_day(facts.trade_flow(shop)),
-            "fact_cart_add": facts.cart_adds(shop),
-            "fact_coupon_use": facts.coupon_uses(shop),
-            "fact_favor": facts.favors(shop),
-            "fact_registration": facts.registrations(shop, log),
-        }
-        tables = {name: rows.where(in_days) for name, rows in events.items()}
-        tables["fact_waiting_cart"] = facts.waiting_carts(shop).withColumn("dt", F.lit(snapshot_day or days.last))
-        warehouse.replace_days({name: rows for name, rows in tables.items() if name not in skip})
+def load_trade_facts(inputs: Inputs, warehouse: Warehouse, days: Days, snapshot_day: date | None = None) -> None:
+    """Write the database's facts of `days`, and the waiting carts under `snapshot_day` (default: the last day)."""
+    shop = inputs.shop().snapshot(*_TRADE_SOURCES)
+    events = {
+        "fact_order_line": facts.order_lines(shop),
+        "fact_payment_line": facts.payment_lines(shop, inputs.master()),
+        "fact_trade_flow": facts.trade_flow_by_day(facts.trade_flow(shop)),
+        "fact_cart_add": facts.cart_adds(shop),
+        "fact_coupon_use": facts.coupon_uses(shop),
+        "fact_favor": facts.favors(shop),
+    }
+    tables = {name: rows.where(days.covers()) for name, rows in events.items()}
+    tables["fact_waiting_cart"] = facts.waiting_carts(shop).withColumn("dt", F.lit(snapshot_day or days.last))
+    warehouse.replace_days(tables)
 
-    def load_traffic() -> None:
-        warehouse.replace_partitions("fact_page_view", facts.page_views(log).where(in_days))
-        warehouse.replace_partitions("fact_login", facts.logins(warehouse.read("fact_page_view", days)))
 
-    run_together(inputs.spark, {"trade facts": load_trade, "traffic facts": load_traffic})
+def load_traffic_facts(inputs: Inputs, warehouse: Warehouse, days: Days) -> None:
+    """Write the page views, launches and logins of `days` from one parse of their log lines."""
+    lines = materialize(facts.log_lines(applog.possibly_on(inputs.log(), days)).where(days.covers()))
+    views = facts.page_views(lines)
+    warehouse.replace_days(
+        {"fact_page_view": views, "fact_launch": facts.launches(lines), "fact_login": facts.logins(views)}
+    )
+
+
+def load_facts(inputs: Inputs, warehouse: Warehouse, days: Days, snapshot_day: date | None = None) -> None:
+    """Write all facts of `days`. Registrations come last because they look up the stored log lines."""
+    sides = {
+        "trade facts": partial(load_trade_facts, inputs, warehouse, days, snapshot_day),
+        "traffic facts": partial(load_traffic_facts, inputs, warehouse, days),
+    }
+    run_together(inputs.spark, sides)
+    lines = stack(warehouse.read("fact_page_view"), warehouse.read("fact_launch"))
+    registrations = facts.registrations(inputs.shop(), lines, days)
+    warehouse.replace_partitions("fact_registration", registrations, range_key="user_id")
 
 
 def _logins_to_date(warehouse: Warehouse, days: Days) -> DataFrame:
@@ -139,7 +145,9 @@ def load_summaries(warehouse: Warehouse, days: Days) -> None:
 def load_reports(warehouse: Warehouse, days: Days) -> None:
     """Write the thirteen reports. If some fail the others are still written, and the failures are raised by name."""
     days = days.run_days()
-    read, recent = partial(warehouse.read, days=days), partial(warehouse.read, days=days.with_history(max(REPORT_SPANS)))
+    read, recent = partial(warehouse.read, days=days), partial(
+        warehouse.read, days=days.with_history(max(REPORT_SPANS))
+    )
     standings = read("sum_user_login_td").selectExpr("*", "dt AS valid_from", "dt AS valid_to").drop("dt")
     user_orders, sku_orders = recent("sum_user_order_1d"), recent("sum_user_sku_order_1d")
     stages = read("sum_visitor_page_view_1d"), read("sum_user_cart_add_1d"), user_orders, read("sum_user_payment_1d")
@@ -164,13 +172,10 @@ def load_reports(warehouse: Warehouse, days: Days) -> None:
     )
 
 
-def load_base_layers(inputs: Inputs, warehouse: Warehouse, days: Days, skip: Collection[str] = ()) -> None:
-    """Write dimensions and facts side by side; neither reads the other."""
-    layers = {
-        "dimensions": partial(load_dimensions, inputs, warehouse, days),
-        "facts": partial(load_facts, inputs, warehouse, days, skip=skip),
-    }
-    run_together(inputs.spark, layers)
+def load_summary_sources(inputs: Inputs, warehouse: Warehouse, days: Days) -> None:
+    """Write the dimensions and the facts that summaries read, side by side; none of them reads another."""
+    steps = (load_dimensions, load_trade_facts, load_traffic_facts)
+    run_together(inputs.spark, {step.__name__: partial(step, inputs, warehouse, days) for step in steps})
 
 
 def backfill(inputs: Inputs, warehouse: Warehouse, days: Days) -> None:

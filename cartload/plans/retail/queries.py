@@ -23,14 +23,18 @@ def _catalogue(inputs: Inputs) -> DataFrame:
     return dimensions.catalogue(inputs.read("sku_info"), inputs.master())
 
 
-def _logins(inputs: Inputs) -> DataFrame:
-    return facts.logins(facts.page_views(inputs.log(), "user_id", "last_page_id"))
+def _views(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return facts.page_views(facts.log_lines(Inputs(spark, data_dir).log(), *columns))
+
+
+def _logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    return facts.logins(_views(spark, data_dir, "user_id", "last_page_id"))
 
 
 def _summarised_warehouse(spark: SparkSession, data_dir: str, run_day: date) -> Warehouse:
     """A scratch warehouse after a first load of everything that summaries and reports read."""
     warehouse, history = Warehouse.scratch(spark), Days(last=run_day)
-    loads.load_base_layers(Inputs(spark, data_dir), warehouse, history, skip={"fact_registration"})
+    loads.load_summary_sources(Inputs(spark, data_dir), warehouse, history)
     loads.load_summaries(warehouse, history)
     return warehouse
 
@@ -126,7 +130,7 @@ def retail_trade_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 def retail_user_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sign-up with the channel, province, version and device of their first log line."""
     inputs = Inputs(spark, data_dir)
-    registrations = facts.registrations(inputs.shop(), inputs.log())
+    registrations = facts.registrations(inputs.shop(), facts.log_lines(inputs.log(), "user_id", *facts.CONTEXT))
     return registrations.selectExpr("user_id", "dt AS date_id", "create_time", *facts.CONTEXT)
 
 
@@ -152,12 +156,12 @@ def retail_favors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retail_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page view as a flat row with its user, session, device and page."""
-    return facts.page_views(Inputs(spark, data_dir).log())
+    return _views(spark, data_dir)
 
 
 def retail_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every login with its session, channel, province, version and device."""
-    return facts.logins(facts.page_views(Inputs(spark, data_dir).log()))
+    return facts.logins(_views(spark, data_dir))
 
 
 def retail_user_daily_trade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,18 +193,18 @@ def retail_province_daily_orders(spark: SparkSession, data_dir: str) -> DataFram
 
 def retail_session_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duration and depth per day and session."""
-    return summaries.session_views(facts.page_views(Inputs(spark, data_dir).log(), *summaries.SESSION, "during_time"))
+    return summaries.session_views(_views(spark, data_dir, *summaries.SESSION, "during_time"))
 
 
 def retail_visitor_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duration and views per day, device and page."""
-    views = facts.page_views(Inputs(spark, data_dir).log(), *facts.DEVICE, "page_id", "during_time")
+    views = _views(spark, data_dir, *facts.DEVICE, "page_id", "during_time")
     return summaries.visitor_page_views(views)
 
 
 def retail_logins_to_date(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
     """Each user's first, previous and last login day as of a day."""
-    return summaries.logins_to_date(_logins(Inputs(spark, data_dir)), Days.only(run_day))
+    return summaries.logins_to_date(_logins(spark, data_dir), Days.only(run_day))
 
 
 def brand_repeat_rate(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
@@ -244,22 +248,22 @@ def traffic_by_channel(spark: SparkSession, data_dir: str, run_day: date = DEFAU
 
 def approximate_trailing_visitors(spark: SparkSession, data_dir: str, days: Days = DEFAULT_PERIOD) -> DataFrame:
     """Exact views and estimated devices per channel over 1, 7 and 30 days, for every run day."""
-    return reports.approximate_visitors(facts.page_views(Inputs(spark, data_dir).log(), "channel", "mid_id"), days)
+    return reports.approximate_visitors(_views(spark, data_dir, "channel", "mid_id"), days)
 
 
 def page_path_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Step-by-step page transitions within sessions for each day, for a flow diagram."""
-    return reports.page_paths(facts.page_views(Inputs(spark, data_dir).log(), "session_id", "page_id"))
+    return reports.page_paths(_views(spark, data_dir, "session_id", "page_id"))
 
 
 def daily_user_movement(spark: SparkSession, data_dir: str, days: Days = DEFAULT_PERIOD) -> DataFrame:
     """New, old, returned and churned users for every day."""
-    return reports.user_movement(summaries.login_standings(_logins(Inputs(spark, data_dir))), days)
+    return reports.user_movement(summaries.login_standings(_logins(spark, data_dir)), days)
 
 
 def new_and_active_users(spark: SparkSession, data_dir: str, days: Days = DEFAULT_PERIOD) -> DataFrame:
     """New and active users over 1, 7 and 30 days, for every run day."""
-    return reports.user_activity(summaries.login_standings(_logins(Inputs(spark, data_dir))), days)
+    return reports.user_activity(summaries.login_standings(_logins(spark, data_dir)), days)
 
 
 def daily_user_funnel(spark: SparkSession, data_dir: str, days: Days = DEFAULT_PERIOD) -> DataFrame:

@@ -58,7 +58,9 @@ def term_vectorizer(vocabulary: DataFrame, terms: str, output: str) -> list[Tran
     rarities = dict(vocabulary.collect()) or {"": 0.0}
     return [
         CountVectorizerModel.from_vocabulary(list(rarities), inputCol=terms, outputCol="term_counts"),
-        ElementwiseProduct(scalingVec=Vectors.dense(list(rarities.values())), inputCol="term_counts", outputCol="raw_weights"),
+        ElementwiseProduct(
+            scalingVec=Vectors.dense(list(rarities.values())), inputCol="term_counts", outputCol="raw_weights"
+        ),
         Normalizer(inputCol="raw_weights", outputCol=output),
     ]
 

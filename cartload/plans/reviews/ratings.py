@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -98,7 +99,9 @@ class RatingModel:
     @classmethod
     def load(cls, folder: Warehouse) -> RatingModel:
         encoder = Encoder(folder.read("category_codes"), PipelineModel.load(folder.path("vectorizer")))
-        return cls(read_text(folder.spark, folder.path("name.txt")), encoder, PipelineModel.load(folder.path("learner")))
+        return cls(
+            read_text(folder.spark, folder.path("name.txt")), encoder, PipelineModel.load(folder.path("learner"))
+        )
 
 
 def with_split(reviews: DataFrame) -> DataFrame:
@@ -106,7 +109,11 @@ def with_split(reviews: DataFrame) -> DataFrame:
     rated = reviews.where(f"dataset = 'train' AND {_IS_RATED}").select("review_id", "rating")
     drawn = stratified_holdout(rated, "rating", "review_id", VALIDATION_FRACTION).drop("rating")
     split = "CASE WHEN dataset = 'test' THEN 'test' WHEN held_out THEN 'valid' WHEN NOT held_out THEN 'fit' END"
-    return reviews.join(drawn, "review_id", "left").selectExpr(*reviews.columns, f"{split} AS split").where("split IS NOT NULL")
+    return (
+        reviews.join(drawn, "review_id", "left")
+        .selectExpr(*reviews.columns, f"{split} AS split")
+        .where("split IS NOT NULL")
+    )
 
 
 @contextmanager
@@ -163,7 +170,9 @@ def star_report(predictions: DataFrame) -> DataFrame:
     """Precision, recall, F1 and support per star on the rated test reviews. Stars that never occur get zeros."""
     counts = f"split = 'test' AND {_IS_RATED}"
     decisions = predictions.withColumn("star", F.explode(F.lit(list(STARS)))).selectExpr(
-        "string(star) AS label", f"{counts} AND rating = star AS actual", f"{counts} AND predicted_rating = star AS predicted"
+        "string(star) AS label",
+        f"{counts} AND rating = star AS actual",
+        f"{counts} AND predicted_rating = star AS predicted",
     )
     return classification_report(decisions)
 
@@ -176,4 +185,6 @@ def feature_importance(reviews: DataFrame, master: MasterData) -> DataFrame:
         importances = candidates()["forest"].fit(examples).stages[0].featureImportances.toArray().tolist()
     ranked = sorted(zip(encoder.feature_names(), importances), key=lambda entry: (-entry[1], entry[0]))
     rows = [(place, kind, name, importance) for place, ((kind, name), importance) in enumerate(ranked, start=1)]
-    return reviews.sparkSession.createDataFrame(rows, "rk int, kind string, feature string, importance double")
+    return reviews.sparkSession.createDataFrame(
+        pd.DataFrame(rows), "rk int, kind string, feature string, importance double"
+    )

@@ -25,7 +25,9 @@ TAG_TERMS = 5000
 MAX_TAGS = 1000
 
 # A few words decide a tag, which a sparse linear model finds with fewer rows and passes than a forest.
-SPARSE_LOGISTIC = partial(LogisticRegression, family="binomial", regParam=0.02, elasticNetParam=1.0, maxIter=30, tol=1e-4)
+SPARSE_LOGISTIC = partial(
+    LogisticRegression, family="binomial", regParam=0.02, elasticNetParam=1.0, maxIter=30, tol=1e-4
+)
 FOREST = partial(RandomForestClassifier, numTrees=100, maxDepth=20, seed=42)
 
 
@@ -49,20 +51,32 @@ class Tagger:
         if len(tags) > MAX_TAGS:
             raise ValueError(f"the reviews have more than {MAX_TAGS} distinct tags")
         documents = _with_terms(reviews)
-        vectorizer = features.term_vectorizer(features.fit_vocabulary(documents, "terms", TAG_TERMS), "terms", "features")
+        vectorizer = features.term_vectorizer(
+            features.fit_vocabulary(documents, "terms", TAG_TERMS), "terms", "features"
+        )
         encoded = PipelineModel(vectorizer).transform(documents).select("review_id", "features", "tags")
 
         def fit_one(examples: DataFrame, number: int) -> PipelineModel:
-            outputs = {"predictionCol": f"decision_{number}", "rawPredictionCol": f"margin_{number}", "probabilityCol": f"odds_{number}"}
-            return learner(**outputs).fit(examples.withColumn("label", F.array_contains("tags", tags[number]).eqNullSafe(True).cast("double")))
+            outputs = {
+                "predictionCol": f"decision_{number}",
+                "rawPredictionCol": f"margin_{number}",
+                "probabilityCol": f"odds_{number}",
+            }
+            return learner(**outputs).fit(
+                examples.withColumn("label", F.array_contains("tags", tags[number]).eqNullSafe(True).cast("double"))
+            )
 
         with training_set(encoded, "review_id") as examples:
-            fits = run_together(reviews.sparkSession, {tag: partial(fit_one, examples, number) for number, tag in enumerate(tags)})
+            fits = run_together(
+                reviews.sparkSession, {tag: partial(fit_one, examples, number) for number, tag in enumerate(tags)}
+            )
         return cls(tags, PipelineModel([*vectorizer, *fits.values()]))
 
     def predict(self, reviews: DataFrame) -> DataFrame:
         """Repeat each worded review for every `tag`, with the decision `predicted`."""
-        decisions = F.array(*(F.struct(F.lit(tag), F.col(f"decision_{number}") > 0) for number, tag in enumerate(self.tags)))
+        decisions = F.array(
+            *(F.struct(F.lit(tag), F.col(f"decision_{number}") > 0) for number, tag in enumerate(self.tags))
+        )
         each = F.inline(decisions.cast("array<struct<tag:string, predicted:boolean>>"))
         return self.pipeline.transform(_with_terms(reviews)).select(*reviews.columns, each)
 
@@ -72,7 +86,9 @@ class Tagger:
 
     @classmethod
     def load(cls, folder: Warehouse) -> Tagger:
-        return cls(json.loads(read_text(folder.spark, folder.path("tags.json"))), PipelineModel.load(folder.path("pipeline")))
+        return cls(
+            json.loads(read_text(folder.spark, folder.path("tags.json"))), PipelineModel.load(folder.path("pipeline"))
+        )
 
 
 def mine_tags(inputs: Inputs, warehouse: Warehouse, learner: Callable[..., Estimator] = SPARSE_LOGISTIC) -> None:
@@ -87,4 +103,6 @@ def mine_tags(inputs: Inputs, warehouse: Warehouse, learner: Callable[..., Estim
     decisions = Tagger.load(folder).predict(reviews.where("dataset = 'test'"))
     actual = "array_contains(array_compact(tags), tag) AS actual"
     stored = warehouse.replace("tag_prediction", decisions.selectExpr("review_id", "tag", actual, "predicted"))
-    warehouse.replace("tag_report", classification_report(stored.where("actual IS NOT NULL").withColumnRenamed("tag", "label")))
+    warehouse.replace(
+        "tag_report", classification_report(stored.where("actual IS NOT NULL").withColumnRenamed("tag", "label"))
+    )

@@ -46,7 +46,10 @@ def payload_words(messages: DataFrame) -> DataFrame:
     digits = F.regexp_extract_all(F.substr("payload", F.lit(3)), F.lit(f".{{{WORD_DIGITS}}}"), 0)
     words = payloads.dropna().distinct().select("message_id", F.posexplode(digits).alias("pos", "word"))
     numbers = words.select(
-        "message_id", "pos", F.concat(F.lit("0x"), "word").alias("word_hex"), hex_to_decimal("word").alias("word_decimal")
+        "message_id",
+        "pos",
+        F.concat(F.lit("0x"), "word").alias("word_hex"),
+        hex_to_decimal("word").alias("word_decimal"),
     )
     return numbers.withColumn("word_scaled", shift_point("word_decimal", WORD_SCALE))
 

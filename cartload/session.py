@@ -12,19 +12,25 @@ from pyspark.sql import SparkSession
 Name = TypeVar("Name")
 Result = TypeVar("Result")
 
-# Results never depend on these; they only make the jobs faster or let them grow further.
+# Results never depend on any of these settings; they make the jobs faster or let them grow further.
+PLANNING_DEFAULTS = {
+    # Split a hot join key even where the next operator then has to shuffle again.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # HotSpot does not compile larger methods, and typing many cells of a feed row generates them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 RECOMMENDED_SETTINGS = {
+    **PLANNING_DEFAULTS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even where the next operator then has to shuffle again.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Keep stream state off the heap and upload only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A load or a micro-batch generates more classes than the default cache of 100 keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site costs several JVM calls per column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -38,6 +44,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def apply_planning_defaults(spark: SparkSession) -> None:
+    """Give a session that was started elsewhere the `PLANNING_DEFAULTS`, except those that its owner has set."""
+    for name, value in PLANNING_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def run_together(spark: SparkSession, actions: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:
     """Run independent Spark actions at once, so the tail of one does not leave the cluster idle.
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartload.functions.clock import day_of_millis
+from cartload.days import Days
+from cartload.functions.clock import DAY_MS, day_of_millis, start_millis
 from cartload.sources.json_text import parse_objects
 
 # Lines are ordered by event time and log position, never by arrival.
@@ -30,6 +31,10 @@ _ATTACHMENTS = """
 
 _IS_VALID = "coalesce(line.common.mid <> '' AND line.ts >= 1000000000000 AND line.ts <= 9999999999999, false)"
 
+# The first five digits of a time stand for about 28 hours. Searching for more than a few costs as much as parsing.
+_PREFIX_MS = 10**8
+_MAX_PREFIXES = 8
+
 
 def _line_type(wanted: set[str]) -> str:
     sections = {
@@ -39,6 +44,24 @@ def _line_type(wanted: set[str]) -> str:
     return ", ".join(["ts:bigint", *(f"{section}:struct<{body}>" for section, body in sections.items() if body)])
 
 
+def mentioning(log: DataFrame, word: str) -> DataFrame:
+    """Skip, without parsing them, the lines in which no JSON text can equal an alphanumeric `word`."""
+    return log.where(F.col("log_line").contains(word) | F.col("log_line").contains(r"\u"))
+
+
+def possibly_on(log: DataFrame, days: Days) -> DataFrame:
+    """Skip, without parsing them, most lines of other days. A line's day cannot be told from when it was received.
+
+    The times of a few days begin with few different digits, and JSON has only one way to write a whole number.
+    """
+    if days.first is None or days.last is None:
+        return log
+    prefixes = range(start_millis(days.first) // _PREFIX_MS, (start_millis(days.last) + DAY_MS) // _PREFIX_MS + 1)
+    if len(prefixes) > _MAX_PREFIXES:
+        return log
+    return log.where(" OR ".join(f"contains(log_line, '{prefix}')" for prefix in prefixes))
+
+
 def parse_log(log: DataFrame) -> DataFrame:
     """Add the whole nested `line`, and `is_valid`: it is a JSON object with a device and a time in milliseconds."""
     parsed = parse_objects(log, "log_line", f"{_line_type(set(_SECTION_OF))}, {_ATTACHMENTS}", into="line")

@@ -66,50 +66,53 @@ class ChangeFeed:
         """Rows that are neither changes nor tombstones, and so point to a fault upstream."""
         return self.rows.where(f"({_IS_CHANGE}) IS NOT TRUE AND NOT ({_IS_TOMBSTONE})")
 
-    def typed(self, *tables: str) -> DataFrame:
-        """Changes with one typed column per declared cell. `is_version` is false for hard and soft deletes."""
-        kinds = {name: kind for table in tables for name, kind in cell_kinds(self.tables[table]).items()}
-        return self.changes(*tables).selectExpr(
-            "source_table",
-            "id",
-            *typed_cells("image", kinds),
-            "op",
-            *CHANGE_ORDER,
-            "before_row",
-            f"op <> 'd' AND {self.is_active} AS is_version",
-        )
+    def typed(self, table: str) -> DataFrame:
+        """A table's changes with one typed column per cell. `is_version` is false for hard and soft deletes."""
+        return self.changes(table).selectExpr("id", *self._cells(table), "before_row", *self._envelope())
 
     def versions(self, table: str) -> DataFrame:
         """Every state a table's rows have had. Repeats stay."""
-        return self.typed(table).where("is_version").drop("source_table", "is_version")
+        return self.typed(table).where("is_version").drop("is_version")
 
     def current(self, table: str) -> DataFrame:
         """Each id's last change, unless that removed the row."""
-        return Snapshot(last_changes(self.typed(table)), self.tables).current(table)
+        last = last_per_key(self.typed(table), ["id"], CHANGE_ORDER)
+        return last.where("is_version").drop("before_row", "is_version")
+
+    def typed_together(self, *tables: str) -> DataFrame:
+        """The changes of several tables from one scan. Each table has a struct column, null in the others' rows."""
+        structs = (
+            f"if(source_table = '{table}', struct({', '.join(self._cells(table))}), NULL) AS {table}"
+            for table in tables
+        )
+        return self.changes(*tables).selectExpr("source_table", "id", *structs, *self._envelope())
 
     def snapshot(self, *tables: str) -> Snapshot:
         """Store the present rows of several tables with one scan and one shuffle of the feed."""
-        rows = last_changes(self.typed(*tables)).where("is_version")
-        return Snapshot(materialize(rows, "source_table"), {table: self.tables[table] for table in tables})
+        return Snapshot(materialize(last_changes(self.typed_together(*tables)).where("is_version"), "source_table"))
+
+    def _cells(self, table: str) -> list[str]:
+        return typed_cells("image", cell_kinds(self.tables[table]))
+
+    def _envelope(self) -> list[str]:
+        return ["op", *CHANGE_ORDER, f"op <> 'd' AND {self.is_active} AS is_version"]
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The last typed change of every row of some source tables."""
+    """The `last_changes` of some source tables."""
 
     rows: DataFrame
-    tables: Mapping[str, str]
 
     def current(self, table: str) -> DataFrame:
-        columns = cell_kinds(self.tables[table])
-        return self.rows.where(f"source_table = '{table}' AND is_version").selectExpr(
-            "id", *columns, "op", *CHANGE_ORDER
-        )
+        return self.rows.where(
+            f"source_table = '{table}' AND is_version"
+        ).selectExpr("id", f"{table}.*", "op", *CHANGE_ORDER)
 
 
-def last_changes(typed: DataFrame) -> DataFrame:
-    """Reduce typed changes to the last one per row. Deletes stay, so an older change cannot revive a row."""
-    return last_per_key(typed.drop("before_row"), ["source_table", "id"], CHANGE_ORDER)
+def last_changes(typed_together: DataFrame) -> DataFrame:
+    """The last change of each row of each table. Deletes stay, so an older change cannot revive a row."""
+    return last_per_key(typed_together, ["id", "source_table"], CHANGE_ORDER)
 
 
 def moved(cell: str, to: str, origin: str | None = None) -> Column:

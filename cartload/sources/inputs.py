@@ -6,9 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartload.session import apply_planning_defaults
 from cartload.sources import storage
 from cartload.sources.feed import ChangeFeed
-from cartload.sources.master import MasterData
+from cartload.sources.master import BROADCAST_LIMIT_BYTES, MasterData
 from cartload.sources.schemas import INPUT_SCHEMAS
 
 # Spark gives a scan task at least this much of a file.
@@ -19,13 +20,17 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 class Inputs:
     """Table `name` is the Parquet file, or growing folder of files, `<folder>/<name>.parquet`.
 
-    Every access lists the files anew, so a running stream sees edits to master data and configuration.
+    Every access lists the files anew, so a running stream sees edits to master data and configuration. A large
+    change feed should land partitioned by `source_table`; each job then reads only its own tables' files.
     """
 
     spark: SparkSession
     folder: str
     max_files_per_batch: int | None = None
 
+    def __post_init__(self) -> None:
+        apply_planning_defaults(self.spark)
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
@@ -33,14 +38,18 @@ class Inputs:
         return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
 
     def stream(self, name: str) -> DataFrame:
-        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
+        # A stream needs the columns in stored order, with those of partition folders last.
+        reader = self.spark.readStream.schema(self.read(name).schema)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        # A file stream accepts a single file only through a glob.
+        if storage.is_folder(self.spark, self.path(name)):
+            return reader.parquet(self.path(name))
+        # It accepts a single file only through a glob.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
     def master(self) -> MasterData:
-        return MasterData(self.read("master_data"), storage.size_in_bytes(self.spark, self.path("master_data")))
+        is_small = storage.is_small(self.spark, self.path("master_data"), BROADCAST_LIMIT_BYTES)
+        return MasterData(self.read("master_data"), is_small)
 
     def shop(self) -> ChangeFeed:
         return ChangeFeed.of_shop(self.read("shop_changes"))
@@ -60,5 +69,5 @@ class Inputs:
     def _spread_log(self, log: DataFrame) -> DataFrame:
         """Parsing costs far more than reading, so a log with fewer splits than cores is dealt out first."""
         cores = self.spark.sparkContext.defaultParallelism
-        splits = storage.size_in_bytes(self.spark, self.path("app_log")) / _SMALLEST_SPLIT_BYTES
-        return log.repartition(cores, "log_id") if splits < cores / 2 else log
+        has_few_splits = storage.is_small(self.spark, self.path("app_log"), cores // 2 * _SMALLEST_SPLIT_BYTES)
+        return log.repartition(cores, "log_id") if has_few_splits else log

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.sources.retries import with_retries
+from cartload.sources.storage import java_class
 
 # A digest of the key columns. Unlike them it is never null and always comparable; index it in production.
 ROW_KEY = "row_key"
@@ -69,21 +70,23 @@ class JdbcDatabase:
 
     def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
         return rows.write.format("jdbc").options(
-            **self._options(), dbtable=table, batchsize=self.rows_per_batch, createTableColumnTypes=f"{ROW_KEY} CHAR(64)"
+            **self._options(),
+            dbtable=table,
+            batchsize=self.rows_per_batch,
+            createTableColumnTypes=f"{ROW_KEY} CHAR(64)",
         )
 
-    def _java(self, name: str) -> Any:
-        return getattr(self.spark._jvm, name)
-
     def _quoted(self, column: str) -> str:
-        return self._java("org.apache.spark.sql.jdbc.JdbcDialects").get(self.url).quoteIdentifier(column)
+        return java_class(self.spark, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url).quoteIdentifier(column)
 
     @contextmanager
     def _transaction(self) -> Iterator[Any]:
-        properties = self._java("java.util.Properties")()
+        properties = java_class(self.spark, "java.util.Properties")()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
-        with closing(self._java("java.sql.DriverManager").getConnection(self.url, properties)) as connection:
+        with closing(
+            java_class(self.spark, "java.sql.DriverManager").getConnection(self.url, properties)
+        ) as connection:
             connection.setAutoCommit(False)
             try:
                 yield connection.createStatement()

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartload.functions.columns import computed_once
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
 
 
@@ -21,5 +23,4 @@ def parse_objects(rows: DataFrame, text: str, fields: str, into: str) -> DataFra
         CASE WHEN _envelope.closed AND size(_envelope.items) = 1
                   AND (_envelope.flawed IS NULL OR try_parse_json(_envelope.flawed) IS NOT NULL)
              THEN get(_envelope.items, 0) END""")
-    # Going through a generator keeps later filters from each repeating the parse.
-    return rows.withColumn("_envelope", F.explode(F.array(parsed))).withColumn(into, record).drop("_envelope")
+    return rows.withColumn("_envelope", computed_once(parsed)).withColumn(into, record).drop("_envelope")

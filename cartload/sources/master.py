@@ -17,7 +17,8 @@ class MasterData:
     """Typed access to the active rows of each lookup table."""
 
     rows: DataFrame
-    stored_bytes: int | None = None
+    # Whether all master data together was measured to be within `BROADCAST_LIMIT_BYTES`.
+    is_small: bool = False
 
     def table(self, name: str, *columns: str) -> DataFrame:
         """One lookup table, unique by `id`, optionally projected to the SQL expressions `columns`."""
@@ -45,5 +46,4 @@ class MasterData:
         Spark sizes a join as the product of its sides, so it would shuffle the facts to meet it. The result has
         no more rows than one lookup table; beyond the limit the ordinary shuffle join applies.
         """
-        is_small = self.stored_bytes is not None and self.stored_bytes <= BROADCAST_LIMIT_BYTES
-        return F.broadcast(lookup) if is_small else lookup
+        return F.broadcast(lookup) if self.is_small else lookup

@@ -7,13 +7,21 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FEW_FILES = 64
 
-def _resolve(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+def java_class(spark: SparkSession, name: str) -> JavaClass:
+    """A class of Spark's JVM, for the few things that PySpark has no call for."""
+    return getattr(spark._jvm, name)
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -22,15 +30,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """Size of a file or of everything below a folder; 0 if the path is missing."""
+def is_folder(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
-    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+    return file_system.getFileStatus(location).isDirectory()
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+def is_small(spark: SparkSession, path: str, limit_bytes: int) -> bool:
+    """Whether a file, or a folder of few files, is within a size. Listing stops as soon as it is not."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return True
+    files = file_system.listFiles(location, True)
+    for _ in range(_FEW_FILES):
+        if limit_bytes < 0 or not files.hasNext():
+            return limit_bytes >= 0
+        limit_bytes -= files.next().getLen()
+    return False
+
+
+def matches_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob, last in name order first. Only those that are asked for leave the JVM."""
     file_system, location = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+    return (status.getPath().toString() for status in reversed(file_system.globStatus(location) or []))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -35,15 +36,14 @@ class StreamTable:
     def write(self, rows: DataFrame, batch_id: int, is_merged: bool = False) -> DataFrame:
         """Add a micro-batch unless it is already there, and return its rows as stored."""
         self._commit(self.merge(rows) if self.merge and not is_merged else rows, "changes", batch_id)
-        if self.merge and (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+        if self.merge and len(self._folders(before=batch_id + 1)["changes"]) >= BATCHES_PER_COMPACTION:
             self._commit(self.read(before=batch_id + 1), "compacted", batch_id)
         return self._load("changes", [batch_id])
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The table as it stands, or as it stood `before` a batch; optionally only the keys found in `among`."""
-        compacted = self._batches("compacted", before)[-1:]
-        later = [batch for batch in self._batches("changes", before) if batch > max(compacted, default=-1)]
-        parts = [self._load(kind, batches) for kind, batches in (("compacted", compacted), ("changes", later)) if batches]
+        folders = self._folders(before)
+        parts = [self._load(kind, batches) for kind, batches in folders.items() if batches]
         if not parts:
             return self.spark.createDataFrame([], self.schema).limit(0)
         rows = stack(*parts)
@@ -51,7 +51,7 @@ class StreamTable:
             keys = ", ".join(among.columns)
             wanted = among.selectExpr(f"struct({keys}) AS _key").distinct()
             rows = rows.selectExpr("*", f"struct({keys}) AS _key").join(wanted, "_key", "semi").drop("_key")
-        return self.merge(rows) if self.merge and len(compacted + later) > 1 else rows
+        return self.merge(rows) if self.merge and sum(map(len, folders.values())) > 1 else rows
 
     def stream(self) -> DataFrame:
         """Every row ever written to an unpartitioned table, as a stream for the next job."""
@@ -59,17 +59,27 @@ class StreamTable:
         reader = self.spark.readStream.schema(self.schema).format(self.file_format).option("ignoreMissingFiles", True)
         return reader.load(f"{self.path}/changes/batch=*")
 
-    def _batches(self, kind: str, before: int | None) -> list[int]:
-        markers = storage.matching_paths(self.spark, f"{self.path}/{kind}/batch=*/_SUCCESS")
-        batches = sorted(int(marker.removesuffix("/_SUCCESS").rpartition("=")[2]) for marker in markers)
-        return [batch for batch in batches if before is None or batch < before]
+    def _folders(self, before: int | None) -> dict[str, list[int]]:
+        """The newest full copy, if any, and the batches after it."""
+        compacted = list(islice(self._newest_first("compacted", before), 1))
+        later = takewhile(lambda batch: batch > max(compacted, default=-1), self._newest_first("changes", before))
+        return {"compacted": compacted, "changes": list(later)}
+
+    def _newest_first(self, kind: str, before: int | None) -> Iterator[int]:
+        for marker in storage.matches_descending(self.spark, f"{self.path}/{kind}/batch=*/_SUCCESS"):
+            batch = int(marker.removesuffix("/_SUCCESS").rpartition("=")[2])
+            if before is None or batch < before:
+                yield batch
+
+    def _folder(self, kind: str, batch_id: int) -> str:
+        return f"{self.path}/{kind}/batch={batch_id:09}"
 
     def _load(self, kind: str, batches: Sequence[int]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).format(self.file_format).option("basePath", f"{self.path}/{kind}")
-        return reader.load([f"{self.path}/{kind}/batch={batch}" for batch in batches]).selectExpr(*self.schema.names)
+        return reader.load([self._folder(kind, batch) for batch in batches]).selectExpr(*self.schema.names)
 
     def _commit(self, rows: DataFrame, kind: str, batch_id: int) -> None:
-        folder = f"{self.path}/{kind}/batch={batch_id}"
+        folder = self._folder(kind, batch_id)
         if storage.exists(self.spark, f"{folder}/_SUCCESS"):
             # A stateful stream saves its state only while its rows are consumed.
             rows.write.format("noop").mode("overwrite").save()

@@ -40,6 +40,9 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def tables(self) -> list[str]:
+        return sorted(path.split("/")[-2] for path in storage.matches_descending(self.spark, self._schema_path("*")))
+
     def has(self, name: str) -> bool:
         return storage.exists(self.spark, self._schema_path(name))
 
@@ -59,9 +62,9 @@ class Warehouse:
         """The newest stored `dt` partition before `day`, found from folder names alone."""
         if day is None:
             return None
-        folders = storage.matching_paths(self.spark, f"{self.path(name)}/dt=????-??-??")
+        folders = storage.matches_descending(self.spark, f"{self.path(name)}/dt=????-??-??")
         stored = (date.fromisoformat(folder.rpartition("=")[2]) for folder in folders)
-        return max((stored_day for stored_day in stored if stored_day < day), default=None)
+        return next((stored_day for stored_day in stored if stored_day < day), None)
 
     def snapshot(self, name: str, day: date) -> DataFrame:
         """The newest daily copy of a dimension on or before `day`."""
@@ -78,10 +81,16 @@ class Warehouse:
         """Replace independent tables side by side. One that fails does not stop the others."""
         return run_together(self.spark, {name: partial(self.replace, name, rows) for name, rows in tables.items()})
 
-    def replace_partitions(self, name: str, rows: DataFrame, by: str = "dt") -> None:
-        """Replace the partitions that occur in `rows` and no others, so an empty result changes nothing."""
-        # Rebalancing merges small partitions into one task and splits a large one over many.
-        self._overwrite(rows.hint("rebalance", by), "dynamic").partitionBy(by).save(self.path(name))
+    def replace_partitions(self, name: str, rows: DataFrame, by: str = "dt", range_key: str | None = None) -> None:
+        """Replace the partitions that occur in `rows` and no others, so an empty result changes nothing.
+
+        Rows are dealt to tasks by size, which splits a large partition but leaves hundreds of tiny ones to one task.
+        For such a table name a well-spread `range_key`, and tasks take equal ranges of partition and key instead.
+        """
+        dealt = rows.hint("rebalance", by)
+        if range_key:
+            dealt = rows.repartitionByRange(self.spark.sparkContext.defaultParallelism, by, range_key)
+        self._overwrite(dealt, "dynamic").partitionBy(by).save(self.path(name))
         self.declare(name, rows.schema)
 
     def replace_days(self, tables: Mapping[str, DataFrame]) -> None:

@@ -29,19 +29,21 @@ class RawTables:
     set_aside: StreamTable
 
     def current(self, table: str) -> DataFrame:
-        return Snapshot(self.changes.read(), SHOP_TABLES).current(table)
+        return Snapshot(self.changes.read()).current(table)
 
 
 def copy_tables(run: StreamRun) -> RawTables:
     """Merge the feed into one partition per source table. Faulty rows and undeclared tables are set aside."""
     feed = run.inputs.shop_stream()
-    schema = feed.typed(*SHOP_TABLES).drop("before_row").schema
-    tables = RawTables(run.table("raw", schema, last_changes, ["source_table"]), run.table("raw_set_aside", feed.rows.schema))
+    schema = feed.typed_together(*SHOP_TABLES).schema
+    tables = RawTables(
+        run.table("raw", schema, last_changes, ["source_table"]), run.table("raw_set_aside", feed.rows.schema)
+    )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         arrived = ChangeFeed.of_shop(batch)
         undeclared = arrived.changes().where(~F.col("source_table").isin(*SHOP_TABLES)).select(*batch.columns)
-        tables.changes.write(arrived.typed(*SHOP_TABLES), batch_id)
+        tables.changes.write(arrived.typed_together(*SHOP_TABLES), batch_id)
         tables.set_aside.write(arrived.unusable().unionByName(undeclared), batch_id)
 
     run.each_batch("raw", feed.rows, merge)
@@ -106,7 +108,9 @@ def fingerprint_bits(expected_changes: int, error_rate: float) -> int:
     """How wide a fingerprint must be for a new change to hit a remembered one with at most `error_rate`."""
     bits = math.ceil(math.log2(expected_changes / error_rate))
     if not 0 < bits <= 64:
-        raise ValueError(f"an error rate of {error_rate} over {expected_changes} changes needs {bits} bits, not 1 to 64")
+        raise ValueError(
+            f"an error rate of {error_rate} over {expected_changes} changes needs {bits} bits, not 1 to 64"
+        )
     return bits
 
 

@@ -42,7 +42,9 @@ def line_copies(raw_log: DataFrame) -> DataFrame:
 def _with_day(log: DataFrame) -> DataFrame:
     """Each line with its `day` as yyyyMMdd, null if unreadable. Times below 10^10 are seconds."""
     parsed = parse_objects(log.where("log_line IS NOT NULL"), "log_line", "ts:bigint", into="line")
-    millis = F.expr("CASE WHEN line.ts < 0 THEN NULL WHEN line.ts < 1e10 THEN line.ts * 1000 WHEN line.ts < 1e13 THEN line.ts END")
+    millis = F.expr(
+        "CASE WHEN line.ts < 0 THEN NULL WHEN line.ts < 1e10 THEN line.ts * 1000 WHEN line.ts < 1e13 THEN line.ts END"
+    )
     return parsed.select("log_line", F.translate(day_of_millis(millis).cast("string"), "-", "").alias("day"))
 
 

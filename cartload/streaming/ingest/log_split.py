@@ -19,7 +19,9 @@ from cartload.streaming.visitors import FIRST_LINE, first_visits, repair_claims
 def _unpacked(log: DataFrame) -> DataFrame:
     """Valid lines as their sections, and other non-null lines as `dirty_line`."""
     parsed = applog.parse_log(log.where("log_line IS NOT NULL"))
-    lines = parsed.selectExpr("log_id", "if(is_valid, line, NULL) AS line", "if(is_valid, NULL, log_line) AS dirty_line")
+    lines = parsed.selectExpr(
+        "log_id", "if(is_valid, line, NULL) AS line", "if(is_valid, NULL, log_line) AS dirty_line"
+    )
     return lines.selectExpr("log_id", "dirty_line", "line.*", "line.common.is_new AS claimed_new")
 
 
@@ -62,9 +64,10 @@ def split_log(run: StreamRun) -> SplitLog:
     firsts = first_visits(run, "log_split")
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        devices = firsts.write(applog.valid_lines(batch, "is_new").selectExpr("mid", FIRST_LINE), batch_id)
-        with cached(_repaired(_unpacked(batch), firsts.read(among=devices.select("mid")))) as lines:
-            topics.write(split_topics(lines), batch_id)
+        with cached(_unpacked(batch)) as lines:
+            claims = lines.where("dirty_line IS NULL").select("log_id", "ts", "common.mid", "common.is_new")
+            devices = firsts.write(claims.selectExpr("mid", FIRST_LINE), batch_id).select("mid")
+            topics.write(_repaired(split_topics(lines), firsts.read(among=devices)), batch_id)
 
     run.each_batch("log_split", log, split)
     return SplitLog(topics, firsts)

@@ -30,7 +30,9 @@ def log_day_archive(spark: SparkSession, data_dir: str, run: StreamRun | None =
 def log_hash_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the log out in hash buckets by device; return rows and devices per bucket."""
     stored = log_files.store_bucketed(Inputs(spark, data_dir), Warehouse.scratch(spark))
-    return stored.groupBy("bucket").agg(F.count("*").alias("row_count"), F.count_distinct("device_key").alias("key_count"))
+    return stored.groupBy("bucket").agg(
+        F.count("*").alias("row_count"), F.count_distinct("device_key").alias("key_count")
+    )
 
 
 def change_feed_to_tables(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
@@ -79,5 +81,6 @@ def vehicle_history_stream(spark: SparkSession, data_dir: str, run: StreamRun |
     """The snapshot of vehicle messages with flattened, dated position fixes."""
     return pick(
         snapshots.load_vehicle_history(run or StreamRun.scratch(spark, data_dir)).rows.read(),
-        "message_id, vehicleno, date_time, lon, lat, altitude, direction, vec1, vec2, vec3, msg_id, encrypt_flag, ts, ds",
+        """message_id, vehicleno, date_time, lon, lat, altitude, direction, vec1, vec2, vec3, msg_id, encrypt_flag,
+        ts, ds""",
     )

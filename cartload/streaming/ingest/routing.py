@@ -36,8 +36,12 @@ def routed_facts(versions: DataFrame, config: DataFrame) -> DataFrame:
     until = "lead(since_ms) OVER (PARTITION BY source_table ORDER BY since_ms, config_id) AS until_ms"
     periods = _settings(config, "fact").selectExpr("*", until).where("is_routed")
     periods = periods.withColumn("listed", F.array_remove("listed", "ts"))
-    in_force = enrich(versions, periods, "source_table", "inner").where("ts_ms >= since_ms AND (ts_ms < until_ms) IS NOT FALSE")
-    return in_force.selectExpr("sink_table", "change_id", f"map_concat({_LISTED_CELLS}, map('ts', string(ts_ms))) AS record")
+    in_force = enrich(versions, periods, "source_table", "inner").where(
+        "ts_ms >= since_ms AND (ts_ms < until_ms) IS NOT FALSE"
+    )
+    return in_force.selectExpr(
+        "sink_table", *CHANGE_ORDER, f"map_concat({_LISTED_CELLS}, map('ts', string(ts_ms))) AS record"
+    )
 
 
 def route_facts(run: StreamRun) -> StreamTable:
@@ -49,9 +53,7 @@ def route_facts(run: StreamRun) -> StreamTable:
         return routed_facts(rows, run.inputs.read("route_config"))
 
     outputs = run.table("routed_fact", routed(versions).schema, partition_by=["sink_table"], file_format="json")
-    each_batch_without_repeats(
-        run, "routed_fact", versions, ["change_id"], lambda batch, batch_id: outputs.write(routed(batch), batch_id)
-    )
+    each_batch_without_repeats(run, "routed_fact", versions, ["change_id"], outputs.write, prepare=routed)
     return outputs
 
 
@@ -59,7 +61,10 @@ def dimension_changes(changes: DataFrame, settings: DataFrame) -> DataFrame:
     """The changes that apply under each setting, keyed by the MD5 of its key cell and cut to its columns."""
     applying = enrich(changes, settings.where("is_routed"), "source_table", "inner").where("ts_ms >= since_ms")
     keyed = applying.selectExpr(
-        "generation", "md5(image[sink_row_key]) AS row_key", f"if(op = 'd', NULL, {_LISTED_CELLS}) AS cells", *CHANGE_ORDER
+        "generation",
+        "md5(image[sink_row_key]) AS row_key",
+        f"if(op = 'd', NULL, {_LISTED_CELLS}) AS cells",
+        *CHANGE_ORDER,
     )
     return keyed.where("row_key IS NOT NULL")
 
@@ -78,7 +83,11 @@ class Dimensions:
 
     def read(self) -> DataFrame:
         """The present rows of all tables; filter on `sink_table` for one."""
-        tables = self.settings.read().where("is_routed").select("generation", "source_table", "sink_table", "sink_family")
+        tables = (
+            self.settings.read()
+            .where("is_routed")
+            .select("generation", "source_table", "sink_table", "sink_family")
+        )
         present = enrich(self.rows.read().where("cells IS NOT NULL"), tables, "generation", "inner")
         return present.select("source_table", "sink_table", "sink_family", "row_key", "cells")
 
@@ -89,7 +98,9 @@ def sync_dimensions(run: StreamRun) -> Dimensions:
 
     def configured() -> DataFrame:
         settings = _settings(run.inputs.read("route_config"), "dim")
-        return settings.withColumn("generation", F.concat_ws("-v", F.coalesce("sink_table", "source_table"), "config_id"))
+        return settings.withColumn(
+            "generation", F.concat_ws("-v", F.coalesce("sink_table", "source_table"), "config_id")
+        )
 
     def applied(forwarded: DataFrame, settings: DataFrame) -> DataFrame:
         return dimension_changes(ChangeFeed.of_shop(forwarded).changes(), settings)

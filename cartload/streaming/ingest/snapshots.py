@@ -99,11 +99,13 @@ class SnapshotLoad:
     announcements: StreamTable
 
 
-def _load_snapshot(run: StreamRun, name: str, changes: DataFrame, rows: DataFrame, file_format: str, idle_ms: int) -> SnapshotLoad:
+def _load_snapshot(
+    run: StreamRun, name: str, changes: DataFrame, rows: DataFrame, file_format: str, idle_ms: int
+) -> SnapshotLoad:
     positions = changes.selectExpr("source_table", "ts_ms", "change_id", f"{_IS_SNAPSHOT} AS is_snapshot")
     passed = run.table(name, rows.schema, file_format=file_format)
     history = run.table(f"state/{name}_position", positions.schema)
-    status = RevisedTable(run, f"{name}_status", completions(positions), ["source_table"])
+    status = RevisedTable(run.with_small_state(), f"{name}_status", completions(positions), ["source_table"])
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         arrived = enrich(history.write(batch, batch_id), status.read(), "source_table")

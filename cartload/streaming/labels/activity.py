@@ -12,9 +12,10 @@ from cartload.sources.stream_table import StreamTable
 from cartload.streaming.labels.base import DISORDER_MS
 from cartload.streaming.lookback import each_batch_without_repeats
 from cartload.streaming.run import StreamRun
-from cartload.streaming.windows import RevisedTable
+from cartload.streaming.windows import RevisedTable, tumble
 
 ANONYMOUS_USER = "-1"
+SAMPLE_MS = 2 * MINUTE_MS
 TRAITS = ("os", "ch", "md", "ba")
 
 
@@ -25,7 +26,7 @@ def view_signals(log: DataFrame) -> DataFrame:
         f"coalesce(uid, '{ANONYMOUS_USER}') AS uid",
         "ts AS ts_ms",
         "log_id",
-        "unhex(sha2(log_line, 256)) AS line_digest",
+        "unhex(md5(log_line)) AS line_digest",
         "substring_index(os, ' ', 1) AS os",
         *TRAITS[1:],
         "if(item_type = 'keyword', item, NULL) AS search_item",
@@ -40,6 +41,18 @@ def record_view_signals(run: StreamRun) -> StreamTable:
     return table
 
 
+def sample_latest_views(run: StreamRun, sample_ms: int = SAMPLE_MS, disorder_ms: int = DISORDER_MS) -> RevisedTable:
+    """Thin the signals out to each user's last page view of every window."""
+    signals = run.timed(view_signals(run.inputs.log_stream()), "ts_ms", disorder_ms)
+    last_view = F.max(F.struct("ts_ms", "log_id", *TRAITS, "search_item")).alias("view")
+    samples = tumble(signals, sample_ms, ["uid"], last_view).select(
+        "uid", clock_text("window_ms").alias("stt"), "view.*"
+    )
+    table = RevisedTable(run, "latest_view", samples, ["uid", "stt"])
+    run.each_batch("latest_view", samples, table.write, "update")
+    return table
+
+
 def _sightings(signals: DataFrame, sample_ms: int) -> DataFrame:
     """Each view as sightings of (kind, value): one for its window and one for each trait and search term."""
     kinds = ", ".join(f"'{kind}', {kind}" for kind in (*TRAITS, "search_item"))
@@ -63,11 +76,16 @@ def running_profiles(first_sightings: DataFrame) -> DataFrame:
         *(F.expr(f"collect_list(if(kind = '{trait}', value, NULL)) AS {trait}") for trait in TRAITS),
     )
     so_far = "OVER (PARTITION BY uid ORDER BY window_ms ROWS UNBOUNDED PRECEDING)"
-    sets = (f"sort_array(flatten(collect_list(if(size({trait}) > 0, {trait}, NULL)) {so_far})) AS {trait}_set" for trait in TRAITS)
-    return news.selectExpr("uid", "window_ms", f"sum(views) {so_far} AS pv", *sets, f"sum(terms) {so_far} AS search_terms")
+    sets = (
+        f"sort_array(flatten(collect_list(if(size({trait}) > 0, {trait}, NULL)) {so_far})) AS {trait}_set"
+        for trait in TRAITS
+    )
+    return news.selectExpr(
+        "uid", "window_ms", f"sum(views) {so_far} AS pv", *sets, f"sum(terms) {so_far} AS search_terms"
+    )
 
 
-def keep_profiles(run: StreamRun, sample_ms: int = 2 * MINUTE_MS, disorder_ms: int = DISORDER_MS) -> RevisedTable:
+def keep_profiles(run: StreamRun, sample_ms: int = SAMPLE_MS, disorder_ms: int = DISORDER_MS) -> RevisedTable:
     """Keep a sample of each user's running profile per window. Identical lines count once."""
     signals = view_signals(run.inputs.log_stream()).drop("log_id")
     layout = _sightings(signals, sample_ms)

@@ -14,6 +14,7 @@ from cartload.operators.latest import last_per_key
 from cartload.operators.nearby import Partner
 from cartload.sources.feed import CHANGE_ORDER
 from cartload.sources.stream_table import StreamTable
+from cartload.streaming.advancing import advancing
 from cartload.streaming.matching import upsert_matches, version_of
 from cartload.streaming.run import StreamRun
 
@@ -69,3 +70,17 @@ def keep_base_labels(run: StreamRun, as_of: date, disorder_ms: int = DISORDER_MS
     partner = Partner("body", supplements, ["uid"], SUPPLEMENT_MS, SUPPLEMENT_MS)
     newest = partial(last_per_key, keys=["uid"], order=["version"])
     return upsert_matches(run, "base_label", users, [partner], labels, newest, disorder_ms)
+
+
+def pass_user_updates(run: StreamRun) -> StreamTable:
+    """Pass on a user's version only if it is newer than the last one passed on, for consumers that cannot merge."""
+    users = (
+        run.inputs.shop_stream()
+        .versions("user_info")
+        .select("id", "user_level", "gender", "birthday", *CHANGE_ORDER)
+    )
+    updates = run.table("user_update", users.schema, partial(last_per_key, keys=["id"], order=CHANGE_ORDER))
+    run.each_batch(
+        "user_update", advancing(users, "id", CHANGE_ORDER), partial(updates.write, is_merged=True), "update"
+    )
+    return updates

@@ -47,8 +47,10 @@ def _with_last_search(purchases: DataFrame, views: DataFrame) -> DataFrame:
 def portraits(
     labels: DataFrame, purchases: DataFrame, views: DataFrame, master: MasterData, weights: Weights = SIGNAL_WEIGHTS
 ) -> DataFrame:
-    """Nested portraits. The age band is the one with the highest positive sum of all six signals, ties to the younger."""
-    signals = _with_last_search(_deciding_purchases(labels, purchases, views), views).withColumn("judge_os", F.col("view.os"))
+    """Nested portraits. The age band has the highest positive sum of all six signals, ties to the younger."""
+    signals = _with_last_search(
+        _deciding_purchases(labels, purchases, views), views
+    ).withColumn("judge_os", F.col("view.os"))
     sums = (" + ".join(f"{signal}_scores[{band}]" for signal in SIGNAL_WEIGHTS) for band in range(len(AGE_BANDS)))
     scored = device_search_scores(signals, master, weights).selectExpr(
         "*", f"CAST(array({', '.join(sums)}) AS array<decimal(6,3)>) AS band_scores"
@@ -85,7 +87,9 @@ def keep_portraits(run: StreamRun, as_of: date, weights: Weights = SIGNAL_WEIGHT
     }
     outputs = run_together(run.spark, jobs).values()
     streams = [output.stream() for output in outputs]
-    table = RevisedTable(run, "portrait", portraits(*streams, run.inputs.master(), weights), ["uid"], file_format="json")
+    table = RevisedTable(
+        run, "portrait", portraits(*streams, run.inputs.master(), weights), ["uid"], file_format="json"
+    )
 
     def redraw(users: DataFrame, batch_id: int) -> None:
         labels, purchases, views = (output.read(among=users if batch_id else None) for output in outputs)

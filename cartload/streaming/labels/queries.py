@@ -22,6 +22,16 @@ def user_base_label_stream(
     return base.keep_base_labels(run or StreamRun.scratch(spark, data_dir), as_of).read().drop("version")
 
 
+def user_update_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
+    """The last version of each user that was passed on; repeated and outdated versions never are."""
+    return base.pass_user_updates(run or StreamRun.scratch(spark, data_dir)).read()
+
+
+def user_latest_view_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
+    """The device, channel and search term of each user's last page view in every two minutes."""
+    return activity.sample_latest_views(run or StreamRun.scratch(spark, data_dir)).read()
+
+
 def user_activity_profile_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Each user's running views, devices, channels and searches, sampled every two minutes."""
     return activity.keep_profiles(run or StreamRun.scratch(spark, data_dir)).read()

@@ -50,7 +50,9 @@ def _with_scores(
 ) -> DataFrame:
     """Add `<signal>_scores` for the column `value`. A value without affinities takes those of `unlisted`, or zeros."""
     weighted = (f"coalesce(band{band} * {weights[signal]}, 0)" for band in range(1, len(AGE_BANDS) + 1))
-    affinities = master.table("age_affinity", "id", f"CAST(array({', '.join(weighted)}) AS array<decimal(6,3)>) AS scores")
+    affinities = master.table(
+        "age_affinity", "id", f"CAST(array({', '.join(weighted)}) AS array<decimal(6,3)>) AS scores"
+    )
     names = {"_own": f"concat('{signal}:', {value})"}
     if unlisted:
         names["_unlisted"] = f"if({value} IS NULL, NULL, '{signal}:{unlisted}')"
@@ -91,11 +93,15 @@ def keep_device_search_scores(run: StreamRun, weights: Weights = SIGNAL_WEIGHTS)
         return device_search_scores(users, run.inputs.master(), weights)
 
     table = RevisedTable(run, "device_search_score", scored(latest), ["uid"])
-    run.each_batch("device_search_score", latest, lambda users, batch_id: table.write(scored(users), batch_id), "update")
+    run.each_batch(
+        "device_search_score", latest, lambda users, batch_id: table.write(scored(users), batch_id), "update"
+    )
     return table
 
 
-def order_scores(lines: DataFrame, sku_info: DataFrame, master: MasterData, weights: Weights = SIGNAL_WEIGHTS) -> DataFrame:
+def order_scores(
+    lines: DataFrame, sku_info: DataFrame, master: MasterData, weights: Weights = SIGNAL_WEIGHTS
+) -> DataFrame:
     """Score lines by their order's `create_time` and `total_amount`, and by their SKU's brand and top category."""
     hour, amount = hour_of_millis(F.unix_millis("create_time")), F.col("total_amount")
     slot = first_match((hour >= start, start) for start in reversed(SLOT_HOURS))
@@ -111,7 +117,9 @@ def keep_order_scores(run: StreamRun, weights: Weights = SIGNAL_WEIGHTS, disorde
     """Score each line once, as it was first captured with its order. Only a still earlier capture replaces it."""
     feed = run.inputs.shop_stream()
     lines = feed.versions("order_detail").selectExpr("id AS detail_id", "order_id", "sku_id", *CHANGE_ORDER)
-    orders = feed.versions("order_info").selectExpr("id AS order_id", "user_id AS uid", "create_time", "total_amount", *CHANGE_ORDER)
+    orders = feed.versions("order_info").selectExpr(
+        "id AS order_id", "user_id AS uid", "create_time", "total_amount", *CHANGE_ORDER
+    )
     partners = [Partner("parent", orders, ["order_id"], ORDER_MATCH_MS, ORDER_MATCH_MS, pick="first")]
 
     def scored(matches: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartload.functions.clock import DAY_MS
-from cartload.streaming.run import BatchHandler, StreamRun
+from cartload.streaming.run import BatchHandler, StreamRun, Transform
 
 # How long a live run waits for a row to be delivered again.
 REDELIVERY_MS = 7 * DAY_MS
@@ -43,21 +43,31 @@ class Lookback:
 
 
 def each_batch_without_repeats(
-    run: StreamRun, name: str, stream: DataFrame, key: Sequence[str], handle: BatchHandler, disorder_ms: int = REDELIVERY_MS
+    run: StreamRun,
+    name: str,
+    stream: DataFrame,
+    key: Sequence[str],
+    handle: BatchHandler,
+    disorder_ms: int = REDELIVERY_MS,
+    prepare: Transform = lambda rows: rows,
 ) -> None:
-    """Hand `handle` each row of a stream once, however often it is delivered. Copies share `key` and `ts_ms`."""
+    """Hand `handle` each row of a stream once, however often it is delivered. Copies share `key` and `ts_ms`.
+
+    `prepare` filters or narrows each micro-batch, so that less has to be remembered.
+    """
     if run.live:
         once = run.timed(stream, "ts_ms", disorder_ms).dropDuplicates([*key, "event_time"]).drop("event_time")
-        run.each_batch(name, once, handle)
+        run.each_batch(name, once, lambda batch, batch_id: handle(prepare(batch), batch_id))
         return
 
-    past = Lookback(run, name, stream)
+    layout = prepare(stream)
+    past = Lookback(run, name, layout)
 
     def handle_new_rows(batch: DataFrame, batch_id: int) -> None:
-        arrived, earlier = past.add(batch, batch_id)
+        arrived, earlier = past.add(prepare(batch), batch_id)
         new_rows = arrived.dropDuplicates(list(key))
         if earlier is not None:
             new_rows = new_rows.join(earlier.select(*key).distinct(), list(key), "anti")
-        handle(new_rows.select(*stream.columns), batch_id)
+        handle(new_rows.select(*layout.columns), batch_id)
 
     run.each_batch(name, stream, handle_new_rows)

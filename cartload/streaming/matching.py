@@ -33,7 +33,9 @@ def _rematched(arrived: DataFrame, earlier: DataFrame | None, partners: Sequence
     anchors, known = _side(arrived, _ANCHOR), arrived
     if earlier is not None:
         revisited = (
-            _side(earlier, _ANCHOR).join(_side(arrived, partner.name).select(*partner.on).distinct(), list(partner.on), "semi")
+            _side(earlier, _ANCHOR).join(
+                _side(arrived, partner.name).select(*partner.on).distinct(), list(partner.on), "semi"
+            )
             for partner in partners
         )
         anchors, known = stack(anchors, *revisited), stack(arrived, earlier)
@@ -62,7 +64,9 @@ def each_batch_of_matches(
         return
 
     streams = {_ANCHOR: anchors} | {partner.name: partner.rows for partner in partners}
-    sides = stack(*(rows.selectExpr(f"'{side}' AS side", "ts_ms", f"struct(*) AS {side}") for side, rows in streams.items()))
+    sides = stack(
+        *(rows.selectExpr(f"'{side}' AS side", "ts_ms", f"struct(*) AS {side}") for side, rows in streams.items())
+    )
     past = Lookback(run, name, sides)
     # A new partner row reaches an anchor, which in turn reaches its other partner rows.
     reach_ms = 2 * max(max(partner.before_ms, partner.after_ms) for partner in partners)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,7 +75,9 @@ class StreamRun:
         """
         if name in self.queries and self.queries[name].isActive:
             return
-        trigger = {"processingTime": self.interval} if self.interval else {"once" if has_timers else "availableNow": True}
+        trigger = {"processingTime": self.interval} if self.interval else {
+            "once" if has_timers else "availableNow": True
+        }
         query = writer.option("checkpointLocation", self.path(f"checkpoints/{name}")).trigger(**trigger).start()
         self.queries[name] = query
         if not self.interval:
@@ -98,6 +100,20 @@ class StreamRun:
         self.each_batch(name, stream, lambda batch, batch_id: table.write(finish(batch), batch_id))
         return table
 
+    def with_small_state(self) -> StreamRun:
+        """The same run with a single state partition, for a query that has only a handful of keys."""
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", "1")
+        return replace(self, inputs=replace(self.inputs, spark=session))
+
+    def wait(self) -> None:
+        """Block until one of the queries ends, raising its failure if it had one, and then stop the others."""
+        try:
+            while self.queries and not any(query.awaitTermination(timeout=1) for query in self.queries.values()):
+                pass
+        finally:
+            self.stop()
+
     def stop(self) -> None:
         for query in self.queries.values():
             query.stop()

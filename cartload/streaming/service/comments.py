@@ -95,7 +95,7 @@ def graded(comments: DataFrame, block_words: DataFrame, suspect_words: DataFrame
         .selectExpr(
             *comments.columns,
             "int(blocked IS NOT NULL) AS is_violation",
-            "CASE WHEN blocked IS NOT NULL THEN 'P0' WHEN suspected IS NOT NULL THEN 'P1' ELSE '' END AS violation_grade",
+            "if(blocked IS NOT NULL, 'P0', if(suspected IS NOT NULL, 'P1', '')) AS violation_grade",
             "coalesce(blocked, suspected, '') AS violation_msg",
         )
     )
@@ -103,14 +103,20 @@ def graded(comments: DataFrame, block_words: DataFrame, suspect_words: DataFrame
 
 def moderate_comments(run: StreamRun) -> StreamTable:
     """Write every comment version as a graded JSON record, using the word lists as they stand when it arrives."""
-    versions = run.inputs.shop_stream().versions("comment_info").selectExpr("id", "user_id", "comment_txt AS msg", *CHANGE_ORDER)
+    versions = (
+        run.inputs.shop_stream()
+        .versions("comment_info")
+        .selectExpr("id", "user_id", "comment_txt AS msg", *CHANGE_ORDER)
+    )
     one_per_moment = partial(first_per_key, keys=["id", "ts_ms"], order=["change_id"])
     table = run.table("moderated_comment", StructType.fromDDL(_GRADED_COMMENT), one_per_moment, file_format="json")
 
     def moderate(batch: DataFrame, batch_id: int) -> None:
         master = run.inputs.master()
         with cached(one_per_moment(batch)) as comments:
-            table.write(graded(comments, master.words("block_word"), master.words("suspect_word")), batch_id, is_merged=True)
+            table.write(
+                graded(comments, master.words("block_word"), master.words("suspect_word")), batch_id, is_merged=True
+            )
 
     run.each_batch("moderated_comment", versions, moderate)
     return table

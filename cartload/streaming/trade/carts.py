@@ -34,7 +34,9 @@ def publish_cart_adds(run: StreamRun) -> StreamTable:
     return messages
 
 
-def count_cart_users(run: StreamRun, window_ms: int = 5 * SECOND_MS, disorder_ms: int = 5 * SECOND_MS) -> DailyServingTable:
+def count_cart_users(
+    run: StreamRun, window_ms: int = 5 * SECOND_MS, disorder_ms: int = 5 * SECOND_MS
+) -> DailyServingTable:
     """Count users in the window of their first cart add of the day."""
     adds = cart_adds(run.inputs.shop_stream()).where("user_id IS NOT NULL")
     firsts = first_of_day(run, adds, ["user_id"], "ts_ms", disorder_ms)

@@ -83,7 +83,9 @@ class LineOutcomes:
         return self.table.read().where("event IS NOT NULL").select(*_LINE_FACT, "event.*")
 
 
-def _follow_lines(run: StreamRun, name: str, events: DataFrame, before_ms: int, after_ms: int, disorder_ms: int) -> LineOutcomes:
+def _follow_lines(
+    run: StreamRun, name: str, events: DataFrame, before_ms: int, after_ms: int, disorder_ms: int
+) -> LineOutcomes:
     lines = keep_order_lines(run, disorder_ms).stream().select(*_LINE_FACT, "ts_ms", "version")
     partner = Partner("event", events, ["order_id"], before_ms, after_ms, optional=True)
 

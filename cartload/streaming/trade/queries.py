@@ -19,7 +19,9 @@ from cartload.streaming.trade import carts, orders, refunds, sku_windows
 
 def cart_add_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Add-to-cart facts with the quantity added."""
-    return from_messages(carts.publish_cart_adds(run or StreamRun.scratch(spark, data_dir)).read(), carts.CART_ADD_FIELDS)
+    return from_messages(
+        carts.publish_cart_adds(run or StreamRun.scratch(spark, data_dir)).read(), carts.CART_ADD_FIELDS
+    )
 
 
 def cart_user_window_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:

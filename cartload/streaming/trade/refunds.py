@@ -55,7 +55,9 @@ def keep_completed_refunds(run: StreamRun, disorder_ms: int = DISORDER_MS) -> St
         *CHANGE_ORDER,
     )
     item = ["order_id", "sku_id"]
-    requests = updated("order_refund_info", "refund_status", codes.REFUND_COMPLETE).select(*item, "refund_num", *CHANGE_ORDER)
+    requests = updated(
+        "order_refund_info", "refund_status", codes.REFUND_COMPLETE
+    ).select(*item, "refund_num", *CHANGE_ORDER)
     partners = [
         Partner("request", requests, item, SETTLEMENT_MS, SETTLEMENT_MS),
         order_partner(updated("order_info", "order_status", codes.ORDER_REFUNDED), SETTLEMENT_MS),

@@ -50,7 +50,9 @@ def sku_totals(entries: DataFrame, sku_info: DataFrame, window_ms: int) -> DataF
     return labelled(enrich(sums, sku_info.select(*ids), "sku_id").select("window_ms", *ids, *AMOUNTS), window_ms)
 
 
-def sum_sku_orders(run: StreamRun, window_ms: int = 10 * SECOND_MS, disorder_ms: int = DISORDER_MS) -> KeyedServingTable:
+def sum_sku_orders(
+    run: StreamRun, window_ms: int = 10 * SECOND_MS, disorder_ms: int = DISORDER_MS
+) -> KeyedServingTable:
     """Keep a ledger of signed entries, and serve the sum of every window and SKU that gets a new one."""
     versions = _confirmed_versions(run, disorder_ms)
     followers = [Partner("newest", versions.select("id", *CHANGE_ORDER), ["id"], 0, CORRECTION_MS)]

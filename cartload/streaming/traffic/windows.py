@@ -94,7 +94,9 @@ def count_landings(run: StreamRun, window_ms: int = 5 * SECOND_MS, disorder_ms:
     """Count devices in the window of their first home view, and of their first product view, of the day."""
     views = applog.page_views(run.inputs.log_stream(), "page_id").where("page_id IN ('home', 'good_detail')")
     keys = ["mid", "page_id"]
-    recount = partial(count_firsts, size_ms=window_ms, home_uv_ct="page_id = 'home'", good_detail_uv_ct="page_id = 'good_detail'")
+    recount = partial(
+        count_firsts, size_ms=window_ms, home_uv_ct="page_id = 'home'", good_detail_uv_ct="page_id = 'good_detail'"
+    )
     firsts = first_of_day(run, views, keys, "ts", disorder_ms)
     return recount_days(run, "home_detail_window", firsts, keys, recount, "home_uv_ct bigint, good_detail_uv_ct bigint")
 
@@ -137,7 +139,9 @@ def count_logins(run: StreamRun, window_ms: int = SECOND_MS, disorder_ms: int =
 
 def count_keywords(run: StreamRun, window_ms: int = 3 * DAY_MS, disorder_ms: int = 5 * SECOND_MS) -> DailyServingTable:
     """Count the words of search queries. Equal queries are counted first, so each is cut once per window."""
-    views = applog.page_views(run.inputs.log_stream(), "last_page_id", "item", "item_type")
+    views = applog.page_views(
+        applog.mentioning(run.inputs.log_stream(), "keyword"), "last_page_id", "item", "item_type"
+    )
     searches = views.where("last_page_id = 'search' AND item_type = 'keyword' AND item IS NOT NULL")
     queries = tumble(run.timed(searches, "ts", disorder_ms), window_ms, ["item"], F.count("*").alias("searches"))
 

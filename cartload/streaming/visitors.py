@@ -18,7 +18,9 @@ def first_visits(run: StreamRun, job: str) -> StreamTable:
     """A job's table of each device's `first_line`."""
     schema = StructType.fromDDL("mid string, first_line struct<ts:bigint, log_id:bigint, is_new:string>")
     return run.table(
-        f"state/{job}_first_visit", schema, lambda rows: rows.groupBy("mid").agg(F.min("first_line").alias("first_line"))
+        f"state/{job}_first_visit",
+        schema,
+        lambda rows: rows.groupBy("mid").agg(F.min("first_line").alias("first_line")),
     )
 
 

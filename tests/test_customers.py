@@ -38,7 +38,9 @@ def test_segments_are_a_good_repeatable_clustering(spark, data_dir):
     assert set(clusters) == set(range(5))
     assert np.all(np.diff(means(measures, clusters)[:, 2]) > 0)
     assert np.mean(distances.argmin(axis=1) == clusters) >= 0.99
-    assert distances[np.arange(len(rows)), clusters].sum() <= 1.15 * min(converged_cost(points, seed) for seed in range(10))
+    assert distances[np.arange(len(rows)), clusters].sum() <= 1.15 * min(
+        converged_cost(points, seed) for seed in range(10)
+    )
     assert {row[5:] for row in rows if row[4] == 2} == {(Decimal("0.20"), 300, "spend 300.00, save 60.00")}
 
     offers = rows_of(queries.campaign_recommendations(spark, data_dir), "user_id", "cluster")
@@ -66,7 +68,9 @@ def test_without_buyers_scores_are_empty_and_segmenting_fails_clearly(world):
 def test_histogram_edges(spark):
     buyers = spark.createDataFrame([(spend, 1, 1, Decimal(spend)) for spend in ("0", "0.29", "0.30", "2.00")], BUYERS)
     filled = rfm.histograms(buyers).where("user_count > 0 AND measure <> 'frequency'")
-    assert rows_of(filled, "measure", "bin", "user_count") == [*(("monetary", n, 1) for n in (0, 2, 3, 19)), ("recency", 0, 4)]
+    assert rows_of(filled, "measure", "bin", "user_count") == [
+        *(("monetary", n, 1) for n in (0, 2, 3, 19)), ("recency", 0, 4)
+    ]
 
 
 def test_a_campaign_offers_eligible_skus_at_each_clusters_discount(spark):
@@ -77,4 +81,6 @@ def test_a_campaign_offers_eligible_skus_at_each_clusters_discount(spark):
     )
     campaign = segments.Campaign(clusters=(1, 2), category1_ids=("7",), cluster_discounts={2: Decimal("0.50")})
     offers = segments.recommendations(buyers, skus, campaign)
-    assert rows_of(offers, "user_id", "sku_id", "discounted_price") == [("b", "s1", Decimal("0.05")), ("c", "s1", Decimal("0.03"))]
+    assert rows_of(offers, "user_id", "sku_id", "discounted_price") == [
+        ("b", "s1", Decimal("0.05")), ("c", "s1", Decimal("0.03"))
+    ]

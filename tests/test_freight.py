@@ -18,7 +18,9 @@ def march(day: int) -> date:
 
 def step(order: int, day: str, origin: str | None, status: str, **cells) -> dict:
     moment = f"2025-{day}T04:00:00Z"
-    return freight_change("order_info", order, at(day), before={"status": origin}, status=status, update_time=moment, **cells)
+    return freight_change(
+        "order_info", order, at(day), before={"status": origin}, status=status, update_time=moment, **cells
+    )
 
 
 def cargo(item: int, order: int, day: str, **cells) -> dict:
@@ -46,7 +48,9 @@ def test_a_status_implies_the_milestones_before_it(world):
     for order, status in enumerate(["60040", "60999", "60055", None]):
         world.add("freight_changes", cargo(order, order, "03-01"), step(order, "03-02", None, status))
     implied = facts.implied_milestones(world.inputs.freight(), world.inputs.master()).where("milestone <> 'ordered'")
-    assert rows_of(implied, "status", "milestone") == [("60040", "paid"), ("60040", "picked_up"), ("60999", "cancelled")]
+    assert rows_of(implied, "status", "milestone") == [
+        ("60040", "paid"), ("60040", "picked_up"), ("60999", "cancelled")
+    ]
 
 
 def test_shipments_move_from_open_to_closed_day_by_day(world):
@@ -70,7 +74,9 @@ def test_shipments_move_from_open_to_closed_day_by_day(world):
         (1, [("2", *signed)]),
     ]
     for day, expected in expected_after_day:
-        order_process.merge_order_process(world.warehouse, world.inputs.freight(), world.inputs.master(), Days.only(march(day)))
+        order_process.merge_order_process(
+            world.warehouse, world.inputs.freight(), world.inputs.master(), Days.only(march(day))
+        )
         assert rows_of(order_process.shipments(world.warehouse), "cargo_id", "status", "end_date") == expected
 
 
@@ -85,12 +91,16 @@ def test_only_an_ids_first_history_row_is_dated_back_to_its_creation(world):
 
 
 def test_a_day_equal_to_the_running_total_adds_to_it_once(world):
-    daily = world.spark.createDataFrame([(march(day), "dispatched", 1) for day in (1, 2, 4)], "dt date, milestone string, order_count bigint")
+    daily = world.spark.createDataFrame(
+        [(march(day), "dispatched", 1) for day in (1, 2, 4)], "dt date, milestone string, order_count bigint"
+    )
     world.warehouse.replace("sum_network_order_1d", daily.selectExpr("*", "CAST(5 AS decimal(16,2)) AS order_amount"))
     for day in (1, 2, 2, 5):
         loads.load_network_totals(world.warehouse, Days.only(march(day)))
     totals = world.warehouse.read("sum_network_order_td").where("milestone = 'dispatched'")
-    assert rows_of(totals, "dt", "count_1d", "count_td", "amount_td") == [(march(1), 1, 1, 5), (march(2), 1, 2, 10), (march(5), 0, 3, 15)]
+    assert rows_of(totals, "dt", "count_1d", "count_td", "amount_td") == [
+        (march(1), 1, 1, 5), (march(2), 1, 2, 10), (march(5), 0, 3, 15)
+    ]
 
 
 def test_daily_loads_store_what_the_direct_queries_give(spark, data_dir, tmp_path):

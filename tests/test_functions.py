@@ -56,11 +56,15 @@ def test_masks_hide_valid_values_and_drop_invalid_ones(apply):
     # Made-up names, numbers and addresses.
     assert apply(privacy.mask_name, ["Ann Lee", "𠁴三", "", None]) == ["A*", "𠁴*", "*", None]
     assert apply(privacy.mask_phone, ["13800001234", "13800001234\n", "12800001234"]) == ["138****1234", None, None]
-    assert apply(privacy.mask_email, ["a.b@example.org", "a@example", " a@example.org"]) == ["***@example.org", None, None]
+    assert apply(
+        privacy.mask_email, ["a.b@example.org", "a@example", " a@example.org"]
+    ) == ["***@example.org", None, None]
 
 
 def test_salted_pseudonyms_differ_by_salt_and_keep_nulls(apply):
-    one, other = (apply(lambda value, salt=salt: privacy.pseudonym(value, salt=salt), ["x", "x", None]) for salt in "ab")
+    one, other = (
+        apply(lambda value, salt=salt: privacy.pseudonym(value, salt=salt), ["x", "x", None]) for salt in "ab"
+    )
     assert one[0] == one[1] != other[0]
     assert one[2] is None
 
@@ -87,7 +91,9 @@ def test_a_key_of_the_wrong_length_is_refused(spark):
 
 def test_wide_numbers_are_exact(apply):
     chance = random.Random(1)
-    numbers = [0, 1, 10**17, 10**18, 10**20, 2**64, 2**256 - 1, *(chance.getrandbits(bits) for bits in range(8, 257, 8))]
+    numbers = [
+        0, 1, 10**17, 10**18, 10**20, 2**64, 2**256 - 1, *(chance.getrandbits(bits) for bits in range(8, 257, 8))
+    ]
     digits = apply(wide_numbers.hex_to_decimal, [f"{number:064X}" for number in numbers])
     assert digits == list(map(str, numbers))
     with localcontext(prec=100):

@@ -16,10 +16,20 @@ def test_grade_and_price_band_edges_belong_to_the_higher_class(world):
     cases = [(85, "1000", 0), (84, "999.99", 3), (70, "500", None), (50, "100", 32), (49, "99.99", 1), (None, None, 1)]
     world.add(
         "product_data",
-        *({"product_id": str(n), "score": score, "price": price and Decimal(price), "visit_count": visits, "sales_volume": 1} for n, (score, price, visits) in enumerate(cases)),
+        *(
+            {
+                "product_id": str(n),
+                "score": score,
+                "price": price and Decimal(price),
+                "visit_count": visits,
+                "sales_volume": 1,
+            }
+            for n, (score, price, visits) in enumerate(cases)
+        ),
     )
     diagnosis.load_direct(world.inputs, world.warehouse)
-    assert [row[1:] for row in rows_of(world.warehouse.read("product_by_price_band"), "product_id", "grade", "price_band", "visit_sales_rate")] == [
+    listed = world.warehouse.read("product_by_price_band")
+    assert [row[1:] for row in rows_of(listed, "product_id", "grade", "price_band", "visit_sales_rate")] == [
         ("A", "1000+", 0),
         ("B", "500-1000", Decimal("0.3333")),
         ("B", "500-1000", None),
@@ -31,16 +41,36 @@ def test_grade_and_price_band_edges_belong_to_the_higher_class(world):
 
 
 def test_revenue_exactly_on_the_percentile_is_core(world):
-    world.add("product_data", *({"product_id": str(n), "score": 90, "price": Decimal("0.10") * n, "sales_volume": 1} for n in range(6)))
+    world.add(
+        "product_data",
+        *({"product_id": str(n), "score": 90, "price": Decimal("0.10") * n, "sales_volume": 1} for n in range(6)),
+    )
     tags = world.query(queries.product_diagnosis_layered)
     assert rows_of(tags.where("value_tag = 'core'"), "product_id") == [("4",), ("5",)]
 
 
 def test_ranking_covers_exactly_its_span_and_puts_nulls_last_among_ties(world):
-    sales = [(None, "a", 8, 5), (1, None, 8, 5), (1, "b", 2, 5), (1, "b", 1, 99), (1, "b", 9, 99), (1, "b", 8, -1), (2, "c", 8, 6)]
+    sales = [
+        (None, "a", 8, 5),
+        (1, None, 8, 5),
+        (1, "b", 2, 5),
+        (1, "b", 1, 99),
+        (1, "b", 9, 99),
+        (1, "b", 8, -1),
+        (2, "c", 8, 6),
+    ]
     world.add(
         "sku_sales",
-        *({"shop_id": shop, "product_id": product, "stat_time": date(2025, 4, day), "sales_amount": Decimal(amount), "sales_volume": 1} for shop, product, day, amount in sales),
+        *(
+            {
+                "shop_id": shop,
+                "product_id": product,
+                "stat_time": date(2025, 4, day),
+                "sales_amount": Decimal(amount),
+                "sales_volume": 1,
+            }
+            for shop, product, day, amount in sales
+        ),
     )
     world.add("sku_info", *({"sku_id": category, "spu_id": "b", "category3_id": category} for category in ("9", "10")))
     ranking = world.query(queries.product_ranking_board, span=7)
@@ -55,23 +85,33 @@ def test_ranking_covers_exactly_its_span_and_puts_nulls_last_among_ties(world):
 def test_rules_skus_and_payments_do_not_multiply_an_offers_figures(world):
     world.add(
         "shop_changes",
-        *(change("activity_info", n, 1, activity_type="3104", start_time=at("04-08 23:00"), end_time=at(end)) for n, end in [(1, "04-08 00:00"), (2, "04-07")]),
+        *(
+            change("activity_info", n, 1, activity_type="3104", start_time=at("04-08 23:00"), end_time=at(end))
+            for n, end in [(1, "04-08 00:00"), (2, "04-07")]
+        ),
         *(change("activity_rule", n, 1, activity_id=1, benefit_amount=n) for n in (3, 5)),
         *(change("activity_sku", n, 1, activity_id=1, sku_id=n) for n in (1, 2)),
-        *(change("coupon_use", day, 1, activity_id=1, order_id=7, get_time=at(day)) for day in ("04-06", "04-07", "04-09")),
+        *(
+            change("coupon_use", day, 1, activity_id=1, order_id=7, get_time=at(day))
+            for day in ("04-06", "04-07", "04-09")
+        ),
         *(change("payment_info", n, 1, order_id=7, payment_status="1602") for n in (1, 2)),
     )
     offers.load_board(world.inputs, world.warehouse, date(2025, 4, 8))
     overview = world.spark.table("service_offer_overview").drop("activity_name")
     assert rows_of(overview) == [("1", "running", 1, 2, 2, 15, 0, 1), ("2", "ended", 0, 0, 0, 0, 0, 0)]
     assert world.spark.table("service_offer_detail").count() == 2 * 2 * 3 + 1
-    assert rows_of(world.spark.table("service_offer_reconciliation"), "activity_id", "is_consistent") == [("1", False), ("2", True)]
+    assert rows_of(
+        world.spark.table("service_offer_reconciliation"), "activity_id", "is_consistent"
+    ) == [("1", False), ("2", True)]
 
 
 def test_product_360_exports_its_board_and_checks_its_buyers(spark, small_data_dir, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     product_360.load_board(Inputs(spark, small_data_dir), warehouse)
-    assert rows_of(warehouse.read("buyer_rfm_check").groupBy("outcome").count()) == [("equal", warehouse.read("buyer_rfm").count())]
+    assert rows_of(
+        warehouse.read("buyer_rfm_check").groupBy("outcome").count()
+    ) == [("equal", warehouse.read("buyer_rfm").count())]
     exported = spark.read.csv(warehouse.path("product_360_csv"), header=True, escape='"')
     stored = {row.product_id: row.asDict(True)["channels"] for row in warehouse.read("product_360").collect()}
     assert {row.product_id: json.loads(row.channels) for row in exported.collect()} == stored

@@ -29,7 +29,10 @@ def skewed_key(chance: random.Random) -> str | None:
 @pytest.mark.parametrize("count", [0, 1, 900])
 def test_sequences_continue_across_blocks(spark, count):
     chance = random.Random(count)
-    rows = [(skewed_key(chance), chance.choice([5, 5, chance.randrange(50)]), n, chance.choice(["a", "b", None])) for n in range(count)]
+    rows = [
+        (skewed_key(chance), chance.choice([5, 5, chance.randrange(50)]), n, chance.choice(["a", "b", None]))
+        for n in range(count)
+    ]
     expected = []
     for _, members in groupby(sorted(rows, key=lambda row: (repr(row[0]), row[1:3])), key=lambda row: row[0]):
         members = list(members)
@@ -48,7 +51,10 @@ def test_a_whole_table_is_ranked_without_gaps(spark):
 
 def test_percentiles_are_exact_and_interpolated(spark):
     chance = random.Random(3)
-    rows = [(chance.choice([7, chance.randrange(-99, 99)]), Decimal(chance.randrange(10**6)) / 100, None) for _ in range(402)]
+    rows = [
+        (chance.choice([7, chance.randrange(-99, 99)]), Decimal(chance.randrange(10**6)) / 100, None)
+        for _ in range(402)
+    ]
     fractions = [Decimal(value) for value in ("0", "0.25", "0.5", "0.8", "1")]
     frame = spark.createDataFrame(rows, "whole int, money decimal(16,2), absent int")
     found = exact_percentiles(frame, frame.columns, fractions)
@@ -69,25 +75,34 @@ def test_near_partners_are_those_of_a_search_over_all_pairs(spark, pick, optiona
     anchors, others = ([(skewed_key(chance), chance.randrange(-300, 300), n) for n in range(250)] for _ in range(2))
     expected = []
     for key, ts, n in anchors:
-        near = sorted((time, m) for other, time, m in others if key is not None and other == key and -3 <= time - ts <= 7)
+        near = sorted(
+            (time, m) for other, time, m in others if key is not None and other == key and -3 <= time - ts <= 7
+        )
         chosen = {"last": near[-1:], "first": near[:1], "all": near}[pick]
         expected += [(n, m) for _, m in chosen] or [(n, None)] * optional
 
     schema = "key string, ts_ms bigint, change_id bigint"
     partner = Partner("near", spark.createDataFrame(others + others[:50], schema), ["key"], 3, 7, pick, optional)
-    assert rows_of(attach(spark.createDataFrame(anchors, schema), [partner]), "change_id", "near.change_id") == sorted(expected)
+    assert rows_of(
+        attach(spark.createDataFrame(anchors, schema), [partner]), "change_id", "near.change_id"
+    ) == sorted(expected)
 
 
 def test_trailing_distinct_counts_each_member_once_per_span(spark):
     chance, start = random.Random(9), date(2025, 1, 1)
-    rows = [(start + timedelta(chance.randrange(70)), chance.choice("ab"), skewed_key(chance), chance.randrange(5)) for _ in range(400)]
+    rows = [
+        (start + timedelta(chance.randrange(70)), chance.choice("ab"), skewed_key(chance), chance.randrange(5))
+        for _ in range(400)
+    ]
     days, expected = Days(start + timedelta(35), start + timedelta(80)), []
     for run_day in (days.first + timedelta(n) for n in range(46)):
         for span in (1, 7, 30):
             for group in "ab":
                 held = [row for row in rows if row[1] == group and 0 <= (run_day - row[0]).days < span]
                 if held:
-                    expected.append((run_day, span, group, len({row[2] for row in held} - {None}), sum(row[3] for row in held)))
+                    expected.append(
+                        (run_day, span, group, len({row[2] for row in held} - {None}), sum(row[3] for row in held))
+                    )
 
     frame = spark.createDataFrame([*rows, (None, "a", "undated", 1)], "dt date, g string, member string, n int")
     assert rows_of(trailing_distinct(frame, ["g"], "member", ["n"], days)) == expected
@@ -116,18 +131,29 @@ def test_words_are_cut_by_longest_match(spark, monkeypatch, broadcast_limit):
     word = re.compile("山水火土|火土金|山水|水火|[山水火土金]|[aé7]+")
 
     frame = spark.createDataFrame(list(enumerate(texts)), "n int, body string")
-    cut = text.with_words(frame, "body", spark.createDataFrame([(entry,) for entry in dictionary], "word string"), ["n"])
+    cut = text.with_words(
+        frame, "body", spark.createDataFrame([(entry,) for entry in dictionary], "word string"), ["n"]
+    )
     assert rows_of(cut, "n", "words") == [(n, word.findall((body or "").lower())) for n, body in enumerate(texts)]
 
 
 def test_holdout_takes_the_same_share_of_every_label(spark):
-    rows = spark.range(1003).selectExpr("id", "CASE WHEN id < 2 THEN 'rare' WHEN id < 15 THEN 'few' ELSE 'hot' END AS label")
+    rows = spark.range(1003).selectExpr(
+        "id", "CASE WHEN id < 2 THEN 'rare' WHEN id < 15 THEN 'few' ELSE 'hot' END AS label"
+    )
     held = stratified_holdout(rows, "label", "id", 0.2).groupBy("label").agg(F.count_if("held_out"))
     assert rows_of(held) == [("few", 3), ("hot", 198), ("rare", 0)]
 
 
 def test_classification_report_by_hand(spark):
-    decisions = [("a", True, True), ("a", True, True), ("a", True, False), ("b", True, True), ("b", False, True), ("c", False, False)]
+    decisions = [
+        ("a", True, True),
+        ("a", True, True),
+        ("a", True, False),
+        ("b", True, True),
+        ("b", False, True),
+        ("c", False, False),
+    ]
     report = classification_report(spark.createDataFrame(decisions, "label string, actual boolean, predicted boolean"))
     expected = {
         "a": (3, 2, 2, 1, 2 / 3, 0.8),
@@ -137,4 +163,6 @@ def test_classification_report_by_hand(spark):
         "macro": (4, 4, 3, 0.5, 5 / 9, (0.8 + 2 / 3) / 3),
         "weighted": (4, 4, 3, 3.5 / 4, 0.75, (2.4 + 2 / 3) / 4),
     }
-    assert {row[0]: row[1:] for row in rows_of(report)} == {label: pytest.approx(row) for label, row in expected.items()}
+    assert {row[0]: row[1:] for row in rows_of(report)} == {
+        label: pytest.approx(row) for label, row in expected.items()
+    }

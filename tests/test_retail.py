@@ -26,7 +26,7 @@ def order(number: int, user: str, day: str, **line) -> list[dict]:
 
 def test_a_daily_run_after_a_backfill_stores_what_the_direct_queries_give(spark, data_dir, tmp_path):
     inputs, warehouse, day = Inputs(spark, data_dir), Warehouse(spark, str(tmp_path)), march(10)
-    loads.load_base_layers(inputs, warehouse, Days(last=march(9)), skip={"fact_registration"})
+    loads.load_summary_sources(inputs, warehouse, Days(last=march(9)))
     loads.load_summaries(warehouse, Days(last=march(9)))
     earlier_files = set(tmp_path.glob("*/dt=*/*.parquet"))
     for _ in range(2):
@@ -49,7 +49,9 @@ def test_a_daily_run_after_a_backfill_stores_what_the_direct_queries_give(spark,
         "sum_user_login_td": queries.retail_logins_to_date(spark, data_dir, day),
     }
     for table, rows in direct.items():
-        assert_same_rows(warehouse.read(table, Days.only(day)), rows.where(Days.only(day).covers()) if "dt" in rows.columns else rows)
+        assert_same_rows(
+            warehouse.read(table, Days.only(day)), rows.where(Days.only(day).covers()) if "dt" in rows.columns else rows
+        )
 
 
 def test_every_layer_loads_from_empty_inputs(world):
@@ -60,10 +62,20 @@ def test_every_layer_loads_from_empty_inputs(world):
 def test_user_history_takes_repeated_and_late_days_and_stores_nothing_unmasked(world):
     # A made-up person.
     person = {"name": "Ann Lee", "phone_num": "13800001234", "email": "ann@example.org"}
-    world.add("shop_changes", *(change("user_info", 1, at(time), user_level=level, **person) for level, time in enumerate(["03-01 08:00", "03-01 23:59:59", "03-02 00:00", "03-09"])))
+    world.add(
+        "shop_changes",
+        *(
+            change("user_info", 1, at(time), user_level=level, **person)
+            for level, time in enumerate(["03-01 08:00", "03-01 23:59:59", "03-02 00:00", "03-09"])
+        ),
+    )
     for day in (1, 2, 2, 9, 9):
         loads.load_user_history(world.inputs, world.warehouse, Days.only(march(day)))
-    world.add("shop_changes", change("user_info", 1, at("03-05"), user_level="late"), change("user_info", 1, at("03-05 13:00"), op="d"))
+    world.add(
+        "shop_changes",
+        change("user_info", 1, at("03-05"), user_level="late"),
+        change("user_info", 1, at("03-05 13:00"), op="d"),
+    )
     loads.load_user_history(world.inputs, world.warehouse, Days.only(march(5)))
 
     history = world.warehouse.read("dim_user_history")
@@ -94,14 +106,29 @@ def test_users_return_after_eight_days_and_churn_after_exactly_seven(world):
 
 
 def test_only_the_first_successful_payment_pays_a_line(world):
-    payments = [(1, "1601", "03-01"), (2, "1602", None), (9, "1602", "03-02"), (10, "1602", "03-02"), (3, "1602", "03-03")]
+    payments = [
+        (1, "1601", "03-01"), (2, "1602", None), (9, "1602", "03-02"), (10, "1602", "03-02"), (3, "1602", "03-03")
+    ]
     world.add(
         "shop_changes",
         *order(1, "buyer", "03-01", sku_num=2, order_price="1.50"),
-        *(change("payment_info", n, 1, order_id=1, user_id=f"payer{n}", payment_status=status, callback_time=day and at(day)) for n, status, day in payments),
+        *(
+            change(
+                "payment_info",
+                n,
+                1,
+                order_id=1,
+                user_id=f"payer{n}",
+                payment_status=status,
+                callback_time=day and at(day),
+            )
+            for n, status, day in payments
+        ),
     )
     paid = world.query(queries.retail_payment_lines)
-    assert rows_of(paid, "user_id", "date_id", "original_amount", "coupon_amount", "payment_amount") == [("payer10", march(2), 3, 0, None)]
+    assert rows_of(
+        paid, "user_id", "date_id", "original_amount", "coupon_amount", "payment_amount"
+    ) == [("payer10", march(2), 3, 0, None)]
 
 
 def test_a_broken_category_link_gives_nulls_from_there_on(world):
@@ -112,12 +139,16 @@ def test_a_broken_category_link_gives_nulls_from_there_on(world):
         master("base_category1", 1, is_deleted="1", name="retired"),
     )
     chain = dimensions.categories(world.inputs.master())
-    assert rows_of(chain, "category3_name", "category2_id", "category1_id", "category1_name") == [("leaf", "1", None, None)]
+    assert rows_of(
+        chain, "category3_name", "category2_id", "category1_id", "category1_name"
+    ) == [("leaf", "1", None, None)]
 
 
 def test_calendar_parts(spark):
     calendar = dimensions.calendar(spark, Days(date(2024, 12, 29), date(2024, 12, 30)))
-    assert rows_of(calendar, "day_key", "quarter", "week", "week_day", "is_weekend") == [("20241229", 4, 52, 7, True), ("20241230", 4, 1, 1, False)]
+    assert rows_of(
+        calendar, "day_key", "quarter", "week", "week_day", "is_weekend"
+    ) == [("20241229", 4, 52, 7, True), ("20241230", 4, 1, 1, False)]
 
 
 def test_estimated_visitors_are_close_to_the_true_ones(world):

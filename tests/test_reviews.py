@@ -26,7 +26,10 @@ def trained(spark, data_dir, tmp_path_factory) -> Warehouse:
 
 
 def test_the_best_candidate_on_validation_beats_the_commonest_rating(trained):
-    scores = {(split, name): score for split, name, score in rows_of(trained.read("rating_model_score"), "split", "model_name", "micro_f1")}
+    scores = {
+        (split, name): score
+        for split, name, score in rows_of(trained.read("rating_model_score"), "split", "model_name", "micro_f1")
+    }
     predictions = trained.read("rating_prediction").collect()
     (winner,) = {row.model_name for row in predictions}
     rated = [row for row in predictions if row.split == "test" and row.rating in ratings.STARS]
@@ -43,13 +46,19 @@ def test_the_best_candidate_on_validation_beats_the_commonest_rating(trained):
 
 def test_a_fifth_of_each_rating_is_held_out(trained):
     counts = Counter(rows_of(trained.read("rating_prediction"), "split", "rating"))
-    assert all(counts["valid", star] == round((counts["fit", star] + counts["valid", star]) / 5) for star in ratings.STARS)
+    assert all(
+        counts["valid", star] == round((counts["fit", star] + counts["valid", star]) / 5) for star in ratings.STARS
+    )
     assert all(rating in ratings.STARS for split, rating in counts if split != "test")
 
 
 def test_predictions_repeat_whatever_the_test_ratings_and_row_order(spark, data_dir, trained, tmp_path):
     inputs = Inputs(spark, data_dir)
-    altered = inputs.read("product_reviews").withColumn("rating", F.expr("if(dataset = 'test', 1, rating)")).repartition(5)
+    altered = (
+        inputs.read("product_reviews")
+        .withColumn("rating", F.expr("if(dataset = 'test', 1, rating)"))
+        .repartition(5)
+    )
     again = ratings.train_rating_model(altered, inputs.master(), Warehouse(spark, str(tmp_path)))
     columns = ("review_id", "split", "predicted_rating", "model_name")
     assert rows_of(again, *columns) == rows_of(trained.read("rating_prediction"), *columns)
@@ -62,7 +71,10 @@ def test_training_without_rated_reviews_fails_clearly(world):
 
 
 def test_the_words_that_decide_a_rating_rank_first(world):
-    world.add("product_reviews", *(review(n, f"the {('good', 'poor')[n % 2]} w{n % 7}", rating=(5, 1)[n % 2]) for n in range(140)))
+    world.add(
+        "product_reviews",
+        *(review(n, f"the {('good', 'poor')[n % 2]} w{n % 7}", rating=(5, 1)[n % 2]) for n in range(140)),
+    )
     world.add("master_data", master("stop_word", "the"))
     ranking = rows_of(world.query(queries.rating_feature_importance))
     assert {row[1:3] for row in ranking[:2]} == {("term", "good"), ("term", "poor")}
@@ -71,7 +83,9 @@ def test_the_words_that_decide_a_rating_rank_first(world):
 
 
 def test_model_vectors_hold_the_same_weights_as_the_term_table(spark):
-    documents = spark.createDataFrame([(1, ["a", "a", "b"]), (2, ["b", "c", "d"]), (3, [])], "review_id int, words array<string>")
+    documents = spark.createDataFrame(
+        [(1, ["a", "a", "b"]), (2, ["b", "c", "d"]), (3, [])], "review_id int, words array<string>"
+    )
     vocabulary = features.fit_vocabulary(documents, "words", 3)
     stages = features.term_vectorizer(vocabulary, "words", "vector")
     from_vectors = {
@@ -80,7 +94,9 @@ def test_model_vectors_hold_the_same_weights_as_the_term_table(spark):
         for index, weight in zip(row.vector.indices, row.vector.values)
     }
     assert {term for _, term in from_vectors} == {"a", "b", "c"}
-    assert from_vectors == pytest.approx({row[:2]: row[3] for row in rows_of(features.term_weights(documents, vocabulary))})
+    assert from_vectors == pytest.approx(
+        {row[:2]: row[3] for row in rows_of(features.term_weights(documents, vocabulary))}
+    )
 
 
 def test_tags_of_held_out_reviews_are_mostly_right(spark, data_dir):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from contextlib import contextmanager
 from datetime import date
@@ -19,7 +20,8 @@ from cartload.plans.retail import dimensions
 from cartload.plans.retail import queries as retail
 from cartload.plans.vehicles import queries as vehicles
 from cartload.sources.inputs import Inputs
-from cartload.sources.master import BROADCAST_LIMIT_BYTES, MasterData
+from cartload.streaming.trade.queries import cart_add_stream
+from tests.comparison import assert_same_rows
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
 
@@ -63,7 +65,9 @@ def nothing_is_small(spark):
     ids=lambda query: query.__name__,
 )
 def test_no_cross_join_and_no_single_task_step(spark, small_data_dir, query):
-    assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython", plan_of(query(spark, small_data_dir)))
+    assert not re.search(
+        "CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython", plan_of(query(spark, small_data_dir))
+    )
 
 
 def test_a_hot_join_key_is_split_even_against_a_freshly_reduced_dimension(spark):
@@ -83,7 +87,12 @@ def test_a_hot_join_key_is_split_even_against_a_freshly_reduced_dimension(spark)
 def test_a_group_that_is_the_whole_table_is_numbered_by_many_tasks(spark):
     rows = spark.range(40_000).selectExpr("'hot' AS key", "0 AS ts", "id")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        tasks = in_sequence(rows, ["key"], ["ts", "id"]).groupBy(F.spark_partition_id()).agg(F.count("position")).collect()
+        tasks = (
+            in_sequence(rows, ["key"], ["ts", "id"])
+            .groupBy(F.spark_partition_id())
+            .agg(F.count("position"))
+            .collect()
+        )
     assert max(count for _, count in tasks) < 20_000
 
 
@@ -100,6 +109,13 @@ def test_a_days_changes_are_selected_in_the_scan(spark, small_data_dir):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts_ms.*LessThan\(ts_ms", plan_of(day.versions("user_info")))
 
 
+def test_a_feed_that_lands_partitioned_by_table_is_read_only_where_needed(spark, small_data_dir, tmp_path):
+    flat, landed = Inputs(spark, small_data_dir), Inputs(spark, str(tmp_path))
+    flat.read("shop_changes").write.partitionBy("source_table").parquet(landed.path("shop_changes"))
+    assert re.search(r"PartitionFilters: \[[^]]*cart_info", plan_of(landed.shop().current("cart_info")))
+    assert_same_rows(cart_add_stream(spark, landed.folder), cart_add_stream(spark, flat.folder))
+
+
 def test_unused_promotions_are_not_joined(spark, small_data_dir):
     assert "order_detail_coupon" not in plan_of(retail.order_streak_users(spark, small_data_dir))
 
@@ -108,8 +124,10 @@ def test_log_lines_are_parsed_once(spark, small_data_dir):
     assert plan_of(retail.daily_user_movement(spark, small_data_dir)).count("from_json") == 1
 
 
-def test_lookups_are_broadcast_only_while_they_are_small(spark, small_data_dir):
+def test_lookups_are_broadcast_only_while_they_are_small(spark, small_data_dir, monkeypatch):
     inputs = Inputs(spark, small_data_dir)
-    for size, is_broadcast in ((BROADCAST_LIMIT_BYTES, True), (BROADCAST_LIMIT_BYTES + 1, False)):
-        catalogue = dimensions.catalogue(inputs.read("sku_info"), MasterData(inputs.read("master_data"), size))
+    size = os.path.getsize(inputs.path("master_data"))
+    for limit, is_broadcast in ((size, True), (size - 1, False)):
+        monkeypatch.setattr("cartload.sources.inputs.BROADCAST_LIMIT_BYTES", limit)
+        catalogue = dimensions.catalogue(inputs.read("sku_info"), inputs.master())
         assert ("BroadcastExchange" in plan_of(catalogue)) == is_broadcast

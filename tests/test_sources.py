@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from cartload.days import Days
 from cartload.operators.latest import last_per_key
-from cartload.sources import applog, messages, storage, stream_table
+from cartload.sources import applog, catalog, messages, storage, stream_table
 from cartload.sources.csv_files import read_csv, write_csv
 from cartload.sources.retries import with_retries
 from cartload.sources.warehouse import Warehouse
-from tests.builders import at, change, freight_change, raw_line, rows_of
+from tests.builders import at, change, freight_change, raw_line, rows_of, view
 
 FIRST, SECOND = date(2025, 3, 1), date(2025, 3, 2)
 
@@ -45,13 +45,18 @@ def test_current_rows_follow_change_order_not_arrival(world):
     )
     feed = world.inputs.shop()
     for database in (feed, feed.snapshot("cart_info", "favor_info")):
-        assert rows_of(database.current("cart_info"), "id", "sku_num", "create_time") == [("1", 3, None), ("3", None, None)]
+        assert rows_of(
+            database.current("cart_info"), "id", "sku_num", "create_time"
+        ) == [("1", 3, None), ("3", None, None)]
     assert feed.unusable().count() == 3
 
 
 def test_a_soft_delete_removes_a_freight_row(world):
     versions = [(1, "0", "1"), (2, "0", None), (3, "1", "0")]
-    world.add("freight_changes", *(freight_change("truck_info", n, ts, flag) for n, *flags in versions for ts, flag in enumerate(flags)))
+    world.add(
+        "freight_changes",
+        *(freight_change("truck_info", n, ts, flag) for n, *flags in versions for ts, flag in enumerate(flags)),
+    )
     assert rows_of(world.inputs.freight().current("truck_info"), "id") == [("3",)]
 
 
@@ -65,13 +70,17 @@ def test_only_strict_json_objects_with_device_and_milliseconds_are_valid_lines(w
     ]
     wrongly_typed_field = good.replace("{", '{"page":{"during_time":"long","page_id":"home"},', 1)
     world.add("app_log", *map(raw_line, [*invalid, f" {good} ", wrongly_typed_field]))
-    assert rows_of(applog.valid_lines(world.inputs.log(), "page_id", "during_time"), "page_id", "during_time") == [(None, None), ("home", None)]
+    assert rows_of(
+        applog.valid_lines(world.inputs.log(), "page_id", "during_time"), "page_id", "during_time"
+    ) == [(None, None), ("home", None)]
     assert applog.parse_log(world.inputs.log()).where("is_valid").count() == 2
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json"])
 def test_a_load_replaces_only_its_own_days(spark, tmp_path, file_format):
-    warehouse, frame = Warehouse(spark, str(tmp_path), file_format), partial(spark.createDataFrame, schema="n int, dt date")
+    warehouse, frame = Warehouse(spark, str(tmp_path), file_format), partial(
+        spark.createDataFrame, schema="n int, dt date"
+    )
     warehouse.replace_partitions("t", frame([]))
     assert warehouse.read("t").isEmpty()
     for rows in ([(1, FIRST), (2, SECOND), (0, None)], [(3, SECOND)], []):
@@ -96,12 +105,16 @@ def test_stream_table_ignores_replayed_and_unfinished_batches_and_compacts(spark
     newest = partial(last_per_key, keys=["key"], order=["version"])
     table = stream_table.StreamTable(spark, str(tmp_path), frame([]).schema, newest)
     assert table.read().isEmpty()
-    for batch_id, rows in [(0, [("a", 2), (None, 1)]), (1, [("a", 1), ("b", 1)]), (1, [("replayed", 1)]), (2, [(None, 5)])]:
+    for batch_id, rows in [
+        (0, [("a", 2), (None, 1)]), (1, [("a", 1), ("b", 1)]), (1, [("replayed", 1)]), (2, [(None, 5)])
+    ]:
         table.write(frame(rows), batch_id)
-    frame([("unfinished", 1)]).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{tmp_path}/changes/batch=3")
+    frame([("unfinished", 1)]).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    ).parquet(f"{tmp_path}/changes/batch={3:09}")
 
     assert rows_of(table.read()) == [(None, 5), ("a", 2), ("b", 1)]
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=1", "batch=2"}
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {f"batch={batch:09}" for batch in (1, 2)}
     assert rows_of(table.read(before=1)) == [(None, 1), ("a", 2)]
     assert rows_of(table.read(among=frame([(None, 0)]).select("key"))) == [(None, 5)]
     assert rows_of(table.write(frame([("retried", 1)]), 3)) == [("retried", 1)]
@@ -118,21 +131,49 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
-    texts = [None, "", " padded ", 'say "hi", twice', "two\nlines", "cr\r\nlf", "lone\rcr", "back\\slash\\", "汉字📦", '""', '"', "#1"]
-    write_csv(spark.createDataFrame([(n, text, [text]) for n, text in enumerate(texts)], "n int, text string, nested array<string>"), f"{tmp_path}/csv")
+    texts = [
+        None,
+        "",
+        " padded ",
+        'say "hi", twice',
+        "two\nlines",
+        "cr\r\nlf",
+        "lone\rcr",
+        "back\\slash\\",
+        "汉字📦",
+        '""',
+        '"',
+        "#1",
+    ]
+    write_csv(
+        spark.createDataFrame(
+            [(n, text, [text]) for n, text in enumerate(texts)], "n int, text string, nested array<string>"
+        ),
+        f"{tmp_path}/csv",
+    )
     back = rows_of(read_csv(spark, f"{tmp_path}/csv", "n int, text string, nested string"))
     assert [(text, json.loads(nested)) for _, text, nested in back] == [(text, [text]) for text in texts]
 
 
 def test_messages_round_trip_without_their_tombstones(spark):
-    rows = spark.createDataFrame([(1, "a", False), (2, None, False), (3, "c", True)], "id int, text string, gone boolean")
+    rows = spark.createDataFrame(
+        [(1, "a", False), (2, None, False), (3, "c", True)], "id int, text string, gone boolean"
+    )
     sent = messages.as_messages(rows, "id", topic=F.lit("carts"), is_deleted=F.col("gone"))
-    assert rows_of(sent, "topic", "key", "value IS NULL") == [("carts", "1", False), ("carts", "2", False), ("carts", "3", True)]
+    assert rows_of(sent, "topic", "key", "value IS NULL") == [
+        ("carts", "1", False), ("carts", "2", False), ("carts", "3", True)
+    ]
     assert rows_of(messages.from_messages(sent, "id:int, text:string")) == [(1, "a"), (2, None)]
 
 
 def test_change_envelopes_become_feed_rows(spark):
-    envelope = {"op": "u", "ts_ms": at("03-01"), "before": {"id": 7}, "after": {"id": 7, "note": None}, "source": {"db": "shop", "table": "t", "snapshot": False}}
+    envelope = {
+        "op": "u",
+        "ts_ms": at("03-01"),
+        "before": {"id": 7},
+        "after": {"id": 7, "note": None},
+        "source": {"db": "shop", "table": "t", "snapshot": False},
+    }
     records = spark.createDataFrame(
         [(None, json.dumps(envelope).encode(), 1, 5, None), (b"7", None, 1, 6, None)],
         "key binary, value binary, partition int, offset bigint, timestamp timestamp",
@@ -162,9 +203,29 @@ def test_a_write_is_retried_three_times(failures, succeeds):
 
 def test_database_rows_are_replaced_by_key_and_read_in_ranges(spark, database):
     frame = partial(spark.createDataFrame, schema="name string, n int, amount decimal(16,2)")
-    database.replace_by_key("served", frame([("a", 1, Decimal(1)), (None, 2, Decimal(2)), ("", 9, None)]), ["name", "n"])
+    database.replace_by_key(
+        "served", frame([("a", 1, Decimal(1)), (None, 2, Decimal(2)), ("", 9, None)]), ["name", "n"]
+    )
     for _ in range(2):
         database.replace_by_key("served", frame([(None, 2, Decimal(5)), ("b", 3, Decimal(3))]), ["name", "n"])
     served = database.read("SELECT * FROM served", split_by="n")
     assert rows_of(served, "name", "n", "amount") == [(None, 2, 5), ("", 9, None), ("a", 1, 1), ("b", 3, 3)]
     assert served.rdd.getNumPartitions() > 1
+
+
+def test_registered_tables_follow_later_loads(world):
+    frame = partial(world.spark.createDataFrame, schema="n int, dt date")
+    world.warehouse.replace("whole", frame([(0, FIRST)]))
+    for day in (FIRST, SECOND):
+        world.warehouse.replace_partitions("daily", frame([(day.day, day)]))
+        catalog.register_tables(world.warehouse, "shop", comments={"daily": "It's by day"})
+    assert rows_of(world.spark.sql("SELECT n FROM shop.daily WHERE dt = '2025-03-02'")) == [(2,)]
+    assert rows_of(world.spark.table("shop.whole")) == [(0, FIRST)]
+    assert world.spark.catalog.getTable("shop.daily").description == "It's by day"
+
+
+def test_skipping_other_days_lines_loses_none_of_the_day(world):
+    edges = [at("03-02 00:00"), at("03-02 23:59:59.999")]
+    world.add("app_log", *map(view, [*edges, edges[0] - 1, at("03-09")]))
+    kept = applog.valid_lines(applog.possibly_on(world.inputs.log(), Days.only(SECOND)))
+    assert rows_of(kept.where("dt >= '2025-03-02'"), "ts") == [(ts,) for ts in edges]

@@ -24,7 +24,10 @@ NOON = at("03-01 12:00")
 
 
 def placed(order: int, ts: int, **line) -> list[dict]:
-    return [change("order_info", order, ts, user_id="u", create_time=ts), change("order_detail", order, ts, order_id=order, sku_id="s", **line)]
+    return [
+        change("order_info", order, ts, user_id="u", create_time=ts),
+        change("order_detail", order, ts, order_id=order, sku_id="s", **line),
+    ]
 
 
 def setting(number: int, kind: str, ts: int, columns: str, op: str = "c") -> dict:
@@ -33,14 +36,22 @@ def setting(number: int, kind: str, ts: int, columns: str, op: str = "c") -> dic
 
 
 def consultation(number: int, **fields) -> dict:
-    return {"message_id": number, "payload": json.dumps({"userId": "u", "consultTime": "2025-03-01 12:00:01", **fields})}
+    return {
+        "message_id": number, "payload": json.dumps({"userId": "u", "consultTime": "2025-03-01 12:00:01", **fields})
+    }
 
 
 @pytest.mark.parametrize("live", [False, True])
 def test_a_null_padded_line_is_replaced_when_its_coupon_comes(world, live):
     world.add("shop_changes", *placed(1, NOON))
     assert rows_of(world.stream(trade.order_detail_stream, live=live), "id", "coupon_id") == [("1", None)]
-    world.add("shop_changes", *(change("order_detail_coupon", delay, NOON + delay, order_detail_id=1, coupon_id=delay) for delay in (10_000, 10_001)))
+    world.add(
+        "shop_changes",
+        *(
+            change("order_detail_coupon", delay, NOON + delay, order_detail_id=1, coupon_id=delay)
+            for delay in (10_000, 10_001)
+        ),
+    )
     assert rows_of(world.stream(trade.order_detail_stream, live=live), "id", "coupon_id") == [("1", "10000")]
 
 
@@ -55,7 +66,11 @@ def test_a_live_join_forgets_old_rows_and_drops_late_ones(world):
 
 
 def test_a_later_line_version_withdraws_its_cancellation(world):
-    world.add("shop_changes", *placed(1, NOON), change("order_info", 1, NOON + 1_805_000, before={"order_status": "1001"}, order_status="1003"))
+    world.add(
+        "shop_changes",
+        *placed(1, NOON),
+        change("order_info", 1, NOON + 1_805_000, before={"order_status": "1001"}, order_status="1003"),
+    )
     assert world.stream(trade.order_cancel_stream).count() == 1
     world.add("shop_changes", *placed(1, NOON + 2 * 1_805_000 + 1))
     assert world.stream(trade.order_cancel_stream).isEmpty()
@@ -64,7 +79,9 @@ def test_a_later_line_version_withdraws_its_cancellation(world):
 def test_a_correction_negates_the_version_it_supersedes(world):
     world.add("shop_changes", *placed(1, NOON, split_total_amount=5))
     assert rows_of(world.stream(trade.sku_order_window_stream), "total_amount") == [(5,)]
-    world.add("shop_changes", *placed(1, NOON + 10_000, split_total_amount=7), *placed(1, NOON + 20_001, split_total_amount=9))
+    world.add(
+        "shop_changes", *placed(1, NOON + 10_000, split_total_amount=7), *placed(1, NOON + 20_001, split_total_amount=9)
+    )
     served = world.stream(trade.sku_order_window_stream)
     assert rows_of(served, "right(stt, 2)", "total_amount") == [("00", 0), ("10", 7), ("20", 9)]
     ledger = world.spark.read.parquet(world.run().path("order_line_ledger/changes"))
@@ -112,7 +129,9 @@ def test_a_crash_between_two_writes_of_a_batch_counts_nothing_twice(world, monke
     for table in (served, database.read("SELECT * FROM shop_performance")):
         assert rows_of(table, "consult_users", "pay_users", "pay_amount", "same_day_pay_amount") == [(2, 1, 7.5, 0)]
     rejected = world.spark.read.json(world.run().path("consultation_rejected"))
-    assert rows_of(rejected, "reject_reason", "rejected_payload") == [("bad_time", consultation(3, inquireTime="")["payload"])]
+    assert rows_of(rejected, "reject_reason", "rejected_payload") == [
+        ("bad_time", consultation(3, inquireTime="")["payload"])
+    ]
 
 
 def test_a_dimension_is_created_recreated_and_dropped_while_the_feed_is_quiet(world):
@@ -151,7 +170,9 @@ def test_blocklist_edits_apply_to_a_running_job(world):
             run.queries["moderated_comment"].processAllAvailable()
     finally:
         run.stop()
-    assert rows_of(table.read(), "id", "is_violation", "violation_grade", "violation_msg") == [("0", 0, "P1", "Zork, ork"), ("1", 1, "P0", "blarg")]
+    assert rows_of(
+        table.read(), "id", "is_violation", "violation_grade", "violation_msg"
+    ) == [("0", 0, "P1", "Zork, ork"), ("1", 1, "P0", "blarg")]
 
 
 def test_a_silent_feed_has_its_snapshot_announced_once(world):
@@ -187,7 +208,13 @@ def test_short_fingerprints_lose_no_more_than_the_error_rate(world):
 
 
 def test_faulty_changes_and_undeclared_tables_are_set_aside(world):
-    world.add("shop_changes", {"change_id": 0}, change("unheard_of", 1, NOON), change("cart_info", None, NOON), change("cart_info", 1, NOON, sku_num=2))
+    world.add(
+        "shop_changes",
+        {"change_id": 0},
+        change("unheard_of", 1, NOON),
+        change("cart_info", None, NOON),
+        change("cart_info", 1, NOON, sku_num=2),
+    )
     tables = change_tables.copy_tables(world.run())
     assert rows_of(tables.set_aside.read(), "source_table") == [("cart_info",), ("unheard_of",)]
     assert rows_of(tables.current("cart_info"), "id", "sku_num") == [("1", 2)]
@@ -202,7 +229,9 @@ def test_a_line_is_scored_once_however_often_it_changes(world):
 
 def test_age_and_zodiac_turn_on_their_first_day(spark):
     birthdays = [date(2000, 4, 8), date(2000, 4, 9), date(1989, 1, 19), date(1989, 1, 20), date(1990, 12, 22), None]
-    users = spark.createDataFrame([(n, None, day) for n, day in enumerate(birthdays)], "n int, gender string, birthday date")
+    users = spark.createDataFrame(
+        [(n, None, day) for n, day in enumerate(birthdays)], "n int, gender string, birthday date"
+    )
     labels = rows_of(base.with_demographics(users, date(2025, 4, 8)), "n", "age", "decade", "zodiac_sign")
     assert [row[1:] for row in labels] == [
         (25, 2000, "Aries"),
@@ -230,11 +259,33 @@ def test_archived_lines_lie_unchanged_in_bounded_files_of_their_own_day(world):
         manifest = log_files.archive_by_day(world.run(), lines_per_file=2)
 
     archive = Path(world.run().path("log_archive"))
-    files = {folder.name: [file.read_text().splitlines() for file in folder.rglob("*.txt")] for folder in archive.iterdir() if folder.is_dir()}
+    files = {
+        folder.name: [file.read_text().splitlines() for file in folder.rglob("*.txt")]
+        for folder in archive.iterdir()
+        if folder.is_dir()
+    }
     assert {name: sorted(sum(lines, [])) for name, lines in files.items()} == {
         "day=20250301": [in_seconds, *[in_millis] * 3],
         "day=20250302": [next_day],
         "error_bucket": ["", '{"ts":-1}'],
     }
     assert max(map(len, files["day=20250301"])) == 2
-    assert rows_of(manifest.read(), "bucket", "line_count") == [("day=20250301", 4), ("day=20250302", 1), ("error_bucket", 2)]
+    assert rows_of(manifest.read(), "bucket", "line_count") == [
+        ("day=20250301", 4), ("day=20250302", 1), ("error_bucket", 2)
+    ]
+
+
+def test_only_newer_user_versions_are_passed_on(world):
+    first, older, newer = (change("user_info", 1, NOON + delay, user_level=delay) for delay in (5, 1, 9))
+    for wave in ([first], [first, older], [newer, older]):
+        world.add("shop_changes", *wave)
+        updates = base.pass_user_updates(world.run())
+    assert rows_of(
+        world.spark.read.parquet(f"{updates.path}/changes"), "int(batch)", "user_level"
+    ) == [(0, "5"), (2, "9")]
+
+
+def test_an_escaped_search_line_is_not_skipped(world):
+    search = view(NOON, page={"last_page_id": "search", "item_type": "keyword", "item": "Tea, tea"})
+    world.add("app_log", search, raw_line(search["log_line"].replace("keyword", "\\u006beyword")))
+    assert rows_of(world.stream(traffic.keyword_window_stream), "keyword", "keyword_count") == [("tea", 4)]

@@ -14,7 +14,13 @@ METRES_PER_EQUATOR_DEGREE = 111319.4908
 
 
 def fix(message_id: int, time: str | None, lon: float | None, lat: float = 0.0, plate: str | None = "A") -> dict:
-    return {"message_id": message_id, "op": "r", "ts_ms": 1, "vehicleno": plate, "fix": {"date_time": time, "lon": lon, "lat": lat}}
+    return {
+        "message_id": message_id,
+        "op": "r",
+        "ts_ms": 1,
+        "vehicleno": plate,
+        "fix": {"date_time": time, "lon": lon, "lat": lat},
+    }
 
 
 def test_mileage_of_one_busy_vehicle_sums_every_leg_in_order(world):
@@ -33,17 +39,24 @@ def test_unusable_fixes_midnight_and_unsolvable_legs(world):
         fix(1, "20250301235958", -90.0),
         fix(2, "20250301235959", 89.7, 0.1),
         fix(3, "20250302000000", 10.0),
-        *(fix(10 + n, "20250302000001", *place) for n, place in enumerate([(0.0, 0.0), (None, 1.0), (30.0, 110.0), (float("nan"), 1.0)])),
+        *(
+            fix(10 + n, "20250302000001", *place)
+            for n, place in enumerate([(0.0, 0.0), (None, 1.0), (30.0, 110.0), (float("nan"), 1.0)])
+        ),
         *(fix(20 + n, time, 11.0) for n, time in enumerate([None, "", "202503020001", "20250302246000"])),
         fix(30, "20250302000001", 11.0, plate=None),
     )
-    assert rows_of(world.query(queries.vehicle_daily_mileage)) == [("A", date(2025, 3, 1), 2, 0.0, 1), ("A", date(2025, 3, 2), 1, 0.0, 0)]
+    assert rows_of(world.query(queries.vehicle_daily_mileage)) == [
+        ("A", date(2025, 3, 1), 2, 0.0, 1), ("A", date(2025, 3, 2), 1, 0.0, 0)
+    ]
 
 
 def test_only_whole_words_of_well_formed_payloads_are_decoded(world):
     one_and_a_half, largest = f"{15 * 10**17:064x}", "F" * 64
     # All but the first payload are deliberately malformed or too short.
-    payloads = [f"0x{one_and_a_half}{largest}abc", f"0X{largest}", f"0x{largest}g", f"0x{largest}\n", largest, "0x", None]
+    payloads = [
+        f"0x{one_and_a_half}{largest}abc", f"0X{largest}", f"0x{largest}g", f"0x{largest}\n", largest, "0x", None
+    ]
     messages = [{"message_id": n, "data_hex": payload} for n, payload in enumerate(payloads)]
     world.add("vehicle_messages", *messages, messages[0])
     digits = str(2**256 - 1)
@@ -56,15 +69,23 @@ def test_only_whole_words_of_well_formed_payloads_are_decoded(world):
 def test_stored_messages_are_unreadable_without_the_key(world):
     # Made-up plates and keys.
     key, wrong_key = bytes(range(50, 66)), bytes(16)
-    messages = [{"message_id": n, "vehicleno": plate, "data_hex": "0xff"} for n, plate in enumerate(["ZV-1", "ZV-1", "", None])]
+    messages = [
+        {"message_id": n, "vehicleno": plate, "data_hex": "0xff"} for n, plate in enumerate(["ZV-1", "ZV-1", "", None])
+    ]
     world.add("vehicle_messages", *messages, messages[0])
     stored = protection.store_encrypted(world.inputs, world.warehouse, key)
 
     assert not {"ZV-1", "0xff", key.hex()} & {value for row in stored.collect() for value in row}
     assert stored.select("plate_cipher").distinct().count() == 4
-    assert rows_of(protection.open_plates(stored, world.warehouse, key)) == [(0, "ok", "ZV-1"), (1, "ok", "ZV-1"), (2, "ok", ""), (3, "missing", None)]
-    assert rows_of(protection.open_plates(stored, world.warehouse, wrong_key), "outcome") == [("missing",), *[("rejected",)] * 3]
+    assert rows_of(protection.open_plates(stored, world.warehouse, key)) == [
+        (0, "ok", "ZV-1"), (1, "ok", "ZV-1"), (2, "ok", ""), (3, "missing", None)
+    ]
+    assert rows_of(
+        protection.open_plates(stored, world.warehouse, wrong_key), "outcome"
+    ) == [("missing",), *[("rejected",)] * 3]
     quarantined = world.warehouse.read("vehicle_plate_rejected")
     assert rows_of(quarantined, "plate_cipher") == rows_of(stored.dropna(subset="plate_cipher"), "plate_cipher")
-    sizes = rows_of(world.query(queries.vehicle_column_encryption), "message_id", "plate_cipher_bytes", "payload_cipher_bytes")
+    sizes = rows_of(
+        world.query(queries.vehicle_column_encryption), "message_id", "plate_cipher_bytes", "payload_cipher_bytes"
+    )
     assert sizes == [(0, 32, 32), (1, 32, 32), (2, 28, 32), (3, None, 32)]
