@@ -128,6 +128,10 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
         required = _required_parameters(job)
         if {"inputs", "run"} & set(required):
             command.add_argument("--inputs", required=True, help="the folder of input tables")
+        if "inputs" in required:
+            command.add_argument(
+                "--shop-copy", help="the 'raw' folder of the raw-tables job, to read instead of the feed"
+            )
         if "warehouse" in required:
             command.add_argument("--database", help="also register the warehouse's tables in this catalog database")
         if "run" in required:
@@ -142,7 +146,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
 
 def run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     given = vars(arguments)
-    inputs = Inputs(spark, given.get("inputs"), given.get("files_per_batch"))
+    inputs = Inputs(spark, given.get("inputs"), given.get("files_per_batch"), given.get("shop_copy"))
     run = StreamRun(inputs, arguments.output, given.get("live", False), given.get("interval"))
     available = {**given, "inputs": inputs, "warehouse": Warehouse(spark, arguments.output), "run": run}
     job = JOBS[arguments.job]

@@ -13,6 +13,9 @@ from cartload.operators.joins import enrich
 from cartload.operators.ordering import in_sequence
 from cartload.sources.storage import cached, materialize
 
+ROWS_PER_TASK = 100_000
+MIN_TASKS = 4
+
 _COUNTS = ("support", "predicted_count", "correct_count")
 _SCORES = {
     "precision_score": "try_divide({correct_count}, {predicted_count})",
@@ -21,13 +24,13 @@ _SCORES = {
 }
 
 
-def training_set(rows: DataFrame, key: str, rows_per_task: int = 100_000) -> AbstractContextManager[DataFrame]:
+def training_set(rows: DataFrame, key: str) -> AbstractContextManager[DataFrame]:
     """Cache rows in partitions and an order that depend only on their unique `key`, so a seeded fit repeats.
 
     The cache is filled from shared storage, from which a lost executor's part is cheaply read again.
     """
     stored = materialize(rows)
-    tasks = max(1, math.ceil(stored.count() / rows_per_task))
+    tasks = max(MIN_TASKS, math.ceil(stored.count() / ROWS_PER_TASK))
     return cached(stored.repartition(tasks, key).sortWithinPartitions(key))
 
 

@@ -148,7 +148,7 @@ def offer_reconciliation(overview: DataFrame, tables: OfferTables) -> DataFrame:
 
 def load_board(inputs: Inputs, warehouse: Warehouse, as_of: date) -> None:
     """Replace the dashboard's tables and publish them to SQL under their names."""
-    shop = inputs.shop().snapshot("activity_info", "activity_rule", "activity_sku", "coupon_use", "payment_info")
+    shop = inputs.shop_tables("activity_info", "activity_rule", "activity_sku", "coupon_use", "payment_info")
     tables = OfferTables.of(shop, inputs.read("sku_info")).stored_in(warehouse)
     stored = warehouse.replace_all(
         {"service_offer_detail": offer_detail(tables, as_of), "service_offer_overview": offer_overview(tables, as_of)}

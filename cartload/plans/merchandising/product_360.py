@@ -55,11 +55,12 @@ def product_board(lines: DataFrame, shop: Database) -> DataFrame:
 
 def load_board(inputs: Inputs, warehouse: Warehouse) -> None:
     """Replace the board and its CSV export, the buyer figures, and a check of those figures by two routes."""
-    shop = inputs.shop().snapshot("order_info", "order_detail", "payment_info", "spu_info")
+    shop = inputs.shop_tables("order_info", "order_detail", "payment_info", "spu_info")
 
     def load_products() -> None:
         lines = warehouse.replace("paid_product_line", paid_product_lines(shop, inputs.read("sku_info")))
-        write_csv(warehouse.replace("product_360", product_board(lines, shop)), warehouse.path("product_360_csv"))
+        board = warehouse.replace("product_360", product_board(lines, shop))
+        write_csv(board, warehouse.path("product_360_csv"), mode="overwrite")
 
     def load_buyers() -> None:
         purchases = rfm.purchases(rfm.paid_orders(shop))

@@ -57,4 +57,4 @@ def scorecard(shop: Database, sku_info: DataFrame, good_rating: str = codes.GOOD
 
 def load_scorecard(inputs: Inputs, warehouse: Warehouse) -> None:
     """Replace the stored scorecard."""
-    warehouse.replace("sku_scorecard", scorecard(inputs.shop().snapshot(*_SOURCES), inputs.read("sku_info")))
+    warehouse.replace("sku_scorecard", scorecard(inputs.shop_tables(*_SOURCES), inputs.read("sku_info")))

@@ -56,7 +56,7 @@ def load_dimensions(inputs: Inputs, warehouse: Warehouse, days: Days) -> None:
     spark, master = inputs.spark, inputs.master()
 
     def load_copies() -> None:
-        shop = inputs.shop().snapshot(*_DIMENSION_SOURCES)
+        shop = inputs.shop_tables(*_DIMENSION_SOURCES)
         copies = {
             "dim_sku": dimensions.skus(inputs.read("sku_info"), shop, master),
             "dim_coupon": dimensions.coupons(shop, master),
@@ -77,7 +77,7 @@ def load_dimensions(inputs: Inputs, warehouse: Warehouse, days: Days) -> None:
 
 def load_trade_facts(inputs: Inputs, warehouse: Warehouse, days: Days, snapshot_day: date | None = None) -> None:
     """Write the database's facts of `days`, and the waiting carts under `snapshot_day` (default: the last day)."""
-    shop = inputs.shop().snapshot(*_TRADE_SOURCES)
+    shop = inputs.shop_tables(*_TRADE_SOURCES)
     events = {
         "fact_order_line": facts.order_lines(shop),
         "fact_payment_line": facts.payment_lines(shop, inputs.master()),

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import NGram
 from pyspark.sql import DataFrame
@@ -36,6 +36,20 @@ def _with_terms(reviews: DataFrame) -> DataFrame:
     return paired.withColumn("terms", F.concat("words", "pairs")).drop("pairs")
 
 
+def _tag_set(reviews: DataFrame) -> list[str]:
+    named = reviews.select(F.explode("tags").alias("tag")).dropna().distinct()
+    tags = [row.tag for row in named.orderBy("tag").limit(MAX_TAGS + 1).collect()]
+    if len(tags) > MAX_TAGS:
+        raise ValueError(f"the reviews have more than {MAX_TAGS} distinct tags")
+    return tags
+
+
+def _fit_tag(learner: Callable[..., Estimator], examples: DataFrame, tag: str, number: int) -> Transformer:
+    labelled = examples.withColumn("label", F.array_contains(F.array_compact("tags"), tag).cast("double"))
+    outputs = {"predictionCol": "decision", "rawPredictionCol": "margin", "probabilityCol": "odds"}
+    return learner(**{parameter: f"{name}_{number}" for parameter, name in outputs.items()}).fit(labelled)
+
+
 @dataclass(frozen=True)
 class Tagger:
     """`pipeline` weights terms and then adds one column `decision_<n>` for the n-th of `tags`."""
@@ -46,31 +60,14 @@ class Tagger:
     @classmethod
     def fit(cls, reviews: DataFrame, learner: Callable[..., Estimator] = SPARSE_LOGISTIC) -> Tagger:
         """Learn from worded reviews with a `tags` list."""
-        named = reviews.select(F.explode("tags").alias("tag")).dropna().distinct()
-        tags = [row.tag for row in named.orderBy("tag").limit(MAX_TAGS + 1).collect()]
-        if len(tags) > MAX_TAGS:
-            raise ValueError(f"the reviews have more than {MAX_TAGS} distinct tags")
-        documents = _with_terms(reviews)
-        vectorizer = features.term_vectorizer(
-            features.fit_vocabulary(documents, "terms", TAG_TERMS), "terms", "features"
-        )
+        tags, documents = _tag_set(reviews), _with_terms(reviews)
+        vocabulary = features.fit_vocabulary(documents, "terms", TAG_TERMS)
+        vectorizer = features.term_vectorizer(vocabulary, "terms", "features")
         encoded = PipelineModel(vectorizer).transform(documents).select("review_id", "features", "tags")
-
-        def fit_one(examples: DataFrame, number: int) -> PipelineModel:
-            outputs = {
-                "predictionCol": f"decision_{number}",
-                "rawPredictionCol": f"margin_{number}",
-                "probabilityCol": f"odds_{number}",
-            }
-            return learner(**outputs).fit(
-                examples.withColumn("label", F.array_contains("tags", tags[number]).eqNullSafe(True).cast("double"))
-            )
-
         with training_set(encoded, "review_id") as examples:
-            fits = run_together(
-                reviews.sparkSession, {tag: partial(fit_one, examples, number) for number, tag in enumerate(tags)}
-            )
-        return cls(tags, PipelineModel([*vectorizer, *fits.values()]))
+            fits = {tag: partial(_fit_tag, learner, examples, tag, number) for number, tag in enumerate(tags)}
+            classifiers = run_together(reviews.sparkSession, fits).values()
+        return cls(tags, PipelineModel([*vectorizer, *classifiers]))
 
     def predict(self, reviews: DataFrame) -> DataFrame:
         """Repeat each worded review for every `tag`, with the decision `predicted`."""

@@ -10,11 +10,11 @@ _DIALECT = {"header": "true", "encoding": "UTF-8", "escape": '"', "lineSep": "\n
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace `path` with CSV files. Texts stay exactly as they are, and nested columns become JSON."""
+def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a folder of CSV files. Texts stay exactly as they are, and nested columns become JSON."""
     nested = (field.name for field in rows.schema if isinstance(field.dataType, ArrayType | MapType | StructType))
     flat = rows.withColumns({name: F.to_json(name) for name in nested})
-    flat.write.mode("overwrite").options(**_DIALECT, **_KEEP_SPACES).csv(path)
+    flat.write.mode(mode).options(**_DIALECT, **_KEEP_SPACES).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, multiline: bool = True) -> DataFrame:

@@ -14,6 +14,7 @@ from cartload.functions.clock import DAY_MS, start_millis
 from cartload.operators.latest import last_per_key
 from cartload.sources.schemas import FREIGHT_TABLES, SHOP_TABLES, cell_kinds, typed_cells
 from cartload.sources.storage import materialize
+from cartload.sources.stream_table import StreamTable
 
 # Changes are ordered by capture time and log position, never by arrival.
 CHANGE_ORDER = ("ts_ms", "change_id")
@@ -91,6 +92,11 @@ class ChangeFeed:
         """Store the present rows of several tables with one scan and one shuffle of the feed."""
         return Snapshot(materialize(last_changes(self.typed_together(*tables)).where("is_version"), "source_table"))
 
+    def stored_copy(self, path: str) -> StreamTable:
+        """The keyed table at `path` that holds the `last_changes` of all tables, one partition for each."""
+        schema = self.typed_together(*self.tables).schema
+        return StreamTable(self.rows.sparkSession, path, schema, last_changes, ["source_table"])
+
     def _cells(self, table: str) -> list[str]:
         return typed_cells("image", cell_kinds(self.tables[table]))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartload.session import apply_planning_defaults
 from cartload.sources import storage
-from cartload.sources.feed import ChangeFeed
+from cartload.sources.feed import ChangeFeed, Snapshot
 from cartload.sources.master import BROADCAST_LIMIT_BYTES, MasterData
 from cartload.sources.schemas import INPUT_SCHEMAS
 
@@ -27,6 +27,8 @@ class Inputs:
     spark: SparkSession
     folder: str
     max_files_per_batch: int | None = None
+    # Where a stream keeps a typed copy of the shop's tables, which spares daily jobs the feed's whole history.
+    shop_copy: str | None = None
 
     def __post_init__(self) -> None:
         apply_planning_defaults(self.spark)
@@ -54,6 +56,14 @@ class Inputs:
     def shop(self) -> ChangeFeed:
         return ChangeFeed.of_shop(self.read("shop_changes"))
 
+    def shop_tables(self, *tables: str) -> Snapshot:
+        """The present rows of several shop tables, from the stored copy if there is one."""
+        if self.shop_copy is None:
+            return self.shop().snapshot(*tables)
+        if not storage.exists(self.spark, self.shop_copy):
+            raise LookupError(f"there is no copy of the shop's tables at {self.shop_copy}")
+        return Snapshot(self.shop().stored_copy(self.shop_copy).read())
+
     def shop_stream(self) -> ChangeFeed:
         return ChangeFeed.of_shop(self.stream("shop_changes"))
 

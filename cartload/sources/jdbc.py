@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import Any
 
 from pyspark.errors import PySparkRuntimeError
@@ -43,6 +44,13 @@ class JdbcDatabase:
         rows = reader.option("dbtable", f"({query}) answer").load()
         return rows.toDF(*(name.lower() for name in rows.columns))
 
+    def read_served(self, table: str) -> DataFrame:
+        """A table kept by `replace_by_key`, read in equal ranges of its row key over several connections."""
+        row_key = self._quoted(ROW_KEY)
+        starts = [f"{0x10000 * part // self.max_connections:04x}" for part in range(self.max_connections)]
+        ranges = [f"{row_key} >= '{low}' AND {row_key} < '{high}'" for low, high in pairwise([*starts, "g"])]
+        return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=dict(self.properties)).drop(ROW_KEY)
+
     def replace_by_key(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Replace the table's rows that share `keys` with `rows`, creating the table if it is missing.
 

@@ -67,8 +67,8 @@ class Warehouse:
         return next((stored_day for stored_day in stored if stored_day < day), None)
 
     def snapshot(self, name: str, day: date) -> DataFrame:
-        """The newest daily copy of a dimension on or before `day`."""
-        newest = self.last_day_before(name, day + timedelta(1)) or day
+        """The newest daily copy of a dimension on or before `day`, or the newest of all if there is none that old."""
+        newest = self.last_day_before(name, day + timedelta(1)) or self.last_day_before(name, date.max) or day
         return self.read(name, Days.only(newest)).drop("dt")
 
     def replace(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:

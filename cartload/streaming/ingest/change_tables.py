@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cartload.days import Days
 from cartload.functions.clock import day_of_millis
 from cartload.operators.latest import last_per_key
-from cartload.sources.feed import ChangeFeed, Snapshot, last_changes
+from cartload.sources.feed import ChangeFeed, Snapshot
 from cartload.sources.schemas import SHOP_TABLES, cell_kinds, typed_cells
 from cartload.sources.stream_table import StreamTable
 from cartload.streaming.lookback import REDELIVERY_MS
@@ -23,7 +23,7 @@ CART_LAKE_CELLS = "user_id, sku_id, sku_name, sku_num int, is_ordered int, creat
 
 @dataclass(frozen=True)
 class RawTables:
-    """A typed copy of each shop table, which the batch jobs can read in place of the feed."""
+    """A typed copy of each shop table, which the batch jobs read in place of the feed given `Inputs.shop_copy`."""
 
     changes: StreamTable
     set_aside: StreamTable
@@ -35,10 +35,7 @@ class RawTables:
 def copy_tables(run: StreamRun) -> RawTables:
     """Merge the feed into one partition per source table. Faulty rows and undeclared tables are set aside."""
     feed = run.inputs.shop_stream()
-    schema = feed.typed_together(*SHOP_TABLES).schema
-    tables = RawTables(
-        run.table("raw", schema, last_changes, ["source_table"]), run.table("raw_set_aside", feed.rows.schema)
-    )
+    tables = RawTables(feed.stored_copy(run.path("raw")), run.table("raw_set_aside", feed.rows.schema))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         arrived = ChangeFeed.of_shop(batch)

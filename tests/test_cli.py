@@ -38,3 +38,17 @@ def test_a_batch_job_and_a_stream_job_write_to_the_output_folder(world):
         )
     assert rows_of(world.warehouse.read("sku_scorecard"), "sku_id", "cart_users") == [("s", 1)]
     assert rows_of(world.spark.read.json(world.warehouse.path("serving/cart_user_window")), "cart_add_users") == [(1,)]
+
+
+def test_a_batch_job_can_read_the_streamed_copy_instead_of_the_feed(world):
+    def run(*job: str) -> None:
+        cli.run_job(
+            world.spark, cli.parse_arguments([*job, "--inputs", world.folder, "--output", world.warehouse.root])
+        )
+
+    world.add("sku_info", {"sku_id": "s"})
+    world.add("shop_changes", change("cart_info", 1, at("03-01"), user_id="copied", sku_id="s"))
+    run("raw-tables")
+    world.add("shop_changes", change("cart_info", 2, at("03-01"), user_id="not yet copied", sku_id="s"))
+    run("sku-scorecard", "--shop-copy", world.warehouse.path("raw"))
+    assert rows_of(world.warehouse.read("sku_scorecard"), "cart_users") == [(1,)]

@@ -108,7 +108,7 @@ def test_a_live_run_remembers_a_user_only_for_their_day(world, database):
         world.add("shop_changes", *(change("cart_info", 1, at(moment), user_id="u") for moment in moments))
         run = world.run(live=True, serving_database=database)
         served = rows_of(world.query(trade.cart_user_window_stream, run=run), "substr(stt, 6, 11)")
-        assert rows_of(database.read("SELECT * FROM cart_user_window"), "substr(stt, 6, 11)") == served
+        assert rows_of(database.read_served("cart_user_window"), "substr(stt, 6, 11)") == served
         return served, run.queries["cart_user_window"].lastProgress.stateOperators[0].numRowsTotal
 
     assert add_and_serve("03-01 12:00") == ([("03-01 12:00",)], 1)
@@ -126,7 +126,7 @@ def test_a_crash_between_two_writes_of_a_batch_counts_nothing_twice(world, monke
     world.add("consult_events", consultation(4, **paid), consultation(5, userId="other"))
 
     served = world.stream(service.shop_performance_stream, serving_database=database)
-    for table in (served, database.read("SELECT * FROM shop_performance")):
+    for table in (served, database.read_served("shop_performance")):
         assert rows_of(table, "consult_users", "pay_users", "pay_amount", "same_day_pay_amount") == [(2, 1, 7.5, 0)]
     rejected = world.spark.read.json(world.run().path("consultation_rejected"))
     assert rows_of(rejected, "reject_reason", "rejected_payload") == [
