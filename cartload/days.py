@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -12,6 +13,12 @@ from pyspark.sql import functions as F
 OPEN_END = date(9999, 12, 31)
 
 
+def is_one_of(column: str, days: Collection[date | None]) -> Column:
+    """Whether a date column holds one of `days`, of which None stands for null."""
+    listed = ", ".join(f"DATE'{day}'" if day else "NULL" for day in days or [None])
+    return F.expr(f"{column} IN ({listed})" + (f" OR {column} IS NULL" if None in days else ""))
+
+
 @dataclass(frozen=True)
 class Days:
     """An inclusive range of days. A missing bound leaves that side open."""

@@ -26,8 +26,11 @@ def _sample_cuts(rows: DataFrame, key: Column) -> tuple[Column, int]:
     """A sorted array constant of sort keys drawn evenly from `rows`, and its length."""
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    keys = rows.select(key.alias("key"))
-    sample = keys.orderBy(F.xxhash64("key")).limit(min(4 * tasks - 1, MAX_CUTS)).select(F.to_json("key")).collect()
+    wanted, keys = min(4 * tasks - 1, MAX_CUTS), rows.select(key.alias("key"))
+    # Without this filter every input partition would send its own `wanted` keys to be merged in one place.
+    share = min(1.0, 2 * wanted / max(1, keys.count()))
+    likely = keys.where(F.xxhash64("key") <= (2 * share - 1) * 2.0**63)
+    sample = likely.orderBy(F.xxhash64("key")).limit(wanted).select(F.to_json("key")).collect()
     as_json = F.lit(f"[{','.join(row[0] for row in sample)}]")
     return F.sort_array(F.from_json(as_json, ArrayType(keys.schema["key"].dataType))), len(sample)
 

@@ -76,8 +76,11 @@ def implied_milestones(freight: Database, master: MasterData) -> DataFrame:
     return _as_milestone_facts(rows, master)
 
 
-def observed_milestones(feed: ChangeFeed, master: MasterData) -> DataFrame:
-    """One row per cargo item and first captured step of its order. Snapshots and skipped steps mark nothing."""
+def observed_milestones(feed: ChangeFeed, master: MasterData, present: Database | None = None) -> DataFrame:
+    """One row per cargo item and first captured step of its order. Snapshots and skipped steps mark nothing.
+
+    Cargo is taken from `present` where the present rows are already at hand.
+    """
     steps = " ".join(f"WHEN '{origin}>{code}' THEN '{ROUTE[code]}'" for origin, code in pairwise(ROUTE) if ROUTE[code])
     milestone = f"""CASE WHEN op = 'c' THEN 'ordered'
                          WHEN status = '{CANCELLED}' AND before_row['status'] <> status THEN 'cancelled'
@@ -86,7 +89,7 @@ def observed_milestones(feed: ChangeFeed, master: MasterData) -> DataFrame:
     changes = live_changes.withColumn("milestone", computed_once(F.expr(milestone))).where("milestone IS NOT NULL")
     firsts = first_per_key(changes, ["id", "milestone"], CHANGE_ORDER)
     timed = firsts.withColumn("event_time", F.expr("if(milestone = 'ordered', create_time, update_time)"))
-    return _as_milestone_facts(_with_cargo(timed, feed), master)
+    return _as_milestone_facts(_with_cargo(timed, present or feed), master)
 
 
 def finished_trips(freight: Database, master: MasterData) -> DataFrame:

@@ -19,10 +19,14 @@ from cartload.operators.rollup import trailing_totals
 from cartload.plans.freight import dimensions, facts, summaries
 from cartload.plans.freight.order_process import merge_order_process
 from cartload.session import run_together
+from cartload.sources.feed import Database
 from cartload.sources.inputs import Inputs
 from cartload.sources.storage import materialize
 from cartload.sources.warehouse import Warehouse
 
+_DIMENSION_SOURCES = ("express_courier_complex", "express_courier", "line_base_shift", "truck_driver", "truck_info")
+_FACT_SOURCES = ("order_cargo", "order_org_bound", "transport_task", "line_base_shift")
+
 
 def load_user_history(inputs: Inputs, warehouse: Warehouse, days: Days) -> None:
     merge_history(warehouse, "dim_user_history", inputs.freight(), dimensions.hashed_user_versions, days)
@@ -34,7 +38,7 @@ def load_address_history(inputs: Inputs, warehouse: Warehouse, days: Days) -> No
 
 def load_dimension_copies(inputs: Inputs, warehouse: Warehouse, days: Days) -> None:
     """Write a copy of each dimension under the last of `days`."""
-    freight, master = inputs.freight(), inputs.master()
+    freight, master = inputs.freight().snapshot(*_DIMENSION_SOURCES), inputs.master()
     copies = {
         "dim_region": dimensions.regions(master),
         "dim_depot": dimensions.depots(master),
@@ -66,26 +70,29 @@ def read_facts(warehouse: Warehouse, kinds: Iterable[str], days: Days | None = N
     return stack(*run_together(warehouse.spark, reads).values())
 
 
-def _load_facts(inputs: Inputs, warehouse: Warehouse, milestones: DataFrame, days: Days) -> None:
-    freight, master, in_days = inputs.freight(), inputs.master(), days.covers()
+def _load_facts(inputs: Inputs, warehouse: Warehouse, freight: Database, milestones: DataFrame, days: Days) -> None:
+    master, in_days = inputs.master(), days.covers()
     events, trips = facts.depot_events(freight).where(in_days), facts.finished_trips(freight, master).where(in_days)
     steps = {
         "milestones": partial(_write_each_kind, warehouse, milestones.where(in_days), "milestone", facts.MILESTONES),
         "depot events": partial(_write_each_kind, warehouse, events, "event_kind", facts.DEPOT_EVENTS),
         "trips": partial(warehouse.replace_partitions, "fact_trip", trips),
-        "order process": partial(merge_order_process, warehouse, freight, master, days),
+        "order process": partial(merge_order_process, warehouse, inputs.freight(), master, days),
     }
     run_together(inputs.spark, steps)
 
 
 def load_first_facts(inputs: Inputs, warehouse: Warehouse) -> None:
     """Write all facts for all days, inferring milestones from each order's present status."""
-    _load_facts(inputs, warehouse, facts.implied_milestones(inputs.freight(), inputs.master()), Days())
+    freight = inputs.freight().snapshot("order_info", *_FACT_SOURCES)
+    _load_facts(inputs, warehouse, freight, facts.implied_milestones(freight, inputs.master()), Days())
 
 
 def load_daily_facts(inputs: Inputs, warehouse: Warehouse, days: Days) -> None:
     """Write all facts for `days`, taking milestones from captured transitions and cargo of any day."""
-    _load_facts(inputs, warehouse, facts.observed_milestones(inputs.freight(), inputs.master()), days)
+    feed = inputs.freight()
+    freight = feed.snapshot(*_FACT_SOURCES)
+    _load_facts(inputs, warehouse, freight, facts.observed_milestones(feed, inputs.master(), freight), days)
 
 
 def load_network_totals(warehouse: Warehouse, days: Days) -> None:

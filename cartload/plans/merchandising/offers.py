@@ -13,7 +13,6 @@ from cartload.functions.clock import day_of
 from cartload.operators.joins import enrich, stack
 from cartload.plans.retail import codes
 from cartload.plans.retail.facts import paid_order_ids
-from cartload.sources.feed import Database
 from cartload.sources.inputs import Inputs
 from cartload.sources.warehouse import Warehouse
 
@@ -32,7 +31,8 @@ class OfferTables:
     prices: DataFrame
 
     @classmethod
-    def of(cls, shop: Database, sku_info: DataFrame) -> OfferTables:
+    def of(cls, inputs: Inputs) -> OfferTables:
+        shop = inputs.shop_tables("activity_info", "activity_rule", "activity_sku", "coupon_use", "payment_info")
         activities = shop.current("activity_info").where(F.col("activity_type") == codes.SERVICE_OFFER)
         return cls(
             offers=activities.selectExpr("id AS activity_id", "activity_name", "start_time", "end_time"),
@@ -42,7 +42,7 @@ class OfferTables:
                 "id AS coupon_use_id", "activity_id", "user_id", "order_id", "coupon_status", "get_time"
             ),
             paid_orders=paid_order_ids(shop),
-            prices=sku_info.select("sku_id", "price"),
+            prices=inputs.read("sku_info").select("sku_id", "price"),
         )
 
     def stored_in(self, warehouse: Warehouse) -> OfferTables:
@@ -148,8 +148,7 @@ def offer_reconciliation(overview: DataFrame, tables: OfferTables) -> DataFrame:
 
 def load_board(inputs: Inputs, warehouse: Warehouse, as_of: date) -> None:
     """Replace the dashboard's tables and publish them to SQL under their names."""
-    shop = inputs.shop_tables("activity_info", "activity_rule", "activity_sku", "coupon_use", "payment_info")
-    tables = OfferTables.of(shop, inputs.read("sku_info")).stored_in(warehouse)
+    tables = OfferTables.of(inputs).stored_in(warehouse)
     stored = warehouse.replace_all(
         {"service_offer_detail": offer_detail(tables, as_of), "service_offer_overview": offer_overview(tables, as_of)}
     )

@@ -13,11 +13,6 @@ from cartload.sources.inputs import Inputs
 from cartload.sources.warehouse import Warehouse
 
 
-def _offer_tables(spark: SparkSession, data_dir: str) -> offers.OfferTables:
-    inputs = Inputs(spark, data_dir)
-    return offers.OfferTables.of(inputs.shop(), inputs.read("sku_info"))
-
-
 def product_diagnosis_layered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the layered diagnosis; return graded products with their value ratios and tag."""
     warehouse = Warehouse.scratch(spark)
@@ -92,12 +87,12 @@ def service_coupon_board(spark: SparkSession, data_dir: str, as_of: date = DEFAU
 
 def service_coupon_detail(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DAY) -> DataFrame:
     """Every rule, SKU and coupon of each customer-service offer, with net price and age."""
-    return offers.offer_detail(_offer_tables(spark, data_dir), as_of)
+    return offers.offer_detail(offers.OfferTables.of(Inputs(spark, data_dir)), as_of)
 
 
 def service_coupon_reconciliation(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DAY) -> DataFrame:
     """The stored overview's 30-day coupon counts against all-time totals, offer by offer."""
-    tables = _offer_tables(spark, data_dir)
+    tables = offers.OfferTables.of(Inputs(spark, data_dir))
     overview = Warehouse.scratch(spark).replace("service_offer_overview", offers.offer_overview(tables, as_of))
     return offers.offer_reconciliation(overview, tables)
 

@@ -109,7 +109,8 @@ def load_facts(inputs: Inputs, warehouse: Warehouse, days: Days, snapshot_day: d
     run_together(inputs.spark, sides)
     lines = stack(warehouse.read("fact_page_view"), warehouse.read("fact_launch"))
     registrations = facts.registrations(inputs.shop(), lines, days)
-    warehouse.replace_partitions("fact_registration", registrations, range_key="user_id")
+    # A first load reaches back over years of sign-up days with few users each.
+    warehouse.replace_partitions("fact_registration", registrations, range_key=None if days.first else "user_id")
 
 
 def _logins_to_date(warehouse: Warehouse, days: Days) -> DataFrame:

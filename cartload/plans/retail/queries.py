@@ -18,6 +18,10 @@ from cartload.plans.retail import dimensions, facts, loads, reports, summaries
 from cartload.sources.inputs import Inputs
 from cartload.sources.warehouse import Warehouse
 
+_FUNNEL_SOURCES = (
+    "cart_info", "order_info", "order_detail", "order_detail_activity", "order_detail_coupon", "payment_info"
+)
+
 
 def _catalogue(inputs: Inputs) -> DataFrame:
     return dimensions.catalogue(inputs.read("sku_info"), inputs.master())
@@ -167,7 +171,7 @@ def retail_logins(spark: SparkSession, data_dir: str) -> DataFrame:
 def retail_user_daily_trade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cart adds, orders and payments per user and day, side by side."""
     inputs = Inputs(spark, data_dir)
-    shop = inputs.shop()
+    shop = inputs.shop_tables(*_FUNNEL_SOURCES)
     activity = stack(
         summaries.user_cart_adds(facts.cart_adds(shop)),
         summaries.user_orders(facts.order_lines(shop)),
@@ -269,7 +273,7 @@ def new_and_active_users(spark: SparkSession, data_dir: str, days: Days = DEFAUL
 def daily_user_funnel(spark: SparkSession, data_dir: str, days: Days = DEFAULT_PERIOD) -> DataFrame:
     """The daily funnel from home page to product page, cart, order and payment."""
     inputs = Inputs(spark, data_dir)
-    shop = inputs.shop()
+    shop = inputs.shop_tables(*_FUNNEL_SOURCES)
     return reports.funnel(
         retail_visitor_page_views(spark, data_dir),
         summaries.user_cart_adds(facts.cart_adds(shop)),

@@ -9,10 +9,9 @@ from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartload.days import Days
+from cartload.days import Days, is_one_of
 from cartload.session import run_together
 from cartload.sources import storage
 
@@ -104,8 +103,8 @@ class Warehouse:
         """
         stored = self.read(name)
         touched = distinct_days(stored.join(keys, keys.columns, "semi").select(by).union(rows.select(by)), by)
-        in_touched = F.col(by).isin(list(touched - {None})) | (F.col(by).isNull() & (None in touched))
-        merged = storage.materialize(stored.where(in_touched).join(keys, keys.columns, "anti").unionByName(rows))
+        kept = stored.where(is_one_of(by, touched)).join(keys, keys.columns, "anti")
+        merged = storage.materialize(kept.unionByName(rows))
         self.replace_partitions(name, merged, by)
         # A dynamic overwrite skips a partition that has lost its last row.
         for emptied in touched - distinct_days(merged, by):

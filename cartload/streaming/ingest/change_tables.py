@@ -15,7 +15,7 @@ from cartload.operators.latest import last_per_key
 from cartload.sources.feed import ChangeFeed, Snapshot
 from cartload.sources.schemas import SHOP_TABLES, cell_kinds, typed_cells
 from cartload.sources.stream_table import StreamTable
-from cartload.streaming.lookback import REDELIVERY_MS
+from cartload.streaming.lookback import REDELIVERY_MS, each_batch_without_repeats
 from cartload.streaming.run import StreamRun
 
 CART_LAKE_CELLS = "user_id, sku_id, sku_name, sku_num int, is_ordered int, create_time bigint, operate_time bigint"
@@ -121,11 +121,6 @@ def drop_redelivered(
     unused_bits = 64 - fingerprint_bits(expected_changes, error_rate)
     fingerprint = F.shiftrightunsigned(F.xxhash64("source_table", "id", "ts_ms"), unused_bits)
     changes = run.inputs.shop_stream().changes().drop("image")
-    marked = changes.withColumn("fingerprint", fingerprint)
-    if run.live:
-        firsts = run.timed(marked, "ts_ms", redelivery_ms).dropDuplicatesWithinWatermark(["fingerprint"])
-    else:
-        firsts = marked.dropDuplicates(["fingerprint"])
-    table = run.table("deduplicated_change", changes.schema)
-    run.each_batch("deduplicated_change", firsts, table.write)
+    marked, table = changes.withColumn("fingerprint", fingerprint), run.table("deduplicated_change", changes.schema)
+    each_batch_without_repeats(run, "deduplicated_change", marked, ["fingerprint"], table.write, redelivery_ms)
     return table

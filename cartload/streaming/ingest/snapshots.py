@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from cartload.operators.joins import enrich
 from cartload.sources.stream_table import StreamTable
 from cartload.streaming.lookback import each_batch_without_repeats
 from cartload.streaming.run import StreamRun
-from cartload.streaming.windows import RevisedTable
+from cartload.streaming.tables import RevisedTable
 
 IDLE_MS = 15 * SECOND_MS
 # Sign-on messages carry no position and are filed under this day.
@@ -105,7 +106,8 @@ def _load_snapshot(
     positions = changes.selectExpr("source_table", "ts_ms", "change_id", f"{_IS_SNAPSHOT} AS is_snapshot")
     passed = run.table(name, rows.schema, file_format=file_format)
     history = run.table(f"state/{name}_position", positions.schema)
-    status = RevisedTable(run.with_small_state(), f"{name}_status", completions(positions), ["source_table"])
+    status_of = partial(RevisedTable, name=f"{name}_status", layout=completions(positions), keys=["source_table"])
+    status = status_of(run)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         arrived = enrich(history.write(batch, batch_id), status.read(), "source_table")
@@ -116,7 +118,7 @@ def _load_snapshot(
 
     each_batch_without_repeats(run, name, rows, ["change_id"], passed.write)
     run.each_batch(f"{name}_status", positions, revise)
-    announced = announce_once(status.stream(), idle_ms if run.interval else None)
+    announced = announce_once(status_of(run.with_small_state()).stream(), idle_ms if run.interval else None)
     announcements = run.table(f"{name}_announcement", announced.schema, file_format="json")
     run.start(f"{name}_announcement", announced.writeStream.foreachBatch(announcements.write), has_timers=True)
     return SnapshotLoad(passed, status, announcements)

@@ -12,7 +12,8 @@ from cartload.sources.stream_table import StreamTable
 from cartload.streaming.labels.base import DISORDER_MS
 from cartload.streaming.lookback import each_batch_without_repeats
 from cartload.streaming.run import StreamRun
-from cartload.streaming.windows import RevisedTable, tumble
+from cartload.streaming.tables import RevisedTable
+from cartload.streaming.windows import Tumble
 
 ANONYMOUS_USER = "-1"
 SAMPLE_MS = 2 * MINUTE_MS
@@ -44,10 +45,9 @@ def record_view_signals(run: StreamRun) -> StreamTable:
 def sample_latest_views(run: StreamRun, sample_ms: int = SAMPLE_MS, disorder_ms: int = DISORDER_MS) -> RevisedTable:
     """Thin the signals out to each user's last page view of every window."""
     signals = run.timed(view_signals(run.inputs.log_stream()), "ts_ms", disorder_ms)
-    last_view = F.max(F.struct("ts_ms", "log_id", *TRAITS, "search_item")).alias("view")
-    samples = tumble(signals, sample_ms, ["uid"], last_view).select(
-        "uid", clock_text("window_ms").alias("stt"), "view.*"
-    )
+    views = signals.withColumn("view", F.struct("ts_ms", "log_id", *TRAITS, "search_item"))
+    last_views = Tumble(sample_ms, ["uid"], {"view": F.max}).aggregate(views)
+    samples = last_views.select("uid", clock_text("window_ms").alias("stt"), "view.*")
     table = RevisedTable(run, "latest_view", samples, ["uid", "stt"])
     run.each_batch("latest_view", samples, table.write, "update")
     return table

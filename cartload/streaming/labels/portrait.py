@@ -19,7 +19,7 @@ from cartload.streaming.labels.activity import TRAITS, record_view_signals
 from cartload.streaming.labels.base import BODY_CELLS, keep_base_labels
 from cartload.streaming.labels.scores import AGE_BANDS, SIGNAL_WEIGHTS, Weights, device_search_scores, keep_order_scores
 from cartload.streaming.run import StreamRun
-from cartload.streaming.windows import RevisedTable
+from cartload.streaming.tables import RevisedTable
 
 FUSION_MS = 6 * HOUR_MS
 

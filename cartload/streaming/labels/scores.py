@@ -26,7 +26,7 @@ from cartload.streaming.labels.activity import view_signals
 from cartload.streaming.labels.base import DISORDER_MS
 from cartload.streaming.matching import each_batch_of_matches, match_layout, version_of
 from cartload.streaming.run import StreamRun
-from cartload.streaming.windows import RevisedTable
+from cartload.streaming.tables import RevisedTable
 
 Weights = Mapping[str, Decimal]
 

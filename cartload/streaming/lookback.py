@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartload.functions.clock import DAY_MS
+from cartload.sources.storage import cached
 from cartload.streaming.run import BatchHandler, StreamRun, Transform
 
 # How long a live run waits for a row to be delivered again.
@@ -53,21 +54,21 @@ def each_batch_without_repeats(
 ) -> None:
     """Hand `handle` each row of a stream once, however often it is delivered. Copies share `key` and `ts_ms`.
 
-    `prepare` filters or narrows each micro-batch, so that less has to be remembered.
+    Only those two are remembered. `prepare` shapes each micro-batch first, and may drop rows.
     """
     if run.live:
         once = run.timed(stream, "ts_ms", disorder_ms).dropDuplicates([*key, "event_time"]).drop("event_time")
         run.each_batch(name, once, lambda batch, batch_id: handle(prepare(batch), batch_id))
         return
 
-    layout = prepare(stream)
-    past = Lookback(run, name, layout)
+    past = Lookback(run, name, stream.select(*key, "ts_ms"))
 
     def handle_new_rows(batch: DataFrame, batch_id: int) -> None:
-        arrived, earlier = past.add(prepare(batch), batch_id)
-        new_rows = arrived.dropDuplicates(list(key))
-        if earlier is not None:
-            new_rows = new_rows.join(earlier.select(*key).distinct(), list(key), "anti")
-        handle(new_rows.select(*layout.columns), batch_id)
+        with cached(prepare(batch)) as arrived:
+            _, earlier = past.add(arrived.select(*key, "ts_ms"), batch_id)
+            new_rows = arrived.dropDuplicates(list(key))
+            if earlier is not None:
+                new_rows = new_rows.join(earlier.select(*key).distinct(), list(key), "anti")
+            handle(new_rows.select(*arrived.columns), batch_id)
 
     run.each_batch(name, stream, handle_new_rows)

@@ -12,7 +12,8 @@ from cartload.sources.messages import as_messages
 from cartload.sources.stream_table import StreamTable
 from cartload.streaming.lookback import each_batch_without_repeats
 from cartload.streaming.run import StreamRun
-from cartload.streaming.windows import DailyServingTable, count_firsts, first_of_day, recount_days
+from cartload.streaming.tables import DailyServingTable
+from cartload.streaming.windows import count_firsts, first_of_day, recount_days
 
 CART_ADD_FIELDS = "change_id:bigint, id:string, user_id:string, sku_id:string, sku_num:int, ts_ms:bigint"
 
@@ -39,6 +40,6 @@ def count_cart_users(
 ) -> DailyServingTable:
     """Count users in the window of their first cart add of the day."""
     adds = cart_adds(run.inputs.shop_stream()).where("user_id IS NOT NULL")
-    firsts = first_of_day(run, adds, ["user_id"], "ts_ms", disorder_ms)
+    firsts = first_of_day(run, "cart_user_window", adds, ["user_id"], "ts_ms", disorder_ms)
     recount = partial(count_firsts, size_ms=window_ms, cart_add_users="true")
-    return recount_days(run, "cart_user_window", firsts, ["user_id"], recount, "cart_add_users bigint")
+    return recount_days(run, firsts, recount, "cart_add_users bigint")

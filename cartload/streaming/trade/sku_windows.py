@@ -13,8 +13,9 @@ from cartload.plans.retail.facts import AMOUNTS
 from cartload.sources.feed import CHANGE_ORDER
 from cartload.streaming.matching import each_batch_of_matches, match_layout, upsert_matches
 from cartload.streaming.run import StreamRun
+from cartload.streaming.tables import KeyedServingTable
 from cartload.streaming.trade.orders import DISORDER_MS, TRANSACTION_MS, line_versions, order_partner
-from cartload.streaming.windows import KeyedServingTable, labelled
+from cartload.streaming.windows import labelled
 
 # A version that another follows within this time was a mistake; after it, the line was really changed.
 CORRECTION_MS = 10 * SECOND_MS

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartload.functions.amounts import total
 from cartload.functions.clock import DAY_MS, SECOND_MS, day_of_millis, window_start
@@ -16,16 +17,9 @@ from cartload.plans.retail.reports import RETURN_DAYS
 from cartload.sources import applog
 from cartload.sources.warehouse import distinct_days
 from cartload.streaming.run import StreamRun
+from cartload.streaming.tables import DailyServingTable
 from cartload.streaming.visitors import FIRST_LINE, first_visits, repair_claims
-from cartload.streaming.windows import (
-    DailyServingTable,
-    Marks,
-    count_firsts,
-    first_of_day,
-    labelled,
-    recount_days,
-    tumble,
-)
+from cartload.streaming.windows import Marks, Tumble, count_firsts, first_of_day, labelled, recount_days
 
 DISORDER_MS = 3 * SECOND_MS
 
@@ -33,7 +27,7 @@ _AUDIENCE = ("vc", "ch", "ar", "is_new")
 _VIEW_SUMS = ("sv_ct", "pv_ct", "dur_sum")
 
 
-def _traffic_marks(run: StreamRun, window_ms: int, disorder_ms: int) -> DataFrame:
+def _traffic_marks(run: StreamRun, window_ms: int, disorder_ms: int) -> Marks:
     """Per day, one mark per device with its first line and view, and one per `slot` with its sums.
 
     A slot is a window and an audience. Views that claim to be new keep their device, since a late line can still
@@ -56,8 +50,8 @@ def _traffic_marks(run: StreamRun, window_ms: int, disorder_ms: int) -> DataFram
             "during_time AS dur_sum",
         )
     )
-    firsts = (F.min(name).alias(name) for name in ("first_line", "first_view"))
-    return tumble(both_roles, DAY_MS, ["mid", "slot"], *firsts, *map(total, _VIEW_SUMS))
+    measures = {"first_line": F.min, "first_view": F.min, **dict.fromkeys(_VIEW_SUMS, total)}
+    return Marks(run, "traffic_window", both_roles, Tumble(DAY_MS, ["mid", "slot"], measures))
 
 
 def _traffic_windows(marks: DataFrame, firsts: DataFrame, window_ms: int) -> DataFrame:
@@ -69,16 +63,13 @@ def _traffic_windows(marks: DataFrame, firsts: DataFrame, window_ms: int) -> Dat
 
 def count_traffic(run: StreamRun, window_ms: int = 10 * SECOND_MS, disorder_ms: int = DISORDER_MS) -> DailyServingTable:
     """Count visitors, sessions, views and time on page per version, channel, area and repaired new-visitor flag."""
-    stream = _traffic_marks(run, window_ms, disorder_ms)
-    marks, firsts = Marks(run, "traffic_window", stream, ["mid", "slot"]), first_visits(run, "traffic_window")
+    marks = _traffic_marks(run, window_ms, disorder_ms)
+    firsts = first_visits(run, marks.name)
     schema = "vc string, ch string, ar string, is_new string, uv_ct bigint, sv_ct bigint, pv_ct bigint, dur_sum bigint"
-    serving = DailyServingTable(run, "traffic_window", schema)
+    serving = DailyServingTable(run, marks.name, schema)
 
-    def serve(changed: DataFrame, batch_id: int) -> None:
-        changed = marks.write(changed, batch_id)
-        if not (days := distinct_days(changed, "dt")):
-            return
-        devices = firsts.write(changed.where("slot IS NULL").select("mid", "first_line"), batch_id)
+    def serve(touched: DataFrame, days: set[date], batch_id: int) -> None:
+        devices = firsts.write(touched.where("slot IS NULL").select("mid", "first_line"), batch_id)
         if batch_id:
             # An earlier first line also refutes the claims of the day that used to be the device's first.
             known = firsts.read(batch_id, among=devices.select("mid")).withColumnRenamed("first_line", "former")
@@ -86,19 +77,18 @@ def count_traffic(run: StreamRun, window_ms: int = 10 * SECOND_MS, disorder_ms:
             days |= distinct_days(displaced.select(day_of_millis("former.ts").alias("dt")), "dt")
         serving.load(_traffic_windows(marks.of_days(days), firsts.read(), window_ms))
 
-    run.each_batch("traffic_window", stream, serve, output_mode="update")
+    marks.follow(serve)
     return serving
 
 
 def count_landings(run: StreamRun, window_ms: int = 5 * SECOND_MS, disorder_ms: int = DISORDER_MS) -> DailyServingTable:
     """Count devices in the window of their first home view, and of their first product view, of the day."""
     views = applog.page_views(run.inputs.log_stream(), "page_id").where("page_id IN ('home', 'good_detail')")
-    keys = ["mid", "page_id"]
     recount = partial(
         count_firsts, size_ms=window_ms, home_uv_ct="page_id = 'home'", good_detail_uv_ct="page_id = 'good_detail'"
     )
-    firsts = first_of_day(run, views, keys, "ts", disorder_ms)
-    return recount_days(run, "home_detail_window", firsts, keys, recount, "home_uv_ct bigint, good_detail_uv_ct bigint")
+    firsts = first_of_day(run, "home_detail_window", views, ["mid", "page_id"], "ts", disorder_ms)
+    return recount_days(run, firsts, recount, "home_uv_ct bigint, good_detail_uv_ct bigint")
 
 
 def count_logins(run: StreamRun, window_ms: int = SECOND_MS, disorder_ms: int = DISORDER_MS) -> DailyServingTable:
@@ -108,22 +98,19 @@ def count_logins(run: StreamRun, window_ms: int = SECOND_MS, disorder_ms: int =
     user's first day, however long the history is.
     """
     logins = applog.page_views(run.inputs.log_stream(), "uid", "last_page_id").where(applog.is_login())
-    stream = first_of_day(run, logins, ["uid"], "ts", disorder_ms)
-    marks = Marks(run, "login_window", stream, ["uid"])
+    marks = first_of_day(run, "login_window", logins, ["uid"], "ts", disorder_ms)
     debuts = run.table(
         "state/login_window_debut",
-        stream.selectExpr("uid", "dt AS debut").schema,
+        StructType.fromDDL("uid string, debut date"),
         merge=lambda rows: rows.groupBy("uid").agg(F.min("debut").alias("debut")),
     )
-    serving = DailyServingTable(run, "login_window", "uu_ct bigint, back_ct bigint")
+    serving = DailyServingTable(run, marks.name, "uu_ct bigint, back_ct bigint")
     week = [timedelta(days) for days in range(RETURN_DAYS)]
     is_back = f"debut < dt AND (datediff(dt, previous) < {RETURN_DAYS}) IS NOT TRUE"
 
-    def serve(changed: DataFrame, batch_id: int) -> None:
-        changed = marks.write(changed, batch_id)
-        if not (days := {day + later for day in distinct_days(changed, "dt") for later in week}):
-            return
-        users = debuts.write(changed.selectExpr("uid", "dt AS debut"), batch_id)
+    def serve(touched: DataFrame, login_days: set[date], batch_id: int) -> None:
+        days = {day + later for day in login_days for later in week}
+        users = debuts.write(touched.selectExpr("uid", "dt AS debut"), batch_id)
         if batch_id:
             # An earlier first login can turn the former first one into a return.
             known = debuts.read(batch_id, among=users.select("uid")).withColumnRenamed("debut", "former")
@@ -133,7 +120,7 @@ def count_logins(run: StreamRun, window_ms: int = SECOND_MS, disorder_ms: int =
         counted = dated.where(F.col("dt").isin(*days)).join(debuts.read(), "uid")
         serving.load(count_firsts(counted, window_ms, uu_ct="true", back_ct=is_back))
 
-    run.each_batch("login_window", stream, serve, output_mode="update")
+    marks.follow(serve)
     return serving
 
 
@@ -143,11 +130,12 @@ def count_keywords(run: StreamRun, window_ms: int = 3 * DAY_MS, disorder_ms: int
         applog.mentioning(run.inputs.log_stream(), "keyword"), "last_page_id", "item", "item_type"
     )
     searches = views.where("last_page_id = 'search' AND item_type = 'keyword' AND item IS NOT NULL")
-    queries = tumble(run.timed(searches, "ts", disorder_ms), window_ms, ["item"], F.count("*").alias("searches"))
+    timed = run.timed(searches.selectExpr("ts", "item", "1 AS searches"), "ts", disorder_ms)
+    queries = Marks(run, "keyword_window", timed, Tumble(window_ms, ["item"], {"searches": total}))
 
     def recount(marks: DataFrame) -> DataFrame:
         cut = with_words(marks, "item", run.inputs.master().words("dictionary_word"), key=["window_ms", "item"])
         words = cut.select("window_ms", "searches", F.explode("words").alias("keyword"))
         return labelled(words.groupBy("window_ms", "keyword").agg(total("searches", "keyword_count")), window_ms)
 
-    return recount_days(run, "keyword_window", queries, ["item"], recount, "keyword string, keyword_count bigint")
+    return recount_days(run, queries, recount, "keyword string, keyword_count bigint")

@@ -69,7 +69,7 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
     assert_same_table(actual.select(*expected.columns).toArrow(), expected.toArrow())
 
 
-def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_definition(result: pa.Table, name: str, data_dir: str) -> None:
     expected = run_sql(definition(name), data_dir)
     assert expected.num_rows, f"{name} has no rows on this input, so the comparison proves nothing"
-    assert_same_table(result.toArrow(), expected)
+    assert_same_table(result, expected)

@@ -13,6 +13,7 @@ from cartload.streaming.ingest.queries import log_hash_buckets
 from cartload.streaming.service.queries import consult_event_validation
 from tests.builders import World
 from tests.comparison import assert_matches_definition, defined_queries
+from tests.prefetch import prefetched
 from tests.tangle import tangled_tables
 
 QUERIES = [
@@ -30,6 +31,12 @@ def tangled(spark, data_dir, tmp_path_factory) -> World:
     return world
 
 
+@pytest.fixture(scope="module")
+def results(request, tangled):
+    with prefetched(request, lambda query: tangled.query(query).toArrow()) as futures:
+        yield futures
+
+
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_query_matches_its_definition(tangled, query):
-    assert_matches_definition(tangled.query(query), query.__name__, tangled.folder)
+def test_query_matches_its_definition(request, tangled, results, query):
+    assert_matches_definition(results[request.node.name].result(), query.__name__, tangled.folder)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 import re
 
+import pyarrow as pa
 import pytest
 
 from cartload.streaming.ingest import queries as ingest
@@ -12,7 +13,9 @@ from cartload.streaming.labels import queries as labels
 from cartload.streaming.service import queries as service
 from cartload.streaming.trade import queries as trade
 from cartload.streaming.traffic import queries as traffic
+from tests.builders import World
 from tests.comparison import assert_matches_definition, defined_queries
+from tests.prefetch import prefetched
 from tests.tangle import STREAMED_TABLES, tangled_tables
 
 QUERIES = [
@@ -32,6 +35,8 @@ WATERMARKED = [
     traffic.login_window_stream,
     service.comment_order_stream,
     service.shop_performance_stream,
+    ingest.fact_routing_stream,
+    traffic.keyword_window_stream,
 ]
 
 
@@ -41,7 +46,7 @@ def event_time(row: dict) -> str:
     return found[-1] if found else str(row.get("ts_ms"))
 
 
-def deliver_in_two_waves(world, query, tables: dict[str, list[dict]], live: bool) -> None:
+def deliver_in_two_waves(world: World, query, tables: dict[str, list[dict]], live: bool) -> pa.Table:
     for name in tables.keys() - STREAMED_TABLES:
         world.add(name, *tables[name])
     for wave in (0, 1):
@@ -49,15 +54,29 @@ def deliver_in_two_waves(world, query, tables: dict[str, list[dict]], live: bool
             half = len(tables[name]) // 2
             world.add(name, *(tables[name][half:] if wave else tables[name][:half]))
         result = world.stream(query, live=live)
-    assert_matches_definition(result, query.__name__, world.folder)
+    return result.toArrow()
 
 
-@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_rows_may_arrive_in_any_order(world, data_dir, query):
-    deliver_in_two_waves(world, query, tangled_tables(data_dir), live=False)
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir, tmp_path_factory):
+    root, shuffled = tmp_path_factory.mktemp("streams"), tangled_tables(data_dir)
+    in_time_order = {name: sorted(rows, key=event_time) for name, rows in shuffled.items()}
 
+    def deliver(query, live: bool) -> tuple[pa.Table, str]:
+        world = World(spark, root / f"{query.__name__}-{live}")
+        return deliver_in_two_waves(world, query, in_time_order if live else shuffled, live), world.folder
 
-@pytest.mark.parametrize("query", WATERMARKED, ids=lambda query: query.__name__)
-def test_live_run_loses_nothing_that_arrives_in_time(world, data_dir, query):
-    in_time_order = {name: sorted(rows, key=event_time) for name, rows in tangled_tables(data_dir).items()}
-    deliver_in_two_waves(world, query, in_time_order, live=True)
+    with prefetched(request, deliver) as futures:
+        yield futures
+
+
+@pytest.mark.parametrize(
+    ("query", "live"),
+    [
+        *(pytest.param(query, False, id=f"{query.__name__}-in-any-order") for query in QUERIES),
+        *(pytest.param(query, True, id=f"{query.__name__}-live-in-time-order") for query in WATERMARKED),
+    ],
+)
+def test_stream_matches_its_definition(request, results, query, live):
+    result, folder = results[request.node.name].result()
+    assert_matches_definition(result, query.__name__, folder)

@@ -10,12 +10,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cartload.streaming import windows
 from cartload.streaming.ingest import change_tables, log_files, routing, snapshots
 from cartload.streaming.ingest import queries as ingest
 from cartload.streaming.labels import base, scores
 from cartload.streaming.service import comments
 from cartload.streaming.service import queries as service
+from cartload.streaming.tables import KeyedServingTable
 from cartload.streaming.trade import queries as trade
 from cartload.streaming.traffic import queries as traffic
 from tests.builders import at, change, master, raw_line, rows_of, view
@@ -121,7 +121,7 @@ def test_a_crash_between_two_writes_of_a_batch_counts_nothing_twice(world, monke
     # The last event is deliberately corrupted.
     world.add("consult_events", consultation(1, **paid), consultation(2, **paid), consultation(3, inquireTime=""))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(windows.KeyedServingTable, "load", lambda *_: 1 / 0)
+        patch.setattr(KeyedServingTable, "load", lambda *_: 1 / 0)
         world.stream(service.shop_performance_stream)
     world.add("consult_events", consultation(4, **paid), consultation(5, userId="other"))
 
