@@ -7,6 +7,7 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +21,7 @@ from cartload.plans.vehicles import protection, telemetry
 from cartload.session import build_session
 from cartload.sources import catalog
 from cartload.sources.inputs import Inputs
+from cartload.sources.jdbc import JdbcDatabase
 from cartload.sources.warehouse import Warehouse
 from cartload.streaming.ingest import change_tables, log_files, log_split, routing, snapshots
 from cartload.streaming.labels import activity, base, portrait, scores
@@ -100,7 +102,7 @@ def _key_from_file(path: str) -> bytes:
     return bytes.fromhex(Path(path).read_text())
 
 
-# The option behind each parameter that a job may require. A job gets the options of its own parameters.
+# The option behind each parameter that a job may require. Its numeric defaults become options by their names.
 _OPTIONS = {
     "days": ("--days", _days, "DAY, FIRST..LAST, or ..LAST for a first load of all history"),
     "run_day": ("--day", date.fromisoformat, "the last day covered"),
@@ -112,10 +114,33 @@ _OPTIONS = {
 }
 
 
-def _required_parameters(job: Callable) -> list[str]:
-    return [
-        name for name, parameter in inspect.signature(job).parameters.items() if parameter.default is parameter.empty
-    ]
+def _defaults(job: Callable) -> dict[str, Any]:
+    """A job's parameters with their default values."""
+    return {name: parameter.default for name, parameter in inspect.signature(job).parameters.items()}
+
+
+def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
+    parameters = _defaults(job)
+    command.add_argument("--output", required=True, help="the warehouse or stream folder")
+    if parameters.keys() & {"inputs", "run"}:
+        command.add_argument("--inputs", required=True, help="the folder of input tables")
+    if "inputs" in parameters:
+        command.add_argument("--shop-copy", help="the 'raw' folder of the raw-tables job, to read instead of the feed")
+    if "warehouse" in parameters:
+        command.add_argument("--database", help="also register the warehouse's tables in this catalog database")
+    if "run" in parameters:
+        command.add_argument("--live", action="store_true", help="use watermarks and drop rows that are too late")
+        command.add_argument("--interval", help="keep running with this trigger, such as '10 seconds'")
+        command.add_argument("--files-per-batch", type=int, help="the most input files in one micro-batch")
+        command.add_argument("--serving-url", help="also load metrics into the database at this JDBC address")
+    for name, default in parameters.items():
+        if name in _OPTIONS:
+            flag, convert, meaning = _OPTIONS[name]
+            command.add_argument(flag, dest=name, type=convert, required=True, help=meaning)
+        elif type(default) in (int, float):
+            command.add_argument(
+                f"--{name.replace('_', '-')}", type=type(default), default=default, help=f"default {default}"
+            )
 
 
 def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
@@ -123,37 +148,22 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("--output", required=True, help="the warehouse or stream folder")
-        required = _required_parameters(job)
-        if {"inputs", "run"} & set(required):
-            command.add_argument("--inputs", required=True, help="the folder of input tables")
-        if "inputs" in required:
-            command.add_argument(
-                "--shop-copy", help="the 'raw' folder of the raw-tables job, to read instead of the feed"
-            )
-        if "warehouse" in required:
-            command.add_argument("--database", help="also register the warehouse's tables in this catalog database")
-        if "run" in required:
-            command.add_argument("--live", action="store_true", help="use watermarks and drop rows that are too late")
-            command.add_argument("--interval", help="keep running with this trigger, such as '10 seconds'")
-            command.add_argument("--files-per-batch", type=int, help="the most input files in one micro-batch")
-        for parameter in _OPTIONS.keys() & set(required):
-            flag, convert, meaning = _OPTIONS[parameter]
-            command.add_argument(flag, dest=parameter, type=convert, required=True, help=meaning)
+        _add_options(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
     return parser.parse_args(argv)
 
 
 def run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    given = vars(arguments)
+    given, job = vars(arguments), JOBS[arguments.job]
     inputs = Inputs(spark, given.get("inputs"), given.get("files_per_batch"), given.get("shop_copy"))
-    run = StreamRun(inputs, arguments.output, given.get("live", False), given.get("interval"))
-    available = {**given, "inputs": inputs, "warehouse": Warehouse(spark, arguments.output), "run": run}
-    job = JOBS[arguments.job]
-    job(*(available[parameter] for parameter in _required_parameters(job)))
+    warehouse = Warehouse(spark, arguments.output)
+    serving = JdbcDatabase(spark, arguments.serving_url) if given.get("serving_url") else None
+    run = StreamRun(inputs, arguments.output, given.get("live", False), given.get("interval"), serving)
+
+    available = {**given, "inputs": inputs, "warehouse": warehouse, "run": run}
+    job(**{name: available[name] for name in _defaults(job).keys() & available.keys()})
     run.wait()
     if given.get("database"):
-        catalog.register_tables(available["warehouse"], arguments.database)
+        catalog.register_tables(warehouse, arguments.database)
 
 
 def main() -> None:

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartload.functions.columns import ColumnOrName
+from cartload.functions.columns import ColumnOrName, computed_once
 from cartload.operators.joins import enrich
 
+# Tasks carry this module's code, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # A dictionary of up to this many characters is handed to every task; a larger one is joined instead.
 BROADCAST_LIMIT_CHARACTERS = 5_000_000
 
-_HAN_FIRST, _HAN_LAST = "一", "鿿"
+_HAN_FIRST, _HAN_LAST = "\u4e00", "\u9fff"
 _HAN = f"{_HAN_FIRST}-{_HAN_LAST}"
 _RUN = rf"[{_HAN}]+|[\p{{L}}\p{{Nd}}&&[^{_HAN}]]+"
 
@@ -45,56 +51,62 @@ def _runs(text: ColumnOrName) -> Column:
     return F.lower(F.concat_ws(" ", F.regexp_extract_all(text, F.lit(_RUN), 0)))
 
 
+def _longest_matches(run: str, known: frozenset[str], falling_lengths: Sequence[int]) -> Iterator[str]:
+    start = 0
+    while start < len(run):
+        for length in falling_lengths:
+            if (word := run[start : start + length]) in known:
+                break
+        else:
+            word = run[start]
+        yield word
+        start += len(word)
+
+
+def _words(runs: str, known: frozenset[str], falling_lengths: Sequence[int]) -> list[str]:
+    words = []
+    for run in runs.split():
+        words += _longest_matches(run, known, falling_lengths) if _HAN_FIRST <= run[0] <= _HAN_LAST else [run]
+    return words
+
+
 def _cut_in_tasks(rows: DataFrame, text: ColumnOrName, dictionary: DataFrame) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(frozenset(row.word for row in dictionary.collect()))
+    known = frozenset(row.word for row in dictionary.collect())
+    falling_lengths = sorted(set(map(len, known)) - {1}, reverse=True)
+    shared = rows.sparkSession.sparkContext.broadcast(known)
 
     @F.pandas_udf("array<string>")
-    def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known = shared.value
-        lengths = sorted({len(word) for word in known} - {1}, reverse=True)
-
-        def words_of(runs: str) -> Iterator[str]:
-            for run in runs.split():
-                if not _HAN_FIRST <= run[0] <= _HAN_LAST:
-                    yield run
-                    continue
-                start = 0
-                while start < len(run):
-                    for length in lengths:
-                        if (word := run[start : start + length]) in known:
-                            break
-                    else:
-                        word = run[start]
-                    yield word
-                    start += len(word)
-
-        for batch in batches:
-            yield batch.map(lambda runs: list(words_of(runs)))
+    def cut(texts: pd.Series) -> pd.Series:
+        return texts.map(partial(_words, known=shared.value, falling_lengths=falling_lengths))
 
     return rows.withColumn("words", cut(_runs(text)))
 
 
-def _cut_by_join(rows: DataFrame, text: ColumnOrName, dictionary: DataFrame, key: Sequence[str]) -> DataFrame:
-    keyed = rows.withColumn("_row", F.struct(*key))
-    runs = keyed.select("_row", F.posexplode(F.split(_runs(text), " ")).alias("place", "run")).where("run <> ''")
-    han_runs = runs.where(F.col("run").rlike(f"^[{_HAN}]")).select("run").distinct()
+def _cut_han_runs(han_runs: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The words of each distinct (digest, run) as the list `cut`, found by joining instead of looking up."""
     # A Han character takes three bytes. Every one is a word on its own unless a longer word starts at it.
-    characters = han_runs.selectExpr("run", "posexplode(split(run, '')) AS (start, word)")
-    hits = lexicon_hits(han_runs, "run", dictionary).selectExpr("run", "int(offset / 3) AS start", "word")
-    walk = """aggregate(
+    characters = han_runs.selectExpr("digest", "posexplode(split(run, '')) AS (start, word)")
+    hits = lexicon_hits(han_runs, "run", dictionary).selectExpr("digest", "int(offset / 3) AS start", "word")
+    longest = characters.unionByName(hits).groupBy("digest", "start").agg(F.max("word").alias("word"))
+    left_to_right = """aggregate(
         sort_array(collect_list(struct(start, word))),
         struct(0 AS next, CAST(array() AS array<string>) AS cut),
         (so_far, found) -> if(found.start < so_far.next, so_far,
                               struct(found.start + length(found.word) AS next, so_far.cut || array(found.word) AS cut))
-    ).cut AS cut"""
-    longest = (
-        characters.unionByName(hits)
-        .groupBy(F.sha2("run", 256).alias("digest"), "start")
-        .agg(F.max("word").alias("word"))
+    ).cut"""
+    return longest.groupBy("digest").agg(F.expr(left_to_right).alias("cut"))
+
+
+def _cut_by_join(rows: DataFrame, text: ColumnOrName, dictionary: DataFrame, key: Sequence[str]) -> DataFrame:
+    keyed = rows.withColumn("_row", F.struct(*key))
+    runs = (
+        keyed.select("_row", F.posexplode(F.split(_runs(text), " ")).alias("place", "run"))
+        .where("run <> ''")
+        .withColumn("digest", computed_once(F.sha2("run", 256)))
     )
-    cuts = longest.groupBy("digest").agg(F.expr(walk))
+    han_runs = runs.where(F.col("run").rlike(f"^[{_HAN}]")).select("digest", "run").distinct()
     words = (
-        enrich(runs.withColumn("digest", F.sha2("run", 256)), cuts, "digest")
+        enrich(runs, _cut_han_runs(han_runs, dictionary), "digest")
         .groupBy("_row")
         .agg(F.expr("flatten(sort_array(collect_list(struct(place, coalesce(cut, array(run)) AS cut))).cut) AS words"))
     )

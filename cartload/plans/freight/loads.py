@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cartload.days import Days
 from cartload.operators.history import merge_history
 from cartload.operators.joins import stack
-from cartload.operators.rollup import trailing_totals
+from cartload.operators.rollup import REPORT_SPANS, trailing_totals
 from cartload.plans.freight import dimensions, facts, summaries
 from cartload.plans.freight.order_process import merge_order_process
 from cartload.session import run_together
@@ -64,7 +64,7 @@ def _write_each_kind(warehouse: Warehouse, rows: DataFrame, column: str, kinds:
     warehouse.replace_days({f"fact_{kind}": staged.where(F.col(column) == kind) for kind in kinds})
 
 
-def read_facts(warehouse: Warehouse, kinds: Iterable[str], days: Days | None = None) -> DataFrame:
+def read_facts(warehouse: Warehouse, kinds: Iterable[str], days: Days = Days()) -> DataFrame:
     """The stored facts of several milestones, or of several depot events, as one table."""
     reads = {kind: partial(warehouse.read, f"fact_{kind}", days) for kind in kinds}
     return stack(*run_together(warehouse.spark, reads).values())
@@ -106,7 +106,8 @@ def load_network_totals(warehouse: Warehouse, days: Days) -> None:
 def load_summaries(warehouse: Warehouse, days: Days) -> None:
     """Write the one-day summaries from the stored facts, then the trailing and to-date ones from those."""
     run_days, dimension = days.run_days(), partial(warehouse.snapshot, day=days.last)
-    depots, trips = dimension("dim_depot"), warehouse.read("fact_trip")
+    recent = partial(warehouse.read, days=days.with_history(max(REPORT_SPANS)))
+    depots, trips = dimension("dim_depot"), recent("fact_trip")
     cargo_names = partial(
         summaries.with_cargo_names, depots=depots, regions=dimension("dim_region"), dictionary=dimension("dim_code")
     )
@@ -115,7 +116,7 @@ def load_summaries(warehouse: Warehouse, days: Days) -> None:
         return read_facts(warehouse, kinds, days)
 
     def trailing(table: str, keys: Iterable[str], measures: Iterable[str] = summaries.ORDER_MEASURES) -> DataFrame:
-        return trailing_totals(warehouse.read(table), list(keys), list(measures), run_days)
+        return trailing_totals(recent(table), list(keys), list(measures), run_days)
 
     depot_orders = summaries.depot_orders(fact(*summaries.DEPOT_MILESTONES), depots)
     warehouse.replace_days(

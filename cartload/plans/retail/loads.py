@@ -139,7 +139,8 @@ def load_summaries(warehouse: Warehouse, days: Days) -> None:
             "sum_user_login_td": _logins_to_date(warehouse, days),
         }
     )
-    trailing = summaries.user_sku_orders_trailing(warehouse.read("sum_user_sku_order_1d"), skus, days.run_days())
+    daily = warehouse.read("sum_user_sku_order_1d", days.run_days().with_history(max(summaries.TRAILING_SPANS)))
+    trailing = summaries.user_sku_orders_trailing(daily, skus, days.run_days())
     warehouse.replace_partitions("sum_user_sku_order_nd", trailing)
 
 

@@ -111,9 +111,8 @@ class Snapshot:
     rows: DataFrame
 
     def current(self, table: str) -> DataFrame:
-        return self.rows.where(
-            f"source_table = '{table}' AND is_version"
-        ).selectExpr("id", f"{table}.*", "op", *CHANGE_ORDER)
+        present = self.rows.where(f"source_table = '{table}' AND is_version")
+        return present.selectExpr("id", f"{table}.*", "op", *CHANGE_ORDER)
 
 
 def last_changes(typed_together: DataFrame) -> DataFrame:

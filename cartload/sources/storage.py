@@ -35,6 +35,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
 def is_small(spark: SparkSession, path: str, limit_bytes: int) -> bool:
     """Whether a file, or a folder of few files, is within a size. Listing stops as soon as it is not."""
     file_system, location = _resolve(spark, path)

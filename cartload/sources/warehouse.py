@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -49,21 +50,19 @@ class Warehouse:
         """Create an empty table, or record a new schema for an existing one."""
         storage.write_text(self.spark, self._schema_path(name), schema.json())
 
-    def read(self, name: str, days: Days | None = None) -> DataFrame:
-        """A whole table, or only its `dt` partitions within `days`."""
+    def read(self, name: str, days: Days = Days()) -> DataFrame:
+        """A whole table, or only its `dt` partitions within `days`. Files of earlier days are not even listed."""
         if not self.has(name):
             raise LookupError(f"table {name} has not been loaded into {self.root}")
         schema = StructType.fromJson(json.loads(storage.read_text(self.spark, self._schema_path(name))))
-        rows = self.spark.read.schema(schema).format(self.file_format).load(self.path(name))
-        return rows.where(days.covers()) if days else rows
+        recent = takewhile(lambda day: day >= days.first, self._newest_days_first(name)) if days.first else ()
+        folders = [f"{self.path(name)}/dt={day}" for day in recent if day <= (days.last or day)]
+        reader = self.spark.read.schema(schema).format(self.file_format).option("basePath", self.path(name))
+        return reader.load(folders or self.path(name)).where(days.covers())
 
     def last_day_before(self, name: str, day: date | None) -> date | None:
         """The newest stored `dt` partition before `day`, found from folder names alone."""
-        if day is None:
-            return None
-        folders = storage.matches_descending(self.spark, f"{self.path(name)}/dt=????-??-??")
-        stored = (date.fromisoformat(folder.rpartition("=")[2]) for folder in folders)
-        return next((stored_day for stored_day in stored if stored_day < day), None)
+        return day and next((stored for stored in self._newest_days_first(name) if stored < day), None)
 
     def snapshot(self, name: str, day: date) -> DataFrame:
         """The newest daily copy of a dimension on or before `day`, or the newest of all if there is none that old."""
@@ -116,6 +115,10 @@ class Warehouse:
         for name in names:
             self.read(name).createOrReplaceTempView(name)
 
+    def _newest_days_first(self, name: str) -> Iterator[date]:
+        folders = storage.matches_descending(self.spark, f"{self.path(name)}/dt=????-??-??")
+        return (date.fromisoformat(folder.rpartition("=")[2]) for folder in folders)
+
     def _schema_path(self, name: str) -> str:
         return f"{self.path(name)}/_schema.json"
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from cartload.sources import storage
 from cartload.sources.inputs import Inputs
 from cartload.sources.jdbc import JdbcDatabase
-from cartload.sources.storage import scratch_folder
+from cartload.sources.messages import as_messages
 from cartload.sources.stream_table import Merge, StreamTable
 
 BatchHandler = Callable[[DataFrame, int], object]
@@ -25,7 +26,7 @@ class StreamRun:
 
     By default no row is too late: a job gives the same tables however its input is split and ordered. A `live` run
     instead puts a watermark on each job, drops rows later than the job's allowed disorder, and forgets state that
-    the watermark has passed. A folder must keep its mode.
+    the watermark has passed. A folder keeps the mode it began with.
 
     Without an `interval` a job processes what has arrived and returns. With one, such as "10 seconds", it keeps
     running in the background, and `queries` holds its handles. Metrics are also loaded into `serving_database`.
@@ -41,7 +42,7 @@ class StreamRun:
     @classmethod
     def scratch(cls, spark: SparkSession, data_dir: str, live: bool = False) -> StreamRun:
         """A run over all that `data_dir` holds now, whose tables last as long as the application."""
-        return cls(Inputs(spark, data_dir), scratch_folder(spark, "stream"), live)
+        return cls(Inputs(spark, data_dir), storage.scratch_folder(spark, "stream"), live)
 
     @property
     def spark(self) -> SparkSession:
@@ -75,6 +76,7 @@ class StreamRun:
         """
         if name in self.queries and self.queries[name].isActive:
             return
+        self._claim_folder()
         trigger = {"processingTime": self.interval} if self.interval else {
             "once" if has_timers else "availableNow": True
         }
@@ -100,6 +102,13 @@ class StreamRun:
         self.each_batch(name, stream, lambda batch, batch_id: table.write(finish(batch), batch_id))
         return table
 
+    def publish(
+        self, table: StreamTable, key: str, topic: str, options: Mapping[str, str], sink: str = "kafka"
+    ) -> None:
+        """Send every row that is written to `table` on to a topic, as a JSON message under its `key` column."""
+        messages = as_messages(table.stream(), key, topic=F.lit(topic))
+        self.start(f"published_{topic}", messages.writeStream.format(sink).options(**options))
+
     def with_small_state(self) -> StreamRun:
         """The same run with a single state partition, for a query that has only a handful of keys."""
         session = self.spark.newSession()
@@ -117,3 +126,12 @@ class StreamRun:
     def stop(self) -> None:
         for query in self.queries.values():
             query.stop()
+
+    def _claim_folder(self) -> None:
+        """The two modes remember the past differently, so resuming one as the other would silently forget it."""
+        own, other = ("live", "unbounded") if self.live else ("unbounded", "live")
+        if storage.exists(self.spark, self.path(f"checkpoints/_{other}")):
+            raise ValueError(
+                f"{self.folder} was started with live={not self.live}; use a new folder to change the mode"
+            )
+        storage.make_folder(self.spark, self.path(f"checkpoints/_{own}"))

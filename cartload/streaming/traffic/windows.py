@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartload.days import is_one_of
 from cartload.functions.amounts import total
 from cartload.functions.clock import DAY_MS, SECOND_MS, day_of_millis, window_start
 from cartload.operators.joins import stack
@@ -117,7 +118,7 @@ def count_logins(run: StreamRun, window_ms: int = SECOND_MS, disorder_ms: int =
             days |= distinct_days(known.join(users, "uid").where("debut < former"), "former")
         recent = marks.of_days({day - earlier for day in days for earlier in week})
         dated = recent.selectExpr("*", "lag(dt) OVER (PARTITION BY uid ORDER BY dt) AS previous")
-        counted = dated.where(F.col("dt").isin(*days)).join(debuts.read(), "uid")
+        counted = dated.where(is_one_of("dt", days)).join(debuts.read(), "uid")
         serving.load(count_firsts(counted, window_ms, uu_ct="true", back_ct=is_back))
 
     marks.follow(serve)
@@ -126,16 +127,16 @@ def count_logins(run: StreamRun, window_ms: int = SECOND_MS, disorder_ms: int =
 
 def count_keywords(run: StreamRun, window_ms: int = 3 * DAY_MS, disorder_ms: int = 5 * SECOND_MS) -> DailyServingTable:
     """Count the words of search queries. Equal queries are counted first, so each is cut once per window."""
-    views = applog.page_views(
-        applog.mentioning(run.inputs.log_stream(), "keyword"), "last_page_id", "item", "item_type"
-    )
+    log = applog.mentioning(run.inputs.log_stream(), "keyword")
+    views = applog.page_views(log, "last_page_id", "item", "item_type")
     searches = views.where("last_page_id = 'search' AND item_type = 'keyword' AND item IS NOT NULL")
     timed = run.timed(searches.selectExpr("ts", "item", "1 AS searches"), "ts", disorder_ms)
     queries = Marks(run, "keyword_window", timed, Tumble(window_ms, ["item"], {"searches": total}))
 
     def recount(marks: DataFrame) -> DataFrame:
         cut = with_words(marks, "item", run.inputs.master().words("dictionary_word"), key=["window_ms", "item"])
-        words = cut.select("window_ms", "searches", F.explode("words").alias("keyword"))
+        # A plain explode would make Spark cut every text twice, once just to see whether it has words.
+        words = cut.select("window_ms", "searches", F.explode_outer("words").alias("keyword")).dropna()
         return labelled(words.groupBy("window_ms", "keyword").agg(total("searches", "keyword_count")), window_ms)
 
     return recount_days(run, queries, recount, "keyword string, keyword_count bigint")

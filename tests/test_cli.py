@@ -32,12 +32,13 @@ def test_missing_reversed_and_foreign_options_are_refused(options):
 def test_a_batch_job_and_a_stream_job_write_to_the_output_folder(world):
     world.add("sku_info", {"sku_id": "s"})
     world.add("shop_changes", change("cart_info", 1, at("03-01"), user_id="u", sku_id="s"))
-    for job in (["sku-scorecard"], ["cart-users", "--live", "--files-per-batch", "1"]):
+    for job in (["sku-scorecard"], ["cart-users", "--live", "--files-per-batch", "1", "--window-ms", "60000"]):
         cli.run_job(
             world.spark, cli.parse_arguments([*job, "--inputs", world.folder, "--output", world.warehouse.root])
         )
     assert rows_of(world.warehouse.read("sku_scorecard"), "sku_id", "cart_users") == [("s", 1)]
-    assert rows_of(world.spark.read.json(world.warehouse.path("serving/cart_user_window")), "cart_add_users") == [(1,)]
+    served = world.spark.read.json(world.warehouse.path("serving/cart_user_window"))
+    assert rows_of(served, "edt", "cart_add_users") == [("2025-03-01 12:01:00", 1)]
 
 
 def test_a_batch_job_can_read_the_streamed_copy_instead_of_the_feed(world):

@@ -289,3 +289,30 @@ def test_an_escaped_search_line_is_not_skipped(world):
     search = view(NOON, page={"last_page_id": "search", "item_type": "keyword", "item": "Tea, tea"})
     world.add("app_log", search, raw_line(search["log_line"].replace("keyword", "\\u006beyword")))
     assert rows_of(world.stream(traffic.keyword_window_stream), "keyword", "keyword_count") == [("tea", 4)]
+
+
+def test_a_folder_cannot_change_its_mode(world):
+    world.stream(service.comment_stream)
+    with pytest.raises(ValueError, match="live=False"):
+        world.stream(service.comment_stream, live=True)
+
+
+def test_upserts_are_published_as_keyed_messages(world, tmp_path):
+    world.add("master_data", master("base_dic", "1201", dic_name="good"))
+    for delay in (0, 1):
+        world.add("shop_changes", change("comment_info", 7, NOON + delay, appraise="1201"))
+        run = world.run()
+        run.publish(comments.keep_comments(run), "id", "comments", {"path": f"{tmp_path}/topic"}, sink="parquet")
+    sent = rows_of(
+        world.spark.read.parquet(f"{tmp_path}/topic"), "topic", "key", "bigint(get_json_object(value, '$.ts_ms'))"
+    )
+    assert sent == [("comments", "7", NOON), ("comments", "7", NOON + 1)]
+
+
+def test_a_suspect_word_is_found_at_the_end_of_a_very_long_comment(world):
+    # A made-up word.
+    world.add("master_data", master("suspect_word", "zork"))
+    world.add("shop_changes", change("comment_info", 1, NOON, comment_txt="汉a" * 500_000 + "ZORK"))
+    assert rows_of(
+        world.stream(service.comment_moderation_stream), "length(msg)", "violation_msg"
+    ) == [(1_000_004, "zork")]
