@@ -128,7 +128,7 @@ def test_a_crash_between_two_writes_of_a_batch_counts_nothing_twice(world, monke
     served = world.stream(service.shop_performance_stream, serving_database=database)
     for table in (served, database.read_served("shop_performance")):
         assert rows_of(table, "consult_users", "pay_users", "pay_amount", "same_day_pay_amount") == [(2, 1, 7.5, 0)]
-    rejected = world.spark.read.json(world.run().path("consultation_rejected"))
+    rejected = world.spark.read.json(world.run().path("consultation_quarantine"))
     assert rows_of(rejected, "reject_reason", "rejected_payload") == [
         ("bad_time", consultation(3, inquireTime="")["payload"])
     ]
