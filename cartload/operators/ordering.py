@@ -20,31 +20,34 @@ from cartload.sources.storage import materialize
 
 # Bounds the sampled keys that are collected, and the edge table that is broadcast (two rows per cut).
 MAX_CUTS = 4095
+MIN_BLOCK_ROWS = 2000
 
 
-def _sample_cuts(rows: DataFrame, key: Column) -> tuple[Column, int]:
-    """A sorted array constant of sort keys drawn evenly from `rows`, and its length."""
-    spark = rows.sparkSession
+def _sample_cuts(keys: DataFrame) -> list[str]:
+    """Values drawn evenly from the column `key`, as JSON: a few per task, and none for a table of a single block."""
+    spark, count = keys.sparkSession, keys.count()
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    wanted, keys = min(4 * tasks - 1, MAX_CUTS), rows.select(key.alias("key"))
+    wanted = min(4 * tasks - 1, count // MIN_BLOCK_ROWS, MAX_CUTS)
+    if not wanted:
+        return []
     # Without this filter every input partition would send its own `wanted` keys to be merged in one place.
-    share = min(1.0, 2 * wanted / max(1, keys.count()))
+    share = 4 * wanted / count
     likely = keys.where(F.xxhash64("key") <= (2 * share - 1) * 2.0**63)
-    sample = likely.orderBy(F.xxhash64("key")).limit(wanted).select(F.to_json("key")).collect()
-    as_json = F.lit(f"[{','.join(row[0] for row in sample)}]")
-    return F.sort_array(F.from_json(as_json, ArrayType(keys.schema["key"].dataType))), len(sample)
+    return [row[0] for row in likely.orderBy(F.xxhash64("key")).limit(wanted).select(F.to_json("key")).collect()]
 
 
 def _with_blocks(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add `_block`, the number of cuts at or below the row, and `_on_edge`: its group may go on in another block."""
     key = F.struct(*group, *order)
-    cuts, cut_count = _sample_cuts(rows, key)
-    if not cut_count:
+    keys = rows.select(key.alias("key"))
+    sample = _sample_cuts(keys)
+    if not sample:
         return rows.selectExpr("*", "0 AS _block", "false AS _on_edge")
+    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(sample)}]"), ArrayType(keys.schema["key"].dataType)))
     block = F.col("_block")
     rows = rows.withColumn("_block", F.lit(0))
     # A binary search, one projection per step.
-    for bit in reversed(range(cut_count.bit_length())):
+    for bit in reversed(range(len(sample).bit_length())):
         probe = block + (1 << bit)
         rows = rows.withColumn("_block", F.when(F.get(cuts, probe - 1) <= key, probe).otherwise(block))
     rows = rows.withColumn("_block", computed_once(block))

@@ -53,6 +53,11 @@ def _with_points(buyers: DataFrame) -> DataFrame:
     return buyers.withColumn("point", F.array(*axes))
 
 
+def _shortcomings(model: KMeansModel) -> tuple[int, float]:
+    """Empty clusters, then summed squared distance."""
+    return model.summary.clusterSizes.count(0), round(model.summary.trainingCost, 6)
+
+
 def _best_clustering(points: DataFrame, clusters: int) -> KMeansModel:
     weighted = points.groupBy("point").count().withColumn("features", array_to_vector("point"))
     # As many seeding steps as clusters find enough centres even where a few outliers dominate the first steps.
@@ -62,9 +67,7 @@ def _best_clustering(points: DataFrame, clusters: int) -> KMeansModel:
     with training_set(weighted, "point") as rows:
         fits = {seed: partial(kmeans(seed=seed).fit, rows) for seed in range(STARTS)}
         models = run_together(points.sparkSession, fits).values()
-        return min(
-            models, key=lambda model: (model.summary.clusterSizes.count(0), round(model.summary.trainingCost, 6))
-        )
+        return min(models, key=_shortcomings)
 
 
 def cluster_buyers(buyers: DataFrame, clusters: int = CLUSTERS) -> DataFrame:

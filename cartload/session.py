@@ -19,9 +19,8 @@ PLANNING_DEFAULTS = {
     # HotSpot does not compile larger methods, and typing many cells of a feed row generates them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
-RECOMMENDED_SETTINGS = {
+SESSION_DEFAULTS = {
     **PLANNING_DEFAULTS,
-    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Keep stream state off the heap and upload only its changes.
@@ -29,6 +28,9 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
     # A load or a micro-batch generates more classes than the default cache of 100 keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site costs several JVM calls per column expression.
@@ -39,14 +41,16 @@ MAX_CONCURRENT_ACTIONS = 8
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings, overridden by `settings`."""
-    builder = SparkSession.builder.appName("cartload").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session with the recommended settings. `settings` override them all, the cluster's own the defaults."""
+    builder = SparkSession.builder.appName("cartload").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    apply_defaults(spark, SESSION_DEFAULTS)
+    return spark
 
 
-def apply_planning_defaults(spark: SparkSession) -> None:
-    """Give a session that was started elsewhere the `PLANNING_DEFAULTS`, except those that its owner has set."""
-    for name, value in PLANNING_DEFAULTS.items():
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Set those of `defaults` that the session's owner has not set."""
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 

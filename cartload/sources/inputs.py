@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartload.session import apply_planning_defaults
+from cartload.session import PLANNING_DEFAULTS, apply_defaults
 from cartload.sources import storage
 from cartload.sources.feed import ChangeFeed, Snapshot
 from cartload.sources.master import BROADCAST_LIMIT_BYTES, MasterData
@@ -31,7 +31,7 @@ class Inputs:
     shop_copy: str | None = None
 
     def __post_init__(self) -> None:
-        apply_planning_defaults(self.spark)
+        apply_defaults(self.spark, PLANNING_DEFAULTS)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

@@ -9,7 +9,7 @@ from itertools import islice, takewhile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cartload.operators.joins import stack
+from cartload.operators.joins import enrich, stack
 from cartload.sources import storage
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -17,6 +17,11 @@ Merge = Callable[[DataFrame], DataFrame]
 BATCHES_PER_COMPACTION = 100
 
 
+def touched_keys(rows: DataFrame, batch_id: int, *keys: str) -> DataFrame | None:
+    """A micro-batch's keys, to read a table `among`. None, meaning all, for the first batch: it touches every key."""
+    return rows.select(*keys) if batch_id else None
+
+
 @dataclass(frozen=True)
 class StreamTable:
     """One folder per micro-batch, which readers see only once it is complete and which is never rewritten.
@@ -50,7 +55,7 @@ class StreamTable:
         if among is not None:
             keys = ", ".join(among.columns)
             wanted = among.selectExpr(f"struct({keys}) AS _key").distinct()
-            rows = rows.selectExpr("*", f"struct({keys}) AS _key").join(wanted, "_key", "semi").drop("_key")
+            rows = enrich(rows.selectExpr("*", f"struct({keys}) AS _key"), wanted, "_key", "semi").drop("_key")
         return self.merge(rows) if self.merge and sum(map(len, folders.values())) > 1 else rows
 
     def stream(self) -> DataFrame:

@@ -11,7 +11,7 @@ from cartload.functions.clock import day_of_millis
 from cartload.operators.joins import stack
 from cartload.sources import applog
 from cartload.sources.storage import cached
-from cartload.sources.stream_table import StreamTable
+from cartload.sources.stream_table import StreamTable, touched_keys
 from cartload.streaming.run import StreamRun
 from cartload.streaming.visitors import FIRST_LINE, first_visits, repair_claims
 
@@ -66,8 +66,9 @@ def split_log(run: StreamRun) -> SplitLog:
     def split(batch: DataFrame, batch_id: int) -> None:
         with cached(_unpacked(batch)) as lines:
             claims = lines.where("dirty_line IS NULL").select("log_id", "ts", "common.mid", "common.is_new")
-            devices = firsts.write(claims.selectExpr("mid", FIRST_LINE), batch_id).select("mid")
-            topics.write(_repaired(split_topics(lines), firsts.read(among=devices)), batch_id)
+            devices = firsts.write(claims.selectExpr("mid", FIRST_LINE), batch_id)
+            known = firsts.read(among=touched_keys(devices, batch_id, "mid"))
+            topics.write(_repaired(split_topics(lines), known), batch_id)
 
     run.each_batch("log_split", log, split)
     return SplitLog(topics, firsts)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cartload.functions.clock import SECOND_MS, parse_compact_clock
 from cartload.operators.joins import enrich
-from cartload.sources.stream_table import StreamTable
+from cartload.sources.stream_table import StreamTable, touched_keys
 from cartload.streaming.lookback import each_batch_without_repeats
 from cartload.streaming.run import StreamRun
 from cartload.streaming.tables import RevisedTable
@@ -112,9 +112,10 @@ def _load_snapshot(
     def revise(batch: DataFrame, batch_id: int) -> None:
         arrived = enrich(history.write(batch, batch_id), status.read(), "source_table")
         # Live changes after a table's completion cannot move it, so a feed in full flow recomputes nothing.
-        affected = arrived.where("is_snapshot OR ts_ms <= completed_ms").select("source_table")
+        affected = arrived.where("is_snapshot OR ts_ms <= completed_ms")
         if not affected.isEmpty():
-            status.write(completions(history.read(among=affected if batch_id else None), idle_ms), batch_id)
+            positions_so_far = history.read(among=touched_keys(affected, batch_id, "source_table"))
+            status.write(completions(positions_so_far, idle_ms), batch_id)
 
     each_batch_without_repeats(run, name, rows, ["change_id"], passed.write)
     run.each_batch(f"{name}_status", positions, revise)

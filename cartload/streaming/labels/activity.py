@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartload.functions.amounts import total
 from cartload.functions.clock import MINUTE_MS, clock_text, window_start
 from cartload.sources import applog
-from cartload.sources.stream_table import StreamTable
+from cartload.sources.stream_table import StreamTable, touched_keys
 from cartload.streaming.labels.base import DISORDER_MS
 from cartload.streaming.lookback import each_batch_without_repeats
 from cartload.streaming.run import StreamRun
@@ -100,7 +100,8 @@ def keep_profiles(run: StreamRun, sample_ms: int = SAMPLE_MS, disorder_ms: int =
         seen = sightings.write(_sightings(batch, sample_ms), batch_id)
         # A late view changes every later sample of its user, and no earlier one.
         changed_since = seen.groupBy("uid").agg(F.min("window_ms").alias("since_ms"))
-        revised = running_profiles(sightings.read(among=seen.select("uid"))).join(changed_since, "uid")
+        history = sightings.read(among=touched_keys(seen, batch_id, "uid"))
+        revised = running_profiles(history).join(changed_since, "uid")
         profiles.write(samples(revised.where("window_ms >= since_ms")), batch_id)
 
     each_batch_without_repeats(run, "activity_profile", signals, ["line_digest"], revise, disorder_ms)

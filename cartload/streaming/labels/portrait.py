@@ -15,6 +15,7 @@ from cartload.operators.latest import last_per_key
 from cartload.operators.nearby import Partner, attach
 from cartload.session import run_together
 from cartload.sources.master import MasterData
+from cartload.sources.stream_table import touched_keys
 from cartload.streaming.labels.activity import TRAITS, record_view_signals
 from cartload.streaming.labels.base import BODY_CELLS, keep_base_labels
 from cartload.streaming.labels.scores import AGE_BANDS, SIGNAL_WEIGHTS, Weights, device_search_scores, keep_order_scores
@@ -92,7 +93,7 @@ def keep_portraits(run: StreamRun, as_of: date, weights: Weights = SIGNAL_WEIGHT
     )
 
     def redraw(users: DataFrame, batch_id: int) -> None:
-        labels, purchases, views = (output.read(among=users if batch_id else None) for output in outputs)
+        labels, purchases, views = (output.read(among=touched_keys(users, batch_id, "uid")) for output in outputs)
         drawn = portraits(labels, purchases, views, run.inputs.master(), weights)
         table.write(labels.select("uid").join(drawn, "uid", "left"), batch_id)
 

@@ -21,6 +21,7 @@ from cartload.operators.nearby import Partner
 from cartload.plans.retail.dimensions import catalogue, categories
 from cartload.sources.feed import CHANGE_ORDER
 from cartload.sources.master import MasterData
+from cartload.sources.storage import cached
 from cartload.sources.stream_table import StreamTable
 from cartload.streaming.labels.activity import view_signals
 from cartload.streaming.labels.base import DISORDER_MS
@@ -130,9 +131,13 @@ def keep_order_scores(run: StreamRun, weights: Weights = SIGNAL_WEIGHTS, disorde
     table = run.table("order_score", scored(match_layout(lines, partners)).schema, earliest)
 
     def emit_unscored(matches: DataFrame, batch_id: int) -> None:
-        emitted = table.read(before=batch_id).selectExpr("detail_id", "version AS emitted")
-        candidates = earliest(scored(matches)).join(emitted, "detail_id", "left")
-        table.write(candidates.where("emitted IS NULL OR version < emitted"), batch_id, is_merged=True)
+        if batch_id == 0:
+            table.write(scored(matches), batch_id)
+            return
+        with cached(earliest(scored(matches))) as candidates:
+            emitted = table.read(batch_id, among=candidates.select("detail_id"))
+            compared = candidates.join(emitted.selectExpr("detail_id", "version AS emitted"), "detail_id", "left")
+            table.write(compared.where("emitted IS NULL OR version < emitted"), batch_id, is_merged=True)
 
     each_batch_of_matches(run, "order_score", lines, partners, emit_unscored, disorder_ms)
     return table

@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartload.operators.joins import stack
+from cartload.operators.joins import enrich, stack
 from cartload.operators.nearby import Partner, attach, interval_join, join_candidates
 from cartload.sources.stream_table import Merge, StreamTable
 from cartload.streaming.lookback import Lookback
@@ -32,13 +32,10 @@ def _rematched(arrived: DataFrame, earlier: DataFrame | None, partners: Sequence
     """Match the anchors that just arrived, and again those earlier ones that share a key with a new partner row."""
     anchors, known = _side(arrived, _ANCHOR), arrived
     if earlier is not None:
-        revisited = (
-            _side(earlier, _ANCHOR).join(
-                _side(arrived, partner.name).select(*partner.on).distinct(), list(partner.on), "semi"
-            )
-            for partner in partners
-        )
-        anchors, known = stack(anchors, *revisited), stack(arrived, earlier)
+        known = stack(arrived, earlier)
+        for partner in partners:
+            new_keys = _side(arrived, partner.name).select(*partner.on).distinct()
+            anchors = stack(anchors, enrich(_side(earlier, _ANCHOR), new_keys, partner.on, "semi"))
     return attach(anchors, [replace(partner, rows=_side(known, partner.name)) for partner in partners])
 
 

@@ -11,6 +11,7 @@ from cartload.operators.joins import enrich
 from cartload.operators.nearby import Partner
 from cartload.plans.retail.facts import AMOUNTS
 from cartload.sources.feed import CHANGE_ORDER
+from cartload.sources.stream_table import touched_keys
 from cartload.streaming.matching import each_batch_of_matches, match_layout, upsert_matches
 from cartload.streaming.run import StreamRun
 from cartload.streaming.tables import KeyedServingTable
@@ -66,9 +67,10 @@ def sum_sku_orders(
     serving = KeyedServingTable(run, "sku_order_window", totals(layout), ["stt", "sku_id"])
 
     def serve(matches: DataFrame, batch_id: int) -> None:
-        touched = ledger.write(signed_entries(matches, window_ms), batch_id).select("window_ms", "sku_id")
+        touched = ledger.write(signed_entries(matches, window_ms), batch_id)
         if (since_ms := touched.agg(F.min("window_ms")).first()[0]) is not None:
-            serving.load(totals(ledger.read(among=touched).where(f"window_ms >= {since_ms}")), batch_id)
+            entries = ledger.read(among=touched_keys(touched, batch_id, "window_ms", "sku_id"))
+            serving.load(totals(entries.where(f"window_ms >= {since_ms}")), batch_id)
 
     each_batch_of_matches(run, "sku_order_window", versions, followers, serve, disorder_ms + TRANSACTION_MS)
     return serving

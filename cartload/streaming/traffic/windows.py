@@ -16,6 +16,7 @@ from cartload.operators.joins import stack
 from cartload.operators.text import with_words
 from cartload.plans.retail.reports import RETURN_DAYS
 from cartload.sources import applog
+from cartload.sources.stream_table import touched_keys
 from cartload.sources.warehouse import distinct_days
 from cartload.streaming.run import StreamRun
 from cartload.streaming.tables import DailyServingTable
@@ -76,7 +77,9 @@ def count_traffic(run: StreamRun, window_ms: int = 10 * SECOND_MS, disorder_ms:
             known = firsts.read(batch_id, among=devices.select("mid")).withColumnRenamed("first_line", "former")
             displaced = known.join(devices, "mid").where("first_line < former")
             days |= distinct_days(displaced.select(day_of_millis("former.ts").alias("dt")), "dt")
-        serving.load(_traffic_windows(marks.of_days(days), firsts.read(), window_ms))
+        recounted = marks.of_days(days)
+        their_firsts = firsts.read(among=touched_keys(recounted, batch_id, "mid"))
+        serving.load(_traffic_windows(recounted, their_firsts, window_ms))
 
     marks.follow(serve)
     return serving
@@ -118,7 +121,8 @@ def count_logins(run: StreamRun, window_ms: int = SECOND_MS, disorder_ms: int =
             days |= distinct_days(known.join(users, "uid").where("debut < former"), "former")
         recent = marks.of_days({day - earlier for day in days for earlier in week})
         dated = recent.selectExpr("*", "lag(dt) OVER (PARTITION BY uid ORDER BY dt) AS previous")
-        counted = dated.where(is_one_of("dt", days)).join(debuts.read(), "uid")
+        their_debuts = debuts.read(among=touched_keys(recent, batch_id, "uid"))
+        counted = dated.where(is_one_of("dt", days)).join(their_debuts, "uid")
         serving.load(count_firsts(counted, window_ms, uu_ct="true", back_ct=is_back))
 
     marks.follow(serve)

@@ -22,6 +22,11 @@ from cartload.operators.training import classification_report, stratified_holdou
 from tests.builders import rows_of
 
 
+@pytest.fixture(autouse=True)
+def tiny_blocks(monkeypatch):
+    monkeypatch.setattr("cartload.operators.ordering.MIN_BLOCK_ROWS", 10)
+
+
 def skewed_key(chance: random.Random) -> str | None:
     return chance.choice(["hot", "hot", "hot", None, "", f"k{chance.randrange(40)}"])
 
