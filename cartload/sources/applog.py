@@ -24,10 +24,11 @@ _SECTIONS = {
     "start": {"entry": "string", "loading_time": "bigint"},
 }
 _SECTION_OF = {field: section for section, fields in _SECTIONS.items() for field in fields}
-_ATTACHMENTS = """
-    err:struct<error_code:string, msg:string>,
-    displays:array<struct<item:string, item_type:string, pos_id:bigint, pos_seq:bigint>>,
-    actions:array<struct<action_id:string, item:string, item_type:string, ts:bigint>>"""
+_ERROR = "struct<error_code:string, msg:string>"
+_LISTS = {
+    "displays": "array<struct<item:string, item_type:string, pos_id:bigint, pos_seq:bigint>>",
+    "actions": "array<struct<action_id:string, item:string, item_type:string, ts:bigint>>",
+}
 
 _IS_VALID = "coalesce(line.common.mid <> '' AND line.ts >= 1000000000000 AND line.ts <= 9999999999999, false)"
 
@@ -64,8 +65,15 @@ def possibly_on(log: DataFrame, days: Days) -> DataFrame:
 
 def parse_log(log: DataFrame) -> DataFrame:
     """Add the whole nested `line`, and `is_valid`: it is a JSON object with a device and a time in milliseconds."""
-    parsed = parse_objects(log, "log_line", f"{_line_type(set(_SECTION_OF))}, {_ATTACHMENTS}", into="line")
-    return parsed.withColumn("is_valid", F.expr(_IS_VALID))
+    fields = [_line_type(set(_SECTION_OF)), f"err:{_ERROR}", *(f"{name}:{kind}" for name, kind in _LISTS.items())]
+    parsed = parse_objects(log, "log_line", ", ".join(fields), into="line").withColumn("is_valid", F.expr(_IS_VALID))
+    # One element that is no object makes Spark drop its whole list. Such a list is read again, element by element.
+    line = F.col("line")
+    for name, kind in _LISTS.items():
+        was_dropped = f"""line.{name} IS NULL AND contains(log_line, '"{name}"')"""
+        lenient = f"try_variant_get(try_parse_json(log_line), '$.{name}', '{kind}')"
+        line = line.withField(name, F.expr(f"if({was_dropped}, {lenient}, line.{name})"))
+    return parsed.withColumn("line", line)
 
 
 def valid_lines(log: DataFrame, *fields: str) -> DataFrame:

@@ -316,3 +316,16 @@ def test_a_suspect_word_is_found_at_the_end_of_a_very_long_comment(world):
     assert rows_of(
         world.stream(service.comment_moderation_stream), "length(msg)", "violation_msg"
     ) == [(1_000_004, "zork")]
+
+
+def test_one_unreadable_display_does_not_cost_a_line_its_others(world):
+    # The second display is deliberately corrupted.
+    extras = {"displays": [{"item": "a"}, 3, {"item": "c"}], "actions": "none", "err": {"error_code": 404}}
+    world.add("app_log", raw_line(json.dumps(json.loads(view(NOON)["log_line"]) | extras)))
+    assert rows_of(world.stream(ingest.log_split_stream), "topic", "pos", "detail") == [
+        ("display", 0, "a"),
+        ("display", 1, None),
+        ("display", 2, "c"),
+        ("err", 0, "404"),
+        ("page", 0, "home"),
+    ]
