@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cartload.llm import arrays
 from cartload.llm.ppm import ORDERS, grams_of, log_probabilities
-from cartload.llm.staging import by_chunk, numbered, restored, stage
+from cartload.llm.staging import by_chunk, chunked, chunks_beside, numbered, restored, stage
 from cartload.llm.texts import Texts, arrow_schema, table
 
 ORDER = 4
@@ -120,9 +120,9 @@ def score_texts(docs: DataFrame, model: CorpusModel, chunk_bytes: int = CHUNK_BY
             scored.append(table(columns, fields))
         return pa.concat_tables(scored)
 
-    corpus = numbered(docs, chunk_bytes)
-    texts = corpus.select("row", "chunk", "doc.text")
-    scores = texts.groupBy("chunk").cogroup(_values(texts, model).groupBy("chunk")).applyInArrow(score_chunk, _SCORES)
+    corpus = numbered(docs)
+    texts = chunked(corpus.select("part", "row", "doc.text"), chunk_bytes)
+    scores = chunks_beside(texts, _values(texts, model)).applyInArrow(score_chunk, _SCORES)
     results = {name: F.col(name) for name in fields.names[1:]}
     results["train_tokens"] = F.lit(train_tokens).cast("long")
     results["bits_per_byte"] = -F.col("score") / F.log10(F.lit(2)) / (F.col("size") + 1)

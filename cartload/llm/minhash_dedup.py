@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from cartload.llm import arrays
 from cartload.llm.components import connected_components, with_roots
 from cartload.llm.lookup import CELLS, Lookup
-from cartload.llm.staging import by_chunk, dealt, grand_total, group_count, numbered, restored, stage
+from cartload.llm.staging import beside, by_chunk, dealt, grand_total, group_count, numbered, restored, stage
 from cartload.llm.texts import Columns, Texts, text_columns
 from cartload.llm.tiles import sides, tiled
 
@@ -104,8 +104,8 @@ def _full_sets(corpus: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
         shingles, offsets = _shingle_sets(texts, width)
         return {"size": np.diff(offsets), "shingles": arrays.lists(shingles.view(np.int64), offsets)}
 
-    wanted = pairs.select(F.explode(F.array("node", "leader")).alias("node")).distinct()
-    texts = corpus.select(F.col("row").alias("node"), "doc.text").join(wanted, "node", "semi")
+    wanted = pairs.select(F.explode(F.array("node", "leader")).alias("row")).distinct()
+    texts = beside(corpus, wanted).select(F.col("row").alias("node"), "doc.text")
     sets = text_columns(lambda: as_lists, "size long, shingles array<long>", "text")
     return stage(texts.withColumns(sets).drop("text"))
 

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartload.llm import arrays
+from cartload.llm.staging import restored, with_part
+from cartload.llm.texts import Columns, Texts, arrow_schema, table
 
 SPANS = "array<struct<start: long, end: long>>"
 
@@ -40,3 +46,19 @@ def runs(is_marked: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     bases = offsets[arrays.owner_at(offsets, starts)]
     spans = pa.StructArray.from_arrays([starts - bases, ends - bases], ["start", "end"])
     return arrays.lists(spans, np.searchsorted(starts, offsets))
+
+
+def removed(corpus: DataFrame, spans: DataFrame, cut: Callable[[Texts, pa.Array], Columns], schema: str) -> DataFrame:
+    """The input columns of numbered documents, their merged `removed_spans`, and what `cut` makes of texts and spans."""
+    schema = f"{schema}, removed_spans {SPANS}"
+    fields = arrow_schema(schema)
+
+    def cut_part(docs: pa.Table, found: pa.Table) -> pa.Table:
+        lists = arrays.lists(*arrays.flat(found["spans"].take(pc.index_in(docs["row"], found["row"]))))
+        slices = Texts.of(pc.struct_field(docs["doc"], "text")).slices()
+        results = (table({**cut(texts, lists[rows]), "removed_spans": lists[rows]}, fields) for rows, texts in slices)
+        return pa.concat_tables(results).append_column("doc", docs["doc"])
+
+    parts = corpus.groupBy("part").cogroup(with_part(spans).groupBy("part"))
+    rows = parts.applyInArrow(cut_part, StructType.fromDDL(schema).add(corpus.schema["doc"]))
+    return restored(rows, {name: F.col(name) for name in fields.names})

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from cartload.llm import arrays
 from cartload.sources.storage import scratch_folder
@@ -18,48 +21,86 @@ _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Split a hot join key even where the next operator then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Leave a bucketed table in place when a join has more keys than its buckets.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 _ROW_GROUP_BYTES = 16 << 20
+_PART_BITS, _TASK_BITS = 25, 40
+_MAX_BUCKETS = 100_000
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute `rows` into shared storage and read them back, so that no lost executor undoes the work.
-
-    An aggregate is also staged before it is joined back to its own rows: Spark splits a hot key of a join only if
-    neither side is still partitioned by it. Settings that the session leaves open are made for this step alone.
-    """
+@contextmanager
+def _step(rows: DataFrame) -> Iterator[tuple[DataFrameWriter, str]]:
+    """A writer and a new shared folder. Settings that the session leaves open are made for this step alone."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'corpus')}/rows"
     unset = [name for name in _STEP_SETTINGS if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, _STEP_SETTINGS[name])
     try:
-        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, compression="zstd")
+        writer = rows.write.format("parquet").options(**{"compression": "zstd", "parquet.block.size": _ROW_GROUP_BYTES})
+        yield writer, f"{scratch_folder(spark, 'corpus')}/rows"
     finally:
         for name in unset:
             spark.conf.unset(name)
-    return spark.read.schema(rows.schema).parquet(path)
 
 
-def numbered(docs: DataFrame, chunk_bytes: int = 4 << 20) -> DataFrame:
-    """Store documents under a key that is unique whatever their ids are.
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute `rows` into shared storage and read them back, so that no lost executor undoes the work.
+
+    An aggregate is also staged before it is joined back to its own rows: Spark splits a hot key of a join only if
+    neither side is still partitioned by it.
+    """
+    with _step(rows) as (writer, path):
+        writer.save(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """Store documents so that results can be brought to them, and their texts are never shuffled.
 
-    The columns are `row`, the key; `size`, the bytes of the text; `chunk`, shared by neighbours with about
-    `chunk_bytes` of text; and `doc`, a struct of all input columns, whose names so cannot clash with any other.
+    `row` is unique whatever the ids are: it is where a text would lie if those of its task lay end to end. The table
+    is bucketed by `part`, a stretch of 32 MiB of those addresses, which takes no shuffle either. `size` is the bytes of
+    the text, and `doc` a struct of all input columns, whose names so cannot clash with any other.
     """
 
     @F.arrow_udf("long")
-    def chunk_in_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def offset_in_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         before = 0
         for sizes in batches:
-            offsets = before + arrays.offsets_of(sizes.to_numpy() + np.int64(1))
+            # A row takes some room even if its text is empty.
+            offsets = before + arrays.offsets_of(sizes.to_numpy() + np.int64(64))
             before = offsets[-1]
-            yield pa.array(offsets[:-1] // chunk_bytes)
+            yield pa.array(offsets[:-1])
+
+    spark, size = docs.sparkSession, F.coalesce(F.octet_length("text"), F.lit(0))
+    row = F.shiftleft(F.spark_partition_id().cast("long"), _TASK_BITS) + offset_in_task.asNondeterministic()(size)
+    rows = with_part(docs.select(row.alias("row"), size.alias("size"), F.struct("*").alias("doc")))
+    buckets, name = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_BUCKETS), f"corpus_{uuid.uuid4().hex}"
+    with _step(rows) as (writer, path):
+        writer.bucketBy(buckets, "part").saveAsTable(name, path=path)
+    # The frame remembers the files and their buckets, so the catalog need not.
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
+def with_part(rows: DataFrame, address: str = "row") -> DataFrame:
+    return rows.withColumn("part", F.shiftright(address, _PART_BITS))
+
+
+def beside(corpus: DataFrame, rows: DataFrame) -> DataFrame:
+    """Join numbered documents to a table that is keyed by `row`."""
+    return corpus.join(with_part(rows), ["part", "row"])
+
+
+def chunked(corpus: DataFrame, chunk_bytes: int) -> DataFrame:
+    """Add `chunk`, the address at which a stretch of `chunk_bytes` within a part begins."""
+    return corpus.withColumn("chunk", F.col("row") - F.col("row") % (1 << _PART_BITS) % chunk_bytes)
+
 
-    size = F.coalesce(F.octet_length("text"), F.lit(0))
-    chunk = F.shiftleft(F.spark_partition_id().cast("long"), 32) + chunk_in_task.asNondeterministic()(size)
-    row = F.monotonically_increasing_id()
-    return stage(docs.select(row.alias("row"), size.alias("size"), chunk.alias("chunk"), F.struct("*").alias("doc")))
+def chunks_beside(corpus: DataFrame, rows: DataFrame) -> PandasCogroupedOps:
+    """Each chunk of documents together with the rows that are addressed to it."""
+    return corpus.groupBy("part", "chunk").cogroup(with_part(rows, "chunk").groupBy("part", "chunk"))
 
 
 def restored(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:

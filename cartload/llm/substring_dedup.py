@@ -18,16 +18,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartload.llm import arrays, spans
+from cartload.llm import arrays, spans, staging
 from cartload.llm.lookup import CELLS, Lookup
-from cartload.llm.staging import by_chunk, dealt, digest, grand_total, group_count, numbered, restored, stage
-from cartload.llm.texts import Columns, Texts, arrow_schema, table, text_columns
+from cartload.llm.staging import dealt, digest, grand_total, group_count, stage
+from cartload.llm.texts import Columns, Texts, arrow_schema, table
 
 MIN_WORDS = 20
 # A chunk reports a hash's count in seven bits, beside the bit that says whether it is a block's.
 CROWD = 126
 
 _HIT, _CROWDED = 1, 2
+_CHUNK_BYTES = 4 << 20
 _USUAL_WORD_BYTES = 6
 _HITS_PER_GROUP = 20_000
 _HITS = "row long, rank long, position int, crowded boolean, anchor long, words binary"
@@ -52,7 +53,7 @@ def _probe(corpus: DataFrame, lookup: Lookup, shape: _Shape, crowd: int) -> Data
     """Tell each chunk which of its rolling hashes are a block's and occur more than once."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, batch in by_chunk(batches):
+        for chunk, batch in staging.by_chunk(batches):
             words = Texts.of(batch["text"]).words()
             starts = arrays.window_starts(words.offsets, shape.block)
             is_block = arrays.ranges(0, words.counts)[starts] % shape.block == 0
@@ -100,7 +101,7 @@ def _hits(corpus: DataFrame, shape: _Shape, crowd: int) -> DataFrame:
         return table(columns, fields)
 
     answers = _probe(corpus, lookup, shape, crowd)
-    return stage(corpus.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(read_hits, _HITS))
+    return stage(staging.chunks_beside(corpus, answers).applyInArrow(read_hits, _HITS))
 
 
 def _extend(hits: pa.Table, shape: _Shape) -> pa.Table:
@@ -138,7 +139,7 @@ def _repeats(hits: DataFrame, shape: _Shape) -> DataFrame:
     few = hits.where("NOT crowded")
     groups = group_count(hits.sparkSession, few.count(), _HITS_PER_GROUP)
     grouped = few.select("row", "rank", "position", "words", dealt(groups, "anchor").alias("group")).groupBy("group")
-    extended = grouped.applyInArrow(lambda group: _extend(group, shape), _REPEATS)
+    extended = stage(grouped.applyInArrow(lambda group: _extend(group, shape), _REPEATS))
     # The hits of a common block are never gathered: an aggregate finds the earliest of each of its extensions.
     many = hits.where("crowded").select("row", F.struct("rank", "position").alias("turn"), digest("words").alias("key"))
     earliest = stage(many.groupBy("key").agg(F.min("turn").alias("earliest")))
@@ -172,11 +173,9 @@ def remove_repeated_words(docs: DataFrame, min_words: int = MIN_WORDS, crowd: in
     """
     if min_words < 1 or not 1 <= crowd <= CROWD:
         raise ValueError(f"min_words must be positive, and crowd between 1 and {CROWD}")
-    corpus, shape = numbered(docs), _Shape(min_words)
+    corpus, shape = staging.numbered(docs), _Shape(min_words)
     rank = F.coalesce(F.col("doc.doc_id").cast("long"), F.lit(np.iinfo(np.int64).max))
-    hits = _hits(corpus.select("row", "chunk", "size", rank.alias("rank"), "doc.text"), shape, crowd)
-    repeats = stage(spans.merged(_repeats(hits, shape), "row"))
-    results = text_columns(lambda: _without, "n_words long, n_removed long, kept_text binary", "doc.text", "spans")
-    results["kept_text"] = F.when(F.col("doc.text").isNotNull(), results["kept_text"].cast("string"))
-    results["removed_spans"] = F.coalesce("spans", spans.no_spans())
-    return restored(corpus.join(repeats, "row", "left"), results)
+    texts = staging.chunked(corpus.select("part", "row", "size", rank.alias("rank"), "doc.text"), _CHUNK_BYTES)
+    repeats = stage(spans.merged(_repeats(_hits(texts, shape, crowd), shape), "row"))
+    cleaned = spans.removed(corpus, repeats, _without, "n_words long, n_removed long, kept_text binary")
+    return cleaned.withColumn("kept_text", F.when(F.col("text").isNotNull(), F.col("kept_text").cast("string")))

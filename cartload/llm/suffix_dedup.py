@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartload.llm import arrays, bwt, spans
-from cartload.llm.staging import dealt, digest, grand_total, group_count, numbered, restored, stage
-from cartload.llm.texts import Columns, Texts, arrow_schema, table, text_columns
+from cartload.llm.staging import beside, dealt, digest, grand_total, group_count, numbered, stage
+from cartload.llm.texts import Columns, Texts, arrow_schema, table
 
 MIN_BYTES = 200
 CROWD = 1024
@@ -63,7 +63,7 @@ def _cut(texts: Texts, window: int, anchor_bytes: int) -> tuple[np.ndarray, Colu
 
 def _shared_fragments(pieces: DataFrame, window: int, anchor_bytes: int, crowd: int) -> DataFrame:
     """Where the fragments lie whose anchor occurs more than once, and whether it is `crowded`."""
-    schema = f"key {dict(pieces.dtypes)['key']}, start int, length int, anchor long, uses long"
+    schema = "row long, start int, length int, anchor long, uses long"
     fields = arrow_schema(schema)
 
     def cut_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,7 +72,7 @@ def _shared_fragments(pieces: DataFrame, window: int, anchor_bytes: int, crowd:
             for rows, texts in Texts.of(batch["bytes"]).slices(_SCAN_BYTES):
                 owners, columns = _cut(texts, window, anchor_bytes)
                 uses = columns["uses"] * batch["copies"][rows].to_numpy()[owners]
-                found.append(table({**columns, "key": batch["key"][rows].take(owners), "uses": uses}, fields))
+                found.append(table({**columns, "row": batch["row"][rows].take(owners), "uses": uses}, fields))
             yield from pa.concat_tables(found).combine_chunks().to_batches()
 
     fragments = stage(pieces.mapInArrow(cut_fragments, schema))
@@ -82,8 +82,7 @@ def _shared_fragments(pieces: DataFrame, window: int, anchor_bytes: int, crowd:
 
 def _with_bytes(fragments: DataFrame, pieces: DataFrame) -> DataFrame:
     """Add each fragment's `bytes`, their `digest`, and the `copies` of the piece that it is from."""
-    place = "start int, length int, anchor long, crowded boolean"
-    schema = f"key {dict(pieces.dtypes)['key']}, copies long, {place}, bytes binary"
+    schema = "row long, copies long, start int, length int, anchor long, crowded boolean, bytes binary"
     fields = arrow_schema(schema)
 
     def read_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,13 +91,13 @@ def _with_bytes(fragments: DataFrame, pieces: DataFrame) -> DataFrame:
                 places, offsets = arrays.flat(batch["places"][rows])
                 owners = arrays.owners(offsets)
                 columns = dict(zip(places.type.names, places.flatten()))
-                columns |= {name: batch[name][rows].take(owners) for name in ("key", "copies")}
+                columns |= {name: batch[name][rows].take(owners) for name in ("row", "copies")}
                 starts = texts.offsets[owners] + columns["start"].to_numpy()
                 columns["bytes"] = texts.excerpts(starts, starts + columns["length"].to_numpy())
                 yield from table(columns, fields).to_batches()
 
     places = F.sort_array(F.collect_list(F.struct("start", "length", "anchor", "crowded")))
-    wanted = pieces.join(fragments.groupBy("key").agg(places.alias("places")), "key")
+    wanted = beside(pieces, fragments.groupBy("row").agg(places.alias("places")))
     return stage(wanted.mapInArrow(read_fragments, schema).withColumn("digest", digest("bytes")))
 
 
@@ -123,25 +122,28 @@ def _indexed(fragments: DataFrame, window: int) -> DataFrame:
     return dealt_out.groupBy("shard").applyInArrow(index_shard, schema).where(F.size("spans") > 0)
 
 
-def _repeats(pieces: DataFrame, window: int, anchor_lengths: Sequence[int], crowd: int) -> DataFrame:
-    """The repeated `spans` by `key`, for pieces with a unique `key`, their `bytes` and a number of `copies`."""
+def _repeats(corpus: DataFrame, copies: str, window: int, anchor_lengths: Sequence[int], crowd: int) -> DataFrame:
+    """The repeated `spans` by `row`, for numbered texts that each stand for as many as the SQL in `copies` gives."""
+    pieces = corpus.selectExpr("part", "row", "CAST(doc.text AS binary) AS bytes", f"{copies} AS copies")
     anchor_bytes, *longer = anchor_lengths
     fragments = _with_bytes(_shared_fragments(pieces, window, anchor_bytes, crowd), pieces)
     found = _indexed(fragments.where("NOT crowded"), window)
     if not fragments.where("crowded").isEmpty():
         equal = fragments.where("crowded").groupBy("anchor", "digest", "bytes", "length")
-        distinct = stage(equal.agg(F.sum("copies").alias("copies")))
+        distinct = equal.agg(F.sum("copies").alias("copies"))
         if longer:
-            found = found.union(_repeats(distinct.selectExpr("digest AS key", "bytes", "copies"), window, longer, crowd))
+            crowds = numbered(distinct.withColumnRenamed("bytes", "text"))
+            in_crowds = crowds.join(_repeats(crowds, "doc.copies", window, longer, crowd), "row")
+            found = found.union(in_crowds.select("doc.digest", "spans"))
         else:
-            found = found.union(_indexed(distinct, window))
-    placed = fragments.join(found, "digest").select("key", F.col("start").alias("base"), F.inline("spans"))
-    return stage(spans.merged(placed.selectExpr("key", "base + start AS start", "base + end AS end"), "key"))
+            found = found.union(_indexed(stage(distinct), window))
+    placed = fragments.join(found, "digest").select("row", F.col("start").alias("base"), F.inline("spans"))
+    return stage(spans.merged(placed.selectExpr("row", "base + start AS start", "base + end AS end"), "row"))
 
 
 def _without(texts: Texts, removed: pa.Array) -> Columns:
     is_removed = arrays.covered(*spans.positions(removed, texts.offsets), len(texts.data))
-    return {"kept_bytes": texts.keeping(~is_removed).column()}
+    return {"n_bytes": texts.lengths, "kept_bytes": texts.keeping(~is_removed).column()}
 
 
 def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES, crowd: int = CROWD) -> DataFrame:
@@ -155,12 +157,6 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES, crowd: in
     if min_bytes < 1 or crowd * (min_bytes + _WINDOWS_PER_FRAGMENT) + 2 * _INDEX_BYTES > bwt.MAX_SYMBOLS:
         raise ValueError("min_bytes must be positive, and `crowd` fragments of that length must fit one index")
     corpus = numbered(docs)
-    pieces = corpus.selectExpr("row AS key", "CAST(doc.text AS binary) AS bytes", "1L AS copies")
     anchor_lengths = sorted({-(-min_bytes // 6), -(-2 * min_bytes // 3), min_bytes})
-    repeats = _repeats(pieces, min_bytes, anchor_lengths, crowd).withColumnRenamed("key", "row")
-    results = {
-        "n_bytes": F.col("size").cast("long"),
-        "removed_spans": F.coalesce("spans", spans.no_spans()),
-        **text_columns(lambda: _without, "kept_bytes binary", "doc.text", "spans"),
-    }
-    return restored(corpus.join(repeats, "row", "left"), results)
+    repeats = _repeats(corpus, "1L", min_bytes, anchor_lengths, crowd)
+    return spans.removed(corpus, repeats, _without, "n_bytes long, kept_bytes binary")
