@@ -104,11 +104,9 @@ def chunks_beside(corpus: DataFrame, rows: DataFrame) -> PandasCogroupedOps:
 
 
 def restored(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
-    """The input columns of numbered rows, with `results` added to them or put in their place."""
-    doc = F.col("doc")
-    for name, result in results.items():
-        doc = doc.withField(name, result)
-    return rows.select(doc.alias("doc")).select("doc.*")
+    """The input columns of numbered rows, followed by `results`, which replace those of the same name."""
+    given = {name: F.col("doc")[name] for name in rows.schema["doc"].dataType.names if name.lower() not in results}
+    return rows.select(*(column.alias(name) for name, column in {**given, **results}.items()))
 
 
 def by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
