@@ -186,7 +186,8 @@ def _components(corpus: DataFrame, nodes: DataFrame, similarity: Similarity, blo
     if members.isEmpty():
         return forest
     linkable = _linkable(sets.join(members.select("node", "root").distinct(), "node"), similarity)
-    members = _in_mixed_buckets(members.join(linkable, "node"), F.min("size").alias("least"), F.min("node").alias("first"))
+    of_bucket = F.min("size").alias("least"), F.min("node").alias("first")
+    members = _in_mixed_buckets(members.join(linkable, "node"), *of_bucket)
     members = members.where(similarity.is_met(*map(F.col, ("outside", "size", "least"))))
     if members.isEmpty():
         return forest

@@ -49,7 +49,7 @@ def runs(is_marked: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
 
 
 def removed(corpus: DataFrame, spans: DataFrame, cut: Callable[[Texts, pa.Array], Columns], schema: str) -> DataFrame:
-    """The input columns of numbered documents, their merged `removed_spans`, and what `cut` makes of texts and spans."""
+    """The input columns of numbered documents, their `removed_spans`, and what `cut` makes of texts and spans."""
     schema = f"{schema}, removed_spans {SPANS}"
     fields = arrow_schema(schema)
 

@@ -24,7 +24,9 @@ from cartload.llm import arrays
 from cartload.llm.byte_bpe import unspelled
 from cartload.llm.texts import Columns, Texts, text_columns, valid_text
 
-_LETTER, _NUMBER, _OTHER, _SPACE = range(4)
+# A letter, a number and a sign. The split pattern knows one more kind of character, white space.
+_KIND_SAMPLES = "a1!"
+_SPACE = len(_KIND_SAMPLES)
 # What the split pattern keeps together with an apostrophe.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _REMEMBERED = 1 << 18
@@ -110,7 +112,7 @@ class _PrefixCounter:
     def _kinds(self, points: np.ndarray) -> np.ndarray:
         """What the tokenizer's own Unicode tables take each character for, told by what it is not split from."""
         for point in np.unique(points[self.known_kinds[points] < 0]):
-            joins = [len(self.splitter.pre_tokenize_str(sample + chr(point))) == 1 for sample in "a1!"]
+            joins = [len(self.splitter.pre_tokenize_str(sample + chr(point))) == 1 for sample in _KIND_SAMPLES]
             self.known_kinds[point] = [*joins, True].index(True)
         return self.known_kinds[points]
 

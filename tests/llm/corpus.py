@@ -41,7 +41,7 @@ def in_order(result: DataFrame, count: int) -> list[dict]:
     rows = sorted(result.toArrow().to_pylist(), key=lambda row: row["place"])
     assert [row["place"] for row in rows] == list(range(count))
     assert all(row[name] == name for row in rows for name in CLASHING)
-    assert len(set(result.columns)) == len(result.columns)
+    assert len(set(map(str.lower, result.columns))) == len(result.columns)
     return rows
 
 

@@ -71,7 +71,8 @@ def test_one_index_finds_the_repeats_of_counted_fragments(fragments, length):
 def test_repeated_bytes_equal_brute_force(spark, texts, length, crowd):
     docs = with_odd_rows(texts)
     encoded = [(text or "").encode() for _, text in docs]
-    rows = in_order(remove_repeated_bytes(frame(spark, docs).selectExpr("*", "'' AS n_bytes"), length, crowd), len(docs))
+    given_docs = frame(spark, docs).selectExpr("*", "'' AS N_Bytes")
+    rows = in_order(remove_repeated_bytes(given_docs, length, crowd), len(docs))
     for row, text, removed in zip(rows, encoded, repeated_places(encoded, length)):
         assert row["n_bytes"] == len(text)
         assert row["removed_spans"] == runs_of(removed)

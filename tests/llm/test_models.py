@@ -58,7 +58,8 @@ def test_scores_equal_the_plain_definitions(spark, order):
         steps, seen = plain.steps(row["text"]), [counts[token] for token in (*words_of(lowered(row["text"])), END)]
         assert row["score"] == pytest.approx(sum(math.log10(plain.probability(*step)) for step in steps))
         assert row["bits_per_byte"] == pytest.approx(-row["score"] * math.log2(10) / len(steps))
-        assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(seen), sum(map(bool, seen)), counts.total())
+        assert (row["n_tokens"], row["n_known"]) == (len(seen), sum(map(bool, seen)))
+        assert row["train_tokens"] == counts.total()
         baseline = sum(math.log10((count + 1) / (counts.total() + len(counts) + 1)) for count in seen)
         assert row["base_score"] == pytest.approx(baseline)
 

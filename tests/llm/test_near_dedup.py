@@ -104,7 +104,8 @@ def test_vector_links_equal_brute_force(spark, vectors_per_block):
     noise = np.random.default_rng(2).normal(size=(400, 16))
     usable = np.vstack((noise[0] + 0.02 * noise[10:130], noise[1] + 0.22 * noise[130:230], noise[230:], [noise[2]] * 5))
     usable[::7] *= 1e150
-    unusable = [None, [], [0.0] * 16, [0.0] * 16, *([value, *noise[2, 1:].tolist()] for value in (None, math.nan, math.inf))]
+    flawed = ([value, *noise[2, 1:].tolist()] for value in (None, math.nan, math.inf))
+    unusable = [None, [], [0.0] * 16, [0.0] * 16, *flawed]
     vectors = [*usable.tolist(), *unusable, noise[2, :15].tolist()]
     ids = [None, 5, *range(2, len(vectors) - 1), None]
     units = usable / np.linalg.norm(usable, axis=1, keepdims=True)

@@ -63,15 +63,17 @@ def test_an_empty_table_passes_through_with_its_columns(spark, tmp_path):
 def harder_dir(small_data_dir, tmp_path_factory):
     """The sample tables with some null texts, and with a near copy of every tenth vector."""
     folder = tmp_path_factory.mktemp("corpus")
-    docs, vectors, items = (pq.read_table(f"{small_data_dir}/{name}.parquet") for name in ("documents", "embeddings", "benchmark"))
+    names = ("documents", "embeddings", "benchmark")
+    docs, vectors, items = (pq.read_table(f"{small_data_dir}/{name}.parquet") for name in names)
     texts = pa.array(docs["text"].to_pylist(), mask=np.arange(len(docs)) % 40 == 0)
     copies = [
         row | {"vec_id": -1 - row["vec_id"], "embedding": [value + 0.01 for value in row["embedding"]]}
         for row in vectors.to_pylist()[::10]
     ]
-    pq.write_table(docs.drop_columns("text").append_column("text", texts), folder / "documents.parquet")
-    pq.write_table(pa.concat_tables([vectors, pa.Table.from_pylist(copies, vectors.schema)]), folder / "embeddings.parquet")
-    pq.write_table(items, folder / "benchmark.parquet")
+    docs = docs.drop_columns("text").append_column("text", texts)
+    vectors = pa.concat_tables([vectors, pa.Table.from_pylist(copies, vectors.schema)])
+    for name, table in zip(names, (docs, vectors, items)):
+        pq.write_table(table, folder / f"{name}.parquet")
     return folder
 
 
