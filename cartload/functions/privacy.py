@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.functions.columns import ColumnOrName, as_column, if_matches
@@ -30,6 +31,11 @@ def mask_email(email: ColumnOrName, valid: str = SHOP_EMAIL) -> Column:
     return F.concat(F.lit("***@"), F.substring_index(if_matches(email, valid), "@", -1))
 
 
+def _secret(value: str | bytes) -> Column:
+    """A secret as the one cell of a table. Plans and event logs print a literal, but never a table's rows."""
+    return SparkSession.active().createDataFrame(pa.table({"secret": [value]})).scalar()
+
+
 def pseudonym(value: ColumnOrName, valid: str | None = None, salt: str | None = None) -> Column:
     """A digest that still joins and counts like the value.
 
@@ -37,13 +43,13 @@ def pseudonym(value: ColumnOrName, valid: str | None = None, salt: str | None =
     With a secret `salt` the digest is SHA-256 and cannot.
     """
     value = if_matches(value, valid) if valid else as_column(value)
-    return F.md5(value) if salt is None else F.sha2(F.concat(F.lit(salt), value), 256)
+    return F.md5(value) if salt is None else F.sha2(F.concat(_secret(salt), value), 256)
 
 
 def _key_column(key: bytes) -> Column:
     if len(key) not in _AES_KEY_BYTES:
         raise ValueError(f"an AES key has one of {_AES_KEY_BYTES} bytes, not {len(key)}")
-    return F.lit(key)
+    return _secret(key)
 
 
 def encrypt(text: ColumnOrName, key: bytes) -> Column:

@@ -123,3 +123,13 @@ def test_distances_stay_within_the_flattening_of_the_spherical_ones():
     assert metres == pytest.approx(6_371_009 * angle, rel=0.006)
     assert metres == pytest.approx(geodesy.geodesic_metres(to_lon, to_lat, lon, lat), rel=1e-7)
     assert all(math.isclose(value, float(f"{value:.8g}"), rel_tol=1e-15) for value in metres)
+
+
+def test_no_plan_shows_a_key_or_a_salt(spark):
+    # Secrets made up for the test.
+    key, salt = b"a key of 16 byte", "some secret salt"
+    secrets = privacy.decrypt(privacy.encrypt("text", key), key), privacy.pseudonym("text", salt=salt)
+    rows = spark.range(1).selectExpr("string(id) AS text").select(*secrets)
+    assert rows.collect()[0][0] == "0"
+    plans = rows._jdf.queryExecution().toString().lower()
+    assert not any(form in plans for form in (key.hex(), key.decode(), salt))
