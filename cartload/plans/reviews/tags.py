@@ -13,16 +13,17 @@ from pyspark.ml.feature import NGram
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartload.operators.joins import stack
 from cartload.operators.training import classification_report, training_set
 from cartload.plans.reviews import features
 from cartload.session import run_together
 from cartload.sources.inputs import Inputs
-from cartload.sources.storage import read_text, write_text
+from cartload.sources.storage import materialize, read_text, write_text
 from cartload.sources.warehouse import Warehouse
 
 TAG_TERMS = 5000
-# Every tag is a model of its own, so a column of free text mistaken for tags must fail rather than run for ever.
-MAX_TAGS = 1000
+# Each classifier adds three columns to a plan, so they are applied in groups.
+TAGS_PER_GROUP = 20
 
 # A few words decide a tag, which a sparse linear model finds with fewer rows and passes than a forest.
 SPARSE_LOGISTIC = partial(
@@ -38,10 +39,7 @@ def _with_terms(reviews: DataFrame) -> DataFrame:
 
 def _tag_set(reviews: DataFrame) -> list[str]:
     named = reviews.select(F.explode("tags").alias("tag")).dropna().distinct()
-    tags = [row.tag for row in named.orderBy("tag").limit(MAX_TAGS + 1).collect()]
-    if len(tags) > MAX_TAGS:
-        raise ValueError(f"the reviews have more than {MAX_TAGS} distinct tags")
-    return tags
+    return [row.tag for row in named.orderBy("tag").collect()]
 
 
 def _fit_tag(learner: Callable[..., Estimator], examples: DataFrame, tag: str, number: int) -> Transformer:
@@ -52,40 +50,46 @@ def _fit_tag(learner: Callable[..., Estimator], examples: DataFrame, tag: str, n
 
 @dataclass(frozen=True)
 class Tagger:
-    """`pipeline` weights terms and then adds one column `decision_<n>` for the n-th of `tags`."""
+    """`vectorizer` weights terms. The n-th stage of `classifiers` adds the column `decision_<n>` for the n-th tag."""
 
     tags: Sequence[str]
-    pipeline: PipelineModel
+    vectorizer: PipelineModel
+    classifiers: PipelineModel
 
     @classmethod
     def fit(cls, reviews: DataFrame, learner: Callable[..., Estimator] = SPARSE_LOGISTIC) -> Tagger:
         """Learn from worded reviews with a `tags` list."""
         tags, documents = _tag_set(reviews), _with_terms(reviews)
         vocabulary = features.fit_vocabulary(documents, "terms", TAG_TERMS)
-        vectorizer = features.term_vectorizer(vocabulary, "terms", "features")
-        encoded = PipelineModel(vectorizer).transform(documents).select("review_id", "features", "tags")
+        vectorizer = PipelineModel(features.term_vectorizer(vocabulary, "terms", "features"))
+        encoded = vectorizer.transform(documents).select("review_id", "features", "tags")
         with training_set(encoded, "review_id") as examples:
             fits = {tag: partial(_fit_tag, learner, examples, tag, number) for number, tag in enumerate(tags)}
             classifiers = run_together(reviews.sparkSession, fits).values()
-        return cls(tags, PipelineModel([*vectorizer, *classifiers]))
+        return cls(tags, vectorizer, PipelineModel(list(classifiers)))
 
     def predict(self, reviews: DataFrame) -> DataFrame:
         """Repeat each worded review for every `tag`, with the decision `predicted`."""
-        decisions = F.array(
-            *(F.struct(F.lit(tag), F.col(f"decision_{number}") > 0) for number, tag in enumerate(self.tags))
-        )
-        each = F.inline(decisions.cast("array<struct<tag:string, predicted:boolean>>"))
-        return self.pipeline.transform(_with_terms(reviews)).select(*reviews.columns, each)
+        encoded = self.vectorizer.transform(_with_terms(reviews)).select(*reviews.columns, "features")
+        encoded, numbered = materialize(encoded), list(enumerate(self.tags))
+
+        def of_group(group: slice) -> DataFrame:
+            decisions = F.array(*(F.struct(F.lit(tag), F.col(f"decision_{n}") > 0) for n, tag in numbered[group]))
+            each = F.inline(decisions.cast("array<struct<tag:string, predicted:boolean>>"))
+            return PipelineModel(self.classifiers.stages[group]).transform(encoded).select(*reviews.columns, each)
+
+        firsts = range(0, max(len(self.tags), 1), TAGS_PER_GROUP)
+        return stack(*(of_group(slice(first, first + TAGS_PER_GROUP)) for first in firsts))
 
     def save(self, folder: Warehouse) -> None:
-        self.pipeline.write().overwrite().save(folder.path("pipeline"))
+        self.vectorizer.write().overwrite().save(folder.path("vectorizer"))
+        self.classifiers.write().overwrite().save(folder.path("classifiers"))
         write_text(folder.spark, folder.path("tags.json"), json.dumps(list(self.tags)))
 
     @classmethod
     def load(cls, folder: Warehouse) -> Tagger:
-        return cls(
-            json.loads(read_text(folder.spark, folder.path("tags.json"))), PipelineModel.load(folder.path("pipeline"))
-        )
+        tags = json.loads(read_text(folder.spark, folder.path("tags.json")))
+        return cls(tags, *(PipelineModel.load(folder.path(name)) for name in ("vectorizer", "classifiers")))
 
 
 def mine_tags(inputs: Inputs, warehouse: Warehouse, learner: Callable[..., Estimator] = SPARSE_LOGISTIC) -> None:

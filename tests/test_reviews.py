@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import functions as F
 
 from cartload.plans.reviews import features, queries, ratings, tags
@@ -121,3 +121,24 @@ def test_word_pairs_case_and_odd_tag_lists(world, learner):
         (102, "Late", None, False),
         (102, "any", None, True),
     ]
+
+
+class EvenTags(Transformer):
+    """Stands in for a learner, since a thousand real fits take minutes. It chooses the tags with even numbers."""
+
+    def __init__(self, **columns: str) -> None:
+        super().__init__()
+        self.column = columns["predictionCol"]
+
+    def fit(self, examples):
+        return self
+
+    def _transform(self, rows):
+        return rows.selectExpr("*", f"{int(self.column[-1] in '02468')} AS {self.column}")
+
+
+def test_any_number_of_tags_is_accepted(spark):
+    names = [f"tag{number:04}" for number in range(1001)]
+    reviews = spark.createDataFrame([(1, ["word"], names)], "review_id bigint, words array<string>, tags array<string>")
+    decisions = tags.Tagger.fit(reviews, EvenTags).predict(reviews)
+    assert rows_of(decisions, "tag", "predicted") == [(name, number % 2 == 0) for number, name in enumerate(names)]
