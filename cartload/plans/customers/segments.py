@@ -16,7 +16,6 @@ from cartload.functions.amounts import MONEY
 from cartload.functions.columns import first_match
 from cartload.operators.training import training_set
 from cartload.plans.customers import rfm
-from cartload.plans.retail.dimensions import catalogue
 from cartload.session import run_together
 from cartload.sources.inputs import Inputs
 from cartload.sources.warehouse import Warehouse
@@ -117,5 +116,8 @@ def load_segments(inputs: Inputs, warehouse: Warehouse) -> None:
 
 def load_campaign(inputs: Inputs, warehouse: Warehouse, campaign: Campaign = Campaign()) -> None:
     """Replace `campaign_offer` from the stored segments."""
-    skus = catalogue(inputs.read("sku_info"), inputs.master())
+    master = inputs.master()
+    leaves = master.table("base_category3", "id AS category3_id", "category2_id")
+    middles = master.table("base_category2", "id AS category2_id", "category1_id")
+    skus = inputs.read("sku_info").join(leaves, "category3_id").join(middles, "category2_id")
     warehouse.replace("campaign_offer", recommendations(warehouse.read("customer_segment"), skus, campaign))

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from cartload.plans.customers import queries, rfm, segments
-from tests.builders import rows_of
+from tests.builders import master, rows_of
 
 BUYERS = "user_id string, recency int, frequency bigint, monetary decimal(16,2)"
 
@@ -84,3 +84,12 @@ def test_a_campaign_offers_eligible_skus_at_each_clusters_discount(spark):
     assert rows_of(offers, "user_id", "sku_id", "discounted_price") == [
         ("b", "s1", Decimal("0.05")), ("c", "s1", Decimal("0.03"))
     ]
+
+
+def test_a_campaign_needs_no_active_top_category(world):
+    chain = master("base_category3", 3, category2_id=2), master("base_category2", 2, category1_id=1)
+    world.add("master_data", *chain, master("base_category1", 1, is_deleted="1"))
+    world.add("sku_info", {"sku_id": "s", "price": Decimal(10), "category3_id": "3"})
+    world.warehouse.replace("customer_segment", world.spark.sql("SELECT 'u' AS user_id, 1 AS cluster"))
+    segments.load_campaign(world.inputs, world.warehouse, segments.Campaign(clusters=(1,)))
+    assert rows_of(world.warehouse.read("campaign_offer"), "user_id", "sku_id") == [("u", "s")]
