@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import sys
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -20,25 +21,35 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A dictionary of up to this many characters is handed to every task; a larger one is joined instead.
 BROADCAST_LIMIT_CHARACTERS = 5_000_000
 
+_OPENINGS = 4096
 _HAN_FIRST, _HAN_LAST = "\u4e00", "\u9fff"
 _HAN = f"{_HAN_FIRST}-{_HAN_LAST}"
 _RUN = rf"[{_HAN}]+|[\p{{L}}\p{{Nd}}&&[^{_HAN}]]+"
 
 
+def _opening(character: Column) -> Column:
+    """A first character as one of a fixed number of classes, which bounds the table of lengths for any lexicon."""
+    return F.pmod(F.hash(character), F.lit(_OPENINGS))
+
+
 def lexicon_hits(texts: DataFrame, text: str, lexicon: DataFrame, pattern: str = "word") -> DataFrame:
     """One row per occurrence of a lexicon entry in a text, overlapping ones too, with the byte `offset` it is at.
 
-    The pieces of each text that are as long as some entry are joined to the lexicon, so it may have any size. Pieces
-    are cut in bytes, which costs the same anywhere in a long text.
+    Where a character begins some entries, the pieces that are as long as those are joined to the lexicon, so it may
+    have any size. Pieces are cut in bytes, which costs the same anywhere in a long text.
     """
     entries = lexicon.where(f"{pattern} <> ''").selectExpr("*", f"binary({pattern}) AS _piece")
-    lengths = entries.agg(F.expr("sort_array(collect_set(length(_piece)))")).first()[0]
+    openings = entries.groupBy(_opening(F.expr(f"binary(left({pattern}, 1))")))
+    lengths = dict(openings.agg(F.collect_set(F.length("_piece"))).collect())
+    table = F.from_json(F.lit(json.dumps([lengths.get(opening) for opening in range(_OPENINGS)])), "array<array<int>>")
+    first_bytes = "CASE WHEN _lead < X'C0' THEN 1 WHEN _lead < X'E0' THEN 2 WHEN _lead < X'F0' THEN 3 ELSE 4 END"
     return (
         texts.where(f"{text} <> ''")
         .selectExpr("*", f"binary({text}) AS _bytes")
         .selectExpr("*", "explode(sequence(0, length(_bytes) - 1)) AS offset")
-        .where("substr(_bytes, offset + 1, 1) NOT BETWEEN X'80' AND X'BF'")
-        .withColumn("_length", F.explode(F.lit(lengths).cast("array<int>")))
+        .selectExpr("*", "substr(_bytes, offset + 1, 1) AS _lead")
+        .where("_lead NOT BETWEEN X'80' AND X'BF'")
+        .withColumn("_length", F.explode(table[_opening(F.expr(f"substr(_bytes, offset + 1, {first_bytes})"))]))
         .where("offset + _length <= length(_bytes)")
         .selectExpr(*texts.columns, "offset", "substr(_bytes, offset + 1, _length) AS _piece")
         .join(entries, "_piece")
