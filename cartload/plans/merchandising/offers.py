@@ -8,12 +8,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartload.functions.amounts import extended_price
+from cartload.functions.amounts import extended_price, total
 from cartload.functions.clock import day_of
 from cartload.operators.joins import enrich, stack
 from cartload.plans.retail import codes
 from cartload.plans.retail.facts import paid_order_ids
 from cartload.sources.inputs import Inputs
+from cartload.sources.storage import materialize
 from cartload.sources.warehouse import Warehouse
 
 SEND_SPANS = (1, 7, 30)
@@ -73,7 +74,23 @@ def _padded(entries: DataFrame, offers: DataFrame) -> DataFrame:
     return stack(entries, offers.select("activity_id").subtract(entries.select("activity_id").distinct()))
 
 
-def offer_detail(tables: OfferTables, as_of: date) -> DataFrame:
+def _combined(coupons: DataFrame, terms: DataFrame, rows_per_task: int) -> DataFrame:
+    """Every coupon with all terms of its offer, dealt to tasks by the size of the result rather than of the input."""
+    coupons, terms = materialize(coupons), materialize(terms)
+    entries = stack(coupons.selectExpr("activity_id", "1 AS coupon"), terms.selectExpr("activity_id", "1 AS term"))
+    sizes = entries.groupBy("activity_id").agg(F.expr("sum(coupon) * sum(term) AS result_rows"), total("coupon"))
+    shares = sizes.selectExpr("activity_id", f"least(coupon, ceil(result_rows / {rows_per_task})) AS shares")
+    shares = shares.where("result_rows IS NOT NULL")
+    cores = coupons.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, sizes.agg(total("result_rows")).first()[0] // rows_per_task)
+    key, own_share = ["activity_id", "share"], F.expr("pmod(xxhash64(coupon_use_id), shares)")
+    every_share = F.expr("explode(sequence(0, shares - 1))")
+    coupons = enrich(coupons, shares, "activity_id", "inner").withColumn("share", own_share)
+    terms = enrich(terms, shares, "activity_id", "inner").withColumn("share", every_share)
+    return coupons.repartition(tasks, *key).join(terms.repartition(tasks, *key), key)
+
+
+def offer_detail(tables: OfferTables, as_of: date, rows_per_task: int = 1_000_000) -> DataFrame:
     """Every offer's rules, SKUs and coupons in combination: the net price of each thing a coupon could buy."""
     priced_links = enrich(tables.links, tables.prices, "sku_id")
     terms = (
@@ -82,7 +99,7 @@ def offer_detail(tables: OfferTables, as_of: date) -> DataFrame:
         .join(_padded(priced_links, tables.offers), "activity_id")
     )
     coupons = _padded(_with_age(_sent_coupons(tables), as_of), tables.offers)
-    return enrich(coupons, terms, "activity_id", "inner").selectExpr(
+    return _combined(coupons, terms, rows_per_task).selectExpr(
         "activity_id",
         "rule_id",
         "link_id",
