@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartload.functions.columns import computed_once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
+# A name that no text can know, and so cannot use to close the envelope itself.
+_SEAL = f"s{secrets.token_hex(8)}"
 
 
 def parse_objects(rows: DataFrame, text: str, fields: str, into: str) -> DataFrame:
@@ -16,11 +20,11 @@ def parse_objects(rows: DataFrame, text: str, fields: str, into: str) -> DataFra
     `fields` is the body of a struct type. A field of the wrong type is null and leaves the others readable.
     """
     # Spark stops reading at the end of the first value. Inside an envelope, trailing text is a syntax error.
-    envelope = F.concat(F.lit('{"items":['), F.col(text), F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, f"items array<struct<{fields}>>, closed boolean, flawed string", _STRICT)
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), F.col(text), F.lit(f',{{"{_SEAL}":true}}]}}'))
+    parsed = F.from_json(envelope, f"{_SEAL} array<struct<{fields}, {_SEAL}:boolean>>, flawed string", _STRICT)
     # `flawed` is set for wrong types and broken syntax alike; only these few rows are parsed again to tell which.
-    record = F.expr("""
-        CASE WHEN _envelope.closed AND size(_envelope.items) = 1
+    record = F.expr(f"""
+        CASE WHEN size(_envelope.{_SEAL}) = 2 AND get(_envelope.{_SEAL}, 1).{_SEAL}
                   AND (_envelope.flawed IS NULL OR try_parse_json(_envelope.flawed) IS NOT NULL)
-             THEN get(_envelope.items, 0) END""")
+             THEN get(_envelope.{_SEAL}, 0) END""").dropFields(_SEAL)
     return rows.withColumn("_envelope", computed_once(parsed)).withColumn(into, record).drop("_envelope")
