@@ -51,27 +51,29 @@ class JdbcDatabase:
         ranges = [f"{row_key} >= '{low}' AND {row_key} < '{high}'" for low, high in pairwise([*starts, "g"])]
         return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=dict(self.properties)).drop(ROW_KEY)
 
-    def replace_by_key(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
+    def replace_by_key(self, table: str, rows: DataFrame, keys: Sequence[str], is_withdrawn: str = "false") -> None:
         """Replace the table's rows that share `keys` with `rows`, creating the table if it is missing.
 
         Executors load a staging table in batches and one transaction then swaps the rows in. Readers never see half
-        a load, and a repeated task or call changes nothing. A table must have one writer at a time.
+        a load, and a repeated task or call changes nothing. A table must have one writer at a time. Rows that meet
+        the SQL condition `is_withdrawn` only delete their key.
         """
         keyed = rows.withColumn(ROW_KEY, F.sha2(F.to_json(F.struct(*keys)), 256))
-        with_retries(lambda: self._load(table, keyed))
+        with_retries(lambda: self._load(table, keyed, is_withdrawn))
 
-    def _load(self, table: str, keyed: DataFrame) -> None:
+    def _load(self, table: str, keyed: DataFrame, is_withdrawn: str) -> None:
         staging, row_key = f"{table}_staging", self._quoted(ROW_KEY)
         columns = ", ".join(map(self._quoted, keyed.columns))
         self._writer(keyed.limit(0), table).mode("ignore").save()
-        self._writer(keyed, staging).mode("overwrite").save()
+        self._writer(keyed.selectExpr("*", f"int({is_withdrawn}) AS withdrawn"), staging).mode("overwrite").save()
         # A task that commits and is then lost runs again and would stage its rows twice.
         staged, expected = self.read(f"SELECT count(*) AS staged FROM {staging}").first().staged, keyed.count()
         if staged != expected:
             raise PySparkRuntimeError(f"{staging} holds {staged} rows instead of {expected}")
         with self._transaction() as statement:
             statement.executeUpdate(f"DELETE FROM {table} WHERE {row_key} IN (SELECT {row_key} FROM {staging})")
-            statement.executeUpdate(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
+            present = f"SELECT {columns} FROM {staging} WHERE {self._quoted('withdrawn')} = 0"
+            statement.executeUpdate(f"INSERT INTO {table} ({columns}) {present}")
 
     def _options(self) -> dict[str, Any]:
         return {**self.properties, "url": self.url, "numPartitions": self.max_connections}

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a finished folder its final name."""
+    (file_system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"{source} could not be moved to {target}")
+
+
 def is_small(spark: SparkSession, path: str, limit_bytes: int) -> bool:
     """Whether a file, or a folder of few files, is within a size. Listing stops as soon as it is not."""
     file_system, location = _resolve(spark, path)
@@ -85,7 +94,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cartload-"))
+    file_system, own_folder = _resolve(spark, Path(tempfile.mkdtemp(prefix="cartload-")).as_uri())
+    file_system.deleteOnExit(own_folder)
+    spark.sparkContext.setCheckpointDir(own_folder.toString())
     return spark.sparkContext.getCheckpointDir()
 
 

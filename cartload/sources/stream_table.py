@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from itertools import islice, takewhile
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartload.operators.joins import enrich, stack
 from cartload.sources import storage
 
 Merge = Callable[[DataFrame], DataFrame]
+# Consecutive micro-batches that lie in one folder: how many they are, and the id of the last.
+Stretch = tuple[int, int]
 
-BATCHES_PER_COMPACTION = 100
+BATCHES_PER_COMPACTION = 10
+KEY_BUCKETS = 64
 
 
 def touched_keys(rows: DataFrame, batch_id: int, *keys: str) -> DataFrame | None:
@@ -22,13 +25,26 @@ def touched_keys(rows: DataFrame, batch_id: int, *keys: str) -> DataFrame | None
     return rows.select(*keys) if batch_id else None
 
 
+def by_day(day: Column | str) -> Column:
+    """Shard a table by a date."""
+    return F.coalesce(F.unix_date(day), F.lit(0))
+
+
+def by_key(*keys: str) -> Column:
+    """Shard a table by a hash of its keys."""
+    return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
+
+
 @dataclass(frozen=True)
 class StreamTable:
     """One folder per micro-batch, which readers see only once it is complete and which is never rewritten.
 
     A batch that runs again after a crash therefore neither loses nor repeats rows. With a `merge` function that
-    reduces rows to one per key in any order and grouping, the table is keyed: a write costs only its own rows and
-    readers merge the folders, starting from a full copy made every `BATCHES_PER_COMPACTION` batches.
+    reduces rows to one per key in any order and grouping, the table is keyed.
+
+    Every ten batches are compacted into one folder, every ten of those into another, and so on. A row is thus copied
+    once per digit of the batch count, and those digits tell a reader which few folders to open, without listing any.
+    Compacted folders are divided by `shard`, a function of the key, and a lookup opens only the shards that it needs.
     """
 
     spark: SparkSession
@@ -37,58 +53,130 @@ class StreamTable:
     merge: Merge | None = None
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
+    shard: Column | None = None
 
     def write(self, rows: DataFrame, batch_id: int, is_merged: bool = False) -> DataFrame:
         """Add a micro-batch unless it is already there, and return its rows as stored."""
-        self._commit(self.merge(rows) if self.merge and not is_merged else rows, "changes", batch_id)
-        if self.merge and len(self._folders(before=batch_id + 1)["changes"]) >= BATCHES_PER_COMPACTION:
-            self._commit(self.read(before=batch_id + 1), "compacted", batch_id)
-        return self._load("changes", [batch_id])
-
-    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The table as it stands, or as it stood `before` a batch; optionally only the keys found in `among`."""
-        folders = self._folders(before)
-        parts = [self._load(kind, batches) for kind, batches in folders.items() if batches]
-        if not parts:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = stack(*parts)
+        folder, pending = self._folder(1, batch_id), self._pending(batch_id)
+        if storage.exists(self.spark, self._marker(batch_id)):
+            # A stateful stream saves its state only while its rows are consumed.
+            rows.write.format("noop").mode("overwrite").save()
+        else:
+            self._save((self.merge(rows) if self.merge and not is_merged else rows).select(*self.schema.names), pending)
+            storage.make_folder(self.spark, self._marker(batch_id))
+        if storage.exists(self.spark, pending):
+            storage.move(self.spark, pending, folder)
+        for size, last in self._stretches(batch_id + 1):
+            if size > 1 and not self._is_complete(size, last):
+                self._compact(size, last)
+        return self._load([folder], "changes")
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Write rows as the next batch, for a writer that is no stream. A repeat must not change the `merge`."""
+        return self.write(rows, self.batch_count())
+
+    def batch_count(self) -> int:
+        folder = f"{self.path}/_committed"
+        if not storage.exists(self.spark, folder):
+            return 0
+        for _ in range(3):
+            folder = next(storage.matches_descending(self.spark, f"{folder}/*"), f"{folder}/000")
+        return int("".join(folder.split("/")[-3:])) + 1
+
+    def read(
+        self, before: int | None = None, among: DataFrame | None = None, shards: DataFrame | None = None
+    ) -> DataFrame:
+        """The table as it stands, or as it stood `before` a batch; optionally only the keys found in `among`.
+
+        Rows may be left out if their shard is not in the one column of `shards`, by default the shards of `among`.
+        """
+        if before is None:
+            before = self.batch_count()
+        elif before and not storage.exists(self.spark, self._marker(before - 1)):
+            # Compaction has got only as far as the last batch that wrote to this table.
+            before = min(before, self.batch_count())
+        folders = [folder for stretch in self._stretches(before) for folder in self._cover(*stretch)]
+        if shards is None and among is not None and self.shard is not None:
+            shards = among.select(self.shard)
+        rows = self._rows(folders, shards)
         if among is not None:
             keys = ", ".join(among.columns)
             wanted = among.selectExpr(f"struct({keys}) AS _key").distinct()
             rows = enrich(rows.selectExpr("*", f"struct({keys}) AS _key"), wanted, "_key", "semi").drop("_key")
-        return self.merge(rows) if self.merge and sum(map(len, folders.values())) > 1 else rows
+        return self.merge(rows) if self.merge and len(folders) > 1 else rows
+
+    def unmerged(self) -> DataFrame:
+        """All stored rows, some of them superseded. Finding candidate keys in these takes no shuffle."""
+        return replace(self, merge=None).read()
 
     def stream(self) -> DataFrame:
-        """Every row ever written to an unpartitioned table, as a stream for the next job."""
-        # Files of a batch that died while committing are replaced by the retry, under new names.
-        reader = self.spark.readStream.schema(self.schema).format(self.file_format).option("ignoreMissingFiles", True)
+        """Every row ever written to an unpartitioned table, as a stream for the next job. A lost batch is an error."""
+        stored = set(storage.matches_descending(self.spark, f"{self.path}/changes/batch=*/_SUCCESS"))
+        present = {int(marker.split("/")[-2].removeprefix("batch=")) for marker in stored}
+        for marker in storage.matches_descending(self.spark, f"{self.path}/_committed/*/*/*"):
+            if (batch_id := int("".join(marker.split("/")[-3:]))) not in present:
+                self._cover(1, batch_id)
+        reader = self.spark.readStream.schema(self.schema).format(self.file_format).option("ignoreMissingFiles", False)
         return reader.load(f"{self.path}/changes/batch=*")
 
-    def _folders(self, before: int | None) -> dict[str, list[int]]:
-        """The newest full copy, if any, and the batches after it."""
-        compacted = list(islice(self._newest_first("compacted", before), 1))
-        later = takewhile(lambda batch: batch > max(compacted, default=-1), self._newest_first("changes", before))
-        return {"compacted": compacted, "changes": list(later)}
-
-    def _newest_first(self, kind: str, before: int | None) -> Iterator[int]:
-        for marker in storage.matches_descending(self.spark, f"{self.path}/{kind}/batch=*/_SUCCESS"):
-            batch = int(marker.removesuffix("/_SUCCESS").rpartition("=")[2])
-            if before is None or batch < before:
-                yield batch
-
-    def _folder(self, kind: str, batch_id: int) -> str:
-        return f"{self.path}/{kind}/batch={batch_id:09}"
-
-    def _load(self, kind: str, batches: Sequence[int]) -> DataFrame:
+    @staticmethod
+    def _stretches(count: int) -> list[Stretch]:
+        """The first `count` batches, in the fewest stretches that compaction forms."""
+        stretches, size = [], 1
+        while count:
+            while count % (size * BATCHES_PER_COMPACTION):
+                stretches.append((size, count - 1))
+                count -= size
+            size *= BATCHES_PER_COMPACTION
+        return stretches
+
+    def _cover(self, size: int, last: int) -> list[Stretch]:
+        """The stored folders that hold a stretch: its own, or else those of its parts."""
+        if self._is_complete(size, last):
+            return [(size, last)]
+        if size > 1:
+            step = size // BATCHES_PER_COMPACTION
+            return [part for end in range(last, last - size, -step) for part in self._cover(step, end)]
+        if not storage.exists(self.spark, self._marker(last)) or storage.exists(self.spark, self._pending(last)):
+            return []
+        # Its writer may have moved it into place just now.
+        if not self._is_complete(size, last):
+            raise FileNotFoundError(f"batch {last} of {self.path} was committed and is gone")
+        return [(size, last)]
+
+    def _compact(self, size: int, last: int) -> None:
+        rows = self._rows(self._cover(size, last))
+        rows = self.merge(rows) if self.merge else rows
+        rows = rows.withColumn("shard", F.lit(0) if self.shard is None else self.shard)
+        self._save(rows.hint("rebalance", "shard", *self.partition_by), self._folder(size, last), "shard")
+
+    def _rows(self, folders: Sequence[Stretch], shards: DataFrame | None = None) -> DataFrame:
+        batches = [self._folder(size, last) for size, last in folders if size == 1]
+        compacted = [self._folder(size, last) for size, last in folders if size > 1]
+        if compacted and shards is not None:
+            wanted = (f"{folder}/shard={shard}" for (shard,) in shards.distinct().collect() for folder in compacted)
+            compacted = [path for path in wanted if storage.exists(self.spark, path)]
+        parts = [self._load(paths, kind) for kind, paths in (("changes", batches), ("compacted", compacted)) if paths]
+        return stack(*parts) if parts else self.spark.createDataFrame([], self.schema).limit(0)
+
+    def _marker(self, batch_id: int) -> str:
+        """Markers are nested by thousands, so that the newest is found in three short listings."""
+        return f"{self.path}/_committed/" + f"{batch_id:011,}".replace(",", "/")
+
+    def _pending(self, batch_id: int) -> str:
+        return f"{self.path}/_pending/{batch_id}"
+
+    def _folder(self, size: int, last: int) -> str:
+        return f"{self.path}/{'changes' if size == 1 else f'compacted/batches={size}'}/batch={last:09}"
+
+    def _is_complete(self, size: int, last: int) -> bool:
+        return storage.exists(self.spark, f"{self._folder(size, last)}/_SUCCESS")
+
+    def _load(self, paths: list[str], kind: str) -> DataFrame:
         reader = self.spark.read.schema(self.schema).format(self.file_format).option("basePath", f"{self.path}/{kind}")
-        return reader.load([self._folder(kind, batch) for batch in batches]).selectExpr(*self.schema.names)
+        return reader.load(paths).selectExpr(*self.schema.names)
 
-    def _commit(self, rows: DataFrame, kind: str, batch_id: int) -> None:
-        folder = self._folder(kind, batch_id)
-        if storage.exists(self.spark, f"{folder}/_SUCCESS"):
-            # A stateful stream saves its state only while its rows are consumed.
-            rows.write.format("noop").mode("overwrite").save()
-            return
+    def _save(self, rows: DataFrame, folder: str, *outer_partitions: str) -> None:
         options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        writer = rows.selectExpr(*self.schema.names).write.format(self.file_format).mode("overwrite").options(**options)
-        writer.save(folder, partitionBy=list(self.partition_by) or None)
+        writer = rows.write.format(self.file_format).mode("overwrite").options(**options)
+        writer.save(folder, partitionBy=[*outer_partitions, *self.partition_by] or None)

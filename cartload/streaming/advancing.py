@@ -1,22 +1,35 @@
-"""Letting through only rows that are newer than all earlier rows of their key."""
+"""State of one row per key that can expire, and letting through only rows that are newer than that row."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def advancing(stream: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
-    """In update mode, each key's newest row of a micro-batch, if its `version` exceeds that of every earlier batch.
+def remembered(stream: DataFrame, keys: Sequence[str], memory_ms: int | None, *aggregates: Column) -> DataFrame:
+    """In update mode, the running aggregates of each key that a micro-batch touches. They may use `arrived_at`.
 
-    The state is one row per key. Being an aggregate, it shrinks a hot key before the shuffle, which a per-key
-    function could not.
+    Being an aggregate, this shrinks a hot key before the shuffle, which a per-key function could not. With `memory_ms`
+    a row is remembered for that long after its arrival, and at most twice that. No row is ever too late.
     """
-    others = [name for name in stream.columns if name not in (key, *version)]
-    # In a stream this is the time of the micro-batch. Negated, it lets the first arrival of a version stay the winner.
-    arrival = -F.unix_micros(F.current_timestamp())
-    newest = F.max(F.struct(*version, "arrival", *others)).alias("newest")
-    per_key = stream.withColumn("arrival", arrival).groupBy(key).agg(newest).select(key, "newest.*")
-    return per_key.where(F.col("arrival") == arrival).select(*stream.columns)
+    # In a stream this is the time of the micro-batch.
+    arrived = stream.withColumn("arrived_at", F.current_timestamp())
+    if memory_ms is None:
+        return arrived.groupBy(*keys).agg(*aggregates)
+    # A row counts in two overlapping windows. The older one answers, while the newer gathers what will outlive it.
+    window = F.window("arrived_at", f"{2 * memory_ms} milliseconds", f"{memory_ms} milliseconds")
+    totals = arrived.withWatermark("arrived_at", "0 seconds").groupBy(window, *keys).agg(*aggregates)
+    return totals.where(f"unix_millis(window.start) + {memory_ms} <= unix_millis(current_timestamp())").drop("window")
+
+
+def advancing(
+    stream: DataFrame, keys: Sequence[str], version: Sequence[str], memory_ms: int | None = None
+) -> DataFrame:
+    """In update mode, each key's newest row of a micro-batch, if its `version` exceeds all that are remembered."""
+    others = [name for name in stream.columns if name not in (*keys, *version)]
+    # Negated, the time of arrival lets the first copy of a version stay the winner.
+    newest = F.max(F.struct(*version, (-F.unix_micros("arrived_at")).alias("arrival"), *others))
+    per_key = remembered(stream, keys, memory_ms, newest.alias("newest")).select(*keys, "newest.*")
+    return per_key.where("arrival = -unix_micros(current_timestamp())").select(*stream.columns)

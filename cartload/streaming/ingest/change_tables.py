@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from cartload.days import Days
 from cartload.functions.clock import day_of_millis
 from cartload.operators.latest import last_per_key
-from cartload.sources.feed import ChangeFeed, Snapshot
+from cartload.sources.feed import CHANGE_ORDER, ChangeFeed, Snapshot
 from cartload.sources.schemas import SHOP_TABLES, cell_kinds, typed_cells
 from cartload.sources.stream_table import StreamTable
-from cartload.streaming.lookback import REDELIVERY_MS, each_batch_without_repeats
+from cartload.streaming.lookback import each_batch_without_repeats
+from cartload.streaming.publishing import UpsertLog, publish
 from cartload.streaming.run import StreamRun
 
 CART_LAKE_CELLS = "user_id, sku_id, sku_name, sku_num int, is_ordered int, create_time bigint, operate_time bigint"
@@ -72,6 +73,21 @@ def audit_changes(run: StreamRun) -> StreamTable:
     return run.upsert("change_audit", audit_entries(run.inputs.shop_stream()), merge)
 
 
+def publish_changes(run: StreamRun, memory_ms: int | None = None) -> UpsertLog:
+    """Publish each source table as an upsert log keyed by id, with a tombstone for a deleted row."""
+    return publish(
+        run,
+        "upsert_log",
+        run.inputs.shop_stream().changes(),
+        topic=F.col("source_table"),
+        key="id",
+        version=CHANGE_ORDER,
+        fields=["change_id", "ts_ms", "after_row"],
+        is_deleted=F.col("op") == "d",
+        memory_ms=memory_ms,
+    )
+
+
 @dataclass(frozen=True)
 class CartLake:
     """Carts by day. Each stored cell is (ts_ms, change_id, value), so the greatest is the newest non-null one."""
@@ -112,11 +128,12 @@ def fingerprint_bits(expected_changes: int, error_rate: float) -> int:
 
 
 def drop_redelivered(
-    run: StreamRun, error_rate: float = 0.01, expected_changes: int = 10**12, redelivery_ms: int = REDELIVERY_MS
+    run: StreamRun, error_rate: float = 0.01, expected_changes: int = 10**12, redelivery_ms: int | None = None
 ) -> StreamTable:
     """Pass on the first change per table, row and time, remembering only a short fingerprint of each.
 
-    A repeat is always dropped; a new change is dropped with at most `error_rate`.
+    A repeat is always dropped; a new change is dropped with at most `error_rate`. Given `redelivery_ms`, a live run
+    forgets fingerprints of that age, and drops changes that are older.
     """
     unused_bits = 64 - fingerprint_bits(expected_changes, error_rate)
     fingerprint = F.shiftrightunsigned(F.xxhash64("source_table", "id", "ts_ms"), unused_bits)

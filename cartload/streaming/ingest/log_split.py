@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartload.functions.clock import day_of_millis
-from cartload.operators.joins import stack
+from cartload.operators.joins import enrich, stack
 from cartload.sources import applog
 from cartload.sources.storage import cached
-from cartload.sources.stream_table import StreamTable, touched_keys
+from cartload.sources.stream_table import by_day, touched_keys
 from cartload.streaming.run import StreamRun
-from cartload.streaming.visitors import FIRST_LINE, first_visits, repair_claims
+from cartload.streaming.tables import RevisedTable
+from cartload.streaming.visitors import FIRST_LINE, displaced, first_visits, repair_claims
 
 
 def _unpacked(log: DataFrame) -> DataFrame:
@@ -45,30 +44,34 @@ def split_topics(lines: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class SplitLog:
-    """`topics` has one partition per output. Its claims are repaired by what was known when each line arrived."""
-
-    topics: StreamTable
-    first_visits: StreamTable
+def _corrections(topics: RevisedTable, overturned: DataFrame, firsts: DataFrame, batch_id: int) -> DataFrame:
+    """The stored records of some devices and days whose claim is judged otherwise now, with the new verdict."""
+    claims = topics.read(batch_id, shards=overturned.select(by_day("dt"))).where("claimed_new = '1'")
+    keyed = claims.selectExpr("*", "common.mid", "common.is_new AS stored").withColumn("dt", day_of_millis("ts"))
+    affected = enrich(keyed, overturned, ["dt", "mid"], "semi").drop("dt", "mid")
+    return _repaired(affected, firsts).where("common.is_new <> stored").drop("stored")
 
-    def read(self) -> DataFrame:
-        """All records, repaired again by what is known now: a device's true first line may have come late."""
-        return _repaired(self.topics.read(), self.first_visits.read())
 
+def split_log(run: StreamRun) -> RevisedTable:
+    """Validate, repair and split the log, one partition per output. Invalid lines go to 'dirty' with their text.
 
-def split_log(run: StreamRun) -> SplitLog:
-    """Validate, repair and split the log. Invalid lines go to the topic 'dirty' with their text."""
+    Records are keyed by `log_id`, `topic` and `pos`. When a device's true first line comes late, those whose claim it
+    overturns are written again, so a reader of the files who takes each key's last revision sees no false claim.
+    """
     log = run.inputs.log_stream()
-    topics = run.table("log_topic", split_topics(_unpacked(log)).schema, partition_by=["topic"])
+    layout, day = split_topics(_unpacked(log)), by_day(day_of_millis("ts"))
+    topics = RevisedTable(run, "log_topic", layout, ["log_id", "topic", "pos"], ["topic"], shard=day)
     firsts = first_visits(run, "log_split")
 
     def split(batch: DataFrame, batch_id: int) -> None:
         with cached(_unpacked(batch)) as lines:
             claims = lines.where("dirty_line IS NULL").select("log_id", "ts", "common.mid", "common.is_new")
             devices = firsts.write(claims.selectExpr("mid", FIRST_LINE), batch_id)
-            known = firsts.read(among=touched_keys(devices, batch_id, "mid"))
-            topics.write(_repaired(split_topics(lines), known), batch_id)
+            known = firsts.read(batch_id + 1, touched_keys(devices, batch_id, "mid"))
+            records = _repaired(split_topics(lines), known)
+            if batch_id and not (overturned := displaced(firsts, devices, batch_id)).isEmpty():
+                records = stack(records, _corrections(topics, overturned, known, batch_id))
+            topics.write(records, batch_id)
 
     run.each_batch("log_split", log, split)
-    return SplitLog(topics, firsts)
+    return topics

@@ -49,6 +49,20 @@ def change_audit_stream(spark: SparkSession, data_dir: str, run: StreamRun | Non
     return change_tables.audit_changes(run or StreamRun.scratch(spark, data_dir)).read().drop("change_id")
 
 
+def upsert_log_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
+    """Publish the shop's tables as upsert logs; return each key's last message as a reader decodes it."""
+    messages = change_tables.publish_changes(run or StreamRun.scratch(spark, data_dir)).last_messages()
+    change = F.from_json("value", "change_id bigint, ts_ms bigint, after_row map<string,string>")
+    return messages.withColumn("change", change).selectExpr(
+        "topic",
+        "from_json(key, 'id string').id AS id",
+        "value IS NULL AS is_tombstone",
+        "change.change_id",
+        "change.ts_ms",
+        "CAST(sort_array(map_entries(change.after_row)) AS array<struct<name: string, value: string>>) AS cells",
+    )
+
+
 def cart_lake_upsert_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Carts per day, each column with its newest non-null value of that day."""
     return change_tables.merge_cart_lake(run or StreamRun.scratch(spark, data_dir)).read()
@@ -74,13 +88,13 @@ def dimension_sync_stream(spark: SparkSession, data_dir: str, run: StreamRun | N
 
 def snapshot_completion_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """When and why the initial snapshot of each shop table ended."""
-    return snapshots.load_shop_snapshot(run or StreamRun.scratch(spark, data_dir)).status.read()
+    return snapshots.load_shop_snapshot(run or StreamRun.scratch(spark, data_dir), has_ended=not run).status.read()
 
 
 def vehicle_history_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """The snapshot of vehicle messages with flattened, dated position fixes."""
     return pick(
-        snapshots.load_vehicle_history(run or StreamRun.scratch(spark, data_dir)).rows.read(),
+        snapshots.load_vehicle_history(run or StreamRun.scratch(spark, data_dir), has_ended=not run).rows.read(),
         """message_id, vehicleno, date_time, lon, lat, altitude, direction, vec1, vec2, vec3, msg_id, encrypt_flag,
         ts, ds""",
     )

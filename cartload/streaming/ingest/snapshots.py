@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cartload.functions.clock import SECOND_MS, parse_compact_clock
-from cartload.operators.joins import enrich
-from cartload.sources.stream_table import StreamTable, touched_keys
+from cartload.operators.joins import enrich, stack
+from cartload.sources.stream_table import StreamTable, by_key, touched_keys
 from cartload.streaming.lookback import each_batch_without_repeats
 from cartload.streaming.run import StreamRun
 from cartload.streaming.tables import RevisedTable
@@ -23,6 +23,7 @@ IDLE_MS = 15 * SECOND_MS
 REGISTRATION_DAY = "99991231"
 
 _IS_SNAPSHOT = "(op = 'r' OR source_snapshot <=> 'true')"
+_IS_FINAL = (f"{2**53}L AS revision", "true AS is_certain")
 
 
 def completions(positions: DataFrame, idle_ms: int = IDLE_MS) -> DataFrame:
@@ -63,29 +64,29 @@ def completions(positions: DataFrame, idle_ms: int = IDLE_MS) -> DataFrame:
 def announce_once(statuses: DataFrame, quiet_ms: int | None) -> DataFrame:
     """Announce each table once from a stream of revised statuses.
 
-    A live change is announced at once. Silence is announced when the status has stood for `quiet_ms` on the clock,
-    which also works while the whole feed is quiet; with None the feed has ended and nothing is waited for.
+    A status that `is_certain` is announced at once. Any other is announced when it has stood for `quiet_ms` on the
+    clock of a running job, which also works while the whole feed is quiet. Time spent stopped is no silence.
     """
-    columns = ["source_table", "completed_ms", "reason"]
+    columns, this_start = ["source_table", "completed_ms", "reason"], uuid.uuid4().hex
 
     def announce(key: tuple, revisions: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        was_announced, completed_ms, reason = state.get if state.exists else (False, None, None)
+        was_announced, completed_ms, reason, timer_start = state.get if state.exists else (False, None, None, None)
         if was_announced:
             return
+        is_due = state.hasTimedOut and timer_start == this_start
         if not state.hasTimedOut:
             newest = pd.concat(revisions).nlargest(1, "revision").iloc[0]
-            completed_ms, reason = int(newest.completed_ms), newest.reason
-        is_due = quiet_ms is None or state.hasTimedOut or reason == "live"
-        state.update((is_due, completed_ms, reason))
+            is_due, completed_ms, reason = bool(newest.is_certain), int(newest.completed_ms), newest.reason
+        state.update((is_due, completed_ms, reason, this_start))
         if is_due:
             yield pd.DataFrame([(*key, completed_ms, reason)], columns=columns)
-        else:
+        elif quiet_ms is not None:
             state.setTimeoutDuration(quiet_ms)
 
     return statuses.groupBy("source_table").applyInPandasWithState(
         announce,
         statuses.select(*columns).schema,
-        "was_announced boolean, completed_ms bigint, reason string",
+        "was_announced boolean, completed_ms bigint, reason string, timer_start string",
         "append",
         GroupStateTimeout.ProcessingTimeTimeout,
     )
@@ -101,34 +102,46 @@ class SnapshotLoad:
 
 
 def _load_snapshot(
-    run: StreamRun, name: str, changes: DataFrame, rows: DataFrame, file_format: str, idle_ms: int
+    run: StreamRun, name: str, changes: DataFrame, rows: DataFrame, file_format: str, idle_ms: int, has_ended: bool
 ) -> SnapshotLoad:
     positions = changes.selectExpr("source_table", "ts_ms", "change_id", f"{_IS_SNAPSHOT} AS is_snapshot")
     passed = run.table(name, rows.schema, file_format=file_format)
-    history = run.table(f"state/{name}_position", positions.schema)
-    status_of = partial(RevisedTable, name=f"{name}_status", layout=completions(positions), keys=["source_table"])
-    status = status_of(run)
+    history = run.table(f"state/{name}_position", positions.schema, shard=by_key("source_table"))
+    status = RevisedTable(run, f"{name}_status", completions(positions), ["source_table"])
+    layout, small = completions(positions).selectExpr("*", *_IS_FINAL).schema, run.with_small_state()
+    news, last_news = (small.table(f"state/{name}_{kind}", layout) for kind in ("news", "last_news"))
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        arrived = enrich(history.write(batch, batch_id), status.read(), "source_table")
+        arrived = history.write(batch, batch_id)
         # Live changes after a table's completion cannot move it, so a feed in full flow recomputes nothing.
-        affected = arrived.where("is_snapshot OR ts_ms <= completed_ms")
+        affected = enrich(arrived, status.read(batch_id), "source_table").where("is_snapshot OR ts_ms <= completed_ms")
         if not affected.isEmpty():
-            positions_so_far = history.read(among=touched_keys(affected, batch_id, "source_table"))
+            positions_so_far = history.read(batch_id + 1, touched_keys(affected, batch_id, "source_table"))
             status.write(completions(positions_so_far, idle_ms), batch_id)
+        # A completion is certain once the feed's own time has reached it.
+        is_certain = F.col("completed_ms") <= arrived.agg(F.max("ts_ms")).scalar()
+        statuses = status.read(batch_id + 1).selectExpr("*", f"{batch_id}L AS revision")
+        revised = statuses.join(affected.select("source_table").distinct(), "source_table", "semi")
+        news.write(stack(statuses.where(is_certain), revised).withColumn("is_certain", is_certain), batch_id)
 
     each_batch_without_repeats(run, name, rows, ["change_id"], passed.write)
     run.each_batch(f"{name}_status", positions, revise)
-    announced = announce_once(status_of(run.with_small_state()).stream(), idle_ms if run.interval else None)
+    if has_ended:
+        run.queries[f"{name}_status"].processAllAvailable()
+        last_news.write(status.read().selectExpr("*", *_IS_FINAL), 0)
+    announced = announce_once(stack(news.stream(), last_news.stream()), idle_ms if run.interval else None)
     announcements = run.table(f"{name}_announcement", announced.schema, file_format="json")
     run.start(f"{name}_announcement", announced.writeStream.foreachBatch(announcements.write), has_timers=True)
     return SnapshotLoad(passed, status, announcements)
 
 
-def load_shop_snapshot(run: StreamRun, idle_ms: int = IDLE_MS) -> SnapshotLoad:
-    """Pass on the shop feed's snapshot changes and report each source table's completion."""
+def load_shop_snapshot(run: StreamRun, idle_ms: int = IDLE_MS, has_ended: bool = False) -> SnapshotLoad:
+    """Pass on the shop feed's snapshot changes and report each source table's completion.
+
+    `has_ended` declares that the feed will bring nothing more, so that no silence has to be waited for.
+    """
     changes = run.inputs.shop_stream().changes().drop("image")
-    return _load_snapshot(run, "shop_snapshot", changes, changes.where(_IS_SNAPSHOT), "parquet", idle_ms)
+    return _load_snapshot(run, "shop_snapshot", changes, changes.where(_IS_SNAPSHOT), "parquet", idle_ms, has_ended)
 
 
 def flat_vehicle_records(messages: DataFrame) -> DataFrame:
@@ -139,9 +152,9 @@ def flat_vehicle_records(messages: DataFrame) -> DataFrame:
     return messages.withColumns({"ts": ts, "ds": F.expr(day)}).select("*", "fix.*").drop("fix")
 
 
-def load_vehicle_history(run: StreamRun, idle_ms: int = IDLE_MS) -> SnapshotLoad:
+def load_vehicle_history(run: StreamRun, idle_ms: int = IDLE_MS, has_ended: bool = False) -> SnapshotLoad:
     """Write the snapshot of vehicle messages as flat JSON records and report its completion."""
     messages = run.inputs.stream("vehicle_messages").withColumn("change_id", F.col("message_id"))
     records = flat_vehicle_records(messages.where("op = 'r'").drop("op", "source_snapshot"))
     changes = messages.withColumn("source_table", F.lit("vehicle_messages"))
-    return _load_snapshot(run, "vehicle_history", changes, records, "json", idle_ms)
+    return _load_snapshot(run, "vehicle_history", changes, records, "json", idle_ms, has_ended)

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartload.functions.amounts import total
-from cartload.functions.clock import MINUTE_MS, clock_text, window_start
+from cartload.functions.clock import MINUTE_MS, clock_text, day_of_millis, window_start
+from cartload.operators.joins import enrich, stack
+from cartload.operators.latest import last_per_key
 from cartload.sources import applog
-from cartload.sources.stream_table import StreamTable, touched_keys
+from cartload.sources.storage import cached
+from cartload.sources.stream_table import StreamTable, by_day, by_key
 from cartload.streaming.labels.base import DISORDER_MS
 from cartload.streaming.lookback import each_batch_without_repeats
 from cartload.streaming.run import StreamRun
 from cartload.streaming.tables import RevisedTable
-from cartload.streaming.windows import Tumble
 
 ANONYMOUS_USER = "-1"
 SAMPLE_MS = 2 * MINUTE_MS
@@ -37,28 +41,25 @@ def view_signals(log: DataFrame) -> DataFrame:
 def record_view_signals(run: StreamRun) -> StreamTable:
     """Keep the signals of every page view, for labels that look at a user as of some moment."""
     signals = view_signals(run.inputs.log_stream()).drop("line_digest")
-    table = run.table("view_signal", signals.schema)
+    table = run.table("view_signal", signals.schema, shard=by_day(day_of_millis("ts_ms")))
     run.each_batch("view_signal", signals, table.write)
     return table
 
 
-def sample_latest_views(run: StreamRun, sample_ms: int = SAMPLE_MS, disorder_ms: int = DISORDER_MS) -> RevisedTable:
-    """Thin the signals out to each user's last page view of every window."""
-    signals = run.timed(view_signals(run.inputs.log_stream()), "ts_ms", disorder_ms)
-    views = signals.withColumn("view", F.struct("ts_ms", "log_id", *TRAITS, "search_item"))
-    last_views = Tumble(sample_ms, ["uid"], {"view": F.max}).aggregate(views)
-    samples = last_views.select("uid", clock_text("window_ms").alias("stt"), "view.*")
-    table = RevisedTable(run, "latest_view", samples, ["uid", "stt"])
-    run.each_batch("latest_view", samples, table.write, "update")
-    return table
+def sample_latest_views(run: StreamRun, sample_ms: int = SAMPLE_MS) -> StreamTable:
+    """Thin the signals out to each user's last page view of every window. The table decides, so there is no state."""
+    stt = clock_text(window_start("ts_ms", sample_ms)).alias("stt")
+    views = view_signals(run.inputs.log_stream()).select("uid", stt, "ts_ms", "log_id", *TRAITS, "search_item")
+    return run.upsert("latest_view", views, partial(last_per_key, keys=["uid", "stt"], order=["ts_ms", "log_id"]))
 
 
 def _sightings(signals: DataFrame, sample_ms: int) -> DataFrame:
-    """Each view as sightings of (kind, value): one for its window and one for each trait and search term."""
-    kinds = ", ".join(f"'{kind}', {kind}" for kind in (*TRAITS, "search_item"))
-    windowed = signals.withColumn("window_ms", window_start("ts_ms", sample_ms))
-    seen = f"stack({len(TRAITS) + 2}, 'window', string(window_ms), {kinds}) AS (kind, value)"
-    return windowed.selectExpr("uid", seen, "window_ms", "1L AS views").where("value IS NOT NULL")
+    """Each view as sightings of (kind, value): one for its window, its window's day, each trait and its search term."""
+    kinds = ", ".join(f"'{kind}', string({kind})" for kind in ("window", "day", *TRAITS, "search_item"))
+    window = window_start("ts_ms", sample_ms)
+    windowed = signals.withColumns({"window": window, "day": day_of_millis(window)})
+    seen = f"stack({len(TRAITS) + 3}, {kinds}) AS (kind, value)"
+    return windowed.selectExpr("uid", seen, "window AS window_ms", "1L AS views").where("value IS NOT NULL")
 
 
 def _first_sightings(sightings: DataFrame) -> DataFrame:
@@ -89,20 +90,32 @@ def keep_profiles(run: StreamRun, sample_ms: int = SAMPLE_MS, disorder_ms: int =
     """Keep a sample of each user's running profile per window. Identical lines count once."""
     signals = view_signals(run.inputs.log_stream()).drop("log_id")
     layout = _sightings(signals, sample_ms)
-    sightings = run.table("state/activity_profile_sighting", layout.schema, _first_sightings)
+    sightings = run.table("state/activity_profile_sighting", layout.schema, _first_sightings, shard=by_key("uid"))
+    day = by_day(day_of_millis("window_ms"))
+    windows = run.table("state/activity_profile_window", layout.schema, _first_sightings, shard=day)
 
     def samples(rows: DataFrame) -> DataFrame:
         return rows.withColumn("window_ms", clock_text("window_ms")).withColumnRenamed("window_ms", "stt")
 
     profiles = RevisedTable(run, "activity_profile", samples(running_profiles(layout)), ["uid", "stt"])
 
+    def continued(changed: DataFrame, before: int) -> DataFrame:
+        """The samples from each user's first changed window on. All that came before is summed into one row."""
+        since = changed.groupBy("uid").agg(F.min("window_ms").alias("since_ms"))
+        history = enrich(sightings.read(before, since.select("uid")), since, "uid", "inner")
+        is_recent = day_of_millis("window_ms") >= day_of_millis("since_ms")
+        days = history.where("kind = 'day'")
+        recent = enrich(windows.read(before, shards=days.where(is_recent).select(day)), since, "uid", "inner")
+        earlier = days.where(~is_recent).withColumn("kind", F.lit("window"))
+        rows = stack(history.where("kind <> 'day'"), earlier, recent.where(is_recent))
+        summed = rows.withColumn("window_ms", F.expr("greatest(window_ms, since_ms - 1)"))
+        return running_profiles(summed).join(since, "uid").where("window_ms >= since_ms")
+
     def revise(batch: DataFrame, batch_id: int) -> None:
-        seen = sightings.write(_sightings(batch, sample_ms), batch_id)
-        # A late view changes every later sample of its user, and no earlier one.
-        changed_since = seen.groupBy("uid").agg(F.min("window_ms").alias("since_ms"))
-        history = sightings.read(among=touched_keys(seen, batch_id, "uid"))
-        revised = running_profiles(history).join(changed_since, "uid")
-        profiles.write(samples(revised.where("window_ms >= since_ms")), batch_id)
+        with cached(_first_sightings(_sightings(batch, sample_ms))) as seen:
+            sightings.write(seen.where("kind <> 'window'"), batch_id, is_merged=True)
+            changed = windows.write(seen.where("kind = 'window'"), batch_id, is_merged=True)
+            profiles.write(samples(continued(changed, batch_id + 1) if batch_id else running_profiles(seen)), batch_id)
 
     each_batch_without_repeats(run, "activity_profile", signals, ["line_digest"], revise, disorder_ms)
     return profiles

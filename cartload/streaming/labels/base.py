@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartload.functions.clock import MINUTE_MS, SECOND_MS
+from cartload.functions.clock import HOUR_MS, MINUTE_MS, SECOND_MS
 from cartload.functions.columns import first_match
 from cartload.operators.latest import last_per_key
 from cartload.operators.nearby import Partner
@@ -72,15 +72,17 @@ def keep_base_labels(run: StreamRun, as_of: date, disorder_ms: int = DISORDER_MS
     return upsert_matches(run, "base_label", users, [partner], labels, newest, disorder_ms)
 
 
-def pass_user_updates(run: StreamRun) -> StreamTable:
-    """Pass on a user's version only if it is newer than the last one passed on, for consumers that cannot merge."""
+def pass_user_updates(run: StreamRun, memory_ms: int = HOUR_MS) -> StreamTable:
+    """Pass on a user's version only if it is newer than the last one passed on, for consumers that cannot merge.
+
+    A live run forgets a user who has been quiet for `memory_ms`.
+    """
     users = (
         run.inputs.shop_stream()
         .versions("user_info")
         .select("id", "user_level", "gender", "birthday", *CHANGE_ORDER)
     )
     updates = run.table("user_update", users.schema, partial(last_per_key, keys=["id"], order=CHANGE_ORDER))
-    run.each_batch(
-        "user_update", advancing(users, "id", CHANGE_ORDER), partial(updates.write, is_merged=True), "update"
-    )
+    newer = advancing(users, ["id"], CHANGE_ORDER, memory_ms if run.live else None)
+    run.each_batch("user_update", newer, partial(updates.write, is_merged=True), "update")
     return updates

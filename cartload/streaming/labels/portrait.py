@@ -15,7 +15,8 @@ from cartload.operators.latest import last_per_key
 from cartload.operators.nearby import Partner, attach
 from cartload.session import run_together
 from cartload.sources.master import MasterData
-from cartload.sources.stream_table import touched_keys
+from cartload.sources.storage import cached
+from cartload.sources.stream_table import by_day, by_key, touched_keys
 from cartload.streaming.labels.activity import TRAITS, record_view_signals
 from cartload.streaming.labels.base import BODY_CELLS, keep_base_labels
 from cartload.streaming.labels.scores import AGE_BANDS, SIGNAL_WEIGHTS, Weights, device_search_scores, keep_order_scores
@@ -82,20 +83,31 @@ class Portraits:
 def keep_portraits(run: StreamRun, as_of: date, weights: Weights = SIGNAL_WEIGHTS) -> Portraits:
     """Follow the three label outputs, and redraw the JSON portrait of every user that any of them mentions."""
     jobs = {
-        "base labels": partial(keep_base_labels, run, as_of),
-        "order scores": partial(keep_order_scores, run, weights),
-        "view signals": partial(record_view_signals, run),
+        "label": partial(keep_base_labels, run, as_of),
+        "purchase": partial(keep_order_scores, run, weights),
+        "view": partial(record_view_signals, run),
     }
-    outputs = run_together(run.spark, jobs).values()
-    streams = [output.stream() for output in outputs]
-    table = RevisedTable(
-        run, "portrait", portraits(*streams, run.inputs.master(), weights), ["uid"], file_format="json"
-    )
-
-    def redraw(users: DataFrame, batch_id: int) -> None:
-        labels, purchases, views = (output.read(among=touched_keys(users, batch_id, "uid")) for output in outputs)
-        drawn = portraits(labels, purchases, views, run.inputs.master(), weights)
-        table.write(labels.select("uid").join(drawn, "uid", "left"), batch_id)
-
-    run.each_batch("portrait", stack(*(stream.select("uid") for stream in streams)), redraw)
+    outputs = run_together(run.spark, jobs)
+    streams = {name: output.stream() for name, output in outputs.items()}
+    layout = portraits(*streams.values(), run.inputs.master(), weights)
+    table = RevisedTable(run, "portrait", layout, ["uid"], file_format="json")
+    # Purchases and searches of any age can matter, so they are kept by user. Other views are looked up by day.
+    line_keys = streams["purchase"].select("uid", "detail_id").schema
+    purchases = run.table("state/portrait_purchase", line_keys, shard=by_key("uid"))
+    searches = run.table("state/portrait_search", streams["view"].schema, shard=by_key("uid"))
+
+    def redraw(batch: DataFrame, batch_id: int) -> None:
+        purchases.write(batch.where("purchase IS NOT NULL").select("purchase.*"), batch_id)
+        searches.write(batch.where("view.search_item IS NOT NULL").select("view.*"), batch_id)
+        users = touched_keys(batch, batch_id, "uid")
+        with cached(outputs["label"].read(among=users)) as labels:
+            reach = (by_day(day_of_millis(F.col("ts_ms") + side * 2 * FUSION_MS)) for side in (-1, 1))
+            close_views = outputs["view"].read(among=users, shards=labels.select(F.explode(F.sequence(*reach))))
+            views = stack(close_views.where("search_item IS NULL"), searches.read(batch_id + 1, users))
+            lines = touched_keys(purchases.read(batch_id + 1, users), batch_id, "detail_id")
+            drawn = portraits(labels, outputs["purchase"].read(among=lines), views, run.inputs.master(), weights)
+            table.write(labels.select("uid").join(drawn, "uid", "left"), batch_id)
+
+    mentions = stack(*(stream.selectExpr("uid", f"struct(*) AS {name}") for name, stream in streams.items()))
+    run.each_batch("portrait", mentions, redraw)
     return Portraits(table)

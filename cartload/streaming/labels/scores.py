@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartload.functions.clock import MINUTE_MS, hour_of_millis
+from cartload.functions.clock import DAY_MS, MINUTE_MS, hour_of_millis
 from cartload.functions.columns import first_match
 from cartload.operators.joins import enrich
 from cartload.operators.latest import first_per_key
@@ -22,7 +22,8 @@ from cartload.plans.retail.dimensions import catalogue, categories
 from cartload.sources.feed import CHANGE_ORDER
 from cartload.sources.master import MasterData
 from cartload.sources.storage import cached
-from cartload.sources.stream_table import StreamTable
+from cartload.sources.stream_table import StreamTable, by_key
+from cartload.streaming.advancing import remembered
 from cartload.streaming.labels.activity import view_signals
 from cartload.streaming.labels.base import DISORDER_MS
 from cartload.streaming.matching import each_batch_of_matches, match_layout, version_of
@@ -78,17 +79,20 @@ def device_search_scores(users: DataFrame, master: MasterData, weights: Weights
     return _with_scores(by_device, master, "search", "interest", weights)
 
 
-def keep_device_search_scores(run: StreamRun, weights: Weights = SIGNAL_WEIGHTS) -> RevisedTable:
-    """Keep each user's scores for their latest operating system and search term."""
-    latest = (
-        view_signals(run.inputs.log_stream())
-        .groupBy("uid")
-        .agg(
-            F.expr("max(struct(ts_ms, log_id, os)) AS view"),
-            F.expr("max(if(search_item IS NULL, NULL, struct(ts_ms, log_id, search_item))) AS search"),
-        )
-        .selectExpr("uid", "view.ts_ms AS ts", "view.os AS judge_os", "search.search_item")
-    )
+def keep_device_search_scores(
+    run: StreamRun, weights: Weights = SIGNAL_WEIGHTS, memory_ms: int = 30 * DAY_MS
+) -> RevisedTable:
+    """Keep each user's scores for their latest operating system and search term.
+
+    A live run forgets a view `memory_ms` after it arrived.
+    """
+    latest = remembered(
+        view_signals(run.inputs.log_stream()),
+        ["uid"],
+        memory_ms if run.live else None,
+        F.expr("max(struct(ts_ms, log_id, os)) AS view"),
+        F.expr("max(if(search_item IS NULL, NULL, struct(ts_ms, log_id, search_item))) AS search"),
+    ).selectExpr("uid", "view.ts_ms AS ts", "view.os AS judge_os", "search.search_item")
 
     def scored(users: DataFrame) -> DataFrame:
         return device_search_scores(users, run.inputs.master(), weights)
@@ -128,7 +132,7 @@ def keep_order_scores(run: StreamRun, weights: Weights = SIGNAL_WEIGHTS, disorde
         return order_scores(signals, run.inputs.read("sku_info"), run.inputs.master(), weights)
 
     earliest = partial(first_per_key, keys=["detail_id"], order=["version"])
-    table = run.table("order_score", scored(match_layout(lines, partners)).schema, earliest)
+    table = run.table("order_score", scored(match_layout(lines, partners)).schema, earliest, shard=by_key("detail_id"))
 
     def emit_unscored(matches: DataFrame, batch_id: int) -> None:
         if batch_id == 0:

@@ -6,41 +6,48 @@ a micro-batch reads only the stretch of event time around its own rows.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartload.functions.clock import DAY_MS
+from cartload.functions.clock import DAY_MS, HOUR_MS
 from cartload.sources.storage import cached
 from cartload.streaming.run import BatchHandler, StreamRun, Transform
 
-# How long a live run waits for a row to be delivered again.
-REDELIVERY_MS = 7 * DAY_MS
+# A filter on more spans than this costs more than it saves, so the nearest ones are joined.
+_MAX_SPANS = 32
 
-_PARTITION_MS = 14 * DAY_MS
+
+def _time_spans(rows: DataFrame, reach_ms: int) -> list[tuple[int, int]]:
+    """A few spans that hold every time within `reach_ms` of a row's, so that one late row widens no other's."""
+    by_hour = rows.groupBy(F.floor(F.col("ts_ms") / HOUR_MS)).agg(F.min("ts_ms"), F.max("ts_ms")).dropna()
+    spans = sorted((low - reach_ms, high + reach_ms) for _, low, high in by_hour.collect())
+    widest_gaps = heapq.nlargest(_MAX_SPANS - 1, range(1, len(spans)), lambda n: spans[n][0] - spans[n - 1][1])
+    edges = sorted({0, len(spans), *widest_gaps})
+    return [(spans[first][0], spans[stop - 1][1]) for first, stop in pairwise(edges)]
 
 
 class Lookback:
-    """The rows of a stream that have arrived so far, partitioned by their `ts_ms`."""
+    """The rows of a stream that have arrived so far, sharded by the day of their `ts_ms`."""
 
     def __init__(self, run: StreamRun, name: str, stream: DataFrame):
-        self._table = run.table(f"state/{name}", self._partitioned(stream).schema, partition_by=["period"])
+        self._table = run.table(f"state/{name}", stream.schema, shard=self._day(0))
 
     @staticmethod
-    def _partitioned(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("period", F.floor(F.col("ts_ms") / _PARTITION_MS))
+    def _day(shift_ms: int) -> Column:
+        return F.floor((F.col("ts_ms") + shift_ms) / DAY_MS)
 
     def add(self, batch: DataFrame, batch_id: int, reach_ms: int = 0) -> tuple[DataFrame, DataFrame | None]:
-        """Store a micro-batch. Return it with the earlier rows within `reach_ms` of its times, None if none can be."""
-        arrived = self._table.write(self._partitioned(batch), batch_id).drop("period")
-        if batch_id == 0:
-            return arrived, None
-        low, high = arrived.agg(F.min("ts_ms") - reach_ms, F.max("ts_ms") + reach_ms).first()
-        if low is None:
+        """Store a micro-batch. Return it with all earlier rows within `reach_ms` of its times, None if none can be."""
+        arrived = self._table.write(batch, batch_id)
+        if batch_id == 0 or not (spans := _time_spans(arrived, reach_ms)):
             return arrived, None
-        periods = f"period BETWEEN {low // _PARTITION_MS} AND {high // _PARTITION_MS}"
-        return arrived, self._table.read(batch_id).where(f"{periods} AND ts_ms BETWEEN {low} AND {high}").drop("period")
+        days = arrived.select(F.explode(F.sequence(self._day(-reach_ms), self._day(reach_ms))))
+        is_near = " OR ".join(f"ts_ms BETWEEN {low} AND {high}" for low, high in spans)
+        return arrived, self._table.read(batch_id, shards=days).where(is_near)
 
 
 def each_batch_without_repeats(
@@ -49,15 +56,16 @@ def each_batch_without_repeats(
     stream: DataFrame,
     key: Sequence[str],
     handle: BatchHandler,
-    disorder_ms: int = REDELIVERY_MS,
+    disorder_ms: int | None = None,
     prepare: Transform = lambda rows: rows,
 ) -> None:
     """Hand `handle` each row of a stream once, however often it is delivered. Copies share `key` and `ts_ms`.
 
-    Only those two are remembered. `prepare` shapes each micro-batch first, and may drop rows.
+    Only those two are remembered. `prepare` shapes each micro-batch first, and may drop rows. No row is too late,
+    unless the run is live and the job has a `disorder_ms`.
     """
-    if run.live:
-        once = run.timed(stream, "ts_ms", disorder_ms).dropDuplicates([*key, "event_time"]).drop("event_time")
+    if run.live and disorder_ms is not None:
+        once = run.timed(name, stream, "ts_ms", disorder_ms).dropDuplicates([*key, "event_time"]).drop("event_time")
         run.each_batch(name, once, lambda batch, batch_id: handle(prepare(batch), batch_id))
         return
 

@@ -17,10 +17,13 @@ from cartload.streaming.run import BatchHandler, StreamRun, Transform
 _ANCHOR = "anchor"
 
 
-def _joined_live(run: StreamRun, anchors: DataFrame, partners: Sequence[Partner], disorder_ms: int) -> DataFrame:
-    rows = run.timed(anchors, "ts_ms", disorder_ms)
+def _joined_live(
+    run: StreamRun, name: str, anchors: DataFrame, partners: Sequence[Partner], disorder_ms: int
+) -> DataFrame:
+    rows = run.timed(name, anchors, "ts_ms", disorder_ms)
     for partner in partners:
-        rows = interval_join(rows, run.watermarked(join_candidates(anchors, partner), disorder_ms), partner)
+        candidates = run.watermarked(f"{name}_{partner.name}", join_candidates(anchors, partner), disorder_ms)
+        rows = interval_join(rows, candidates, partner)
     return rows.drop("event_time")
 
 
@@ -57,7 +60,7 @@ def each_batch_of_matches(
     stored rows around it in time, which needs no state store and forms no pairs.
     """
     if run.live:
-        run.each_batch(name, _joined_live(run, anchors, partners, disorder_ms), handle)
+        run.each_batch(name, _joined_live(run, name, anchors, partners, disorder_ms), handle)
         return
 
     streams = {_ANCHOR: anchors} | {partner.name: partner.rows for partner in partners}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -13,12 +13,14 @@ from pyspark.sql.types import StructType
 from cartload.sources import storage
 from cartload.sources.inputs import Inputs
 from cartload.sources.jdbc import JdbcDatabase
-from cartload.sources.messages import as_messages
 from cartload.sources.stream_table import Merge, StreamTable
 
 BatchHandler = Callable[[DataFrame, int], object]
 Transform = Callable[[DataFrame], DataFrame]
 
+# No sender's clock is taken to run further ahead than this.
+_IS_IMPOSSIBLE = "event_time > current_timestamp() + INTERVAL 1 MINUTE"
+
 
 @dataclass
 class StreamRun:
@@ -29,7 +31,8 @@ class StreamRun:
     the watermark has passed. A folder keeps the mode it began with.
 
     Without an `interval` a job processes what has arrived and returns. With one, such as "10 seconds", it keeps
-    running in the background, and `queries` holds its handles. Metrics are also loaded into `serving_database`.
+    running in the background, and `queries` holds its handles. Metrics are also loaded into `serving_database`, and
+    upsert logs are also sent to Kafka if `broker` holds the options of its connector.
     """
 
     inputs: Inputs
@@ -37,6 +40,7 @@ class StreamRun:
     live: bool = False
     interval: str | None = None
     serving_database: JdbcDatabase | None = None
+    broker: Mapping[str, str] | None = field(default=None, repr=False)
     queries: dict[str, StreamingQuery] = field(default_factory=dict)
 
     @classmethod
@@ -58,16 +62,24 @@ class StreamRun:
         merge: Merge | None = None,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
+        shard: Column | None = None,
     ) -> StreamTable:
-        return StreamTable(self.spark, self.path(name), schema, merge, partition_by, file_format)
+        return StreamTable(self.spark, self.path(name), schema, merge, partition_by, file_format, shard)
+
+    def watermarked(self, name: str, stream: DataFrame, disorder_ms: int) -> DataFrame:
+        """In a live run, allow a stream's `event_time` to be out of order by `disorder_ms`.
 
-    def watermarked(self, stream: DataFrame, disorder_ms: int) -> DataFrame:
-        """In a live run, allow a stream's `event_time` to be out of order by `disorder_ms`."""
-        return stream.withWatermark("event_time", f"{disorder_ms} milliseconds") if self.live else stream
+        One row from the future would make all others too late, so such rows go to `impossible_time/<name>` instead.
+        """
+        if not self.live:
+            return stream
+        aside = f"impossible_time/{name}"
+        self.start(aside, stream.where(_IS_IMPOSSIBLE).writeStream.format("json").option("path", self.path(aside)))
+        return stream.where(f"NOT {_IS_IMPOSSIBLE}").withWatermark("event_time", f"{disorder_ms} milliseconds")
 
-    def timed(self, stream: DataFrame, millis: str, disorder_ms: int) -> DataFrame:
+    def timed(self, name: str, stream: DataFrame, millis: str, disorder_ms: int) -> DataFrame:
         """Add `event_time` from a column of epoch milliseconds, watermarked in a live run."""
-        return self.watermarked(stream.withColumn("event_time", F.timestamp_millis(millis)), disorder_ms)
+        return self.watermarked(name, stream.withColumn("event_time", F.timestamp_millis(millis)), disorder_ms)
 
     def start(self, name: str, writer: DataStreamWriter, has_timers: bool = False) -> None:
         """Start the checkpointed query `name`, unless another job of this run already has it running.
@@ -102,13 +114,6 @@ class StreamRun:
         self.each_batch(name, stream, lambda batch, batch_id: table.write(finish(batch), batch_id))
         return table
 
-    def publish(
-        self, table: StreamTable, key: str, topic: str, options: Mapping[str, str], sink: str = "kafka"
-    ) -> None:
-        """Send every row that is written to `table` on to a topic, as a JSON message under its `key` column."""
-        messages = as_messages(table.stream(), key, topic=F.lit(topic))
-        self.start(f"published_{topic}", messages.writeStream.format(sink).options(**options))
-
     def with_small_state(self) -> StreamRun:
         """The same run with a single state partition, for a query that has only a handful of keys."""
         session = self.spark.newSession()

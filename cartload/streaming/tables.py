@@ -5,12 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame
 
 from cartload.operators.latest import last_per_key
 from cartload.sources.retries import with_retries
-from cartload.sources.warehouse import Warehouse
 from cartload.streaming.run import StreamRun
 
 
@@ -25,9 +23,10 @@ class RevisedTable:
         keys: Sequence[str],
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
+        shard: Column | None = None,
     ):
         merge = partial(last_per_key, keys=keys, order=["revision"])
-        self._table = run.table(name, self._revised(layout, 0).schema, merge, partition_by, file_format)
+        self._table = run.table(name, self._revised(layout, 0).schema, merge, partition_by, file_format, shard)
 
     @staticmethod
     def _revised(rows: DataFrame, batch_id: int) -> DataFrame:
@@ -37,8 +36,10 @@ class RevisedTable:
         """Replace the rows with these keys, which must be unique, and return them as stored."""
         return self._table.write(self._revised(rows, batch_id), batch_id, is_merged=True).drop("revision")
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        return self._table.read(among=among).drop("revision")
+    def read(
+        self, before: int | None = None, among: DataFrame | None = None, shards: DataFrame | None = None
+    ) -> DataFrame:
+        return self._table.read(before, among, shards).drop("revision")
 
     def stream(self) -> DataFrame:
         """Every row ever written, with the `revision` that orders those of one key."""
@@ -46,34 +47,27 @@ class RevisedTable:
 
 
 class KeyedServingTable:
-    """Metrics as JSON rows that are replaced by key, here and in the run's serving database."""
+    """Metrics as JSON rows that are replaced by key, here and in the run's serving database.
 
-    def __init__(self, run: StreamRun, name: str, layout: DataFrame, keys: Sequence[str]):
-        self._run, self._name, self._keys = run, name, keys
-        self._table = RevisedTable(run, f"serving/{name}", layout, keys, file_format="json")
+    A row that meets the SQL condition `is_withdrawn` removes its key.
+    """
+
+    def __init__(
+        self,
+        run: StreamRun,
+        name: str,
+        layout: DataFrame,
+        keys: Sequence[str],
+        is_withdrawn: str = "false",
+        shard: Column | None = None,
+    ):
+        self._run, self._name, self._keys, self._is_withdrawn = run, name, keys, is_withdrawn
+        self._table = RevisedTable(run, f"serving/{name}", layout, keys, file_format="json", shard=shard)
 
     def load(self, rows: DataFrame, batch_id: int) -> None:
         stored = with_retries(lambda: self._table.write(rows, batch_id))
         if self._run.serving_database:
-            self._run.serving_database.replace_by_key(self._name, stored, self._keys)
-
-    def read(self) -> DataFrame:
-        return self._table.read()
-
-
-class DailyServingTable:
-    """Metrics as JSON rows that are replaced by day, so a window that a late row has emptied disappears."""
-
-    def __init__(self, run: StreamRun, name: str, schema: str):
-        self._run, self._name = run, name
-        self._schema = StructType.fromDDL(f"stt string, edt string, cur_date date, {schema}")
-        self._warehouse = Warehouse(run.spark, run.path("serving"), file_format="json")
-        self._warehouse.declare(name, self._schema)
-
-    def load(self, whole_days: DataFrame) -> None:
-        with_retries(lambda: self._warehouse.replace_partitions(self._name, whole_days, by="cur_date"))
-        if self._run.serving_database:
-            self._run.serving_database.replace_by_key(self._name, whole_days, ["cur_date"])
+            self._run.serving_database.replace_by_key(self._name, stored, self._keys, self._is_withdrawn)
 
-    def read(self) -> DataFrame:
-        return self._warehouse.read(self._name).select(*self._schema.names)
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        return self._table.read(before, among).where(f"NOT ({self._is_withdrawn})")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from cartload.functions.clock import SECOND_MS
@@ -12,8 +10,8 @@ from cartload.sources.messages import as_messages
 from cartload.sources.stream_table import StreamTable
 from cartload.streaming.lookback import each_batch_without_repeats
 from cartload.streaming.run import StreamRun
-from cartload.streaming.tables import DailyServingTable
-from cartload.streaming.windows import count_firsts, first_of_day, recount_days
+from cartload.streaming.tables import KeyedServingTable
+from cartload.streaming.windows import count_firsts, first_of_day
 
 CART_ADD_FIELDS = "change_id:bigint, id:string, user_id:string, sku_id:string, sku_num:int, ts_ms:bigint"
 
@@ -37,9 +35,8 @@ def publish_cart_adds(run: StreamRun) -> StreamTable:
 
 def count_cart_users(
     run: StreamRun, window_ms: int = 5 * SECOND_MS, disorder_ms: int = 5 * SECOND_MS
-) -> DailyServingTable:
+) -> KeyedServingTable:
     """Count users in the window of their first cart add of the day."""
     adds = cart_adds(run.inputs.shop_stream()).where("user_id IS NOT NULL")
     firsts = first_of_day(run, "cart_user_window", adds, ["user_id"], "ts_ms", disorder_ms)
-    recount = partial(count_firsts, size_ms=window_ms, cart_add_users="true")
-    return recount_days(run, firsts, recount, "cart_add_users bigint")
+    return count_firsts(run, firsts, window_ms, cart_add_users="true")

@@ -17,6 +17,7 @@ from cartload.plans.retail.facts import AMOUNTS, line_amounts
 from cartload.sources.feed import CHANGE_ORDER, ChangeFeed, moved
 from cartload.sources.stream_table import StreamTable
 from cartload.streaming.matching import upsert_matches, version_of
+from cartload.streaming.publishing import UpsertLog, publish
 from cartload.streaming.run import StreamRun
 
 # The rows of one order are written in one transaction and captured within this time of each other.
@@ -82,6 +83,18 @@ class LineOutcomes:
     def read(self) -> DataFrame:
         return self.table.read().where("event IS NOT NULL").select(*_LINE_FACT, "event.*")
 
+    def publish(self, run: StreamRun, topic: str) -> UpsertLog:
+        return publish(
+            run,
+            f"{topic}_log",
+            self.table.stream(),
+            topic=F.lit(topic),
+            key="id",
+            version=["version"],
+            fields=[*_LINE_FACT, "event"],
+            is_deleted=F.isnull("event"),
+        )
+
 
 def _follow_lines(
     run: StreamRun, name: str, events: DataFrame, before_ms: int, after_ms: int, disorder_ms: int
@@ -111,10 +124,25 @@ def keep_cancelled_lines(run: StreamRun, disorder_ms: int = DISORDER_MS) -> Line
 
 
 def keep_paid_lines(run: StreamRun, disorder_ms: int = DISORDER_MS) -> LineOutcomes:
-    """Keep the lines of orders paid within the deadline, by a payment type known when the job started."""
+    """Keep the lines of orders paid within the deadline, by a payment type known when the payment arrived."""
     updates = run.inputs.shop_stream().versions("payment_info").where("op = 'u'")
     successes = updates.where(F.col("payment_status") == codes.PAYMENT_SUCCEEDED).selectExpr(
         "order_id", "payment_type", "unix_millis(callback_time) AS callback_time", *CHANGE_ORDER
     )
-    payments = decode_codes(successes, run.inputs.master().shop_codes(), "payment_type", how="inner")
-    return _follow_lines(run, "paid_line", payments, CLOCK_SKEW_MS, PAYMENT_DEADLINE_MS, disorder_ms)
+
+    def decoded(batch: DataFrame) -> DataFrame:
+        return decode_codes(batch, run.inputs.master().shop_codes(), "payment_type", how="inner")
+
+    payments = run.table("successful_payment", decoded(successes).schema)
+    run.each_batch("successful_payment", successes, lambda batch, batch_id: payments.write(decoded(batch), batch_id))
+    return _follow_lines(run, "paid_line", payments.stream(), CLOCK_SKEW_MS, PAYMENT_DEADLINE_MS, disorder_ms)
+
+
+def publish_paid_lines(run: StreamRun, disorder_ms: int = DISORDER_MS) -> UpsertLog:
+    """Keep the paid lines, and publish them as an upsert log in which a withdrawn line gets a tombstone."""
+    return keep_paid_lines(run, disorder_ms).publish(run, "paid_line")
+
+
+def publish_cancelled_lines(run: StreamRun, disorder_ms: int = DISORDER_MS) -> UpsertLog:
+    """Keep the cancelled lines, and publish them as an upsert log in which a withdrawn line gets a tombstone."""
+    return keep_cancelled_lines(run, disorder_ms).publish(run, "cancelled_line")

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartload.functions.amounts import money_total
-from cartload.functions.clock import SECOND_MS, window_start
+from cartload.functions.clock import SECOND_MS, day_of_millis, window_start
 from cartload.operators.joins import enrich
 from cartload.operators.nearby import Partner
 from cartload.plans.retail.facts import AMOUNTS
 from cartload.sources.feed import CHANGE_ORDER
-from cartload.sources.stream_table import touched_keys
+from cartload.sources.stream_table import by_day, touched_keys
 from cartload.streaming.matching import each_batch_of_matches, match_layout, upsert_matches
 from cartload.streaming.run import StreamRun
 from cartload.streaming.tables import KeyedServingTable
@@ -59,7 +59,8 @@ def sum_sku_orders(
     versions = _confirmed_versions(run, disorder_ms)
     followers = [Partner("newest", versions.select("id", *CHANGE_ORDER), ["id"], 0, CORRECTION_MS)]
     layout = signed_entries(match_layout(versions, followers), window_ms)
-    ledger = run.table("order_line_ledger", layout.schema, merge=lambda entries: entries.distinct())
+    day = by_day(day_of_millis("window_ms"))
+    ledger = run.table("order_line_ledger", layout.schema, merge=lambda entries: entries.distinct(), shard=day)
 
     def totals(entries: DataFrame) -> DataFrame:
         return sku_totals(entries, run.inputs.read("sku_info"), window_ms)
@@ -69,7 +70,7 @@ def sum_sku_orders(
     def serve(matches: DataFrame, batch_id: int) -> None:
         touched = ledger.write(signed_entries(matches, window_ms), batch_id)
         if (since_ms := touched.agg(F.min("window_ms")).first()[0]) is not None:
-            entries = ledger.read(among=touched_keys(touched, batch_id, "window_ms", "sku_id"))
+            entries = ledger.read(batch_id + 1, touched_keys(touched, batch_id, "window_ms", "sku_id"))
             serving.load(totals(entries.where(f"window_ms >= {since_ms}")), batch_id)
 
     each_batch_of_matches(run, "sku_order_window", versions, followers, serve, disorder_ms + TRANSACTION_MS)

@@ -2,26 +2,21 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartload.days import is_one_of
 from cartload.functions.amounts import total
-from cartload.functions.clock import DAY_MS, SECOND_MS, day_of_millis, window_start
+from cartload.functions.clock import DAY_MS, SECOND_MS, window_start
 from cartload.operators.joins import stack
 from cartload.operators.text import with_words
 from cartload.plans.retail.reports import RETURN_DAYS
 from cartload.sources import applog
-from cartload.sources.stream_table import touched_keys
-from cartload.sources.warehouse import distinct_days
+from cartload.sources.stream_table import by_key, touched_keys
 from cartload.streaming.run import StreamRun
-from cartload.streaming.tables import DailyServingTable
-from cartload.streaming.visitors import FIRST_LINE, first_visits, repair_claims
-from cartload.streaming.windows import Marks, Tumble, count_firsts, first_of_day, labelled, recount_days
+from cartload.streaming.tables import KeyedServingTable
+from cartload.streaming.visitors import FIRST_LINE, displaced, first_visits, repair_claims
+from cartload.streaming.windows import Marks, Tumble, WindowSums, count_firsts, first_of_day, first_shares
 
 DISORDER_MS = 3 * SECOND_MS
 
@@ -38,7 +33,7 @@ def _traffic_marks(run: StreamRun, window_ms: int, disorder_ms: int) -> Marks:
     lines = applog.valid_lines(run.inputs.log_stream(), *_AUDIENCE, "last_page_id", "during_time")
     slot = F.struct(window_start("ts", window_ms).alias("window_ms"), *_AUDIENCE)
     both_roles = (
-        run.timed(lines, "ts", disorder_ms)
+        run.timed("traffic_window", lines, "ts", disorder_ms)
         .withColumn("slot", slot)
         .selectExpr("*", FIRST_LINE, "explode(if(is_view, array(true, false), array(true))) AS for_device")
         .selectExpr(
@@ -56,50 +51,46 @@ def _traffic_marks(run: StreamRun, window_ms: int, disorder_ms: int) -> Marks:
     return Marks(run, "traffic_window", both_roles, Tumble(DAY_MS, ["mid", "slot"], measures))
 
 
-def _traffic_windows(marks: DataFrame, firsts: DataFrame, window_ms: int) -> DataFrame:
+def _traffic_shares(marks: DataFrame, firsts: DataFrame) -> DataFrame:
     views = marks.where("slot IS NOT NULL").select("mid", "dt", "slot.*", *_VIEW_SUMS)
     visitors = marks.where("first_view IS NOT NULL").selectExpr("mid", "dt", "first_view.slot.*", "1 AS uv_ct")
-    slots = repair_claims(stack(views, visitors), firsts).groupBy("window_ms", *_AUDIENCE)
-    return labelled(slots.agg(*map(total, ("uv_ct", *_VIEW_SUMS))), window_ms)
+    return repair_claims(stack(views, visitors), firsts)
 
 
-def count_traffic(run: StreamRun, window_ms: int = 10 * SECOND_MS, disorder_ms: int = DISORDER_MS) -> DailyServingTable:
+def count_traffic(run: StreamRun, window_ms: int = 10 * SECOND_MS, disorder_ms: int = DISORDER_MS) -> KeyedServingTable:
     """Count visitors, sessions, views and time on page per version, channel, area and repaired new-visitor flag."""
     marks = _traffic_marks(run, window_ms, disorder_ms)
     firsts = first_visits(run, marks.name)
-    schema = "vc string, ch string, ar string, is_new string, uv_ct bigint, sv_ct bigint, pv_ct bigint, dur_sum bigint"
-    serving = DailyServingTable(run, marks.name, schema)
+    sums = WindowSums(run, marks.name, window_ms, _AUDIENCE, ["uv_ct", *_VIEW_SUMS])
 
-    def serve(touched: DataFrame, days: set[date], batch_id: int) -> None:
+    def serve(touched: DataFrame, batch_id: int) -> None:
         devices = firsts.write(touched.where("slot IS NULL").select("mid", "first_line"), batch_id)
         if batch_id:
-            # An earlier first line also refutes the claims of the day that used to be the device's first.
-            known = firsts.read(batch_id, among=devices.select("mid")).withColumnRenamed("first_line", "former")
-            displaced = known.join(devices, "mid").where("first_line < former")
-            days |= distinct_days(displaced.select(day_of_millis("former.ts").alias("dt")), "dt")
-        recounted = marks.of_days(days)
-        their_firsts = firsts.read(among=touched_keys(recounted, batch_id, "mid"))
-        serving.load(_traffic_windows(recounted, their_firsts, window_ms))
+            touched = stack(touched, marks.read(batch_id, displaced(firsts, devices, batch_id)))
+        keys, mids = touched_keys(touched, batch_id, *marks.key), touched_keys(devices, batch_id, "mid")
+        sums.revise(lambda before: _traffic_shares(marks.read(before, keys), firsts.read(before, mids)), batch_id)
 
     marks.follow(serve)
-    return serving
+    return sums.table
 
 
-def count_landings(run: StreamRun, window_ms: int = 5 * SECOND_MS, disorder_ms: int = DISORDER_MS) -> DailyServingTable:
+def count_landings(run: StreamRun, window_ms: int = 5 * SECOND_MS, disorder_ms: int = DISORDER_MS) -> KeyedServingTable:
     """Count devices in the window of their first home view, and of their first product view, of the day."""
     views = applog.page_views(run.inputs.log_stream(), "page_id").where("page_id IN ('home', 'good_detail')")
-    recount = partial(
-        count_firsts, size_ms=window_ms, home_uv_ct="page_id = 'home'", good_detail_uv_ct="page_id = 'good_detail'"
-    )
     firsts = first_of_day(run, "home_detail_window", views, ["mid", "page_id"], "ts", disorder_ms)
-    return recount_days(run, firsts, recount, "home_uv_ct bigint, good_detail_uv_ct bigint")
+    return count_firsts(run, firsts, window_ms, home_uv_ct="page_id = 'home'", good_detail_uv_ct="page_id <> 'home'")
+
+
+def _spread(user_days: DataFrame, by_days: int) -> DataFrame:
+    """Each user's days, and all up to `by_days` from them."""
+    return user_days.selectExpr("uid", f"explode(sequence(dt, date_add(dt, {by_days}))) AS dt").distinct()
 
 
-def count_logins(run: StreamRun, window_ms: int = SECOND_MS, disorder_ms: int = DISORDER_MS) -> DailyServingTable:
+def count_logins(run: StreamRun, window_ms: int = SECOND_MS, disorder_ms: int = DISORDER_MS) -> KeyedServingTable:
     """Count users in the window of their first login of the day, and those of them back after eight days or more.
 
-    A user is back if they have logged in before but not in the last week. That takes a week of marks and each
-    user's first day, however long the history is.
+    A user is back if they have logged in before but not in the last week. That takes a week of their marks and their
+    first day, however long the history is.
     """
     logins = applog.page_views(run.inputs.log_stream(), "uid", "last_page_id").where(applog.is_login())
     marks = first_of_day(run, "login_window", logins, ["uid"], "ts", disorder_ms)
@@ -107,40 +98,42 @@ def count_logins(run: StreamRun, window_ms: int = SECOND_MS, disorder_ms: int =
         "state/login_window_debut",
         StructType.fromDDL("uid string, debut date"),
         merge=lambda rows: rows.groupBy("uid").agg(F.min("debut").alias("debut")),
+        shard=by_key("uid"),
     )
-    serving = DailyServingTable(run, marks.name, "uu_ct bigint, back_ct bigint")
-    week = [timedelta(days) for days in range(RETURN_DAYS)]
-    is_back = f"debut < dt AND (datediff(dt, previous) < {RETURN_DAYS}) IS NOT TRUE"
+    counts = {"uu_ct": "true", "back_ct": f"debut < dt AND (datediff(dt, previous) < {RETURN_DAYS}) IS NOT TRUE"}
+    sums = WindowSums(run, marks.name, window_ms, [], list(counts))
 
-    def serve(touched: DataFrame, login_days: set[date], batch_id: int) -> None:
-        days = {day + later for day in login_days for later in week}
-        users = debuts.write(touched.selectExpr("uid", "dt AS debut"), batch_id)
-        if batch_id:
-            # An earlier first login can turn the former first one into a return.
-            known = debuts.read(batch_id, among=users.select("uid")).withColumnRenamed("debut", "former")
-            days |= distinct_days(known.join(users, "uid").where("debut < former"), "former")
-        recent = marks.of_days({day - earlier for day in days for earlier in week})
-        dated = recent.selectExpr("*", "lag(dt) OVER (PARTITION BY uid ORDER BY dt) AS previous")
-        their_debuts = debuts.read(among=touched_keys(recent, batch_id, "uid"))
-        counted = dated.where(is_one_of("dt", days)).join(their_debuts, "uid")
-        serving.load(count_firsts(counted, window_ms, uu_ct="true", back_ct=is_back))
+    def serve(touched: DataFrame, batch_id: int) -> None:
+        firsts = debuts.write(touched.selectExpr("uid", "dt AS debut"), batch_id)
+        users = touched_keys(firsts, batch_id, "uid")
+        # A login can undo a return in the week after it, and an earlier debut makes the former one a return.
+        former = debuts.read(batch_id, users).withColumnRenamed("debut", "dt").join(firsts, "uid").where("debut < dt")
+        affected = stack(_spread(touched, RETURN_DAYS - 1), former.select("uid", "dt"))
+        needed = touched_keys(_spread(affected, 1 - RETURN_DAYS), batch_id, "uid", "dt")
+
+        def shares_before(before: int) -> DataFrame:
+            previous = "lag(dt) OVER (PARTITION BY uid ORDER BY dt) AS previous"
+            dated = marks.read(before, needed).selectExpr("*", previous)
+            counted = dated.join(affected, ["uid", "dt"], "semi").join(debuts.read(before, users), "uid")
+            return first_shares(counted, window_ms, counts)
+
+        sums.revise(shares_before, batch_id)
 
     marks.follow(serve)
-    return serving
+    return sums.table
 
 
-def count_keywords(run: StreamRun, window_ms: int = 3 * DAY_MS, disorder_ms: int = 5 * SECOND_MS) -> DailyServingTable:
-    """Count the words of search queries. Equal queries are counted first, so each is cut once per window."""
+def count_keywords(run: StreamRun, window_ms: int = 3 * DAY_MS, disorder_ms: int = 5 * SECOND_MS) -> KeyedServingTable:
+    """Count the words of search queries. Equal queries are counted first, so that few are cut."""
     log = applog.mentioning(run.inputs.log_stream(), "keyword")
     views = applog.page_views(log, "last_page_id", "item", "item_type")
     searches = views.where("last_page_id = 'search' AND item_type = 'keyword' AND item IS NOT NULL")
-    timed = run.timed(searches.selectExpr("ts", "item", "1 AS searches"), "ts", disorder_ms)
+    timed = run.timed("keyword_window", searches.selectExpr("ts", "item", "1 AS searches"), "ts", disorder_ms)
     queries = Marks(run, "keyword_window", timed, Tumble(window_ms, ["item"], {"searches": total}))
 
-    def recount(marks: DataFrame) -> DataFrame:
+    def shares(marks: DataFrame) -> DataFrame:
         cut = with_words(marks, "item", run.inputs.master().words("dictionary_word"), key=["window_ms", "item"])
         # A plain explode would make Spark cut every text twice, once just to see whether it has words.
-        words = cut.select("window_ms", "searches", F.explode_outer("words").alias("keyword")).dropna()
-        return labelled(words.groupBy("window_ms", "keyword").agg(total("searches", "keyword_count")), window_ms)
+        return cut.selectExpr("window_ms", "searches AS keyword_count", "explode_outer(words) AS keyword").dropna()
 
-    return recount_days(run, queries, recount, "keyword string, keyword_count bigint")
+    return WindowSums(run, queries.name, window_ms, ["keyword"], ["keyword_count"]).follow(queries, shares)

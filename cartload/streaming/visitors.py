@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from cartload.functions.clock import day_of_millis
 from cartload.operators.joins import enrich
-from cartload.sources.stream_table import StreamTable
+from cartload.sources.stream_table import StreamTable, by_key
 from cartload.streaming.run import StreamRun
 
 FIRST_LINE = "struct(ts, log_id, is_new) AS first_line"
@@ -21,9 +21,16 @@ def first_visits(run: StreamRun, job: str) -> StreamTable:
         f"state/{job}_first_visit",
         schema,
         lambda rows: rows.groupBy("mid").agg(F.min("first_line").alias("first_line")),
+        shard=by_key("mid"),
     )
 
 
+def displaced(firsts: StreamTable, devices: DataFrame, batch_id: int) -> DataFrame:
+    """Devices whose first line a micro-batch has displaced, with the day `dt` whose claims that line had decided."""
+    known = firsts.read(batch_id, among=devices.select("mid")).withColumnRenamed("first_line", "former")
+    return known.join(devices, "mid").where("first_line < former").select(day_of_millis("former.ts").alias("dt"), "mid")
+
+
 def repair_claims(rows: DataFrame, firsts: DataFrame) -> DataFrame:
     """Turn an `is_new` of '1' into '0', unless the device's first line also claimed it and lies on the row's `dt`."""
     newcomers = firsts.where("first_line.is_new = '1'").select("mid", day_of_millis("first_line.ts").alias("new_on"))

@@ -10,12 +10,14 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cartload.streaming.ingest import change_tables, log_files, routing, snapshots
+from cartload.sources import stream_table
+from cartload.streaming.ingest import change_tables, log_files, log_split, routing, snapshots
 from cartload.streaming.ingest import queries as ingest
-from cartload.streaming.labels import base, scores
-from cartload.streaming.service import comments
+from cartload.streaming.labels import activity, base, scores
+from cartload.streaming.service import comments, serving
 from cartload.streaming.service import queries as service
 from cartload.streaming.tables import KeyedServingTable
+from cartload.streaming.trade import orders
 from cartload.streaming.trade import queries as trade
 from cartload.streaming.traffic import queries as traffic
 from tests.builders import at, change, master, raw_line, rows_of, view
@@ -72,8 +74,10 @@ def test_a_later_line_version_withdraws_its_cancellation(world):
         change("order_info", 1, NOON + 1_805_000, before={"order_status": "1001"}, order_status="1003"),
     )
     assert world.stream(trade.order_cancel_stream).count() == 1
+    assert rows_of(orders.publish_cancelled_lines(world.run()).last_messages(), "value IS NULL") == [(False,)]
     world.add("shop_changes", *placed(1, NOON + 2 * 1_805_000 + 1))
     assert world.stream(trade.order_cancel_stream).isEmpty()
+    assert rows_of(orders.publish_cancelled_lines(world.run()).last_messages(), "value IS NULL") == [(True,)]
 
 
 def test_a_correction_negates_the_version_it_supersedes(world):
@@ -297,16 +301,28 @@ def test_a_folder_cannot_change_its_mode(world):
         world.stream(service.comment_stream, live=True)
 
 
-def test_upserts_are_published_as_keyed_messages(world, tmp_path):
-    world.add("master_data", master("base_dic", "1201", dic_name="good"))
-    for delay in (0, 1):
-        world.add("shop_changes", change("comment_info", 7, NOON + delay, appraise="1201"))
-        run = world.run()
-        run.publish(comments.keep_comments(run), "id", "comments", {"path": f"{tmp_path}/topic"}, sink="parquet")
-    sent = rows_of(
-        world.spark.read.parquet(f"{tmp_path}/topic"), "topic", "key", "bigint(get_json_object(value, '$.ts_ms'))"
-    )
-    assert sent == [("comments", "7", NOON), ("comments", "7", NOON + 1)]
+def test_an_upsert_log_never_ends_on_a_stale_value(world):
+    def version(delay: int, op: str = "c") -> dict:
+        return change("comment_info", 7, NOON + delay, op)
+
+    newer = version(5)
+    for wave in ([newer], [version(1), newer], [version(7, "d")], [version(6)], [version(8)]):
+        world.add("shop_changes", *wave)
+        log = change_tables.publish_changes(world.run())
+    sent = world.spark.read.parquet(f"{log.messages.path}/changes")
+    assert rows_of(sent, "position", "topic", "key", "bigint(get_json_object(value, '$.ts_ms'))") == [
+        (position, "comment_info", '{"id":"7"}', ts) for position, ts in ((0, NOON + 5), (2, None), (4, NOON + 8))
+    ]
+
+
+@pytest.mark.parametrize(("memory_ms", "levels"), [(3_600_000, ["new"]), (1, ["new", "old"])])
+def test_a_live_run_remembers_a_user_for_as_long_as_it_is_told(world, memory_ms, levels):
+    for level, delay in (("new", 5), ("old", 1)):
+        world.add("shop_changes", change("user_info", 1, NOON + delay, user_level=level))
+        run = world.run(live=True)
+        updates = base.pass_user_updates(run, memory_ms)
+    assert rows_of(world.spark.read.parquet(f"{updates.path}/changes"), "user_level") == [(level,) for level in levels]
+    assert run.queries["user_update"].lastProgress.stateOperators[0].numRowsTotal == 2
 
 
 def test_a_suspect_word_is_found_at_the_end_of_a_very_long_comment(world):
@@ -329,3 +345,93 @@ def test_one_unreadable_display_does_not_cost_a_line_its_others(world):
         ("err", 0, "404"),
         ("page", 0, "home"),
     ]
+
+
+def test_a_live_job_without_a_disorder_limit_keeps_an_old_row(world):
+    for number, day in enumerate(("04-01", "03-01")):
+        world.add("shop_changes", change("cart_info", number, at(day)))
+        adds = world.stream(trade.cart_add_stream, live=True)
+    assert rows_of(adds, "id") == [("0",), ("1",)]
+
+
+def test_a_row_from_the_future_is_set_aside_and_makes_no_other_late(world):
+    for user, ts in (("future", 9 * 10**12), ("present", NOON)):
+        world.add("shop_changes", change("cart_info", 1, ts, user_id=user))
+        served = world.stream(trade.cart_user_window_stream, live=True)
+    assert rows_of(served, "cur_date") == [(date(2025, 3, 1),)]
+    aside = world.spark.read.json(world.run().path("impossible_time/cart_user_window"))
+    assert rows_of(aside, "user_id") == [("future",)]
+
+
+def test_a_late_first_view_rewrites_only_the_window_it_enters_and_the_one_it_leaves(world):
+    for wave in ([view(NOON + 60_000 * n, mid=f"m{n}") for n in range(1, 30)], [view(NOON, mid="m1")]):
+        world.add("app_log", *wave)
+        served = world.stream(traffic.home_detail_window_stream)
+    written = world.spark.read.json(world.run().path(f"serving/home_detail_window/changes/batch={1:09}"))
+    assert rows_of(written, "right(stt, 5)", "home_uv_ct") == [("00:00", 1), ("01:00", 0)]
+    assert served.count() == 29
+
+
+def test_a_late_first_line_corrects_the_stored_log_outputs(world):
+    for day in ("03-20", "03-01"):
+        world.add("app_log", view(at(day), is_new="1"), view(at(day), mid=day, is_new="1"))
+        log_split.split_log(world.run())
+    stored = world.spark.read.parquet(world.run().path("log_topic/changes")).where("common.mid = 'm1'")
+    assert rows_of(stored, "revision", "ts", "common.is_new") == [
+        (0, at("03-20"), "1"), (1, at("03-01"), "1"), (1, at("03-20"), "0")
+    ]
+
+
+def test_a_stop_is_neither_silence_nor_the_end_of_the_feed(world):
+    def announced(**settings) -> list[tuple]:
+        return rows_of(snapshots.load_shop_snapshot(world.run(), **settings).announcements.read())
+
+    world.add("shop_changes", change("spu_info", 1, NOON, op="r"), change("user_info", 1, NOON, op="r"))
+    assert announced() == []
+    world.add("shop_changes", change("spu_info", 2, NOON + 1000, op="r"), change("spu_info", 3, NOON + 2000))
+    assert announced() == [("spu_info", NOON + 2000, "live")]
+    assert announced(has_ended=True) == [("spu_info", NOON + 2000, "live"), ("user_info", NOON + 15_000, "idle")]
+
+
+def test_a_payment_type_added_later_applies_to_a_running_job(world):
+    run = world.run(interval="200 milliseconds")
+    try:
+        paid = orders.keep_paid_lines(run)
+        world.add("master_data", master("base_dic", "1109", dic_name="voucher"))
+        payment = {"order_id": 1, "payment_type": "1109", "payment_status": "1602"}
+        world.add("shop_changes", *placed(1, NOON), change("payment_info", 1, NOON, before={}, **payment))
+        for name in ("successful_payment", "order_line", "paid_line"):
+            run.queries[name].processAllAvailable()
+    finally:
+        run.stop()
+    assert rows_of(paid.read(), "payment_type_name") == [("voucher",)]
+
+
+def test_profiles_are_continued_across_compactions_and_restarts(world, monkeypatch):
+    monkeypatch.setattr(stream_table, "BATCHES_PER_COMPACTION", 2)
+    running_profiles, windows_run_over = activity.running_profiles, []
+
+    def counting(sightings):
+        if not sightings.isStreaming:
+            windows_run_over.append(sightings.select("window_ms").distinct().count())
+        return running_profiles(sightings)
+
+    monkeypatch.setattr(activity, "running_profiles", counting)
+    hours = [view(NOON + 3_600_000 * hour, os="one") for hour in range(50)]
+    for wave in (hours, [view(at("03-03 20:00"), os="two")], [view(at("03-03 19:00"), os="late")]):
+        world.add("app_log", *wave)
+        profiles = activity.keep_profiles(world.run()).read()
+    assert rows_of(profiles, "pv", "os_set")[-3:] == [
+        (50, ["one"]), (51, ["late", "one"]), (52, ["late", "one", "two"])
+    ]
+    assert windows_run_over == [50, 2, 3]
+    assert Path(world.run().path("state/activity_profile_window/compacted")).is_dir()
+
+
+def test_the_served_funnel_is_reloaded_and_imported_and_an_unreadable_amount_is_null(world, database):
+    paid = {"placeOrderTime": "2025-03-01 12:00:02", "payTime": "2025-03-01 12:00:03"}
+    # The second amount is deliberately corrupted.
+    world.add("consult_events", consultation(1, **paid, payAmount=2.5), consultation(2, **paid, payAmount="1,2"))
+    served = serving.reload_performance(world.inputs.read("consult_events"), database)
+    imported = serving.import_results(database, world.warehouse, {"funnel": "SELECT * FROM shop_performance"})
+    assert rows_of(served, "pay_amount") == rows_of(imported["funnel"], "pay_amount") == [(2.5,)]
