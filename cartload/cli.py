@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from pathlib import Path
 from typing import Any
@@ -14,14 +14,15 @@ from pyspark.sql import SparkSession
 from cartload.days import Days
 from cartload.plans.customers import segments
 from cartload.plans.freight import loads as freight
-from cartload.plans.merchandising import diagnosis, offers, product_360, ranking, scorecard
+from cartload.plans.merchandising import diagnosis, monitoring, offers, product_360, ranking, scorecard
+from cartload.plans.retail import landed_log
 from cartload.plans.retail import loads as retail
 from cartload.plans.reviews import ratings, tags
 from cartload.plans.vehicles import protection, telemetry
 from cartload.session import build_session
 from cartload.sources import catalog
-from cartload.sources.inputs import Inputs
 from cartload.sources.jdbc import JdbcDatabase
+from cartload.sources.messages import KafkaInputs
 from cartload.sources.warehouse import Warehouse
 from cartload.streaming.ingest import change_tables, log_files, log_split, routing, snapshots
 from cartload.streaming.labels import activity, base, portrait, scores
@@ -36,6 +37,9 @@ JOBS: dict[str, Callable] = {
     "retail-summaries": retail.load_summaries,
     "retail-reports": retail.load_reports,
     "retail-backfill": retail.backfill,
+    "landed-log": landed_log.load_landed_log,
+    "freight-first-day": freight.load_first_day,
+    "freight-day": freight.load_landed_days,
     "freight-dimensions": freight.load_dimensions,
     "freight-first-facts": freight.load_first_facts,
     "freight-facts": freight.load_daily_facts,
@@ -45,6 +49,7 @@ JOBS: dict[str, Callable] = {
     "ranking-board": ranking.load_board,
     "offer-board": offers.load_board,
     "product-360": product_360.load_board,
+    "product-monitoring": monitoring.load_board,
     "sku-scorecard": scorecard.load_scorecard,
     "customer-segments": segments.load_segments,
     "campaign": segments.load_campaign,
@@ -60,6 +65,7 @@ JOBS: dict[str, Callable] = {
     "raw-tables": change_tables.copy_tables,
     "change-audit": change_tables.audit_changes,
     "change-dedup": change_tables.drop_redelivered,
+    "upsert-log": change_tables.publish_changes,
     "cart-lake": change_tables.merge_cart_lake,
     "fact-routing": routing.route_facts,
     "dimension-sync": routing.sync_dimensions,
@@ -70,6 +76,8 @@ JOBS: dict[str, Callable] = {
     "order-lines": orders.keep_order_lines,
     "cancelled-lines": orders.keep_cancelled_lines,
     "paid-lines": orders.keep_paid_lines,
+    "cancelled-line-log": orders.publish_cancelled_lines,
+    "paid-line-log": orders.publish_paid_lines,
     "refund-requests": refunds.keep_refund_requests,
     "completed-refunds": refunds.keep_completed_refunds,
     "sku-orders": sku_windows.sum_sku_orders,
@@ -102,7 +110,12 @@ def _key_from_file(path: str) -> bytes:
     return bytes.fromhex(Path(path).read_text())
 
 
-# The option behind each parameter that a job may require. Its numeric defaults become options by their names.
+def _pair(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+# The option behind each parameter that a job may require. Its numbers and flags become options by their names.
 _OPTIONS = {
     "days": ("--days", _days, "DAY, FIRST..LAST, or ..LAST for a first load of all history"),
     "run_day": ("--day", date.fromisoformat, "the last day covered"),
@@ -133,14 +146,20 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         command.add_argument("--interval", help="keep running with this trigger, such as '10 seconds'")
         command.add_argument("--files-per-batch", type=int, help="the most input files in one micro-batch")
         command.add_argument("--serving-url", help="also load metrics into the database at this JDBC address")
+        pairs = {"type": _pair, "action": "append", "default": []}
+        command.add_argument("--topic", **pairs, metavar="TABLE=TOPIC", help="stream this input from a Kafka topic")
+        command.add_argument("--start", default="earliest", help="earliest, latest or JSON offsets, for a new job")
+        command.add_argument("--kafka", **pairs, metavar="OPTION=VALUE", help="an option of the Kafka connector")
+        command.add_argument("--send", action="store_true", help="also send upsert logs to their Kafka topics")
     for name, default in parameters.items():
         if name in _OPTIONS:
             flag, convert, meaning = _OPTIONS[name]
             command.add_argument(flag, dest=name, type=convert, required=True, help=meaning)
-        elif type(default) in (int, float):
-            command.add_argument(
-                f"--{name.replace('_', '-')}", type=type(default), default=default, help=f"default {default}"
-            )
+        elif default is False:
+            command.add_argument(f"--{name.replace('_', '-')}", action="store_true")
+        elif type(default) in (int, float) or name.endswith("_ms"):
+            kind = float if isinstance(default, float) else int
+            command.add_argument(f"--{name.replace('_', '-')}", type=kind, default=default, help=f"default {default}")
 
 
 def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
@@ -152,14 +171,26 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     return parser.parse_args(argv)
 
 
+def stream_run(spark: SparkSession, given: Mapping[str, Any]) -> StreamRun:
+    """The run, and with it the inputs, that the options describe."""
+    connector = dict(given.get("kafka", ()))
+    inputs = KafkaInputs(
+        spark,
+        given.get("inputs"),
+        given.get("files_per_batch"),
+        given.get("shop_copy"),
+        topics=dict(given.get("topic", ())),
+        options={"startingOffsets": given.get("start"), **connector},
+    )
+    serving = JdbcDatabase(spark, given["serving_url"]) if given.get("serving_url") else None
+    broker = connector if given.get("send") else None
+    return StreamRun(inputs, given["output"], given.get("live", False), given.get("interval"), serving, broker)
+
+
 def run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     given, job = vars(arguments), JOBS[arguments.job]
-    inputs = Inputs(spark, given.get("inputs"), given.get("files_per_batch"), given.get("shop_copy"))
-    warehouse = Warehouse(spark, arguments.output)
-    serving = JdbcDatabase(spark, arguments.serving_url) if given.get("serving_url") else None
-    run = StreamRun(inputs, arguments.output, given.get("live", False), given.get("interval"), serving)
-
-    available = {**given, "inputs": inputs, "warehouse": warehouse, "run": run}
+    run, warehouse = stream_run(spark, given), Warehouse(spark, arguments.output)
+    available = {**given, "inputs": run.inputs, "warehouse": warehouse, "run": run}
     job(**{name: available[name] for name in _defaults(job).keys() & available.keys()})
     run.wait()
     if given.get("database"):

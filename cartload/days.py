@@ -54,6 +54,10 @@ class Days:
         """The days to report on: all of a bounded range, but only the last of a first load, which has no start."""
         return Days(self.first or self.last, self.last)
 
+    def copies(self, rows: DataFrame) -> DataFrame:
+        """The same rows for each of the run days, in column `dt`."""
+        return rows.withColumn("dt", F.explode(F.sequence(F.lit(self.first or self.last), F.lit(self.last))))
+
     def calendar(self, spark: SparkSession) -> DataFrame:
         """One row per day, in column `dt`."""
         if self.first is None or self.last is None:

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartload.days import OPEN_END, Days
+from cartload.days import OPEN_END
 from cartload.functions.clock import day_of, day_of_millis
 from cartload.operators.latest import last_per_key
-from cartload.sources.feed import CHANGE_ORDER, ChangeFeed
+from cartload.sources.feed import CHANGE_ORDER
 from cartload.sources.storage import materialize
 from cartload.sources.warehouse import Warehouse
 
@@ -39,18 +37,18 @@ def link_history(versions: DataFrame) -> DataFrame:
     )
 
 
-def merge_history(
-    warehouse: Warehouse, name: str, feed: ChangeFeed, versions_of: Callable[[ChangeFeed], DataFrame], days: Days
-) -> None:
-    """Merge the dated versions captured on `days` into a stored history. Merging them again changes nothing.
+def merge_history(warehouse: Warehouse, name: str, versions: DataFrame) -> None:
+    """Merge dated versions of any days into a stored history. Merging them again changes nothing.
 
-    The first merge also takes everything captured earlier. The table is partitioned by end date, so a daily merge
-    reads only the open rows and those closed yesterday.
+    The table is partitioned by end date. A version can move only its id's rows that end on the day before it or later,
+    and it adds an end date to the id without ever taking one away.
     """
-    if warehouse.has(name):
-        still_movable = Days(first=days.with_history(2).first).covers("end_date")
-        stored = warehouse.read(name).where(still_movable).drop("end_date")
-        merged = materialize(link_history(versions_of(feed.captured_in(days)).unionByName(stored)))
-    else:
-        merged = link_history(versions_of(feed.captured_in(Days(last=days.last))))
-    warehouse.replace_partitions(name, merged, by="end_date")
+    if not warehouse.has(name):
+        warehouse.replace_partitions(name, link_history(versions), by="end_date")
+        return
+    versions = materialize(versions)
+    reach = F.date_sub(F.min("change_date"), 1).alias("reach")
+    recent = warehouse.read(name).where(F.col("end_date") >= F.lit(versions.agg(reach).first().reach))
+    stale = recent.join(versions.groupBy("id").agg(reach), "id").where("end_date >= reach").drop("reach")
+    relinked = materialize(link_history(versions.unionByName(stale.drop("end_date"))))
+    warehouse.swap(name, stale, relinked, ["id", "end_date"], by="end_date")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cartload.functions.privacy import FREIGHT_EMAIL, FREIGHT_PHONE, pseudonym
 from cartload.operators.history import dated_versions
@@ -56,9 +57,18 @@ def complexes(freight: Database, master: MasterData) -> DataFrame:
     return served.unionByName(unserved, allowMissingColumns=True)
 
 
-def couriers(freight: Database, master: MasterData) -> DataFrame:
+def hashed_cells(typed_together: DataFrame) -> DataFrame:
+    """Hash couriers' phones and trucks' plates in typed changes, so that those can be stored."""
+    cells = {"express_courier": "working_phone", "truck_info": "truck_no"}
+    return typed_together.withColumns(
+        {table: F.col(table).withField(cell, pseudonym(f"{table}.{cell}")) for table, cell in cells.items()}
+    )
+
+
+def couriers(freight: Database, master: MasterData, is_hashed: bool = False) -> DataFrame:
     """Couriers of a known depot and type, with their phone hashed."""
-    rows = _present(freight, "express_courier").withColumn("working_phone", pseudonym("working_phone"))
+    phone = F.col("working_phone") if is_hashed else pseudonym("working_phone")
+    rows = _present(freight, "express_courier").withColumn("working_phone", phone)
     return decode_codes(rows.join(_depot_names(master), "org_id"), master.freight_codes(), "express_type", how="inner")
 
 
@@ -77,12 +87,12 @@ def truck_drivers(freight: Database, master: MasterData) -> DataFrame:
     return _present(freight, "truck_driver").join(_depot_names(master), "org_id").join(teams, "team_id")
 
 
-def trucks(freight: Database, master: MasterData) -> DataFrame:
+def trucks(freight: Database, master: MasterData, is_hashed: bool = False) -> DataFrame:
     """Trucks whose team, depot, model, type and brand are all known, with their plate hashed."""
     rows = (
         _present(freight, "truck_info")
         .withColumnRenamed("id", "truck_id")
-        .withColumn("truck_no", pseudonym("truck_no"))
+        .withColumn("truck_no", F.col("truck_no") if is_hashed else pseudonym("truck_no"))
         .join(master.table("truck_team", "id AS team_id", "name AS team_name", "org_id"), "team_id")
         .join(_depot_names(master), "org_id")
         .join(master.table("truck_model").withColumnRenamed("id", "truck_model_id"), "truck_model_id")

@@ -76,20 +76,30 @@ def implied_milestones(freight: Database, master: MasterData) -> DataFrame:
     return _as_milestone_facts(rows, master)
 
 
-def observed_milestones(feed: ChangeFeed, master: MasterData, present: Database | None = None) -> DataFrame:
-    """One row per cargo item and first captured step of its order. Snapshots and skipped steps mark nothing.
+def first_steps(steps: DataFrame) -> DataFrame:
+    return first_per_key(steps, ["id", "milestone"], CHANGE_ORDER)
 
-    Cargo is taken from `present` where the present rows are already at hand.
-    """
+
+def order_steps(feed: ChangeFeed) -> DataFrame:
+    """The masked order changes that mark a `milestone`. Snapshots and skipped steps mark nothing."""
     steps = " ".join(f"WHEN '{origin}>{code}' THEN '{ROUTE[code]}'" for origin, code in pairwise(ROUTE) if ROUTE[code])
     milestone = f"""CASE WHEN op = 'c' THEN 'ordered'
                          WHEN status = '{CANCELLED}' AND before_row['status'] <> status THEN 'cancelled'
                          ELSE CASE before_row['status'] || '>' || status {steps} END END"""
     live_changes = _masked(feed.versions("order_info")).where("op IN ('c', 'u')")
     changes = live_changes.withColumn("milestone", computed_once(F.expr(milestone))).where("milestone IS NOT NULL")
-    firsts = first_per_key(changes, ["id", "milestone"], CHANGE_ORDER)
-    timed = firsts.withColumn("event_time", F.expr("if(milestone = 'ordered', create_time, update_time)"))
-    return _as_milestone_facts(_with_cargo(timed, present or feed), master)
+    timed = changes.withColumn("event_time", F.expr("if(milestone = 'ordered', create_time, update_time)"))
+    return timed.drop("before_row")
+
+
+def step_milestones(steps: DataFrame, freight: Database, master: MasterData) -> DataFrame:
+    """One row per cargo item and step of its order."""
+    return _as_milestone_facts(_with_cargo(steps, freight), master)
+
+
+def observed_milestones(feed: ChangeFeed, master: MasterData) -> DataFrame:
+    """One row per cargo item and first captured step of its order."""
+    return step_milestones(first_steps(order_steps(feed)), feed, master)
 
 
 def finished_trips(freight: Database, master: MasterData) -> DataFrame:

@@ -1,55 +1,80 @@
 """The scheduled jobs of the carrier warehouse.
 
-Run `load_first_facts` once, then `load_daily_facts` for each later day or range. Dimensions and summaries take
-`Days.only(day)`, a range, or `Days(last=day)` for a first load. A load replaces only the days it computes.
+Run `load_first_day` once and `load_landed_days` from then on, or their three layers one by one. A daily load takes from
+the feed only its own days and what has landed late. All else that it needs it has stored, and it rewrites only the days
+whose rows change, so any load can be repeated or resumed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from contextlib import AbstractContextManager
+from dataclasses import replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartload.days import Days
+from cartload.functions.amounts import money_total, total
 from cartload.operators.history import merge_history
 from cartload.operators.joins import stack
+from cartload.operators.latest import last_per_key
 from cartload.operators.rollup import REPORT_SPANS, trailing_totals
 from cartload.plans.freight import dimensions, facts, summaries
 from cartload.plans.freight.order_process import merge_order_process
 from cartload.session import run_together
-from cartload.sources.feed import Database
+from cartload.sources.arrivals import new_changes
+from cartload.sources.feed import ChangeFeed, Snapshot, last_changes
 from cartload.sources.inputs import Inputs
 from cartload.sources.storage import materialize
+from cartload.sources.stream_table import StreamTable, by_key
 from cartload.sources.warehouse import Warehouse
 
 _DIMENSION_SOURCES = ("express_courier_complex", "express_courier", "line_base_shift", "truck_driver", "truck_info")
-_FACT_SOURCES = ("order_cargo", "order_org_bound", "transport_task", "line_base_shift")
+# Later facts look up the rows of the first two. Of the others only the position of each row's last change is kept.
+_LOOKED_UP = ("order_cargo", "line_base_shift")
+_EVENT_SOURCES = ("order_org_bound", "transport_task")
+
+
+def _news(inputs: Inputs, warehouse: Warehouse, job: str, days: Days) -> AbstractContextManager[ChangeFeed]:
+    return new_changes(inputs, "freight_changes", warehouse, job, days)
 
 
 def load_user_history(inputs: Inputs, warehouse: Warehouse, days: Days) -> None:
-    merge_history(warehouse, "dim_user_history", inputs.freight(), dimensions.hashed_user_versions, days)
+    with _news(inputs, warehouse, "user_history", days) as news:
+        merge_history(warehouse, "dim_user_history", dimensions.hashed_user_versions(news))
 
 
 def load_address_history(inputs: Inputs, warehouse: Warehouse, days: Days) -> None:
-    merge_history(warehouse, "dim_address_history", inputs.freight(), dimensions.hashed_address_versions, days)
+    with _news(inputs, warehouse, "address_history", days) as news:
+        merge_history(warehouse, "dim_address_history", dimensions.hashed_address_versions(news))
+
+
+def load_order_process(inputs: Inputs, warehouse: Warehouse, days: Days) -> None:
+    with _news(inputs, warehouse, "order_process", days) as news:
+        merge_order_process(warehouse, news, inputs.master())
 
 
 def load_dimension_copies(inputs: Inputs, warehouse: Warehouse, days: Days) -> None:
-    """Write a copy of each dimension under the last of `days`."""
-    freight, master = inputs.freight().snapshot(*_DIMENSION_SOURCES), inputs.master()
+    """Write a copy of each dimension, as it is at present, under each of the run days."""
+    with _news(inputs, warehouse, "dimensions", Days(first=days.first)) as news:
+        changes = dimensions.hashed_cells(news.typed_together(*_DIMENSION_SOURCES))
+        stored = warehouse.state("dimension_source", changes.schema, last_changes)
+        stored.add(changes)
+    freight, master = Snapshot(stored.read()), inputs.master()
     copies = {
         "dim_region": dimensions.regions(master),
         "dim_depot": dimensions.depots(master),
         "dim_code": master.freight_codes(),
         "dim_complex": dimensions.complexes(freight, master),
-        "dim_courier": dimensions.couriers(freight, master),
+        "dim_courier": dimensions.couriers(freight, master, is_hashed=True),
         "dim_shift": dimensions.shifts(freight, master),
         "dim_truck_driver": dimensions.truck_drivers(freight, master),
-        "dim_truck": dimensions.trucks(freight, master),
+        "dim_truck": dimensions.trucks(freight, master, is_hashed=True),
     }
-    warehouse.replace_days({name: rows.withColumn("dt", F.lit(days.last)) for name, rows in copies.items()})
+    warehouse.replace_days({name: days.copies(rows) for name, rows in copies.items()})
 
 
 def load_dimensions(inputs: Inputs, warehouse: Warehouse, days: Days) -> None:
@@ -58,41 +83,106 @@ def load_dimensions(inputs: Inputs, warehouse: Warehouse, days: Days) -> None:
     run_together(inputs.spark, {step.__name__: partial(step, inputs, warehouse, days) for step in steps})
 
 
-def _write_each_kind(warehouse: Warehouse, rows: DataFrame, column: str, kinds: Iterable[str]) -> None:
-    """Compute `rows` once and write one table `fact_<kind>` per value of `column`."""
-    staged = materialize(rows, column)
-    warehouse.replace_days({f"fact_{kind}": staged.where(F.col(column) == kind) for kind in kinds})
-
-
 def read_facts(warehouse: Warehouse, kinds: Iterable[str], days: Days = Days()) -> DataFrame:
     """The stored facts of several milestones, or of several depot events, as one table."""
     reads = {kind: partial(warehouse.read, f"fact_{kind}", days) for kind in kinds}
     return stack(*run_together(warehouse.spark, reads).values())
 
 
-def _load_facts(inputs: Inputs, warehouse: Warehouse, freight: Database, milestones: DataFrame, days: Days) -> None:
-    master, in_days = inputs.master(), days.covers()
-    events, trips = facts.depot_events(freight).where(in_days), facts.finished_trips(freight, master).where(in_days)
+def _affected_rows(stored: StreamTable, arrived: DataFrame, new_steps: DataFrame) -> DataFrame:
+    """Remember the arrived changes. Return those that no stored one supersedes, and the stored rows they concern."""
+    earlier_loads = stored.batch_count()
+    stored.write(arrived, earlier_loads, is_merged=True)
+    if not earlier_loads:
+        return arrived
+    key = ["source_table", "id"]
+    orders = new_steps.select(F.col("id").alias("order_id")).distinct()
+    ever_stored = stored.unmerged()
+    their_cargo = ever_stored.select(*key, "order_cargo.order_id").join(orders, "order_id", "semi")
+    wanted = stack(arrived, their_cargo, ever_stored.where("source_table = 'line_base_shift'"))
+    present = stored.read(among=materialize(wanted.select(*key)))
+    is_looked_up = F.col("source_table").isin(*_LOOKED_UP)
+    events = arrived.where(~is_looked_up).join(present, "change_id", "semi")
+    return materialize(stack(events, present.where(is_looked_up)), "source_table")
+
+
+def _by_kind(rows: DataFrame, column: str, kinds: Iterable[str]) -> dict[str, DataFrame]:
+    """Compute `rows` once, as one table `fact_<kind>` per value of `column`."""
+    staged = materialize(rows, column)
+    return {f"fact_{kind}": staged.where(F.col(column) == kind) for kind in kinds}
+
+
+def _merge_facts(warehouse: Warehouse, tables: Mapping[str, DataFrame], keys: DataFrame, implied: bool | None) -> None:
+    """Replace the facts of `keys`, on whatever days they lie.
+
+    Milestones say whether they are `implied`. They replace only their own kind, and an implied one always stands.
+    """
+
+    def merge(name: str, rows: DataFrame) -> None:
+        if not warehouse.has(name):
+            warehouse.replace_partitions(name, rows)
+            return
+        stale = warehouse.lookup(name, keys)
+        if implied is not None:
+            rows = last_per_key(stack(rows, stale.where(F.col("is_implied") != implied)), keys.columns, ["is_implied"])
+        warehouse.swap(name, stale, rows, keys.columns)
+
+    run_together(warehouse.spark, {name: partial(merge, name, rows) for name, rows in tables.items()})
+
+
+def _load_events(inputs: Inputs, warehouse: Warehouse, days: Days, implied: bool) -> None:
+    master = inputs.master()
+    with _news(inputs, warehouse, "facts", days) as news:
+        stored = warehouse.state("fact_source", news.typed_together(*_LOOKED_UP).schema, last_changes, by_key("id"))
+        sources = (*_LOOKED_UP, *_EVENT_SOURCES, *(["order_info"] if implied else []))
+        arrived = Snapshot(materialize(last_changes(news.typed_together(*sources)), "source_table"))
+        new_steps = facts.order_steps(news)
+        freight = Snapshot(_affected_rows(stored, arrived.rows.where("source_table <> 'order_info'"), new_steps))
+
+        def ids(table: str, snapshot: Snapshot = freight) -> DataFrame:
+            return snapshot.rows.where(F.col("source_table") == table).select("id")
+
+        def observed_milestones() -> DataFrame:
+            steps = warehouse.state("order_step", new_steps.schema, facts.first_steps, by_key("id"))
+            steps.add(new_steps)
+            orders = freight.current("order_cargo").select(F.col("order_id").alias("id"))
+            return facts.step_milestones(steps.read(among=orders), freight, master)
+
+        def load_milestones() -> None:
+            rows = facts.implied_milestones(arrived, master) if implied else observed_milestones()
+            tables = _by_kind(rows.withColumn("is_implied", F.lit(implied)), "milestone", facts.MILESTONES)
+            cargo_ids = ids("order_cargo", arrived if implied else freight).toDF("cargo_id")
+            _merge_facts(warehouse, tables, cargo_ids, implied)
+
+        def load_depot_events() -> None:
+            tables = _by_kind(facts.depot_events(freight), "event_kind", facts.DEPOT_EVENTS)
+            _merge_facts(warehouse, tables, ids("order_org_bound"), None)
+
+        def load_trips() -> None:
+            _merge_facts(warehouse, {"fact_trip": facts.finished_trips(freight, master)}, ids("transport_task"), None)
+
+        run_together(inputs.spark, {step.__name__: step for step in (load_milestones, load_depot_events, load_trips)})
+
+
+def _load_facts(inputs: Inputs, warehouse: Warehouse, days: Days, implied: bool) -> None:
     steps = {
-        "milestones": partial(_write_each_kind, warehouse, milestones.where(in_days), "milestone", facts.MILESTONES),
-        "depot events": partial(_write_each_kind, warehouse, events, "event_kind", facts.DEPOT_EVENTS),
-        "trips": partial(warehouse.replace_partitions, "fact_trip", trips),
-        "order process": partial(merge_order_process, warehouse, inputs.freight(), master, days),
+        "events": partial(_load_events, inputs, replace(warehouse, run_day=days.last or days.first), days, implied),
+        "order process": partial(load_order_process, inputs, warehouse, days),
     }
     run_together(inputs.spark, steps)
 
 
-def load_first_facts(inputs: Inputs, warehouse: Warehouse) -> None:
-    """Write all facts for all days, inferring milestones from each order's present status."""
-    freight = inputs.freight().snapshot("order_info", *_FACT_SOURCES)
-    _load_facts(inputs, warehouse, freight, facts.implied_milestones(freight, inputs.master()), Days())
+def load_first_facts(inputs: Inputs, warehouse: Warehouse, run_day: date | None = None) -> None:
+    """Write the facts of all changes captured through `run_day`, inferring milestones from each order's status then."""
+    _load_facts(inputs, warehouse, Days(last=run_day), implied=True)
 
 
 def load_daily_facts(inputs: Inputs, warehouse: Warehouse, days: Days) -> None:
-    """Write all facts for `days`, taking milestones from captured transitions and cargo of any day."""
-    feed = inputs.freight()
-    freight = feed.snapshot(*_FACT_SOURCES)
-    _load_facts(inputs, warehouse, freight, facts.observed_milestones(feed, inputs.master(), freight), days)
+    """Merge the changes of `days`, and those that landed late, into the facts of the days they belong to.
+
+    Milestones are captured transitions, with cargo of any day. One that the first load implied is never replaced.
+    """
+    _load_facts(inputs, warehouse, days, implied=False)
 
 
 def load_network_totals(warehouse: Warehouse, days: Days) -> None:
@@ -104,16 +194,23 @@ def load_network_totals(warehouse: Warehouse, days: Days) -> None:
 
 
 def load_summaries(warehouse: Warehouse, days: Days) -> None:
-    """Write the one-day summaries from the stored facts, then the trailing and to-date ones from those."""
-    run_days, dimension = days.run_days(), partial(warehouse.snapshot, day=days.last)
-    recent = partial(warehouse.read, days=days.with_history(max(REPORT_SPANS)))
-    depots, trips = dimension("dim_depot"), recent("fact_trip")
+    """Write the one-day summaries from the stored facts, then the trailing and to-date ones from those.
+
+    Other days whose facts this day's load has revised are summed again, and so are the stored totals that span them.
+    """
+    revised, run_days = replace(warehouse, run_day=days.last).revised_days(), days.run_days()
+    if revised - {None} and (first_total := warehouse.first_day("sum_network_order_td")):
+        run_days = Days(min(run_days.first, max(first_total, min(revised - {None}))), days.last)
+    dimension = partial(warehouse.snapshot, day=days.last)
+    recent = partial(warehouse.read, days=run_days.with_history(max(REPORT_SPANS)))
+    depots, is_other_day = dimension("dim_depot"), ~days.covers().eqNullSafe(True)
     cargo_names = partial(
         summaries.with_cargo_names, depots=depots, regions=dimension("dim_region"), dictionary=dimension("dim_code")
     )
 
     def fact(*kinds: str) -> DataFrame:
-        return read_facts(warehouse, kinds, days)
+        of_other_days = (warehouse.partitions(f"fact_{kind}", revised).where(is_other_day) for kind in kinds)
+        return stack(read_facts(warehouse, kinds, days), *of_other_days)
 
     def trailing(table: str, keys: Iterable[str], measures: Iterable[str] = summaries.ORDER_MEASURES) -> DataFrame:
         return trailing_totals(recent(table), list(keys), list(measures), run_days)
@@ -125,9 +222,10 @@ def load_summaries(warehouse: Warehouse, days: Days) -> None:
             "sum_depot_order_1d": summaries.with_station_names(depot_orders, depots),
             "sum_network_order_1d": summaries.network_orders(fact(*summaries.NETWORK_MILESTONES)),
             "sum_depot_sort_1d": summaries.with_depot_names(summaries.depot_sorts(fact("sort")), depots),
-            "sum_truck_type_trip_1d": summaries.trips_by_truck_type(trips.where(days.covers()), dimension("dim_truck")),
-            "sum_shift_trip_nd": summaries.shift_performance(trips, depots, run_days),
-        }
+            "sum_truck_type_trip_1d": summaries.trips_by_truck_type(fact("trip"), dimension("dim_truck")),
+            "sum_shift_trip_nd": summaries.shift_performance(recent("fact_trip"), depots, run_days),
+        },
+        complete=revised,
     )
     trailing_depot_orders = trailing("sum_depot_order_1d", ["milestone", "org_id"])
     trailing_sorts = trailing("sum_depot_sort_1d", ["org_id"], ["sort_count"])
@@ -139,3 +237,37 @@ def load_summaries(warehouse: Warehouse, days: Days) -> None:
         }
     )
     load_network_totals(warehouse, run_days)
+
+
+def load_first_day(inputs: Inputs, warehouse: Warehouse, run_day: date) -> None:
+    """Start the warehouse: dimensions, facts and summaries of all that was captured through `run_day`."""
+    load_dimensions(inputs, warehouse, Days(last=run_day))
+    load_first_facts(inputs, warehouse, run_day)
+    load_summaries(warehouse, Days(last=run_day))
+
+
+def load_landed_days(inputs: Inputs, warehouse: Warehouse, days: Days) -> None:
+    """Bring all three layers up to date with the changes of `days` and those that landed late.
+
+    Without a last day, all that has landed is taken and reported on the first.
+    """
+    run_days = Days(days.first, days.last or days.first)
+    steps = {
+        "copies": partial(load_dimension_copies, inputs, warehouse, run_days),
+        "users": partial(load_user_history, inputs, warehouse, days),
+        "addresses": partial(load_address_history, inputs, warehouse, days),
+    }
+    run_together(inputs.spark, steps)
+    load_daily_facts(inputs, warehouse, days)
+    load_summaries(warehouse, run_days)
+
+
+def control_totals(warehouse: Warehouse) -> DataFrame:
+    """The stored milestones per day by origin, with their orders and amount, for checking a load against its source."""
+    orders = read_facts(warehouse, facts.MILESTONES).groupBy("milestone", "dt", "order_id").agg(
+        F.count_if("is_implied").alias("first_load_rows"),
+        F.count_if(~F.col("is_implied")).alias("daily_rows"),
+        F.max("amount").alias("order_amount"),
+    )
+    counts = (total("first_load_rows"), total("daily_rows"), F.count("*").alias("order_count"))
+    return orders.groupBy("milestone", "dt").agg(*counts, money_total("order_amount"))

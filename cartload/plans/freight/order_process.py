@@ -2,7 +2,7 @@
 
 Rows are partitioned by `end_date`, with open shipments under 9999-12-31. Orders without cargo, cargo without an
 order and removed cargo wait under a null end date. The table therefore holds all that a merge needs to remember,
-and a daily merge reads only that day's changes from the feed.
+and a daily merge reads only new changes from the feed.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartload.days import OPEN_END, Days
+from cartload.days import OPEN_END
 from cartload.functions.clock import day_of, day_of_millis
 from cartload.operators.joins import decode_codes, enrich, stack
 from cartload.operators.latest import first_per_key, last_per_key
@@ -60,28 +60,22 @@ def _assemble(order_states: DataFrame, cargo_states: DataFrame, master: MasterDa
     return decode_codes(rows, master.freight_codes(), "status", "payment_type", "cargo_type")
 
 
-def merge_order_process(warehouse: Warehouse, feed: ChangeFeed, master: MasterData, days: Days) -> None:
-    """Merge the changes captured on `days`, rewriting only the end dates they touch. A repeat changes nothing.
-
-    The first merge also takes everything captured earlier.
-    """
-    is_first = not warehouse.has(TABLE)
-    news = feed.captured_in(Days(last=days.last) if is_first else days)
+def merge_order_process(warehouse: Warehouse, news: ChangeFeed, master: MasterData) -> None:
+    """Merge changes of any days, rewriting only the end dates they alter. A repeat changes nothing."""
     orders, cargo = _order_states(news), _cargo_states(news)
-    if is_first:
+    if not warehouse.has(TABLE):
         warehouse.replace_partitions(TABLE, _assemble(orders, cargo, master), by="end_date")
         return
 
-    stored = warehouse.read(TABLE)
-    former_orders = stored.join(cargo.select("cargo_id").distinct(), "cargo_id", "semi")
+    former_orders = warehouse.read(TABLE).join(cargo.select("cargo_id").distinct(), "cargo_id", "semi")
     touched = materialize(stack(*(rows.select("order_id") for rows in (orders, cargo, former_orders))).distinct())
-    stale = stored.join(touched, "order_id", "semi")
+    stale = materialize(warehouse.lookup(TABLE, touched, by="end_date"))
     fresh = _assemble(
         stack(orders, stale.where("order_version IS NOT NULL").select(*orders.columns)),
         stack(cargo, stale.where("cargo_version IS NOT NULL").select(*cargo.columns)),
         master,
     )
-    warehouse.replace_keys(TABLE, touched, materialize(fresh), by="end_date")
+    warehouse.swap(TABLE, stale, materialize(fresh), ["order_id"], by="end_date")
 
 
 def shipments(warehouse: Warehouse) -> DataFrame:

@@ -48,7 +48,7 @@ def freight_first_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def freight_daily_fact_load(spark: SparkSession, data_dir: str, days: Days = Days()) -> DataFrame:
-    """Load the facts of some days, by default all; return the milestones that status transitions marked."""
+    """Load the facts through some days, by default all; return the milestones that status transitions marked."""
     warehouse = Warehouse.scratch(spark)
     loads.load_daily_facts(Inputs(spark, data_dir), warehouse, days)
     return pick(
@@ -72,6 +72,15 @@ def freight_summary_load(spark: SparkSession, data_dir: str, run_day: date = DEF
     )
 
 
+def freight_warehouse_run(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
+    """Start the warehouse two days before `run_day`, load the next day and then the rest; return control totals."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    loads.load_first_day(inputs, warehouse, run_day - timedelta(2))
+    for days in (Days.only(run_day - timedelta(1)), Days(first=run_day)):
+        loads.load_landed_days(inputs, warehouse, days)
+    return loads.control_totals(warehouse)
+
+
 def freight_user_history(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
     """Hashed type-2 history of users: a first load of the days before `run_day`, then a merge of the rest."""
     warehouse = Warehouse.scratch(spark)
@@ -98,7 +107,7 @@ def freight_order_process(spark: SparkSession, data_dir: str, run_day: date = DE
     """Open and closed shipments: a first load of the days before `run_day`, then a merge of the rest."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     for days in Days.split_at(run_day):
-        order_process.merge_order_process(warehouse, inputs.freight(), inputs.master(), days)
+        loads.load_order_process(inputs, warehouse, days)
     return pick(
         order_process.shipments(warehouse),
         "cargo_id, order_id, status, status_name, payment_type, payment_type_name, amount, start_date, end_date",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartload.days import DEFAULT_RUN_DAY, Days
 from cartload.functions.columns import pick
-from cartload.plans.merchandising import diagnosis, offers, product_360, ranking, scorecard
+from cartload.plans.merchandising import diagnosis, monitoring, offers, product_360, ranking, scorecard
 from cartload.sources.inputs import Inputs
 from cartload.sources.warehouse import Warehouse
 
@@ -108,6 +108,14 @@ def product_360_board(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def product_monitoring_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the monitoring job; return visits, favourites, carts, orders, payments and refunds per product and day."""
+    warehouse = Warehouse.scratch(spark)
+    monitoring.load_board(Inputs(spark, data_dir), warehouse)
+    board = warehouse.read("product_monitoring")
+    return board.select("dt", *board.drop("dt").columns)
+
+
 def sku_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every SKU on carts, favourites, sales, new buyers, good reviews and refunds."""
     warehouse = Warehouse.scratch(spark)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartload.days import Days
 from cartload.functions.amounts import extended_price
 from cartload.functions.clock import day_of
 from cartload.operators.joins import decode_codes, enrich
@@ -142,13 +141,15 @@ def favors(shop: Database) -> DataFrame:
     return rows.withColumn("dt", day_of("create_time"))
 
 
-def log_lines(log: DataFrame, *columns: str) -> DataFrame:
+def log_lines(log: DataFrame, *columns: str, with_landed_day: bool = False) -> DataFrame:
     """Launches and page views with the named columns, by default all of user, session, context and page."""
     fields = {
         name: _LOG_NAMES.get(name, name) for name in columns or ("user_id", "session_id", "is_new", *CONTEXT, *PAGE)
     }
     lines = applog.valid_lines(log, *fields.values())
-    return lines.selectExpr("log_id", "ts", "dt", "is_view", *(f"{field} AS {name}" for name, field in fields.items()))
+    named = [F.col(field).alias(name) for name, field in fields.items()]
+    landing = [day_of("received_at").alias("landed_day")] if with_landed_day else []
+    return lines.select("log_id", "ts", "dt", "is_view", *named, *landing)
 
 
 def page_views(lines: DataFrame) -> DataFrame:
@@ -163,10 +164,12 @@ def logins(views: DataFrame) -> DataFrame:
     return views.where(applog.is_login("user_id")).drop("is_new", *PAGE)
 
 
-def registrations(shop: Database, lines: DataFrame, days: Days = Days()) -> DataFrame:
-    """The sign-ups of `days`, each with the context of the user's first log line of any day, if there is one."""
-    users = shop.current("user_info").select(
-        F.col("id").alias("user_id"), "create_time", day_of("create_time").alias("dt")
-    )
+def sign_ups(shop: Database) -> DataFrame:
+    users = shop.current("user_info")
+    return users.select(F.col("id").alias("user_id"), "create_time", day_of("create_time").alias("dt"))
+
+
+def registrations(users: DataFrame, lines: DataFrame) -> DataFrame:
+    """Sign-ups, each with the context of the user's first log line of any day, if there is one."""
     first_lines = first_per_key(lines.where("user_id IS NOT NULL"), ["user_id"], applog.LINE_ORDER)
-    return users.where(days.covers()).join(first_lines.select("user_id", *CONTEXT), "user_id", "left")
+    return users.join(first_lines.select("user_id", *CONTEXT), "user_id", "left")

@@ -2,7 +2,7 @@
 
 Each takes the days to load: `Days.only(day)` for a daily run, a range for a backfill, or `Days(last=day)` for a
 first load of all history. A layer reads the stored layer below it and replaces only the days it computes, so any
-load can be repeated or resumed.
+load can be repeated or resumed. Log lines and user changes are taken as they land, so none is too late.
 """
 
 from __future__ import annotations
@@ -18,11 +18,12 @@ from cartload.functions.amounts import money_total
 from cartload.operators.history import merge_history
 from cartload.operators.joins import stack
 from cartload.operators.rollup import REPORT_SPANS, to_date, zero_filled
-from cartload.plans.retail import dimensions, facts, reports, summaries
+from cartload.plans.retail import dimensions, facts, landed_log, reports, summaries
+from cartload.plans.retail.source_rows import stored_tables, trade_rows
 from cartload.session import run_together
-from cartload.sources import applog
+from cartload.sources.arrivals import new_changes, new_rows
+from cartload.sources.feed import Snapshot
 from cartload.sources.inputs import Inputs
-from cartload.sources.storage import materialize
 from cartload.sources.warehouse import Warehouse
 
 _DIMENSION_SOURCES = (
@@ -33,30 +34,20 @@ _DIMENSION_SOURCES = (
     "activity_info",
     "activity_rule",
 )
-_TRADE_SOURCES = (
-    "order_info",
-    "order_detail",
-    "order_detail_activity",
-    "order_detail_coupon",
-    "order_status_log",
-    "payment_info",
-    "cart_info",
-    "coupon_use",
-    "favor_info",
-)
 
 
 def load_user_history(inputs: Inputs, warehouse: Warehouse, days: Days) -> None:
-    """Merge the user changes captured on `days` into `dim_user_history`."""
-    merge_history(warehouse, "dim_user_history", inputs.shop(), dimensions.masked_user_versions, days)
+    """Merge the user changes of `days`, and those that landed late, into `dim_user_history`."""
+    with new_changes(inputs, "shop_changes", warehouse, "user_history", days) as news:
+        merge_history(warehouse, "dim_user_history", dimensions.masked_user_versions(news))
 
 
 def load_dimensions(inputs: Inputs, warehouse: Warehouse, days: Days) -> None:
-    """Write a copy of each dimension under the last of `days`, extend the calendar and merge the user history."""
+    """Write a copy of each dimension under each of the run days, extend the calendar and merge the user history."""
     spark, master = inputs.spark, inputs.master()
 
     def load_copies() -> None:
-        shop = inputs.shop_tables(*_DIMENSION_SOURCES)
+        shop = Snapshot(stored_tables(inputs, warehouse, "dimension_source", *_DIMENSION_SOURCES).read())
         copies = {
             "dim_sku": dimensions.skus(inputs.read("sku_info"), shop, master),
             "dim_coupon": dimensions.coupons(shop, master),
@@ -65,7 +56,7 @@ def load_dimensions(inputs: Inputs, warehouse: Warehouse, days: Days) -> None:
             "dim_promotion_slot": master.table("promotion_pos"),
             "dim_referrer": master.table("promotion_refer"),
         }
-        warehouse.replace_days({name: rows.withColumn("dt", F.lit(days.last)) for name, rows in copies.items()})
+        warehouse.replace_days({name: days.copies(rows) for name, rows in copies.items()})
 
     def load_calendar() -> None:
         years = Days(date(days.run_days().first.year, 1, 1), date(days.last.year, 12, 31))
@@ -76,8 +67,8 @@ def load_dimensions(inputs: Inputs, warehouse: Warehouse, days: Days) -> None:
 
 
 def load_trade_facts(inputs: Inputs, warehouse: Warehouse, days: Days, snapshot_day: date | None = None) -> None:
-    """Write the database's facts of `days`, and the waiting carts under `snapshot_day` (default: the last day)."""
-    shop = inputs.shop_tables(*_TRADE_SOURCES)
+    """Write the trade facts of `days`, the undated ones, and the waiting carts under `snapshot_day` or each day."""
+    shop = trade_rows(inputs, warehouse, days)
     events = {
         "fact_order_line": facts.order_lines(shop),
         "fact_payment_line": facts.payment_lines(shop, inputs.master()),
@@ -86,31 +77,33 @@ def load_trade_facts(inputs: Inputs, warehouse: Warehouse, days: Days, snapshot_
         "fact_coupon_use": facts.coupon_uses(shop),
         "fact_favor": facts.favors(shop),
     }
-    tables = {name: rows.where(days.covers()) for name, rows in events.items()}
-    tables["fact_waiting_cart"] = facts.waiting_carts(shop).withColumn("dt", F.lit(snapshot_day or days.last))
-    warehouse.replace_days(tables)
+    tables = {name: rows.where(days.covers() | F.isnull("dt")) for name, rows in events.items()}
+    tables["fact_waiting_cart"] = (Days.only(snapshot_day) if snapshot_day else days).copies(facts.waiting_carts(shop))
+    warehouse.replace_days(tables, complete=[None])
 
 
-def load_traffic_facts(inputs: Inputs, warehouse: Warehouse, days: Days) -> None:
-    """Write the page views, launches and logins of `days` from one parse of their log lines."""
-    lines = materialize(facts.log_lines(applog.possibly_on(inputs.log(), days)).where(days.covers()))
-    views = facts.page_views(lines)
-    warehouse.replace_days(
-        {"fact_page_view": views, "fact_launch": facts.launches(lines), "fact_login": facts.logins(views)}
-    )
+def load_traffic_facts(inputs: Inputs, warehouse: Warehouse) -> None:
+    """Merge the lines of new log files into the page views, launches and logins of their own days."""
+    with new_rows(inputs, "app_log", warehouse, "traffic_facts") as log:
+        landed_log.merge_lines(warehouse, log)
 
 
 def load_facts(inputs: Inputs, warehouse: Warehouse, days: Days, snapshot_day: date | None = None) -> None:
-    """Write all facts of `days`. Registrations come last because they look up the stored log lines."""
+    """Write all facts of `days`. Registrations come last because they look up the stored first lines."""
     sides = {
         "trade facts": partial(load_trade_facts, inputs, warehouse, days, snapshot_day),
-        "traffic facts": partial(load_traffic_facts, inputs, warehouse, days),
+        "traffic facts": partial(load_traffic_facts, inputs, warehouse),
     }
     run_together(inputs.spark, sides)
-    lines = stack(warehouse.read("fact_page_view"), warehouse.read("fact_launch"))
-    registrations = facts.registrations(inputs.shop(), lines, days)
-    # A first load reaches back over years of sign-up days with few users each.
-    warehouse.replace_partitions("fact_registration", registrations, range_key=None if days.first else "user_id")
+    stored, is_due = stored_tables(inputs, warehouse, "user_source", "user_info"), days.covers() | F.isnull("dt")
+    candidates = facts.sign_ups(Snapshot(stored.unmerged())).where(is_due).select(F.col("user_id").alias("id"))
+    users = facts.sign_ups(Snapshot(stored.read(among=candidates))).where(is_due)
+    registrations = facts.registrations(users, landed_log.first_lines(warehouse).read(among=users.select("user_id")))
+    if days.first:
+        warehouse.rewrite("fact_registration", registrations, complete=[None])
+    else:
+        # A first load reaches back over years of sign-up days with few users each.
+        warehouse.replace_partitions("fact_registration", registrations, range_key="user_id")
 
 
 def _logins_to_date(warehouse: Warehouse, days: Days) -> DataFrame:
@@ -147,37 +140,37 @@ def load_summaries(warehouse: Warehouse, days: Days) -> None:
 def load_reports(warehouse: Warehouse, days: Days) -> None:
     """Write the thirteen reports. If some fail the others are still written, and the failures are raised by name."""
     days = days.run_days()
-    read, recent = partial(warehouse.read, days=days), partial(
-        warehouse.read, days=days.with_history(max(REPORT_SPANS))
-    )
-    standings = read("sum_user_login_td").selectExpr("*", "dt AS valid_from", "dt AS valid_to").drop("dt")
-    user_orders, sku_orders = recent("sum_user_order_1d"), recent("sum_user_sku_order_1d")
-    stages = read("sum_visitor_page_view_1d"), read("sum_user_cart_add_1d"), user_orders, read("sum_user_payment_1d")
-    carts = warehouse.read("fact_waiting_cart", Days.only(days.last))
-    most_carted = reports.most_carted(carts, warehouse.snapshot("dim_sku", days.last))
+    read = partial(warehouse.read, days=days)
+    recent = partial(warehouse.read, days=days.with_history(max(REPORT_SPANS)))
+    stages = ("sum_visitor_page_view_1d", "sum_user_cart_add_1d", "sum_user_order_1d", "sum_user_payment_1d")
+    sku_orders, skus = partial(recent, "sum_user_sku_order_1d"), partial(warehouse.snapshot, "dim_sku", days.last)
+
+    def standings() -> DataFrame:
+        return read("sum_user_login_td").selectExpr("*", "dt AS valid_from", "dt AS valid_to").drop("dt")
+
     warehouse.replace_days(
         {
-            "report_channel_traffic": reports.channel_traffic(recent("sum_session_view_1d"), days),
-            "report_page_path": reports.page_paths(read("fact_page_view")),
-            "report_user_movement": reports.user_movement(standings, days),
-            "report_user_activity": reports.user_activity(standings, days),
-            "report_funnel": reports.funnel(*stages, days),
-            "report_order_streak": reports.order_streaks(user_orders, days),
-            "report_repeat_rate": reports.repeat_rate(read("sum_user_sku_order_nd")),
-            "report_orders_by_brand": reports.orders_by(sku_orders, reports.BRAND, days),
-            "report_orders_by_category": reports.orders_by(sku_orders, reports.CATEGORY, days),
-            "report_most_carted": most_carted.withColumn("dt", F.lit(days.last)),
-            "report_most_favored": reports.most_favored(read("sum_sku_favor_1d")),
-            "report_order_to_pay": reports.order_to_pay(read("fact_trade_flow").where("dt = payment_date")),
-            "report_coupon_usage": reports.coupon_usage(read("sum_user_coupon_use_1d")),
+            "report_channel_traffic": lambda: reports.channel_traffic(recent("sum_session_view_1d"), days),
+            "report_page_path": lambda: reports.page_paths(read("fact_page_view")),
+            "report_user_movement": lambda: reports.user_movement(standings(), days),
+            "report_user_activity": lambda: reports.user_activity(standings(), days),
+            "report_funnel": lambda: reports.funnel(*map(read, stages), days),
+            "report_order_streak": lambda: reports.order_streaks(recent("sum_user_order_1d"), days),
+            "report_repeat_rate": lambda: reports.repeat_rate(read("sum_user_sku_order_nd")),
+            "report_orders_by_brand": lambda: reports.orders_by(sku_orders(), reports.BRAND, days),
+            "report_orders_by_category": lambda: reports.orders_by(sku_orders(), reports.CATEGORY, days),
+            "report_most_carted": lambda: reports.most_carted(read("fact_waiting_cart"), skus()),
+            "report_most_favored": lambda: reports.most_favored(read("sum_sku_favor_1d")),
+            "report_order_to_pay": lambda: reports.order_to_pay(read("fact_trade_flow").where("dt = payment_date")),
+            "report_coupon_usage": lambda: reports.coupon_usage(read("sum_user_coupon_use_1d")),
         }
     )
 
 
 def load_summary_sources(inputs: Inputs, warehouse: Warehouse, days: Days) -> None:
     """Write the dimensions and the facts that summaries read, side by side; none of them reads another."""
-    steps = (load_dimensions, load_trade_facts, load_traffic_facts)
-    run_together(inputs.spark, {step.__name__: partial(step, inputs, warehouse, days) for step in steps})
+    steps = {step.__name__: partial(step, inputs, warehouse, days) for step in (load_dimensions, load_trade_facts)}
+    run_together(inputs.spark, steps | {"load_traffic_facts": partial(load_traffic_facts, inputs, warehouse)})
 
 
 def backfill(inputs: Inputs, warehouse: Warehouse, days: Days) -> None:

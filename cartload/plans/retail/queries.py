@@ -14,7 +14,7 @@ from cartload.days import DEFAULT_PERIOD, DEFAULT_RUN_DAY, Days
 from cartload.functions.amounts import totals
 from cartload.functions.columns import pick
 from cartload.operators.joins import stack
-from cartload.plans.retail import dimensions, facts, loads, reports, summaries
+from cartload.plans.retail import dimensions, facts, landed_log, loads, reports, summaries
 from cartload.sources.inputs import Inputs
 from cartload.sources.warehouse import Warehouse
 
@@ -86,6 +86,17 @@ def retail_warehouse_backfill(spark: SparkSession, data_dir: str, days: Days = D
     return loads.control_totals(warehouse, days)
 
 
+def landed_log_load(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
+    """Load the log landed before `run_day`, then the rest; return each day's totals after each landing."""
+    warehouse = Warehouse.scratch(spark)
+    for days in Days.split_at(run_day):
+        landed_log.load_landed_log(Inputs(spark, data_dir), warehouse, days)
+    return pick(
+        warehouse.read("traffic_by_landing"),
+        "dt AS landed_day, view_day AS dt, new_views, page_views, visitors, sessions, during_time",
+    )
+
+
 def retail_user_history(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
     """Masked type-2 history of users: a first load of the days before `run_day`, then a merge of the rest."""
     warehouse = Warehouse.scratch(spark)
@@ -134,7 +145,8 @@ def retail_trade_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 def retail_user_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sign-up with the channel, province, version and device of their first log line."""
     inputs = Inputs(spark, data_dir)
-    registrations = facts.registrations(inputs.shop(), facts.log_lines(inputs.log(), "user_id", *facts.CONTEXT))
+    lines = facts.log_lines(inputs.log(), "user_id", *facts.CONTEXT)
+    registrations = facts.registrations(facts.sign_ups(inputs.shop()), lines)
     return registrations.selectExpr("user_id", "dt AS date_id", "create_time", *facts.CONTEXT)
 
 

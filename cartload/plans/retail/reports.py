@@ -156,10 +156,11 @@ def orders_by(user_sku_orders: DataFrame, group: Sequence[str], days: Days) -> D
 
 
 def most_carted(waiting_carts: DataFrame, skus: DataFrame) -> DataFrame:
-    """The SKUs with the most units waiting in carts in each category, ties kept."""
-    waiting = waiting_carts.where("sku_id IS NOT NULL").groupBy("sku_id").agg(total("sku_num", "cart_num"))
-    labelled = with_sku_labels(waiting, skus).select(*CATEGORY, "sku_id", "sku_name", "cart_num")
-    return top_with_ties(labelled, ["category3_id"], "cart_num", TOP_PLACES)
+    """The SKUs with the most units waiting in carts in each category, ties kept; per day if the carts are dated."""
+    day = [name for name in waiting_carts.columns if name == "dt"]
+    waiting = waiting_carts.where("sku_id IS NOT NULL").groupBy(*day, "sku_id").agg(total("sku_num", "cart_num"))
+    labelled = with_sku_labels(waiting, skus).select(*day, *CATEGORY, "sku_id", "sku_name", "cart_num")
+    return top_with_ties(labelled, [*day, "category3_id"], "cart_num", TOP_PLACES)
 
 
 def most_favored(sku_favors: DataFrame) -> DataFrame:

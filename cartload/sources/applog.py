@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartload.days import Days
-from cartload.functions.clock import DAY_MS, day_of_millis, start_millis
+from cartload.functions.clock import day_of_millis
 from cartload.sources.json_text import parse_objects
 
 # Lines are ordered by event time and log position, never by arrival.
@@ -32,10 +31,6 @@ _LISTS = {
 
 _IS_VALID = "coalesce(line.common.mid <> '' AND line.ts >= 1000000000000 AND line.ts <= 9999999999999, false)"
 
-# The first five digits of a time stand for about 28 hours. Searching for more than a few costs as much as parsing.
-_PREFIX_MS = 10**8
-_MAX_PREFIXES = 8
-
 
 def _line_type(wanted: set[str]) -> str:
     sections = {
@@ -50,19 +45,6 @@ def mentioning(log: DataFrame, word: str) -> DataFrame:
     return log.where(F.col("log_line").contains(word) | F.col("log_line").contains(r"\u"))
 
 
-def possibly_on(log: DataFrame, days: Days) -> DataFrame:
-    """Skip, without parsing them, most lines of other days. A line's day cannot be told from when it was received.
-
-    The times of a few days begin with few different digits, and JSON has only one way to write a whole number.
-    """
-    if days.first is None or days.last is None:
-        return log
-    prefixes = range(start_millis(days.first) // _PREFIX_MS, (start_millis(days.last) + DAY_MS) // _PREFIX_MS + 1)
-    if len(prefixes) > _MAX_PREFIXES:
-        return log
-    return log.where(" OR ".join(f"contains(log_line, '{prefix}')" for prefix in prefixes))
-
-
 def parse_log(log: DataFrame) -> DataFrame:
     """Add the whole nested `line`, and `is_valid`: it is a JSON object with a device and a time in milliseconds."""
     fields = [_line_type(set(_SECTION_OF)), f"err:{_ERROR}", *(f"{name}:{kind}" for name, kind in _LISTS.items())]
@@ -83,10 +65,14 @@ def valid_lines(log: DataFrame, *fields: str) -> DataFrame:
     """
     parsed = parse_objects(log, "log_line", _line_type({"mid", "entry", *fields}), into="line")
     flat = [f"line.{_SECTION_OF[field]}.{field}" for field in dict.fromkeys(("mid", *fields))]
-    lines = parsed.where(_IS_VALID).selectExpr("log_id", "log_line", "line.ts", "line.start IS NULL AS is_view", *flat)
+    lines = parsed.where(_IS_VALID).selectExpr(*log.columns, "line.ts", "line.start IS NULL AS is_view", *flat)
     return lines.withColumn("dt", day_of_millis("ts"))
 
 
+def invalid_lines(log: DataFrame) -> DataFrame:
+    return parse_objects(log, "log_line", _line_type({"mid"}), into="line").where(f"NOT {_IS_VALID}").drop("line")
+
+
 def page_views(log: DataFrame, *fields: str) -> DataFrame:
     """Valid lines other than launches."""
     return valid_lines(log, *fields).where("is_view").drop("is_view")

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartload.session import PLANNING_DEFAULTS, apply_defaults
 from cartload.sources import storage
 from cartload.sources.feed import ChangeFeed, Snapshot
 from cartload.sources.master import BROADCAST_LIMIT_BYTES, MasterData
 from cartload.sources.schemas import INPUT_SCHEMAS
-
-# Spark gives a scan task at least this much of a file.
-_SMALLEST_SPLIT_BYTES = 4 << 20
+from cartload.sources.stream_table import StreamTable
 
 
 @dataclass(frozen=True)
@@ -30,15 +28,19 @@ class Inputs:
     # Where a stream keeps a typed copy of the shop's tables, which spares daily jobs the feed's whole history.
     shop_copy: str | None = None
 
-    def __post_init__(self) -> None:
-        apply_defaults(self.spark, PLANNING_DEFAULTS)
-
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
 
+    def read_files(self, name: str, files: Sequence[str]) -> DataFrame:
+        """Some of a table's files."""
+        if not files:
+            return self.spark.createDataFrame([], INPUT_SCHEMAS[name]).limit(0)
+        base = self.path(name) if storage.is_folder(self.spark, self.path(name)) else self.folder
+        return self.spark.read.schema(INPUT_SCHEMAS[name]).option("basePath", base).parquet(*files)
+
     def stream(self, name: str) -> DataFrame:
         # A stream needs the columns in stored order, with those of partition folders last.
         reader = self.spark.readStream.schema(self.read(name).schema)
@@ -60,9 +62,12 @@ class Inputs:
         """The present rows of several shop tables, from the stored copy if there is one."""
         if self.shop_copy is None:
             return self.shop().snapshot(*tables)
+        return Snapshot(self.copied_shop().read())
+
+    def copied_shop(self) -> StreamTable:
         if not storage.exists(self.spark, self.shop_copy):
             raise LookupError(f"there is no copy of the shop's tables at {self.shop_copy}")
-        return Snapshot(self.shop().stored_copy(self.shop_copy).read())
+        return self.shop().stored_copy(self.shop_copy)
 
     def shop_stream(self) -> ChangeFeed:
         return ChangeFeed.of_shop(self.stream("shop_changes"))
@@ -71,13 +76,7 @@ class Inputs:
         return ChangeFeed.of_freight(self.read("freight_changes"))
 
     def log(self) -> DataFrame:
-        return self._spread_log(self.read("app_log"))
+        return self.read("app_log")
 
     def log_stream(self) -> DataFrame:
-        return self._spread_log(self.stream("app_log"))
-
-    def _spread_log(self, log: DataFrame) -> DataFrame:
-        """Parsing costs far more than reading, so a log with fewer splits than cores is dealt out first."""
-        cores = self.spark.sparkContext.defaultParallelism
-        has_few_splits = storage.is_small(self.spark, self.path("app_log"), cores // 2 * _SMALLEST_SPLIT_BYTES)
-        return log.repartition(cores, "log_id") if has_few_splits else log
+        return self.stream("app_log")

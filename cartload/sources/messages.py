@@ -79,8 +79,7 @@ class KafkaInputs(Inputs):
     def stream(self, name: str) -> DataFrame:
         if name not in self.topics:
             return super().stream(name)
-        options = {"startingOffsets": "earliest", **self.options, "subscribe": self.topics[name]}
-        return _DECODERS[name](self.spark.readStream.format("kafka").options(**options).load())
+        return _DECODERS[name](self.spark.readStream.format("kafka").options(**self.reader_options(name)).load())
 
-    def log_stream(self) -> DataFrame:
-        return self.stream("app_log")
+    def reader_options(self, name: str) -> dict[str, str]:
+        return {"startingOffsets": "earliest", **self.options, "subscribe": self.topics[name]}

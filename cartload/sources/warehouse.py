@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartload.days import Days, is_one_of
 from cartload.session import run_together
 from cartload.sources import storage
+from cartload.sources.stream_table import Merge, StreamTable
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Dates of partitions, where None is the partition of undated rows.
+DaySet = Collection[date | None]
+
 
 def distinct_days(rows: DataFrame, by: str) -> set[date | None]:
     """The distinct values of a date column; the calendar bounds how many are collected."""
@@ -26,11 +31,15 @@ def distinct_days(rows: DataFrame, by: str) -> set[date | None]:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Each table is a folder with its schema stored beside the data, so an empty table is still readable."""
+    """Each table is a folder with its schema stored beside the data, so an empty table is still readable.
+
+    With a `run_day`, merges note the days they are about to revise, so that later steps of that run can follow up.
+    """
 
     spark: SparkSession
     root: str
     file_format: str = "parquet"
+    run_day: date | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -52,21 +61,30 @@ class Warehouse:
 
     def read(self, name: str, days: Days = Days()) -> DataFrame:
         """A whole table, or only its `dt` partitions within `days`. Files of earlier days are not even listed."""
-        if not self.has(name):
-            raise LookupError(f"table {name} has not been loaded into {self.root}")
-        schema = StructType.fromJson(json.loads(storage.read_text(self.spark, self._schema_path(name))))
         recent = takewhile(lambda day: day >= days.first, self._newest_days_first(name)) if days.first else ()
-        folders = [f"{self.path(name)}/dt={day}" for day in recent if day <= (days.last or day)]
-        reader = self.spark.read.schema(schema).format(self.file_format).option("basePath", self.path(name))
-        return reader.load(folders or self.path(name)).where(days.covers())
+        folders = [self._folder(name, "dt", day) for day in recent if day <= (days.last or day)]
+        return self._load(name, folders if days.first else [self.path(name)]).where(days.covers())
+
+    def partitions(self, name: str, days: DaySet, by: str = "dt") -> DataFrame:
+        """Some partitions of a table. No others are listed."""
+        return self._load(name, [self._folder(name, by, day) for day in self._stored(name, by, days)])
+
+    def state(
+        self, name: str, schema: StructType, merge: Merge, shard: Column | None = None, partition_by: Sequence[str] = ()
+    ) -> StreamTable:
+        """A keyed table in which daily jobs remember what they have seen. Adding to it costs only the new rows."""
+        return StreamTable(self.spark, self.path(f"state/{name}"), schema, merge, partition_by, shard=shard)
+
+    def first_day(self, name: str) -> date | None:
+        return min(self._newest_days_first(name), default=None)
 
     def last_day_before(self, name: str, day: date | None) -> date | None:
         """The newest stored `dt` partition before `day`, found from folder names alone."""
         return day and next((stored for stored in self._newest_days_first(name) if stored < day), None)
 
     def snapshot(self, name: str, day: date) -> DataFrame:
-        """The newest daily copy of a dimension on or before `day`, or the newest of all if there is none that old."""
-        newest = self.last_day_before(name, day + timedelta(1)) or self.last_day_before(name, date.max) or day
+        """The newest daily copy of a dimension on or before `day`."""
+        newest = self.last_day_before(name, day + timedelta(1)) or day
         return self.read(name, Days.only(newest)).drop("dt")
 
     def replace(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
@@ -91,30 +109,74 @@ class Warehouse:
         self._overwrite(dealt, "dynamic").partitionBy(by).save(self.path(name))
         self.declare(name, rows.schema)
 
-    def replace_days(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace the `dt` partitions of independent tables side by side. One that fails does not stop the others."""
-        run_together(self.spark, {name: partial(self.replace_partitions, name, rows) for name, rows in tables.items()})
+    def rewrite(self, name: str, rows: DataFrame, complete: DaySet, by: str = "dt") -> None:
+        """Replace the partitions that occur in `rows`, and empty those of the `complete` ones that do not."""
+        at_risk = self._stored(name, by, complete)
+        rows = storage.materialize(rows) if at_risk else rows
+        self.replace_partitions(name, rows, by)
+        for emptied in at_risk and at_risk - distinct_days(rows, by):
+            self._overwrite(rows.drop(by).limit(0), "static").save(self._folder(name, by, emptied))
 
-    def replace_keys(self, name: str, keys: DataFrame, rows: DataFrame, by: str) -> None:
-        """Replace the stored rows that match `keys` with `rows`, which may lie in other date partitions.
+    def replace_days(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]], complete: DaySet = ()) -> None:
+        """`rewrite` independent tables side by side. One that fails, even while it is built, stops no other."""
 
-        Only partitions that lose or gain a row are rewritten. `keys` and `rows` are read more than once.
-        """
-        stored = self.read(name)
-        touched = distinct_days(stored.join(keys, keys.columns, "semi").select(by).union(rows.select(by)), by)
-        kept = stored.where(is_one_of(by, touched)).join(keys, keys.columns, "anti")
-        merged = storage.materialize(kept.unionByName(rows))
-        self.replace_partitions(name, merged, by)
-        # A dynamic overwrite skips a partition that has lost its last row.
-        for emptied in touched - distinct_days(merged, by):
-            folder = f"{self.path(name)}/{by}={emptied or _NULL_PARTITION}"
-            self._overwrite(merged.drop(by).limit(0), "static").save(folder)
+        def write(name: str, rows: DataFrame | Callable[[], DataFrame]) -> None:
+            self.rewrite(name, rows() if callable(rows) else rows, complete)
+
+        run_together(self.spark, {name: partial(write, name, rows) for name, rows in tables.items()})
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        rows.write.format(self.file_format).mode("append").save(self.path(name))
+        self.declare(name, rows.schema)
+
+    def lookup(self, name: str, keys: DataFrame, by: str = "dt") -> DataFrame:
+        """The stored rows with some keys. A scan of the key columns finds their partitions; only those are read."""
+        days = distinct_days(self.read(name).join(keys, keys.columns, "semi"), by)
+        return self.partitions(name, days, by).join(keys, keys.columns, "semi")
+
+    def swap(self, name: str, stale: DataFrame, rows: DataFrame, key: Sequence[str], by: str = "dt") -> None:
+        """Replace `stale`, all stored rows of some keys, with `rows`. Only partitions that differ are written."""
+        signed = stale.selectExpr("*", "-1 AS _sign").unionByName(rows.selectExpr("*", "1 AS _sign"))
+        balances = signed.groupBy(*rows.columns).agg(F.sum("_sign").alias("_sign"))
+        changed = distinct_days(balances.where("_sign <> 0"), by)
+        if not changed:
+            return
+        for day in changed if self.run_day and by == "dt" else ():
+            storage.make_folder(self.spark, self._folder(f"state/revised_on_{self.run_day}", by, day))
+        kept = self.partitions(name, changed, by).join(stale.select(*key), list(key), "anti")
+        self.rewrite(name, kept.unionByName(rows.where(is_one_of(by, changed))), changed, by)
+
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], by: str = "dt") -> None:
+        """Merge rows by a `key` that never leaves its partition, creating the table if it is missing."""
+        if not self.has(name):
+            self.replace_partitions(name, rows, by)
+            return
+        stale = self.partitions(name, distinct_days(rows, by), by).join(rows.select(*key), list(key), "semi")
+        self.swap(name, stale, rows, key, by)
+
+    def revised_days(self) -> set[date | None]:
+        """The days in which merges of this run day have changed rows, including those of attempts that stopped."""
+        notes = storage.matches_descending(self.spark, f"{self.path(f'state/revised_on_{self.run_day}')}/dt=*")
+        days = (note.rpartition("=")[2] for note in notes)
+        return {None if day == _NULL_PARTITION else date.fromisoformat(day) for day in days}
 
     def publish(self, *names: str) -> None:
         """Make stored tables available to `spark.sql` under their names."""
         for name in names:
             self.read(name).createOrReplaceTempView(name)
 
+    def _load(self, name: str, folders: list[str]) -> DataFrame:
+        if not self.has(name):
+            raise LookupError(f"table {name} has not been loaded into {self.root}")
+        schema = StructType.fromJson(json.loads(storage.read_text(self.spark, self._schema_path(name))))
+        return self.spark.read.schema(schema).format(self.file_format).option("basePath", self.path(name)).load(folders)
+
+    def _folder(self, name: str, by: str, day: date | None) -> str:
+        return f"{self.path(name)}/{by}={day or _NULL_PARTITION}"
+
+    def _stored(self, name: str, by: str, days: DaySet) -> set[date | None]:
+        return {day for day in days if storage.exists(self.spark, self._folder(name, by, day))}
+
     def _newest_days_first(self, name: str) -> Iterator[date]:
         folders = storage.matches_descending(self.spark, f"{self.path(name)}/dt=????-??-??")
         return (date.fromisoformat(folder.rpartition("=")[2]) for folder in folders)

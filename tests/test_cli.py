@@ -37,7 +37,7 @@ def test_a_batch_job_and_a_stream_job_write_to_the_output_folder(world):
             world.spark, cli.parse_arguments([*job, "--inputs", world.folder, "--output", world.warehouse.root])
         )
     assert rows_of(world.warehouse.read("sku_scorecard"), "sku_id", "cart_users") == [("s", 1)]
-    served = world.spark.read.json(world.warehouse.path("serving/cart_user_window"))
+    served = world.spark.read.json(world.warehouse.path("serving/cart_user_window/changes"))
     assert rows_of(served, "edt", "cart_add_users") == [("2025-03-01 12:01:00", 1)]
 
 
@@ -53,3 +53,11 @@ def test_a_batch_job_can_read_the_streamed_copy_instead_of_the_feed(world):
     world.add("shop_changes", change("cart_info", 2, at("03-01"), user_id="not yet copied", sku_id="s"))
     run("sku-scorecard", "--shop-copy", world.warehouse.path("raw"))
     assert rows_of(world.warehouse.read("sku_scorecard"), "cart_users") == [(1,)]
+
+
+def test_topic_options_reach_the_connector(spark):
+    options = "--topic shop_changes=db --start latest --kafka kafka.bootstrap.servers=broker:1 --send --memory-ms 5"
+    arguments = cli.parse_arguments(["upsert-log", "--inputs", "i", "--output", "o", *options.split()])
+    run, servers = cli.stream_run(spark, vars(arguments)), {"kafka.bootstrap.servers": "broker:1"}
+    assert run.inputs.reader_options("shop_changes") == {"startingOffsets": "latest", "subscribe": "db", **servers}
+    assert (run.broker, arguments.memory_ms) == (servers, 5)

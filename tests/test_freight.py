@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
+from pathlib import Path
 
 from cartload.days import OPEN_END, Days
 from cartload.plans.freight import facts, loads, order_process, queries
 from cartload.sources.inputs import Inputs
 from cartload.sources.warehouse import Warehouse
-from tests.builders import at, freight_change, rows_of
+from tests.builders import at, freight_change, master, rows_of
 from tests.comparison import assert_same_rows
 
 
@@ -74,9 +76,7 @@ def test_shipments_move_from_open_to_closed_day_by_day(world):
         (1, [("2", *signed)]),
     ]
     for day, expected in expected_after_day:
-        order_process.merge_order_process(
-            world.warehouse, world.inputs.freight(), world.inputs.master(), Days.only(march(day))
-        )
+        loads.load_order_process(world.inputs, world.warehouse, Days.only(march(day)))
         assert rows_of(order_process.shipments(world.warehouse), "cargo_id", "status", "end_date") == expected
 
 
@@ -111,6 +111,10 @@ def test_daily_loads_store_what_the_direct_queries_give(spark, data_dir, tmp_pat
         loads.load_daily_facts(inputs, warehouse, days)
         loads.load_summaries(warehouse, days)
         assert earlier_files < set(tmp_path.glob("*/dt=*/*.parquet"))
+    # A load takes no change from after its days, so the direct queries get the feed as it stood then.
+    data_dir = str(tmp_path / "as_of_day")
+    inputs.freight().captured_in(Days(last=day)).rows.write.parquet(f"{data_dir}/freight_changes.parquet")
+    inputs.read("master_data").write.parquet(f"{data_dir}/master_data.parquet")
     direct = {
         "sum_depot_order_nd": queries.freight_pickups_and_deliveries(spark, data_dir, day),
         "sum_shift_trip_nd": queries.freight_shift_performance(spark, data_dir, day),
@@ -120,3 +124,52 @@ def test_daily_loads_store_what_the_direct_queries_give(spark, data_dir, tmp_pat
     }
     for table, rows in direct.items():
         assert_same_rows(warehouse.read(table, Days.only(day)), rows)
+
+
+def test_changes_that_land_late_reach_the_history_and_close_the_shipment(world):
+    def load(day: int) -> None:
+        for job in (loads.load_user_history, loads.load_order_process):
+            job(world.inputs, world.warehouse, Days.only(march(day)))
+
+    def user(number: int, day: str) -> dict:
+        return freight_change("user_info", number, at(day))
+
+    world.add("freight_changes", user(1, "03-01"), cargo(1, 1, "03-01"), step(1, "03-01", "60060", "60070"))
+    load(2)
+    world.add("freight_changes", user(1, "03-02"), user(2, "03-02"), step(1, "03-02", "60070", "60080"))
+    load(3)
+    assert rows_of(world.warehouse.read("dim_user_history"), "id", "start_date", "end_date") == [
+        ("1", march(1), march(1)), ("1", march(2), OPEN_END), ("2", march(2), OPEN_END)
+    ]
+    assert rows_of(order_process.shipments(world.warehouse), "end_date") == [(march(2),)]
+
+
+def test_daily_loads_keep_implied_late_and_undated_facts_without_opening_old_files(world):
+    def milestones() -> list[tuple]:
+        return rows_of(loads.read_facts(world.warehouse, ["paid", "dispatched"]), "cargo_id", "milestone", "dt")
+
+    world.add("master_data", master("base_organ", 1, org_name="hub"), master("base_organ", 2, org_parent_id=1))
+    items = (cargo(number, number, "03-01") for number in (1, 2, 3))
+    world.add("freight_changes", *items, step(1, "03-02", "60010", "60020"))
+    loads.load_first_day(world.inputs, world.warehouse, march(2))
+    # Deliberately corrupted, so that a load that opens these files again fails.
+    for file in Path(world.inputs.path("freight_changes")).iterdir():
+        before = file.stat()
+        file.write_bytes(bytes(before.st_size))
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    undated = freight_change("order_info", 3, at("03-03"), before={"status": "60010"}, status="60020")
+    late = (step(2, "03-02", *statuses) for statuses in (("60010", "60020"), ("60040", "60050")))
+    world.add("freight_changes", step(1, "03-03", "60010", "60020"), undated, *late)
+    loads.load_landed_days(world.inputs, world.warehouse, Days.only(march(3)))
+    second = [("2", "dispatched", march(2)), ("2", "paid", march(2))]
+    assert milestones() == [("1", "paid", march(2)), *second, ("3", "paid", None)]
+    totals = world.warehouse.read("sum_network_order_td").where("milestone = 'dispatched'")
+    assert rows_of(totals, "dt", "count_1d", "count_td") == [(march(2), 1, 1), (march(3), 0, 1)]
+    assert rows_of(world.warehouse.snapshot("dim_depot", march(3)), "org_id", "org_parent_name") == [
+        ("1", None), ("2", "hub")
+    ]
+
+    world.add("freight_changes", *(cargo(n, n, "03-03 13:00", is_deleted="1") for n in (1, 3)), cargo(4, 3, "03-01"))
+    loads.load_daily_facts(world.inputs, world.warehouse, Days.only(march(3)))
+    assert milestones() == [("1", "paid", march(2)), *second, ("4", "paid", None)]

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import UTC, date, datetime
 from pathlib import Path
 
+import pytest
+
 from cartload.days import OPEN_END, Days
-from cartload.plans.retail import dimensions, loads, queries
+from cartload.plans.retail import dimensions, landed_log, loads, queries, reports
 from cartload.sources.inputs import Inputs
 from cartload.sources.warehouse import Warehouse
-from tests.builders import at, change, master, rows_of, view
+from tests.builders import at, change, master, raw_line, rows_of, view
 from tests.comparison import assert_same_rows
 
 
@@ -52,6 +54,9 @@ def test_a_daily_run_after_a_backfill_stores_what_the_direct_queries_give(spark,
         assert_same_rows(
             warehouse.read(table, Days.only(day)), rows.where(Days.only(day).covers()) if "dt" in rows.columns else rows
         )
+    orders, measures = queries.orders_by_brand_and_category(spark, data_dir, day), ("order_count", "order_user_count")
+    stored = (rows_of(warehouse.read(f"report_orders_by_{kind}"), *measures) for kind in ("brand", "category"))
+    assert sorted(row for rows in stored for row in rows) == rows_of(orders, *measures)
 
 
 def test_every_layer_loads_from_empty_inputs(world):
@@ -160,3 +165,49 @@ def test_estimated_visitors_are_close_to_the_true_ones(world):
         seen = [n for day in devices if 0 <= run_day.day - day < span for n in devices[day]]
         assert views == len(seen)
         assert abs(estimate - len(set(seen))) <= 0.03 * len(set(seen))
+
+
+def test_a_backfill_writes_every_day_and_one_failed_report_stops_no_other(world, monkeypatch):
+    world.add("master_data", master("promotion_pos", 1, pos_location="top"))
+    world.add("master_data", master("promotion_refer", 1, refer_name="ad"))
+    world.add("sku_info", {"sku_id": "s"})
+    world.add("shop_changes", change("cart_info", 1, at("03-01"), sku_id="s", sku_num=2, is_ordered="0"))
+    monkeypatch.setattr(reports, "page_paths", lambda _: 1 / 0)
+    with pytest.raises(ExceptionGroup, match="failed: report_page_path"):
+        loads.backfill(world.inputs, world.warehouse, Days(march(1), march(3)))
+
+    assert sum(name.startswith("report_") for name in world.warehouse.tables()) == 12
+    for table, column, value in [
+        ("dim_promotion_slot", "pos_location", "top"),
+        ("dim_referrer", "refer_name", "ad"),
+        ("fact_waiting_cart", "sku_id", "s"),
+        ("report_most_carted", "cart_num", 2),
+    ]:
+        assert rows_of(world.warehouse.read(table), "dt", column) == [(march(day), value) for day in (1, 2, 3)]
+
+
+def test_a_daily_run_keeps_an_undated_line_until_it_gets_a_date(world):
+    for day, created in ((2, None), (3, at("03-03"))):
+        world.add("shop_changes", change("order_detail", 1, at(f"03-0{day}"), create_time=created))
+        loads.load_trade_facts(world.inputs, world.warehouse, Days.only(march(day)))
+        assert rows_of(world.warehouse.read("fact_order_line"), "id", "dt") == [("1", created and march(day))]
+
+
+def test_a_landed_day_corrects_the_day_of_a_late_line_and_no_other(world):
+    def land(day: int, *lines: dict) -> None:
+        world.add("app_log", *(line | {"received_at": datetime(2025, 3, day, tzinfo=UTC)} for line in lines))
+        landed_log.load_landed_log(world.inputs, world.warehouse, Days.only(march(day)))
+
+    # The last line is deliberately corrupted.
+    land(2, view(at("03-01")), view(at("03-02"), uid="u"), raw_line("{"))
+    untouched = set(Path(world.warehouse.root).glob("*/dt=2025-03-02/*.parquet"))
+    land(5, view(at("03-01"), mid="m2", uid="u"))
+    land(5)
+
+    assert untouched == set(Path(world.warehouse.root).glob("*/dt=2025-03-02/*.parquet"))
+    assert rows_of(world.warehouse.read("traffic_by_landing"), "day(dt)", "day(view_day)", "new_views", "visitors") == [
+        (2, 1, 1, 1), (2, 2, 1, 1), (5, 1, 1, 2)
+    ]
+    assert world.warehouse.read("sum_visitor_page_view_1d", Days.only(march(1))).count() == 2
+    assert rows_of(landed_log.login_spans(world.warehouse).read()) == [("u", march(1), march(2))]
+    assert rows_of(world.warehouse.read("invalid_log_line"), "log_line") == [("{",)]

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 import re
+import shutil
 from contextlib import contextmanager
 from datetime import date
+from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame
@@ -15,12 +18,16 @@ from cartload.days import Days
 from cartload.operators.joins import enrich
 from cartload.operators.ordering import in_sequence
 from cartload.plans.freight import queries as freight
+from cartload.plans.merchandising import offers
 from cartload.plans.merchandising import queries as merchandising
 from cartload.plans.retail import dimensions
 from cartload.plans.retail import queries as retail
 from cartload.plans.vehicles import queries as vehicles
+from cartload.sources import storage
 from cartload.sources.inputs import Inputs
+from cartload.streaming.lookback import Lookback
 from cartload.streaming.trade.queries import cart_add_stream
+from tests.builders import at, change, rows_of
 from tests.comparison import assert_same_rows
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
@@ -131,3 +138,31 @@ def test_lookups_are_broadcast_only_while_they_are_small(spark, small_data_dir,
         monkeypatch.setattr("cartload.sources.inputs.BROADCAST_LIMIT_BYTES", limit)
         catalogue = dimensions.catalogue(inputs.read("sku_info"), inputs.master())
         assert ("BroadcastExchange" in plan_of(catalogue)) == is_broadcast
+
+
+def test_a_small_batch_costs_no_more_after_three_hundred_others_than_after_ten(world):
+    def rows(*times: int) -> DataFrame:
+        return world.spark.createDataFrame([(ts,) for ts in times], "ts_ms bigint").coalesce(1)
+
+    def cost(batches: int) -> tuple[int, int]:
+        past, root = Lookback(world.run(), str(batches), rows()), Path(world.run().path(f"state/{batches}"))
+        past.add(rows(at("03-20"), at("03-20 15:00")), 0)
+        past.add(rows(at("03-01")), 1)
+        # Copies of one unrelated batch stand in for the others.
+        for batch_id in range(2, batches - 1):
+            shutil.copytree(root / f"changes/batch={1:09}", root / f"changes/batch={batch_id:09}")
+        past.add(rows(at("03-01")), batches - 1)
+        with mock.patch.object(storage, "matches_descending", wraps=storage.matches_descending) as listings:
+            _, earlier = past.add(rows(at("03-20") + 1, at("03-20 18:00")), batches, reach_ms=10)
+        assert rows_of(earlier) == [(at("03-20"),)]
+        return listings.call_count, len(earlier.inputFiles())
+
+    assert cost(300) == cost(10) == (0, 1)
+
+
+def test_one_large_offer_is_expanded_by_many_tasks(world):
+    entries = (change(table, n, 1, activity_id=1) for table in ("activity_sku", "coupon_use") for n in range(100))
+    world.add("shop_changes", change("activity_info", 1, 1, activity_type="3104"), *entries)
+    detail = offers.offer_detail(offers.OfferTables.of(world.inputs), date(2025, 3, 1), rows_per_task=500)
+    tasks = [count for _, count in detail.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 10_000 and max(tasks) <= 2500

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import shutil
 from datetime import date
 from decimal import Decimal
 from functools import partial
@@ -17,9 +18,10 @@ from cartload.days import Days
 from cartload.operators.latest import last_per_key
 from cartload.sources import applog, catalog, messages, storage, stream_table
 from cartload.sources.csv_files import read_csv, write_csv
+from cartload.sources.inputs import Inputs
 from cartload.sources.retries import with_retries
 from cartload.sources.warehouse import Warehouse
-from tests.builders import at, change, freight_change, raw_line, rows_of, view
+from tests.builders import at, change, freight_change, raw_line, rows_of
 
 FIRST, SECOND = date(2025, 3, 1), date(2025, 3, 2)
 
@@ -67,6 +69,7 @@ def test_only_strict_json_objects_with_device_and_milliseconds_are_valid_lines(w
         *(None, "", "null", good[:-1], f"{good} x", good + good, f"{good},{good}", f"[{good}]", good.replace('"', "'")),
         *(good.replace("1740800000000", ts) for ts in ("1740800000", '"1740800000000"', "1740800000000.5", "NaN")),
         good.replace('"m"', '""'),
+        *(good + tail for tail in ('],"x":[1', '],"closed":true} junk', ',{}]} junk', f'],"items":[{good}')),
     ]
     wrongly_typed_field = good.replace("{", '{"page":{"during_time":"long","page_id":"home"},', 1)
     world.add("app_log", *map(raw_line, [*invalid, f" {good} ", wrongly_typed_field]))
@@ -114,7 +117,9 @@ def test_stream_table_ignores_replayed_and_unfinished_batches_and_compacts(spark
     ).parquet(f"{tmp_path}/changes/batch={3:09}")
 
     assert rows_of(table.read()) == [(None, 5), ("a", 2), ("b", 1)]
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {f"batch={batch:09}" for batch in (1, 2)}
+    assert {str(Path(file).parent).partition(f"{tmp_path}/")[2] for file in table.read().inputFiles()} == {
+        f"compacted/batches=2/batch={1:09}/shard=0", f"changes/batch={2:09}"
+    }
     assert rows_of(table.read(before=1)) == [(None, 1), ("a", 2)]
     assert rows_of(table.read(among=frame([(None, 0)]).select("key"))) == [(None, 5)]
     assert rows_of(table.write(frame([("retried", 1)]), 3)) == [("retried", 1)]
@@ -224,8 +229,27 @@ def test_registered_tables_follow_later_loads(world):
     assert world.spark.catalog.getTable("shop.daily").description == "It's by day"
 
 
-def test_skipping_other_days_lines_loses_none_of_the_day(world):
-    edges = [at("03-02 00:00"), at("03-02 23:59:59.999")]
-    world.add("app_log", *map(view, [*edges, edges[0] - 1, at("03-09")]))
-    kept = applog.valid_lines(applog.possibly_on(world.inputs.log(), Days.only(SECOND)))
-    assert rows_of(kept.where("dt >= '2025-03-02'"), "ts") == [(ts,) for ts in edges]
+def test_a_lost_batch_fails_readers_and_followers(spark, tmp_path):
+    table = stream_table.StreamTable(spark, str(tmp_path), spark.range(1).schema)
+    for batch_id in range(2):
+        table.write(spark.range(1), batch_id)
+    shutil.rmtree(tmp_path / f"changes/batch={0:09}")
+    for use in (table.read, table.stream):
+        with pytest.raises(FileNotFoundError, match="batch 0"):
+            use()
+
+
+def test_a_batch_that_stopped_before_it_was_moved_into_place_is_finished_by_its_replay(spark, tmp_path, monkeypatch):
+    table = stream_table.StreamTable(spark, str(tmp_path), spark.range(1).schema)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(storage, "move", lambda *_: 1 / 0)
+        table.write(spark.range(2), 0)
+    assert table.read().isEmpty()
+    assert rows_of(table.write(spark.range(5, 9), 0)) == rows_of(table.read()) == [(0,), (1,)]
+
+
+def test_inputs_leave_the_sessions_settings_alone(spark):
+    session = spark.newSession()
+    before = session.conf.getAll
+    Inputs(session, "anywhere")
+    assert session.conf.getAll == before
