@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from cartload.llm import arrays
 from cartload.llm.components import connected_components, local_roots, with_roots
-from cartload.llm.staging import restored, stage
-from cartload.llm.tiles import sides, tiled
+from cartload.llm.staging import grand_total, group_count, restored, stage
+from cartload.llm.tiles import tiled, tiles_of
 
 MIN_COSINE = 0.95
 MISS_RATE = 0.001
@@ -30,6 +30,7 @@ VECTORS_PER_BLOCK = 512
 
 _CELL_WIDTH = 4
 _STRANGERS_PER_BUCKET = 128
+_BUNDLE_COMPONENTS = 500_000
 _ROUNDING_MARGIN = 1e-9
 
 
@@ -62,27 +63,28 @@ class HashTables:
         return arrays.mix(salted).reshape(len(units), self.tables, -1).sum(axis=2).view(np.int64)
 
 
-def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return arrays.whole(column).flatten().to_numpy().reshape(len(column), -1)
+def _padded(lists: pa.Array | pa.ChunkedArray, fillers: np.ndarray) -> np.ndarray:
+    """Lists as the rows of a matrix, each completed with its own filler."""
+    values, offsets = arrays.flat(lists)
+    lengths = np.diff(offsets)
+    matrix = np.repeat(fillers[:, None], lengths.max(initial=0), axis=1)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values.to_numpy()
+    return matrix
 
 
 def _units(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    vectors = _matrix(column).astype(np.float64)
+    vectors = _padded(column, np.zeros(len(column)))
     vectors /= np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _by_dimension(column: pa.Array) -> list[np.ndarray]:
-    dimensions = column.value_lengths().to_numpy()
-    return [np.flatnonzero(dimensions == dimension) for dimension in np.unique(dimensions)]
-
-
 def _bucket_lists(hashing: HashTables) -> Column:
     @F.arrow_udf("array<long>")
     def buckets(vectors: pa.Array) -> pa.Array:
         found = np.zeros((len(vectors), hashing.tables), np.int64)
-        for rows in _by_dimension(vectors):
-            found[rows] = hashing.buckets(_units(vectors.take(rows)))
+        dimensions = vectors.value_lengths().to_numpy()
+        for is_chosen in (dimensions == dimension for dimension in np.unique(dimensions)):
+            found[is_chosen] = hashing.buckets(_units(vectors.filter(is_chosen)))
         return arrays.lists(found.ravel(), hashing.tables * np.arange(len(vectors) + 1))
 
     return buckets("vector")
@@ -93,10 +95,7 @@ def _families(nodes: DataFrame, min_cosine: float, block: int) -> DataFrame:
 
     @F.arrow_udf("double")
     def cosine(vectors: pa.Array, centres: pa.Array) -> pa.Array:
-        found = np.zeros(len(vectors))
-        for rows in _by_dimension(vectors):
-            found[rows] = (_units(vectors.take(rows)) * _units(centres.take(rows))).sum(axis=1)
-        return pa.array(found)
+        return pa.array((_units(vectors) * _units(centres)).sum(axis=1))
 
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     drawn = F.min_by("node", F.xxhash64("node"))
@@ -108,20 +107,21 @@ def _families(nodes: DataFrame, min_cosine: float, block: int) -> DataFrame:
     return stage(chosen.join(nodes, "node").join(centres, "family").where(is_close).select("node", "family", "copies"))
 
 
-def _check_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
-    """Per node, the links that are new in this table, and the least node that they reach."""
-    left, right, is_one_block = sides(tile)
-    units = _units(tile["vector"])
-    is_linked = units[left] @ units[right].T >= min_cosine
-    rows, columns = np.nonzero(np.triu(is_linked, 1) if is_one_block else is_linked)
-    left, right = left[rows], right[columns]
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    families = np.where(tile["family"].is_null(), -1 - nodes, tile["family"].fill_null(0))
-    for counted_by in (families, *_matrix(tile["buckets"]).T[:-1]):
+def _check_tiles(bundle: pa.Table, min_cosine: float) -> pa.Table:
+    """Per node, the links that neither its family nor an earlier table has counted, and a node that they reach."""
+    units, pairs = _units(bundle["vector"]), [np.zeros((2, 0), int)]
+    for left, right, is_one_block in tiles_of(bundle, "bucket"):
+        rows, columns = np.nonzero(units[left] @ units[right].T >= min_cosine)
+        pairs.append(np.array((left[rows], right[columns]))[:, (rows < columns) | (not is_one_block)])
+    left, right = np.concatenate(pairs, axis=1)
+    nodes, copies = bundle["node"].to_numpy(), bundle["copies"].to_numpy()
+    families = np.where(bundle["family"].is_null(), -1 - nodes, bundle["family"].fill_null(0))
+    earlier_buckets = _padded(bundle["buckets"], np.arange(len(bundle)))
+    for counted_by in (families, *earlier_buckets.T):
         is_new = counted_by[left] != counted_by[right]
         left, right = left[is_new], right[is_new]
-    links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
-    roots = nodes[local_roots(len(tile), left, right)]
+    links = np.bincount(left, copies[right], len(bundle)) + np.bincount(right, copies[left], len(bundle))
+    roots = nodes[local_roots(len(bundle), left, right)]
     return pa.table({"node": nodes, "root": roots, "links": links.astype(np.int64)}).filter(links > 0)
 
 
@@ -133,9 +133,10 @@ def _links(nodes: DataFrame, min_cosine: float, block: int) -> DataFrame:
 
     members = nodes.join(families.drop("copies"), "node", "left")
     members = members.select("*", F.posexplode("buckets").alias("table", "bucket"))
-    members = members.withColumn("buckets", F.slice("buckets", 1, F.col("table") + 1)).drop("table")
-    tiles = tiled(members, "bucket", F.lit(1), block)
-    checked = tiles.applyInArrow(lambda tile: _check_tile(tile, min_cosine), "node long, root long, links long")
+    members = members.withColumn("buckets", F.slice("buckets", 1, F.col("table"))).drop("table")
+    components = grand_total(nodes, F.size("vector") * F.size("buckets"))
+    tiles = tiled(members, "bucket", F.lit(1), block, group_count(nodes.sparkSession, components, _BUNDLE_COMPONENTS))
+    checked = tiles.applyInArrow(lambda bundle: _check_tiles(bundle, min_cosine), "node long, root long, links long")
     return stage(in_families.unionByName(checked))
 
 

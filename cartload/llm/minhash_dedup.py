@@ -27,7 +27,7 @@ from cartload.llm.components import connected_components, with_roots
 from cartload.llm.lookup import CELLS, Lookup
 from cartload.llm.staging import beside, by_chunk, dealt, grand_total, group_count, numbered, restored, stage
 from cartload.llm.texts import Columns, Texts, text_columns
-from cartload.llm.tiles import sides, tiled
+from cartload.llm.tiles import tiled, tiles_of
 
 SHINGLES_PER_BLOCK = 500_000
 
@@ -154,15 +154,15 @@ def _in_mixed_buckets(members: DataFrame, *measures: Column) -> DataFrame:
     return stage(members.join(stage(buckets.where("is_mixed").drop("is_mixed")), "bucket"))
 
 
-def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+def _link_tiles(bundle: pa.Table, similarity: Similarity) -> pa.Table:
     """Links between components that share a table. Nodes already found to be connected are not compared again."""
-    left, right, is_one_block = sides(tile)
-    shingles, offsets = arrays.flat(tile["shingles"])
+    shingles, offsets = arrays.flat(bundle["shingles"])
     numbers, distinct = pd.factorize(shingles.to_numpy())
-    halves = arrays.flat(tile["halves"])[0].to_numpy().reshape(len(tile), -1)
-    sizes, roots, links = np.diff(offsets), tile["family"].to_numpy().copy(), []
+    halves = arrays.flat(bundle["halves"])[0].to_numpy().reshape(len(bundle), -1)
+    sizes, roots, links = np.diff(offsets), bundle["family"].to_numpy().copy(), []
     is_own = np.zeros(len(distinct), bool)
-    for node in left:
+    turns = ((node, right, is_one_block) for left, right, is_one_block in tiles_of(bundle, "root") for node in left)
+    for node, right, is_one_block in turns:
         others = right[(roots[right] != roots[node]) & ((right > node) | (not is_one_block))]
         others = others[(halves[others] == halves[node]).sum(axis=1) >= 2]
         own = numbers[offsets[node] : offsets[node + 1]]
@@ -196,8 +196,9 @@ def _components(corpus: DataFrame, nodes: DataFrame, similarity: Similarity, blo
     remaining = members.select("node", F.col("root").alias("family")).distinct()
     neighbourhoods = with_roots(remaining, connected_components(members.select("node", "first")))
     candidates = stage(neighbourhoods.join(sets, "node").join(nodes.select("node", "halves"), "node"))
-    tiles = tiled(candidates, "root", F.col("size"), block)
-    links = tiles.applyInArrow(lambda tile: _link_tile(tile, similarity), "node long, root long")
+    bundles = group_count(corpus.sparkSession, grand_total(candidates, "size"), block)
+    tiles = tiled(candidates, "root", F.col("size"), block, bundles)
+    links = tiles.applyInArrow(lambda bundle: _link_tiles(bundle, similarity), "node long, root long")
     return connected_components(forest.unionByName(links))
 
 

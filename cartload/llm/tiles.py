@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from cartload.llm.staging import stage
+from cartload.llm import arrays
+from cartload.llm.staging import dealt, stage
 
 
-def tiled(rows: DataFrame, group: str, weight: Column, capacity: int) -> GroupedData:
-    """Group rows into tiles, such that two rows of a `group` that differ in `family` meet in exactly one.
+def tiled(rows: DataFrame, group: str, weight: Column, capacity: int, bundles: int) -> GroupedData:
+    """Put rows into tiles, such that two rows of a `group` that differ in `family` meet in exactly one.
 
     A group within `capacity` is one tile. A heavier one is dealt into blocks of about that weight by its rows' `node`,
     and a tile is one block or two. Rows of one family are known to be linked and need not meet. So a group's heaviest
     family gets blocks of its own that meet only the others, and a flood of copies costs in proportion to its size.
-    A null family is none.
+    A null family is none. The tiles of light groups are dealt into `bundles`, and any other is a bundle by itself.
     """
     families = rows.groupBy(group, "family").agg(F.sum(weight).alias("weight"))
     family_weight = F.when(F.col("family").isNotNull(), F.col("weight")).otherwise(0)
@@ -35,12 +38,18 @@ def tiled(rows: DataFrame, group: str, weight: Column, capacity: int) -> Grouped
     block = F.when(is_main, other_blocks + F.pmod(draw, main_blocks)).otherwise(F.pmod(draw, other_blocks))
     partners = F.when(is_main, other_blocks).otherwise(other_blocks + main_blocks)
     placed = rows.join(stage(layouts), group, "left").where(partners > 0)
-    paired = placed.select(*rows.columns, block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)))
+    is_light = F.isnull("main_blocks").alias("is_light")
+    paired = placed.select(*rows.columns, is_light, block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)))
     tiles = paired.withColumns({"low": F.least("block", "col"), "high": F.greatest("block", "col")})
-    return tiles.drop("col").groupBy(group, "low", "high")
-
-
-def sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, bool]:
-    """The rows of a tile's two blocks, and whether those are one and the same."""
-    blocks, low, high = tile["block"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
-    return np.flatnonzero(blocks == low), np.flatnonzero(blocks == high), low == high
+    bundle = F.when(F.col("is_light"), dealt(bundles, group)).otherwise(F.xxhash64(group, "low", "high"))
+    return tiles.withColumn("bundle", bundle).drop("col", "is_light").groupBy("bundle")
+
+
+def tiles_of(bundle: pa.Table, group: str) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    """For each tile of several rows, the rows of its two blocks and whether those are one and the same."""
+    groups, lows, highs, blocks = (bundle[name].to_numpy() for name in (group, "low", "high", "block"))
+    order = np.lexsort((highs, lows, groups))
+    for rows in np.split(order, arrays.run_starts(groups[order], lows[order], highs[order])[1:]):
+        if len(rows) > 1:
+            low, high = lows[rows[0]], highs[rows[0]]
+            yield rows[blocks[rows] == low], rows[blocks[rows] == high], low == high

@@ -5,16 +5,17 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cartload.llm.components import connected_components
 from cartload.llm.embedding_dedup import HashTables, find_similar_vectors
 from cartload.llm.minhash_dedup import Similarity, _sign, find_near_duplicates
-from cartload.llm.tiles import tiled
+from cartload.llm.tiles import tiled, tiles_of
 from tests.llm.corpus import batch, frame, groups_of, in_order, least_id, lowered, prose, with_odd_rows, words_of
 
 
@@ -34,16 +35,17 @@ def test_components_settle_over_many_groups(spark):
 
 
 def test_tiles_are_small_and_bring_different_families_together_once(spark):
-    rows = spark.range(700).selectExpr("id AS node", "id < 690 AS kind", "IF(id < 600, 7, NULL) AS family")
-    tiles = tiled(rows, "kind", F.lit(1), 30).agg(F.collect_list(F.struct("node", "block")).alias("rows")).collect()
+    rows = spark.range(700).selectExpr("id AS node", "int(id < 690) AS kind", "IF(id < 600, 7, NULL) AS family")
+    members = F.collect_list(F.struct("node", "kind", "low", "high", "block"))
+    bundles = tiled(rows, "kind", F.lit(1), capacity=30, bundles=2).agg(members).toArrow()[1].to_pylist()
     met = Counter(
-        (left.node, right.node)
-        for tile in tiles
-        for left, right in combinations(sorted(tile.rows), 2)
-        if tile.low == tile.high or left.block != right.block
+        tuple(sorted((bundle[a]["node"], bundle[b]["node"])))
+        for bundle in bundles
+        for left, right, is_one_block in tiles_of(pa.Table.from_pylist(bundle), "kind")
+        for a, b in (combinations(left, 2) if is_one_block else product(left, right))
     )
     assert met == Counter((a, b) for a, b in combinations(range(700), 2) if (a < 690) == (b < 690) and b >= 600)
-    assert max(len(tile.rows) for tile in tiles) < 100
+    assert max(map(len, bundles)) < 100
 
 
 @pytest.mark.parametrize("shingles_per_block", [500_000, 1500])
