@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -18,11 +19,13 @@ from pyspark.sql import functions as F
 from cartload.llm import arrays
 from cartload.llm.ppm import ORDERS, grams_of, log_probabilities
 from cartload.llm.staging import by_chunk, chunked, chunks_beside, numbered, restored, stage
-from cartload.llm.texts import Texts, arrow_schema, table
+from cartload.llm.texts import Columns, Texts, arrow_schema, table
 
 ORDER = 4
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 
+_TRAINING_BYTES = 16 << 20
+_SLICE_BYTES = 1 << 18
 _COUNTS = "gram long, word binary, count long"
 _SCORES = "row long, n_tokens long, n_known long, base_score double, score double"
 
@@ -41,7 +44,7 @@ def _tokens(texts: Texts) -> tuple[pa.Array, np.ndarray]:
     words = texts.words()
     packed = Texts.of(words.column())
     edges = np.insert(packed.offsets, words.offsets[1:], packed.offsets[words.offsets[1:]])
-    return Texts(packed.data, edges).column(), words.offsets + np.arange(len(texts) + 1)
+    return Texts(packed.data, edges).column().cast(pa.binary()), words.offsets + np.arange(len(texts) + 1)
 
 
 def _counted(parts: Iterator[pa.Array]) -> tuple[pa.Array, np.ndarray]:
@@ -66,7 +69,7 @@ def train_model(docs: DataFrame, order: int = ORDER) -> CorpusModel:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in Texts.of(batch["text"]).slices(CHUNK_BYTES):
+            for _, texts in Texts.of(batch["text"]).slices(_TRAINING_BYTES):
                 yield from _counts(texts, order, fields).to_batches()
 
     partial = docs.select("text").mapInArrow(count, _COUNTS)
@@ -91,6 +94,27 @@ def _values(texts: DataFrame, model: CorpusModel) -> DataFrame:
     return stage(of_grams.unionByName(of_words, allowMissingColumns=True))
 
 
+def _log_probabilities(texts: Texts, values: pa.Table, order: int) -> np.ndarray:
+    """The sum of each text's gram values."""
+    index, of_grams, totals = pd.Index(values["gram"].to_numpy()), values["value"].to_numpy(), []
+    for _, part in texts.slices(_SLICE_BYTES):
+        grams, offsets = grams_of(part.lowered(), order)
+        totals.append(arrays.sums(of_grams[index.get_indexer(grams.to_numpy())], offsets))
+    return np.concatenate(totals)
+
+
+def _baseline(texts: Texts, values: pa.Table, denominator: int) -> Columns:
+    parts = [_tokens(part.lowered()) for _, part in texts.slices(_SLICE_BYTES)]
+    places = pc.index_in(pa.chunked_array([tokens for tokens, _ in parts]), values["word"]).fill_null(-1).to_numpy()
+    lengths = np.concatenate([np.diff(offsets) for _, offsets in parts])
+    counts, offsets = np.append(values["value"].to_numpy(), 0), arrays.offsets_of(lengths)
+    return {
+        "n_tokens": lengths,
+        "n_known": arrays.sums((counts > 0)[places], offsets, np.int32),
+        "base_score": arrays.sums(np.log10((counts + 1) / denominator)[places], offsets),
+    }
+
+
 def score_texts(docs: DataFrame, model: CorpusModel, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Add `score`, the log10 probability of a text's lower-cased bytes and its end, and that as `bits_per_byte`.
 
@@ -103,22 +127,9 @@ def score_texts(docs: DataFrame, model: CorpusModel, chunk_bytes: int = CHUNK_BY
 
     def score_chunk(chunk: pa.Table, values: pa.Table) -> pa.Table:
         grams, words = (values.select([key, "value"]).drop_null() for key in ("gram", "word"))
-        known_words, word_counts = words["word"].cast(pa.large_binary()), np.append(words["value"].to_numpy(), 0)
-        scored = []
-        for rows, texts in Texts.of(chunk["text"]).slices(2 << 20):
-            texts = texts.lowered()
-            (used, gram_offsets), (tokens, offsets) = grams_of(texts, order), _tokens(texts)
-            of_bytes = grams["value"].take(pc.index_in(used, grams["gram"])).to_numpy()
-            counts = word_counts[pc.index_in(tokens, known_words).fill_null(-1).to_numpy()]
-            columns = {
-                "row": chunk["row"][rows],
-                "n_tokens": np.diff(offsets),
-                "n_known": arrays.sums(counts > 0, offsets, np.int64),
-                "base_score": arrays.sums(np.log10((counts + 1) / (train_tokens + vocabulary + 1)), offsets),
-                "score": arrays.sums(of_bytes, gram_offsets),
-            }
-            scored.append(table(columns, fields))
-        return pa.concat_tables(scored)
+        texts = Texts.of(chunk["text"])
+        scores = {"row": chunk["row"], "score": _log_probabilities(texts, grams, order)}
+        return table({**scores, **_baseline(texts, words, train_tokens + vocabulary + 1)}, fields)
 
     corpus = numbered(docs)
     texts = chunked(corpus.select("part", "row", "doc.text"), chunk_bytes)

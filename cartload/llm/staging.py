@@ -75,7 +75,9 @@ def numbered(docs: DataFrame) -> DataFrame:
     spark, size = docs.sparkSession, F.coalesce(F.octet_length("text"), F.lit(0))
     row = F.shiftleft(F.spark_partition_id().cast("long"), _TASK_BITS) + offset_in_task.asNondeterministic()(size)
     rows = with_part(docs.select(row.alias("row"), size.alias("size"), F.struct("*").alias("doc")))
-    buckets, name = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_BUCKETS), f"corpus_{uuid.uuid4().hex}"
+    # Parts are few and large, so with only as many buckets as tasks are wanted, some would get several.
+    buckets = min(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_BUCKETS)
+    name = f"corpus_{uuid.uuid4().hex}"
     with _step(rows) as (writer, path):
         writer.bucketBy(buckets, "part").saveAsTable(name, path=path)
     # The frame remembers the files and their buckets, so the catalog need not.
