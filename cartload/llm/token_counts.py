@@ -12,7 +12,8 @@ import re
 from array import array
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
+from operator import sub
 from pathlib import Path
 
 import numpy as np
@@ -29,8 +30,13 @@ _KIND_SAMPLES = "a1!"
 _SPACE = len(_KIND_SAMPLES)
 # What the split pattern keeps together with an apostrophe.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
-_REMEMBERED = 1 << 18
+_REMEMBERED = 1 << 17
 _LONGEST_REMEMBERED_BYTES = 32
+# Rare pieces mostly begin like others, so tables for this many first bytes are remembered too.
+_STEM_BYTES = 7
+
+# Of some bytes: the longest tail that begins a token, and the last token and the count of each prefix.
+_Table = tuple[bytes, list[int | None], list[int]]
 
 
 @dataclass(frozen=True)
@@ -61,8 +67,10 @@ class _PieceCounter:
         self.numbers |= {left + right: 256 + rank for rank, (left, right) in enumerate(pairs)}
         self.halves = [(self.numbers[left], self.numbers[right]) for left, right in pairs]
         self.merged = {halves: 256 + rank for rank, halves in enumerate(self.halves)}
-        self.longest_ending = {token[-2:]: len(token) for token in sorted(self.numbers, key=len)}
+        self.beginnings = {token[:length] for token in self.numbers for length in range(1, len(token) + 1)}
+        self.advance = lru_cache(_REMEMBERED)(self._advance)
         self.get_on = lru_cache(_REMEMBERED)(self._get_on)
+        self.of_stem = lru_cache(_REMEMBERED)(partial(self._extended, (b"", [None], [0])))
         self.remembered = lru_cache(_REMEMBERED)(self._steps)
 
     def _get_on(self, left: int, right: int) -> bool:
@@ -77,18 +85,27 @@ class _PieceCounter:
                 limit, right = right + 1, self.halves[right - 256][0]
         return False
 
-    def _steps(self, piece: bytes) -> bytes:
-        number_of, get_on, longest_ending = self.numbers.get, self.get_on, self.longest_ending.get
-        lasts, counts, steps = [None, piece[0]], [0, 1], array("h", [1])
-        for end in range(2, len(piece) + 1):
-            for start in range(max(0, end - longest_ending(piece[end - 2 : end], 1)), end):
-                token = number_of(piece[start:end])
-                if token is not None and (start == 0 or get_on(lasts[start], token)):
+    def _advance(self, tail: bytes, byte: int) -> tuple[bytes, tuple[tuple[int, int], ...]]:
+        """After one more byte, the longest tail that begins a token, and each (token, length) that ends here."""
+        tail += bytes([byte])
+        tails = [tail[start:] for start in range(len(tail)) if tail[start:] in self.beginnings]
+        return tails[0], tuple((self.numbers[token], len(token)) for token in tails if token in self.numbers)
+
+    def _extended(self, table: _Table, more: bytes) -> _Table:
+        advance, get_on = self.advance, self.get_on
+        tail, lasts, counts = table[0], table[1].copy(), table[2].copy()
+        for byte in more:
+            tail, endings = advance(tail, byte)
+            for token, length in endings:
+                if (before := lasts[-length]) is None or get_on(before, token):
                     break
-            steps.append(counts[start] + 1 - counts[-1])
             lasts.append(token)
-            counts.append(counts[start] + 1)
-        return steps.tobytes()
+            counts.append(counts[-length] + 1)
+        return tail, lasts, counts
+
+    def _steps(self, piece: bytes) -> bytes:
+        counts = self._extended(self.of_stem(piece[:_STEM_BYTES]), piece[_STEM_BYTES:])[2]
+        return array("h", map(sub, counts[1:], counts)).tobytes()
 
     def steps(self, pieces: Texts) -> np.ndarray:
         """By how much each byte changes the count of its piece so far."""
