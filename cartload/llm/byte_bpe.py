@@ -14,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -29,8 +30,9 @@ _BYTE_OF = {character: byte for byte, character in _CHARACTER_OF.items()}
 
 # The first bytes of all white space beyond ASCII.
 _SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-_SLICE_BYTES = 4 << 20
-_WORDS_PER_CALL = 2000
+_WORDS_PER_CALL = 500
+_REMEMBERED_BYTES = 3 << 20
+_IDS_PER_SLICE = 1 << 19
 
 
 def spelled(token: bytes) -> str:
@@ -65,6 +67,10 @@ class Vocabulary:
         tokens = {number: unspelled(token) for token, number in ids.items()}
         return cls(tokenizer.to_str(), tuple(map(tokens.get, range(max(tokens) + 1))))
 
+    def byte_table(self) -> pa.BinaryArray:
+        """The bytes of every id. Unused ids, and one more at the end, stand for U+FFFD."""
+        return pa.array([*self.tokens, None], pa.binary()).fill_null("\N{REPLACEMENT CHARACTER}".encode())
+
 
 def _word_edges(texts: Texts) -> np.ndarray:
     """Places where the split pattern always cuts: text ends, and spaces that something other than a space follows."""
@@ -82,45 +88,75 @@ def _character_spans(texts: Texts, token_edges: np.ndarray, offsets: np.ndarray)
     return arrays.lists(pa.StructArray.from_arrays([starts, ends], ["start", "end"]), offsets)
 
 
-def _encode(tokenizer: Tokenizer, token_lengths: np.ndarray, with_offsets: bool, texts: Texts) -> Columns:
-    """Only the distinct words of a slice go through the tokenizer; their ids are then laid out for every use."""
-    edges = _word_edges(texts)
-    words = Texts(texts.data, edges).column().dictionary_encode()
-    distinct, uses = words.dictionary.cast(pa.large_string()), words.indices.to_numpy()
-    found = [np.zeros(0, np.int32)]
-    for first in range(0, len(distinct), _WORDS_PER_CALL):
-        call = [distinct[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()]
-        (encoding,) = tokenizer.encode_batch_fast(call, is_pretokenized=True, add_special_tokens=False)
-        found.append(np.array(encoding.ids, np.int32))
-    word_ids = np.concatenate(found)
-    word_offsets = np.searchsorted(arrays.offsets_of(token_lengths[word_ids]), Texts.of(distinct).offsets)
-
-    counts = np.diff(word_offsets)[uses]
-    ids = word_ids[arrays.ranges(word_offsets[uses], counts)]
-    offsets = arrays.offsets_of(counts)[np.searchsorted(edges, texts.offsets)]
-    columns = {"token_ids": arrays.lists(ids, offsets)}
-    if with_offsets:
-        columns["token_offsets"] = _character_spans(texts, arrays.offsets_of(token_lengths[ids]), offsets)
-    return columns
-
-
-def encode(docs: DataFrame, vocabulary: Vocabulary, with_offsets: bool = False) -> DataFrame:
+class _Encoder:
+    """Sends only new words through the tokenizer, and lays their ids out for every use."""
+
+    def __init__(self, definition: str, byte_table: pa.BinaryArray) -> None:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer, self.token_lengths = Tokenizer.from_str(definition), Texts.of(byte_table).lengths
+        self.words, self.ids, self.offsets = pa.array([], pa.large_binary()), np.zeros(0, np.int32), np.zeros(1, int)
+
+    def _learn(self, words: pa.LargeBinaryArray) -> None:
+        found = [self.ids[:0]]
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            call = words[first : first + _WORDS_PER_CALL].cast(pa.large_string()).to_numpy(zero_copy_only=False)
+            encodings = self.tokenizer.encode_batch_fast([list(call)], is_pretokenized=True, add_special_tokens=False)
+            found.append(np.array(encodings[0].ids, np.int32))
+        ids = np.concatenate(found)
+        ends = np.searchsorted(arrays.offsets_of(self.token_lengths[ids]), Texts.of(words).offsets[1:])
+        self.offsets = np.append(self.offsets, len(self.ids) + ends)
+        self.words, self.ids = pa.concat_arrays([self.words, words]), np.append(self.ids, ids)
+
+    def _forget_newest(self) -> None:
+        """Common words are met early, so those that do not fit any more are mostly rare."""
+        kept = arrays.owner_at(Texts.of(self.words).offsets, _REMEMBERED_BYTES)
+        self.words, self.ids, self.offsets = self.words[:kept], self.ids[: self.offsets[kept]], self.offsets[: kept + 1]
+
+    def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """All ids, and the offsets of the texts among them."""
+        edges = _word_edges(texts)
+        words = Texts(texts.data, edges).column().dictionary_encode()
+        places = np.full(len(words.dictionary) + 1, -1)
+        places[pc.index_in(self.words, words.dictionary).fill_null(-1).to_numpy()] = np.arange(len(self.words))
+        new = np.flatnonzero(places[:-1] < 0)
+        places[new] = len(self.words) + np.arange(len(new))
+        self._learn(words.dictionary.take(new))
+
+        uses = places[words.indices.to_numpy()]
+        counts = self.offsets[uses + 1] - self.offsets[uses]
+        ids = self.ids[arrays.ranges(self.offsets[uses], counts)]
+        self._forget_newest()
+        return ids, arrays.offsets_of(counts)[np.searchsorted(edges, texts.offsets)]
+
+
+def _joined_bytes(byte_table: pa.BinaryArray, ids: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    unknown = len(byte_table) - 1
+    pieces = Texts.of(byte_table.take(np.where((ids >= 0) & (ids < unknown), ids, unknown)))
+    return Texts(pieces.data, pieces.offsets[offsets]).column().cast(pa.binary())
+
+
+def encode(docs: DataFrame, vocabulary: Vocabulary, with_offsets: bool = False, and_back: bool = False) -> DataFrame:
     """Add `token_ids`, without special tokens; a null or empty text has none. Nothing is shuffled.
 
     `with_offsets` adds `token_offsets`, the characters (`start`, `end`) that each token touches. Tokens that share a
-    character both include it. Bytes that are not UTF-8 are encoded as U+FFFD.
+    character both include it. `and_back` adds the `decoded_bytes` that `decode` would, without a second pass. Bytes
+    that are not UTF-8 are encoded as U+FFFD.
     """
-    token_lengths = np.array([len(token or b"") for token in vocabulary.tokens], np.int32)
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary.definition, token_lengths))
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary.definition, vocabulary.byte_table()))
 
-    def prepare():
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        definition, lengths = shared.value
-        return partial(_encode, Tokenizer.from_str(definition), lengths, with_offsets)
+    def encoded(encoder: _Encoder, texts: Texts) -> Columns:
+        ids, offsets = encoder(texts)
+        columns = {"token_ids": arrays.lists(ids, offsets)}
+        if with_offsets:
+            columns["token_offsets"] = _character_spans(texts, arrays.offsets_of(encoder.token_lengths[ids]), offsets)
+        if and_back:
+            columns["decoded_bytes"] = _joined_bytes(shared.value[1], ids, offsets)
+        return columns
 
-    schema = "token_ids array<int>" + (", token_offsets array<struct<start: int, end: int>>" if with_offsets else "")
-    return docs.withColumns(text_columns(prepare, schema, valid_text(), slice_bytes=_SLICE_BYTES))
+    extras = {"token_offsets array<struct<start: int, end: int>>": with_offsets, "decoded_bytes binary": and_back}
+    schema = ", ".join(["token_ids array<int>", *filter(extras.get, extras)])
+    return docs.withColumns(text_columns(lambda: partial(encoded, _Encoder(*shared.value)), schema, valid_text()))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -129,19 +165,15 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Bytes are joined before they are read as text, so a character that is split over tokens comes back whole. One that
     the list cuts off becomes U+FFFD in the text, and a null or unknown id becomes U+FFFD in both columns.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(pa.array([*vocabulary.tokens, None], pa.binary()))
+    byte_table = rows.sparkSession.sparkContext.broadcast(vocabulary.byte_table())
 
     @F.arrow_udf("binary")
-    def joined_bytes(id_lists: pa.Array) -> pa.Array:
-        tokens = shared.value.fill_null("\N{REPLACEMENT CHARACTER}".encode())
-        unknown = len(tokens) - 1
+    def decoded_bytes(id_lists: pa.Array) -> pa.Array:
         decoded = [pa.array([], pa.binary())]
-        for first, stop in arrays.cuts(arrays.flat(id_lists)[1], _SLICE_BYTES // 8):
+        for first, stop in arrays.cuts(arrays.flat(id_lists)[1], _IDS_PER_SLICE):
             ids, offsets = arrays.flat(id_lists[first:stop])
-            ids = ids.fill_null(-1).to_numpy()
-            pieces = Texts.of(tokens.take(np.where((ids >= 0) & (ids < unknown), ids, unknown)))
-            decoded.append(Texts(pieces.data, pieces.offsets[offsets]).column().cast(pa.binary()))
+            decoded.append(_joined_bytes(byte_table.value, ids.fill_null(-1).to_numpy(), offsets))
         return pa.concat_arrays(decoded)
 
-    decoded = joined_bytes("token_ids")
+    decoded = decoded_bytes("token_ids")
     return rows.withColumns({"decoded_bytes": decoded, "decoded_text": F.make_valid_utf8(decoded.cast("string"))})

@@ -77,8 +77,7 @@ def round_trip_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> Dat
         "ids_sha256": F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256),
         "decoded_sha256": F.sha2("decoded_bytes", 256),
     }
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary)
-    return decoded.withColumns(digests).drop("decoded_bytes", "decoded_text")
+    return byte_bpe.encode(docs, vocabulary, and_back=True).withColumns(digests).drop("decoded_bytes")
 
 
 def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

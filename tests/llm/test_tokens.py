@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from cartload.llm import byte_bpe, queries
 from cartload.llm.token_counts import Merges, count_tokens, truncate
-from tests.llm.corpus import frame, in_order, prose, with_odd_rows
+from tests.llm.corpus import batch, frame, in_order, prose, with_odd_rows
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = (
@@ -62,6 +62,14 @@ def test_encoding_equals_tiktoken_and_decodes_to_the_text(spark, vocabulary, enc
         assert row["token_offsets"] == [{"start": character_at[a], "end": character_at[b - 1] + 1} for a, b in edges]
 
 
+def test_remembered_and_forgotten_words_encode_alike(vocabulary, encoding, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "_REMEMBERED_BYTES", 700)
+    encoder = byte_bpe._Encoder(vocabulary.definition, vocabulary.byte_table())
+    for text in (prose(seed % 4, 80, "abé") for seed in range(12)):
+        assert encoder(batch([text]))[0].tolist() == encoding.encode_ordinary(text)
+    assert 0 < sum(map(len, encoder.words.to_pylist())) <= 700
+
+
 def test_decoding_marks_what_it_cannot_read(spark, vocabulary, encoding):
     one, two = (encoding.encode_single_token(bytes([byte])) for byte in "é".encode())
     lists = spark.createDataFrame([([one, two],), ([one],), ([None, -1, 10**6],), (None,)], "token_ids array<int>")
