@@ -1,19 +1,15 @@
 """The exact token count of every prefix of a text under a byte-level BPE, by dynamic programming.
 
-A token sequence is the encoding of its bytes just if each pair of neighbours, taken alone, is the encoding of theirs.
-So of the tokens that a prefix ends with, exactly one gets on with the last token of what remains, and the prefix counts
-one more than that remainder. This is done once per distinct piece of the split pattern; sums give the rest.
+Texts are cut by the tokenizer's split pattern, `piece_counts` fills the table for each distinct piece, and running sums
+extend it over whole texts. Truncation and budget questions are then answered from the table, without encoding.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from array import array
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import lru_cache, partial
-from operator import sub
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +19,7 @@ from tokenizers import pre_tokenizers
 
 from cartload.llm import arrays
 from cartload.llm.byte_bpe import unspelled
+from cartload.llm.piece_counts import PieceCounter
 from cartload.llm.texts import Columns, Texts, text_columns, valid_text
 
 # A letter, a number and a sign. The split pattern knows one more kind of character, white space.
@@ -30,13 +27,6 @@ _KIND_SAMPLES = "a1!"
 _SPACE = len(_KIND_SAMPLES)
 # What the split pattern keeps together with an apostrophe.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
-_REMEMBERED = 1 << 17
-_LONGEST_REMEMBERED_BYTES = 32
-# Rare pieces mostly begin like others, so tables for this many first bytes are remembered too.
-_STEM_BYTES = 7
-
-# Of some bytes: the longest tail that begins a token, and the last token and the count of each prefix.
-_Table = tuple[bytes, list[int | None], list[int]]
 
 
 @dataclass(frozen=True)
@@ -59,68 +49,9 @@ class Merges:
         return cls(tuple((unspelled(left), unspelled(right)) for left, right in pairs), specials)
 
 
-class _PieceCounter:
-    """Counts for the prefixes of one piece. Tokens are numbered by when they arise: the bytes, then the merges."""
-
-    def __init__(self, pairs: Sequence[tuple[bytes, bytes]]) -> None:
-        self.numbers = {bytes([byte]): byte for byte in range(256)}
-        self.numbers |= {left + right: 256 + rank for rank, (left, right) in enumerate(pairs)}
-        self.halves = [(self.numbers[left], self.numbers[right]) for left, right in pairs]
-        self.merged = {halves: 256 + rank for rank, halves in enumerate(self.halves)}
-        self.beginnings = {token[:length] for token in self.numbers for length in range(1, len(token) + 1)}
-        self.advance = lru_cache(_REMEMBERED)(self._advance)
-        self.get_on = lru_cache(_REMEMBERED)(self._get_on)
-        self.of_stem = lru_cache(_REMEMBERED)(partial(self._extended, (b"", [None], [0])))
-        self.remembered = lru_cache(_REMEMBERED)(self._steps)
-
-    def _get_on(self, left: int, right: int) -> bool:
-        """Undo both tokens' merges, the latest first, and see that no merge across their border would have won."""
-        limit = 256 + len(self.halves)
-        while self.merged.get((left, right), limit) >= limit:
-            if max(left, right) < 256:
-                return True
-            if left > right:
-                limit, left = left, self.halves[left - 256][1]
-            else:
-                limit, right = right + 1, self.halves[right - 256][0]
-        return False
-
-    def _advance(self, tail: bytes, byte: int) -> tuple[bytes, tuple[tuple[int, int], ...]]:
-        """After one more byte, the longest tail that begins a token, and each (token, length) that ends here."""
-        tail += bytes([byte])
-        tails = [tail[start:] for start in range(len(tail)) if tail[start:] in self.beginnings]
-        return tails[0], tuple((self.numbers[token], len(token)) for token in tails if token in self.numbers)
-
-    def _extended(self, table: _Table, more: bytes) -> _Table:
-        advance, get_on = self.advance, self.get_on
-        tail, lasts, counts = table[0], table[1].copy(), table[2].copy()
-        for byte in more:
-            tail, endings = advance(tail, byte)
-            for token, length in endings:
-                if (before := lasts[-length]) is None or get_on(before, token):
-                    break
-            lasts.append(token)
-            counts.append(counts[-length] + 1)
-        return tail, lasts, counts
-
-    def _steps(self, piece: bytes) -> bytes:
-        counts = self._extended(self.of_stem(piece[:_STEM_BYTES]), piece[_STEM_BYTES:])[2]
-        return array("h", map(sub, counts[1:], counts)).tobytes()
-
-    def steps(self, pieces: Texts) -> np.ndarray:
-        """By how much each byte changes the count of its piece so far."""
-        coded = pieces.column().dictionary_encode()
-        found = [
-            self.remembered(piece) if len(piece) <= _LONGEST_REMEMBERED_BYTES else self._steps(piece)
-            for piece in coded.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        starts = Texts.of(coded.dictionary).offsets[coded.indices.to_numpy()]
-        return np.frombuffer(b"".join(found), np.int16)[arrays.ranges(starts, pieces.lengths)]
-
-
 class _PrefixCounter:
     def __init__(self, merges: Merges) -> None:
-        self.pieces = _PieceCounter(merges.pairs)
+        self.pieces = PieceCounter(merges.pairs)
         specials = sorted((special.encode() for special in merges.specials), key=len, reverse=True)
         self.specials = re.compile(b"|".join(map(re.escape, specials)) or b"(?!)")
         self.splitter = pre_tokenizers.ByteLevel(add_prefix_space=False)
