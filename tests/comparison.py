@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import inspect
 import math
-import os
 from collections.abc import Callable
+from pathlib import Path
 from types import ModuleType
 
 import duckdb
@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cartload.definitions import definition, has_definition
-from cartload.sources.schemas import INPUT_SCHEMAS
 
 
 def defined_queries(module: ModuleType) -> list[Callable]:
@@ -24,11 +23,9 @@ def defined_queries(module: ModuleType) -> list[Callable]:
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
-        for table in INPUT_SCHEMAS:
-            path = os.path.join(data_dir, f"{table}.parquet")
-            if os.path.exists(path):
-                files = f"{path}/*.parquet" if os.path.isdir(path) else path
-                database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return database.sql(statement).to_arrow_table()
 
 

@@ -7,8 +7,10 @@ from collections import Counter
 import pytest
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartload.plans.reviews import features, queries, ratings, tags
+from cartload.sources.csv_files import write_csv
 from cartload.sources.inputs import Inputs
 from cartload.sources.warehouse import Warehouse
 from tests.builders import master, rows_of
@@ -52,14 +54,17 @@ def test_a_fifth_of_each_rating_is_held_out(trained):
     assert all(rating in ratings.STARS for split, rating in counts if split != "test")
 
 
-def test_predictions_repeat_whatever_the_test_ratings_and_row_order(spark, data_dir, trained, tmp_path):
+def test_predictions_repeat_from_csv_whatever_the_test_ratings_and_row_order(spark, data_dir, trained, tmp_path):
     inputs = Inputs(spark, data_dir)
     altered = (
         inputs.read("product_reviews")
         .withColumn("rating", F.expr("if(dataset = 'test', 1, rating)"))
         .repartition(5)
     )
-    again = ratings.train_rating_model(altered, inputs.master(), Warehouse(spark, str(tmp_path)))
+    exported = StructType.fromDDL(ratings.REVIEW_CSV_SCHEMA).names
+    for dataset in ("train", "test"):
+        write_csv(altered.where(F.col("dataset") == dataset).select(*exported), f"{tmp_path}/{dataset}")
+    again = ratings.train_from_csv(inputs, Warehouse(spark, f"{tmp_path}/out"), f"{tmp_path}/train", f"{tmp_path}/test")
     columns = ("review_id", "split", "predicted_rating", "model_name")
     assert rows_of(again, *columns) == rows_of(trained.read("rating_prediction"), *columns)
 
