@@ -4,16 +4,14 @@ from __future__ import annotations
 
 import hashlib
 
-import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from cartload.definitions import definition
 from cartload.llm import queries
-from tests.comparison import assert_same_table, defined_queries
+from tests.comparison import assert_matches_definition, defined_queries
 from tests.llm.corpus import CLASHING, frame, prose
 
 # Made up for the test.
@@ -74,13 +72,9 @@ def harder_dir(small_data_dir, tmp_path_factory):
     vectors = pa.concat_tables([vectors, pa.Table.from_pylist(copies, vectors.schema)])
     for name, table in zip(names, (docs, vectors, items)):
         pq.write_table(table, folder / f"{name}.parquet")
-    return folder
+    return str(folder)
 
 
 @pytest.mark.parametrize("query", defined_queries(queries), ids=lambda query: query.__name__)
 def test_query_matches_its_definition(spark, harder_dir, query):
-    with duckdb.connect() as database:
-        for path in harder_dir.iterdir():
-            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
-        expected = database.sql(definition(query.__name__)).to_arrow_table()
-    assert_same_table(query(spark, str(harder_dir)).toArrow(), expected)
+    assert_matches_definition(query(spark, harder_dir).toArrow(), query.__name__, harder_dir)
