@@ -69,8 +69,8 @@ class Texts:
         return Texts(self.data[is_kept], arrays.offsets_of(arrays.sums(is_kept, self.offsets, np.int64)))
 
     def excerpts(self, starts: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
-        data = self.data.tobytes()
-        return pa.array([data[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
+        data = memoryview(self.data)
+        return pa.array([data[start:end].tobytes() for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
 
     def characters(self) -> tuple[np.ndarray, np.ndarray]:
         """The code points of valid UTF-8, and the offsets of the texts among them."""

@@ -107,6 +107,17 @@ def test_repeated_words_equal_brute_force(spark, texts, length, crowd):
         assert gone or row["kept_text"] == row["text"]
 
 
+def test_extra_columns_of_any_type_and_name_come_back_unchanged(spark):
+    docs = spark.range(2).selectExpr(
+        "int(id) AS doc_id",
+        "'some words' AS text",
+        "timestamp_seconds(id) AS `seen.at`",
+        "map('a', array(id, NULL)) AS `two words`",
+        "IF(id = 0, NULL, struct(1.5 AS amount, DATE'2025-03-01' AS day)) AS part",
+    )
+    assert sorted(row[: len(docs.columns)] for row in remove_repeated_words(docs).collect()) == docs.collect()
+
+
 def test_an_empty_table_has_no_repeated_bytes(spark):
     assert remove_repeated_bytes(frame(spark, [])).collect() == []
 
