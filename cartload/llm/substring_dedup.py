@@ -18,9 +18,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartload.llm import arrays, spans, staging
+from cartload.llm import arrays, spans
 from cartload.llm.lookup import CELLS, Lookup
-from cartload.llm.staging import dealt, digest, grand_total, group_count, stage
+from cartload.llm.staging import (
+    by_chunk,
+    chunked,
+    chunks_beside,
+    dealt,
+    digest,
+    grand_total,
+    group_count,
+    numbered,
+    stage,
+)
 from cartload.llm.texts import Columns, Texts, arrow_schema, table
 
 MIN_WORDS = 20
@@ -53,7 +63,7 @@ def _probe(corpus: DataFrame, lookup: Lookup, shape: _Shape, crowd: int) -> Data
     """Tell each chunk which of its rolling hashes are a block's and occur more than once."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, batch in staging.by_chunk(batches):
+        for chunk, batch in by_chunk(batches):
             words = Texts.of(batch["text"]).words()
             starts = arrays.window_starts(words.offsets, shape.block)
             is_block = arrays.ranges(0, words.counts)[starts] % shape.block == 0
@@ -101,7 +111,7 @@ def _hits(corpus: DataFrame, shape: _Shape, crowd: int) -> DataFrame:
         return table(columns, fields)
 
     answers = _probe(corpus, lookup, shape, crowd)
-    return stage(staging.chunks_beside(corpus, answers).applyInArrow(read_hits, _HITS))
+    return stage(chunks_beside(corpus, answers).applyInArrow(read_hits, _HITS))
 
 
 def _extend(hits: pa.Table, shape: _Shape) -> pa.Table:
@@ -173,9 +183,9 @@ def remove_repeated_words(docs: DataFrame, min_words: int = MIN_WORDS, crowd: in
     """
     if min_words < 1 or not 1 <= crowd <= CROWD:
         raise ValueError(f"min_words must be positive, and crowd between 1 and {CROWD}")
-    corpus, shape = staging.numbered(docs), _Shape(min_words)
+    corpus, shape = numbered(docs), _Shape(min_words)
     rank = F.coalesce(F.col("doc.doc_id").cast("long"), F.lit(np.iinfo(np.int64).max))
-    texts = staging.chunked(corpus.select("part", "row", "size", rank.alias("rank"), "doc.text"), _CHUNK_BYTES)
+    texts = chunked(corpus.select("part", "row", "size", rank.alias("rank"), "doc.text"), _CHUNK_BYTES)
     repeats = stage(spans.merged(_repeats(_hits(texts, shape, crowd), shape), "row"))
     cleaned = spans.removed(corpus, repeats, _without, "n_words long, n_removed long, kept_text binary")
     return cleaned.withColumn("kept_text", F.when(F.col("text").isNotNull(), F.col("kept_text").cast("string")))
