@@ -84,8 +84,10 @@ class Warehouse:
 
     def snapshot(self, name: str, day: date) -> DataFrame:
         """The newest daily copy of a dimension on or before `day`."""
-        newest = self.last_day_before(name, day + timedelta(1)) or day
-        return self.read(name, Days.only(newest)).drop("dt")
+        newest = self.last_day_before(name, day + timedelta(1))
+        if newest is None and self.first_day(name):
+            raise LookupError(f"{name} has no copy as old as {day}")
+        return self.read(name, Days.only(newest or day)).drop("dt")
 
     def replace(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Replace a whole table, keeping the order of `rows`, and return the stored table."""
