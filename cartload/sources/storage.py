@@ -109,6 +109,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new scratch folder that is removed as soon as the block ends."""
+    path = scratch_folder(spark, purpose)
+    try:
+        yield path
+    finally:
+        file_system, location = _resolve(spark, path)
+        file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute `rows` once into shared storage and read them back.
 
