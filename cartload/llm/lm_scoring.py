@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cartload.llm import arrays
 from cartload.llm.ppm import ORDERS, grams_of, log_probabilities
-from cartload.llm.staging import by_chunk, chunked, chunks_beside, numbered, restored, stage
+from cartload.llm.staging import by_chunk, chunked, chunks_beside, numbered, outcome, restored, stage
 from cartload.llm.texts import Columns, Texts, arrow_schema, table
 
 ORDER = 4
@@ -133,8 +133,10 @@ def score_texts(docs: DataFrame, model: CorpusModel, chunk_bytes: int = CHUNK_BY
 
     corpus = numbered(docs)
     texts = chunked(corpus.select("part", "row", "doc.text"), chunk_bytes)
-    scores = chunks_beside(texts, _values(texts, model)).applyInArrow(score_chunk, _SCORES)
+    scores = outcome(
+        docs.sparkSession, lambda: chunks_beside(texts, _values(texts, model)).applyInArrow(score_chunk, _SCORES)
+    )
     results = {name: F.col(name) for name in fields.names[1:]}
     results["train_tokens"] = F.lit(train_tokens).cast("long")
     results["bits_per_byte"] = -F.col("score") / F.log10(F.lit(2)) / (F.col("size") + 1)
-    return restored(corpus.join(stage(scores), "row"), results)
+    return restored(corpus.join(scores, "row"), results)

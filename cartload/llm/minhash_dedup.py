@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from cartload.llm import arrays
 from cartload.llm.components import connected_components, with_roots
 from cartload.llm.lookup import CELLS, Lookup
-from cartload.llm.staging import beside, by_chunk, dealt, grand_total, group_count, numbered, restored, stage
+from cartload.llm.staging import beside, by_chunk, dealt, grand_total, group_count, numbered, outcome, restored, stage
 from cartload.llm.texts import Columns, Texts, text_columns
 from cartload.llm.tiles import tiled, tiles_of
 
@@ -202,6 +202,23 @@ def _components(corpus: DataFrame, nodes: DataFrame, similarity: Similarity, blo
     return connected_components(forest.unionByName(links))
 
 
+def _groups(corpus: DataFrame, similarity: Similarity, block: int) -> DataFrame:
+    signature = "n_shingles long, identity binary, halves array<long>"
+    signatures = text_columns(lambda: partial(_sign, similarity), signature, "doc.text")
+    signed = stage(corpus.withColumns(signatures).select("row", "doc.doc_id", *signatures))
+    # Texts with equal sets are one node from here on.
+    by_set = signed.where("n_shingles > 0").groupBy("identity")
+    nodes = stage(by_set.agg(F.min("row").alias("node"), F.first("halves").alias("halves")))
+    forest = _components(corpus, nodes, similarity, block)
+
+    roots = with_roots(nodes, forest).select("identity", "root")
+    rooted = stage(signed.drop("halves").join(roots, "identity", "left").withColumn("root", F.coalesce("root", "row")))
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "identity", "row"))
+    return rooted.join(stage(rooted.groupBy("root").agg(first.alias("first"))), "root").select(
+        "row", "n_shingles", F.col("first.doc_id").alias("component_id"), F.expr("row = first.row AS kept")
+    )
+
+
 def find_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), shingles_per_block: int = SHINGLES_PER_BLOCK
 ) -> DataFrame:
@@ -215,18 +232,5 @@ def find_near_duplicates(
     `shingles_per_block` bounds the work of a task and does not change the result.
     """
     corpus = numbered(docs)
-    signature = "n_shingles long, identity binary, halves array<long>"
-    signatures = text_columns(lambda: partial(_sign, similarity), signature, "doc.text")
-    signed = stage(corpus.withColumns(signatures).select("row", "doc.doc_id", *signatures))
-    # Texts with equal sets are one node from here on.
-    by_set = signed.where("n_shingles > 0").groupBy("identity")
-    nodes = stage(by_set.agg(F.min("row").alias("node"), F.first("halves").alias("halves")))
-    forest = _components(corpus, nodes, similarity, shingles_per_block)
-
-    roots = with_roots(nodes, forest).select("identity", "root")
-    rooted = stage(signed.drop("halves").join(roots, "identity", "left").withColumn("root", F.coalesce("root", "row")))
-    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "identity", "row"))
-    groups = rooted.join(stage(rooted.groupBy("root").agg(first.alias("first"))), "root").select(
-        "row", "n_shingles", F.col("first.doc_id").alias("component_id"), F.expr("row = first.row AS kept")
-    )
-    return restored(corpus.join(stage(groups), "row"), {name: F.col(name) for name in groups.columns[1:]})
+    groups = outcome(docs.sparkSession, lambda: _groups(corpus, similarity, shingles_per_block))
+    return restored(corpus.join(groups, "row"), {name: F.col(name) for name in groups.columns[1:]})

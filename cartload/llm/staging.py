@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from cartload.llm import arrays
-from cartload.sources.storage import scratch_folder
+from cartload.sources.storage import scratch_folder, temporary_folder
 
 _STEP_SETTINGS = {
     # Nothing reads a step's shuffle files afterwards, so a job needs local disk only for its largest step.
@@ -28,6 +29,8 @@ _ROW_GROUP_BYTES = 16 << 20
 _PART_BITS, _TASK_BITS = 25, 40
 _MAX_BUCKETS = 100_000
 
+_workings: ContextVar[str | None] = ContextVar("workings", default=None)
+
 
 @contextmanager
 def _step(rows: DataFrame) -> Iterator[tuple[DataFrameWriter, str]]:
@@ -38,7 +41,7 @@ def _step(rows: DataFrame) -> Iterator[tuple[DataFrameWriter, str]]:
         spark.conf.set(name, _STEP_SETTINGS[name])
     try:
         writer = rows.write.format("parquet").options(**{"compression": "zstd", "parquet.block.size": _ROW_GROUP_BYTES})
-        yield writer, f"{scratch_folder(spark, 'corpus')}/rows"
+        yield writer, f"{_workings.get() or scratch_folder(spark, 'corpus')}/{uuid.uuid4().hex}"
     finally:
         for name in unset:
             spark.conf.unset(name)
@@ -55,6 +58,17 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def outcome(spark: SparkSession, work: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what `work` returns, and free the storage of all that it staged on the way."""
+    with temporary_folder(spark, "workings") as folder:
+        outer = _workings.set(folder)
+        try:
+            rows = work()
+        finally:
+            _workings.reset(outer)
+        return stage(rows)
+
+
 def numbered(docs: DataFrame) -> DataFrame:
     """Store documents so that results can be brought to them, and their texts are never shuffled.
 

@@ -29,6 +29,7 @@ from cartload.llm.staging import (
     grand_total,
     group_count,
     numbered,
+    outcome,
     stage,
 )
 from cartload.llm.texts import Columns, Texts, arrow_schema, table
@@ -186,6 +187,6 @@ def remove_repeated_words(docs: DataFrame, min_words: int = MIN_WORDS, crowd: in
     corpus, shape = numbered(docs), _Shape(min_words)
     rank = F.coalesce(F.col("doc.doc_id").cast("long"), F.lit(np.iinfo(np.int64).max))
     texts = chunked(corpus.select("part", "row", "size", rank.alias("rank"), "doc.text"), _CHUNK_BYTES)
-    repeats = stage(spans.merged(_repeats(_hits(texts, shape, crowd), shape), "row"))
+    repeats = outcome(docs.sparkSession, lambda: spans.merged(_repeats(_hits(texts, shape, crowd), shape), "row"))
     cleaned = spans.removed(corpus, repeats, _without, "n_words long, n_removed long, kept_text binary")
     return cleaned.withColumn("kept_text", F.when(F.col("text").isNotNull(), F.col("kept_text").cast("string")))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartload.llm import arrays, bwt, spans
-from cartload.llm.staging import beside, dealt, digest, grand_total, group_count, numbered, stage
+from cartload.llm.staging import beside, dealt, digest, grand_total, group_count, numbered, outcome, stage
 from cartload.llm.texts import Columns, Texts, arrow_schema, table
 
 MIN_BYTES = 200
@@ -133,12 +133,12 @@ def _repeats(corpus: DataFrame, copies: str, window: int, anchor_lengths: Sequen
         distinct = equal.agg(F.sum("copies").alias("copies"))
         if longer:
             crowds = numbered(distinct.withColumnRenamed("bytes", "text"))
-            in_crowds = crowds.join(_repeats(crowds, "doc.copies", window, longer, crowd), "row")
+            in_crowds = crowds.join(stage(_repeats(crowds, "doc.copies", window, longer, crowd)), "row")
             found = found.union(in_crowds.select("doc.digest", "spans"))
         else:
             found = found.union(_indexed(stage(distinct), window))
     placed = fragments.join(found, "digest").select("row", F.col("start").alias("base"), F.inline("spans"))
-    return stage(spans.merged(placed.selectExpr("row", "base + start AS start", "base + end AS end"), "row"))
+    return spans.merged(placed.selectExpr("row", "base + start AS start", "base + end AS end"), "row")
 
 
 def _without(texts: Texts, removed: pa.Array) -> Columns:
@@ -158,5 +158,5 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES, crowd: in
         raise ValueError("min_bytes must be positive, and `crowd` fragments of that length must fit one index")
     corpus = numbered(docs)
     anchor_lengths = sorted({-(-min_bytes // 6), -(-2 * min_bytes // 3), min_bytes})
-    repeats = _repeats(corpus, "1L", min_bytes, anchor_lengths, crowd)
+    repeats = outcome(docs.sparkSession, lambda: _repeats(corpus, "1L", min_bytes, anchor_lengths, crowd))
     return spans.removed(corpus, repeats, _without, "n_bytes long, kept_bytes binary")
