@@ -58,13 +58,17 @@ class StreamTable:
     def write(self, rows: DataFrame, batch_id: int, is_merged: bool = False) -> DataFrame:
         """Add a micro-batch unless it is already there, and return its rows as stored."""
         folder, pending = self._folder(1, batch_id), self._pending(batch_id)
-        if storage.exists(self.spark, self._marker(batch_id)):
+        is_committed = storage.exists(self.spark, self._marker(batch_id))
+        # Where a move is not atomic it can break off. The batch is then written again, in place.
+        is_torn = storage.exists(self.spark, folder) and (not is_committed or storage.exists(self.spark, pending))
+        if is_committed and not is_torn:
             # A stateful stream saves its state only while its rows are consumed.
             rows.write.format("noop").mode("overwrite").save()
         else:
-            self._save((self.merge(rows) if self.merge and not is_merged else rows).select(*self.schema.names), pending)
+            merged = self.merge(rows) if self.merge and not is_merged else rows
+            self._save(merged.select(*self.schema.names), folder if is_torn else pending)
             storage.make_folder(self.spark, self._marker(batch_id))
-        if storage.exists(self.spark, pending):
+        if not storage.exists(self.spark, folder):
             storage.move(self.spark, pending, folder)
         for size, last in self._stretches(batch_id + 1):
             if size > 1 and not self._is_complete(size, last):
