@@ -19,13 +19,26 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartload.llm import arrays
 from cartload.llm.components import connected_components, with_roots
 from cartload.llm.lookup import CELLS, Lookup
-from cartload.llm.staging import beside, by_chunk, dealt, grand_total, group_count, numbered, outcome, restored, stage
+from cartload.llm.staging import (
+    beside,
+    by_chunk,
+    dealt,
+    grand_total,
+    group_count,
+    numbered,
+    outcome,
+    restored,
+    reworked,
+    stage,
+)
 from cartload.llm.texts import Columns, Texts, text_columns
 from cartload.llm.tiles import tiled, tiles_of
 
@@ -234,3 +247,14 @@ def find_near_duplicates(
     corpus = numbered(docs)
     groups = outcome(docs.sparkSession, lambda: _groups(corpus, similarity, shingles_per_block))
     return restored(corpus.join(groups, "row"), {name: F.col(name) for name in groups.columns[1:]})
+
+
+def without_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The rows that `find_near_duplicates` keeps, unchanged. Unlike a filter on its result, this shuffles no text."""
+    corpus = numbered(docs)
+    copies = outcome(docs.sparkSession, lambda: _groups(corpus, similarity, SHINGLES_PER_BLOCK).where("NOT kept"))
+
+    def without(part: pa.Table, dropped: pa.Table) -> pa.Table:
+        return part.filter(pc.invert(pc.is_in(part["row"], dropped["row"])))
+
+    return reworked(corpus, copies.select("row"), without, StructType())

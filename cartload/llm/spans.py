@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cartload.llm import arrays
-from cartload.llm.staging import restored, with_part
+from cartload.llm.staging import reworked
 from cartload.llm.texts import Columns, Texts, table
 
 SPANS = "array<struct<start: long, end: long>>"
@@ -52,14 +52,12 @@ def runs(is_marked: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
 def removed(corpus: DataFrame, spans: DataFrame, cut: Callable[[Texts, pa.Array], Columns], schema: str) -> DataFrame:
     """The input columns of numbered documents, their `removed_spans`, and what `cut` makes of texts and spans."""
     results = StructType.fromDDL(f"{schema}, removed_spans {SPANS}")
-    with_docs = StructType([*results, corpus.schema["doc"]])
-    fields, doc_field = to_arrow_schema(results), to_arrow_schema(with_docs).field("doc")
+    fields = to_arrow_schema(results)
 
     def cut_part(docs: pa.Table, found: pa.Table) -> pa.Table:
         lists = arrays.lists(*arrays.flat(found["spans"].take(pc.index_in(docs["row"], found["row"]))))
         slices = Texts.of(pc.struct_field(docs["doc"], "text")).slices()
         tables = (table({**cut(texts, lists[rows]), "removed_spans": lists[rows]}, fields) for rows, texts in slices)
-        return pa.concat_tables(tables).append_column(doc_field, docs["doc"].cast(doc_field.type))
+        return pa.concat_tables(tables).append_column("doc", docs["doc"])
 
-    parts = corpus.groupBy("part").cogroup(with_part(spans).groupBy("part"))
-    return restored(parts.applyInArrow(cut_part, with_docs), {name: F.col(name) for name in fields.names})
+    return reworked(corpus, spans, cut_part, results)

@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cartload.llm import arrays
 from cartload.sources.storage import scratch_folder, temporary_folder
@@ -125,6 +127,17 @@ def restored(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     return rows.select(*(column.alias(name) for name, column in {**given, **results}.items()))
 
 
+def reworked(
+    corpus: DataFrame, rows: DataFrame, rework: Callable[[pa.Table, pa.Table], pa.Table], results: StructType
+) -> DataFrame:
+    """The input columns and `results` of what `rework` makes of each part's documents and the rows keyed to them."""
+    schema = StructType([corpus.schema["doc"], *results])
+    fields = to_arrow_schema(schema)
+    parts = corpus.groupBy("part").cogroup(with_part(rows).groupBy("part"))
+    done = parts.applyInArrow(lambda docs, found: rework(docs, found).select(fields.names).cast(fields), schema)
+    return restored(done, {name: F.col(name) for name in results.names})
+
+
 def by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Cut batches where their `chunk` changes. A chunk may come in several parts."""
     for batch in batches:
