@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartload.llm.decontamination import find_contamination
 from cartload.llm.language_id import identify_languages, train_languages
-from cartload.llm.minhash_dedup import find_near_duplicates
+from cartload.llm.minhash_dedup import without_near_duplicates
 from cartload.llm.queries import read_table, round_trip_digests
 from cartload.llm.staging import stage
 from cartload.llm.substring_dedup import remove_repeated_words
@@ -41,7 +41,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the least id, of each group of texts that share 80% of their five-word shingles."""
-    return _unboxed(find_near_duplicates(_boxed(docs)).where("kept"))
+    return without_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
