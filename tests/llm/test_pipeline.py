@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ import pytest
 
 import corpus_pipeline
 from cartload.llm import queries
+from cartload.llm.substring_dedup import remove_repeated_words
 from tests.comparison import assert_matches_definition, defined_queries
 from tests.llm.corpus import CLASHING, frame, prose
 
@@ -78,3 +80,14 @@ def harder_dir(small_data_dir, tmp_path_factory):
 @pytest.mark.parametrize("query", defined_queries(queries), ids=lambda query: query.__name__)
 def test_query_matches_its_definition(spark, harder_dir, query):
     assert_matches_definition(query(spark, harder_dir).toArrow(), query.__name__, harder_dir)
+
+
+def test_an_operator_leaves_only_its_stored_corpus_and_outcome_behind(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    folders, settings, tables = set(shared.glob("*")), spark.conf.getAll, spark.catalog.listTables()
+    cleaned = remove_repeated_words(frame(spark, [(1, PASSAGE), (2, PASSAGE)]))
+    assert len(set(shared.glob("*")) - folders) == 2
+    assert (spark.conf.getAll, spark.catalog.listTables()) == (settings, tables)
+    # Only the spans are shuffled, to the buckets of the texts.
+    assert cleaned._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(cleaned.select("doc_id", "kept_text").collect()) == [(1, PASSAGE), (2, "")]
