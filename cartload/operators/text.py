@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import pandas as pd
@@ -81,16 +81,21 @@ def _words(runs: str, known: frozenset[str], falling_lengths: Sequence[int]) ->
     return words
 
 
-def _cut_in_tasks(rows: DataFrame, text: ColumnOrName, dictionary: DataFrame) -> DataFrame:
+def _run_cutter(dictionary: DataFrame) -> Callable[[Column], Column]:
+    """A function that cuts `_runs` into words, for a dictionary small enough to hand to every task."""
     known = frozenset(row.word for row in dictionary.collect())
     falling_lengths = sorted(set(map(len, known)) - {1}, reverse=True)
-    shared = rows.sparkSession.sparkContext.broadcast(known)
+    shared = dictionary.sparkSession.sparkContext.broadcast(known)
 
     @F.pandas_udf("array<string>")
     def cut(texts: pd.Series) -> pd.Series:
         return texts.map(partial(_words, known=shared.value, falling_lengths=falling_lengths))
 
-    return rows.withColumn("words", cut(_runs(text)))
+    return cut
+
+
+def _is_small(dictionary: DataFrame) -> bool:
+    return (dictionary.agg(F.sum(F.length("word"))).first()[0] or 0) <= BROADCAST_LIMIT_CHARACTERS
 
 
 def _cut_han_runs(han_runs: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -131,7 +136,17 @@ def with_words(rows: DataFrame, text: ColumnOrName, dictionary: DataFrame, key:
     Any other run of letters or digits is one word, in lower case. Everything else separates words.
     """
     usable = dictionary.where("word <> ''").select("word")
-    characters = usable.agg(F.sum(F.length("word"))).first()[0] or 0
-    if characters <= BROADCAST_LIMIT_CHARACTERS:
-        return _cut_in_tasks(rows, text, usable)
+    if _is_small(usable):
+        return rows.withColumn("words", _run_cutter(usable)(_runs(text)))
     return _cut_by_join(rows, text, usable, key)
+
+
+def register_word_cutter(dictionary: DataFrame, name: str = "cut_words") -> None:
+    """Give SQL a table function that cuts as `with_words` does: `SELECT word FROM logs, LATERAL cut_words(item)`."""
+    spark, usable = dictionary.sparkSession, dictionary.where("word <> ''").select("word")
+    if not _is_small(usable):
+        raise ValueError("this dictionary is too large to hand to every task; with_words joins it instead")
+    spark.udf.register(f"{name}_of_runs", _run_cutter(usable))
+    runs = f"lower(concat_ws(' ', regexp_extract_all(text, r'{_RUN}', 0)))"
+    spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}(text string) RETURNS TABLE (place int, word string)
+                  RETURN SELECT posexplode(words) FROM (SELECT {name}_of_runs({runs}) AS words)""")

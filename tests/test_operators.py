@@ -171,3 +171,9 @@ def test_classification_report_by_hand(spark):
     assert {row[0]: row[1:] for row in rows_of(report)} == {
         label: pytest.approx(row) for label, row in expected.items()
     }
+
+
+def test_sql_cuts_words_like_the_operator(spark):
+    text.register_word_cutter(spark.createDataFrame([("手机",)], "word string"))
+    words = spark.sql("SELECT place, word FROM VALUES ('Red 手机壳!'), (NULL) AS t(q), LATERAL cut_words(q)")
+    assert rows_of(words) == [(0, "red"), (1, "手机"), (2, "壳")]
