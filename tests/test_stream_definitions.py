@@ -1,13 +1,15 @@
-"""Every streaming query ends up with what its SQL definition states, across restarts."""
+"""Every streaming query ends up with what its SQL definition states, across a restart and a compaction."""
 
 from __future__ import annotations
 
 import inspect
 import re
+from unittest import mock
 
 import pyarrow as pa
 import pytest
 
+from cartload.sources import stream_table
 from cartload.streaming.ingest import queries as ingest
 from cartload.streaming.labels import queries as labels
 from cartload.streaming.service import queries as service
@@ -66,7 +68,7 @@ def results(request, spark, data_dir, tmp_path_factory):
         world = World(spark, root / f"{query.__name__}-{live}")
         return deliver_in_two_waves(world, query, in_time_order if live else shuffled, live), world.folder
 
-    with prefetched(request, deliver) as futures:
+    with mock.patch.object(stream_table, "BATCHES_PER_COMPACTION", 2), prefetched(request, deliver) as futures:
         yield futures
 
 

@@ -100,7 +100,8 @@ def test_a_late_first_line_moves_the_visit_and_refutes_a_later_claim(world):
     assert rows_of(served, "cur_date", "is_new", "uv_ct") == [(date(2025, 3, 1), "1", 1), (date(2025, 3, 20), "0", 1)]
 
 
-def test_late_logins_make_and_unmake_a_return(world):
+def test_late_logins_make_and_unmake_a_return(world, monkeypatch):
+    monkeypatch.setattr(stream_table, "BATCHES_PER_COMPACTION", 2)
     for day, is_return in (("03-30", 0), ("03-01", 1), ("03-22", 1), ("03-23", 0)):
         world.add("app_log", view(at(day), uid="u"))
         served = world.stream(traffic.login_window_stream).where("cur_date = '2025-03-30'")
@@ -372,13 +373,14 @@ def test_a_late_first_view_rewrites_only_the_window_it_enters_and_the_one_it_lea
     assert served.count() == 29
 
 
-def test_a_late_first_line_corrects_the_stored_log_outputs(world):
-    for day in ("03-20", "03-01"):
+def test_a_late_first_line_corrects_the_stored_log_outputs(world, monkeypatch):
+    monkeypatch.setattr(stream_table, "BATCHES_PER_COMPACTION", 2)
+    for day in ("03-20", "03-21", "03-01"):
         world.add("app_log", view(at(day), is_new="1"), view(at(day), mid=day, is_new="1"))
         log_split.split_log(world.run())
     stored = world.spark.read.parquet(world.run().path("log_topic/changes")).where("common.mid = 'm1'")
     assert rows_of(stored, "revision", "ts", "common.is_new") == [
-        (0, at("03-20"), "1"), (1, at("03-01"), "1"), (1, at("03-20"), "0")
+        (0, at("03-20"), "1"), (1, at("03-21"), "0"), (2, at("03-01"), "1"), (2, at("03-20"), "0")
     ]
 
 
