@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,7 @@ CHUNK_BYTES = 8 << 20
 
 _TRAINING_BYTES = 16 << 20
 _SLICE_BYTES = 1 << 18
+_BATCHES_PER_PACK = 20
 _COUNTS = "gram long, word binary, count long"
 _SCORES = "row long, n_tokens long, n_known long, base_score double, score double"
 
@@ -78,6 +80,23 @@ def train_model(docs: DataFrame, order: int = ORDER) -> CorpusModel:
     return CorpusModel(grams, words, order)
 
 
+def _packed(values: DataFrame, key: str) -> DataFrame:
+    """Rows of (`chunk`, key, `value`) as lists per chunk, which are far cheaper to shuffle and sort."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, _BATCHES_PER_PACK)):
+            chunks = pa.Table.from_batches(some).group_by("chunk", use_threads=False)
+            lists = chunks.aggregate([(key, "list"), ("value", "list")])
+            yield from lists.rename_columns({f"{key}_list": key, "value_list": "value"}).to_batches()
+
+    schema = f"chunk long, {key} array<{dict(values.dtypes)[key]}>, value array<double>"
+    return values.mapInArrow(pack, schema)
+
+
+def _unpacked(packs: pa.Table, key: str) -> pa.Table:
+    return pa.table([pc.list_flatten(lists) for lists in packs.select([key, "value"]).drop_null()], [key, "value"])
+
+
 def _values(texts: DataFrame, model: CorpusModel) -> DataFrame:
     """For each chunk, the log10 probability of each of its grams and the count of each of its known words."""
     fields, order = arrow_schema(_COUNTS), model.order
@@ -91,7 +110,7 @@ def _values(texts: DataFrame, model: CorpusModel) -> DataFrame:
     grams, words = (needs.where(F.col(key).isNotNull()).select("chunk", key) for key in ("gram", "word"))
     of_grams = grams.join(log_probabilities(grams, model.grams, order), "gram")
     of_words = words.join(model.words.select("word", F.col("count").cast("double").alias("value")), "word")
-    return stage(of_grams.unionByName(of_words, allowMissingColumns=True))
+    return _packed(of_grams, "gram").unionByName(_packed(of_words, "word"), allowMissingColumns=True)
 
 
 def _log_probabilities(texts: Texts, values: pa.Table, order: int) -> np.ndarray:
@@ -126,7 +145,7 @@ def score_texts(docs: DataFrame, model: CorpusModel, chunk_bytes: int = CHUNK_BY
     fields, order = arrow_schema(_SCORES), model.order
 
     def score_chunk(chunk: pa.Table, values: pa.Table) -> pa.Table:
-        grams, words = (values.select([key, "value"]).drop_null() for key in ("gram", "word"))
+        grams, words = _unpacked(values, "gram"), _unpacked(values, "word")
         texts = Texts.of(chunk["text"])
         scores = {"row": chunk["row"], "score": _log_probabilities(texts, grams, order)}
         return table({**scores, **_baseline(texts, words, train_tokens + vocabulary + 1)}, fields)
