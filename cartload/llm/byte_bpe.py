@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -43,6 +45,21 @@ def unspelled(token: str) -> bytes:
     return token.translate(_BYTE_OF).encode("latin-1")
 
 
+def _last_merge(token: str, ids: Mapping[str, int]) -> tuple[str, str] | None:
+    """The two parts from which a token is made, when the neighbours that form the lowest id always merge first.
+
+    The text around a token does not change the order of the merges inside it, so no other pair ever makes it.
+    """
+    parts = list(token)
+    while len(parts) > 2:
+        choices = [(ids[left + right], at) for at, (left, right) in enumerate(pairwise(parts)) if left + right in ids]
+        if not choices:
+            break
+        _, at = min(choices)
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return (parts[0], parts[1]) if len(parts) == 2 else None
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """A serialized tokenizer, and the bytes of its tokens by id."""
@@ -55,13 +72,7 @@ class Vocabulary:
         """Read a rank file, each line a token in base 64 and its id, for the standard byte-level split pattern."""
         lines = map(bytes.split, Path(path).read_bytes().splitlines())
         ids = {spelled(base64.b64decode(token)): int(rank) for token, rank in filter(None, lines)}
-        # Two neighbours merge whenever together they are a token, and the lowest id goes first.
-        merges = [
-            (token[:cut], token[cut:])
-            for token in sorted(ids, key=ids.get)
-            for cut in range(1, len(token))
-            if token[:cut] in ids and token[cut:] in ids
-        ]
+        merges = [merge for token in sorted(ids, key=ids.get) if (merge := _last_merge(token, ids))]
         tokenizer = Tokenizer(models.BPE(ids, merges, ignore_merges=True))
         tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
         tokens = {number: unspelled(token) for token, number in ids.items()}

@@ -155,6 +155,8 @@ def text_columns(
             texts, *others = batch.flatten()
             for rows, part in Texts.of(texts).slices(slice_bytes):
                 yield from table(compute(part, *(other[rows] for other in others)), fields).to_struct_array().chunks
+            # Workers are reused, and would otherwise hold on to the most that any batch has needed.
+            pa.default_memory_pool().release_unused()
 
     result = from_texts(F.struct(*inputs))
     return {name: result[name] for name in fields.names}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import json
 import random
 from itertools import accumulate, pairwise
 
@@ -62,6 +63,15 @@ def test_encoding_equals_tiktoken_and_decodes_to_the_text(spark, vocabulary, enc
         assert row["token_offsets"] == [{"start": character_at[a], "end": character_at[b - 1] + 1} for a, b in edges]
 
 
+def test_one_merge_per_token_encodes_every_token_among_any_neighbours(vocabulary, encoding):
+    assert len(json.loads(vocabulary.definition)["model"]["merges"]) <= len(vocabulary.tokens) - 256
+    spellings, draw = [token.decode(errors="ignore") for token in vocabulary.tokens if token], random.Random(5)
+    texts = [draw.choice(spellings) + spelling.strip() + draw.choice(spellings).strip() for spelling in spellings]
+    texts += [spelling + draw.choice(spellings).strip() for spelling in spellings]
+    ids, offsets = byte_bpe._Encoder(vocabulary.definition, vocabulary.byte_table())(batch(texts))
+    assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == list(map(encoding.encode_ordinary, texts))
+
+
 def test_remembered_and_forgotten_words_encode_alike(vocabulary, encoding, monkeypatch):
     monkeypatch.setattr(byte_bpe, "_REMEMBERED_BYTES", 700)
     encoder = byte_bpe._Encoder(vocabulary.definition, vocabulary.byte_table())
