@@ -2,26 +2,28 @@
 
 Each takes the days to load: `Days.only(day)` for a daily run, a range for a backfill, or `Days(last=day)` for a
 first load of all history. A layer reads the stored layer below it and replaces only the days it computes, so any
-load can be repeated or resumed. Log lines and user changes are taken as they land, so none is too late.
+load can be repeated or resumed. Log lines and changes are taken as they land, so none is too late: the run that finds
+one revises the facts of its day, and the summaries and reports that depend on them.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartload.days import Days
+from cartload.days import Days, is_one_of
 from cartload.functions.amounts import money_total
 from cartload.operators.history import merge_history
 from cartload.operators.joins import stack
 from cartload.operators.rollup import REPORT_SPANS, to_date, zero_filled
 from cartload.plans.retail import dimensions, facts, landed_log, reports, summaries
-from cartload.plans.retail.source_rows import stored_tables, trade_rows
+from cartload.plans.retail.source_rows import overdue_days, stored_tables, stored_trade, trade_rows
 from cartload.session import run_together
-from cartload.sources.arrivals import new_changes, new_rows
+from cartload.sources.arrivals import has_taken, new_changes, new_rows
 from cartload.sources.feed import Snapshot
 from cartload.sources.inputs import Inputs
 from cartload.sources.warehouse import Warehouse
@@ -34,6 +36,8 @@ _DIMENSION_SOURCES = (
     "activity_info",
     "activity_rule",
 )
+# The partitions of these tables are run days, not days of events.
+_RUN_DAY_TABLES = ("sum_user_login_td", "sum_user_sku_order_nd", "report_funnel")
 
 
 def load_user_history(inputs: Inputs, warehouse: Warehouse, days: Days) -> None:
@@ -67,40 +71,71 @@ def load_dimensions(inputs: Inputs, warehouse: Warehouse, days: Days) -> None:
 
 
 def load_trade_facts(inputs: Inputs, warehouse: Warehouse, days: Days, snapshot_day: date | None = None) -> None:
-    """Write the trade facts of `days`, the undated ones, and the waiting carts under `snapshot_day` or each day."""
-    shop = trade_rows(inputs, warehouse, days)
-    events = {
-        "fact_order_line": facts.order_lines(shop),
-        "fact_payment_line": facts.payment_lines(shop, inputs.master()),
-        "fact_trade_flow": facts.trade_flow_by_day(facts.trade_flow(shop)),
-        "fact_cart_add": facts.cart_adds(shop),
-        "fact_coupon_use": facts.coupon_uses(shop),
-        "fact_favor": facts.favors(shop),
-    }
-    tables = {name: rows.where(days.covers() | F.isnull("dt")) for name, rows in events.items()}
-    tables["fact_waiting_cart"] = (Days.only(snapshot_day) if snapshot_day else days).copies(facts.waiting_carts(shop))
-    warehouse.replace_days(tables, complete=[None])
+    """Write the trade facts of `days`, the undated ones, and the waiting carts under `snapshot_day` or each day.
+
+    Earlier days for which changes have landed since the last load are written again, except for their waiting carts.
+    """
+    with new_rows(inputs, "shop_changes", warehouse, "trade_facts") as landed:
+        stored = stored_trade(inputs, warehouse)
+        is_sequel = days.first and has_taken(warehouse, "trade_facts")
+        overdue = overdue_days(landed, stored, days.first) if is_sequel else set()
+        replace(warehouse, run_day=days.last).note_revised(overdue)
+        is_due = days.covers() | is_one_of("dt", overdue)
+        shop = trade_rows(stored, is_due)
+        events = {
+            "fact_order_line": facts.order_lines(shop),
+            "fact_payment_line": facts.payment_lines(shop, inputs.master()),
+            "fact_trade_flow": facts.trade_flow_by_day(facts.trade_flow(shop)),
+            "fact_cart_add": facts.cart_adds(shop),
+            "fact_coupon_use": facts.coupon_uses(shop),
+            "fact_favor": facts.favors(shop),
+        }
+        writes = {
+            name: partial(warehouse.rewrite, name, rows.where(is_due | F.isnull("dt")), {None, *overdue})
+            for name, rows in events.items()
+        }
+        carts = (Days.only(snapshot_day) if snapshot_day else days).copies(facts.waiting_carts(shop))
+        writes["fact_waiting_cart"] = partial(warehouse.replace_partitions, "fact_waiting_cart", carts)
+        run_together(inputs.spark, writes)
 
 
-def load_traffic_facts(inputs: Inputs, warehouse: Warehouse) -> None:
-    """Merge the lines of new log files into the page views, launches and logins of their own days."""
+def load_traffic_facts(inputs: Inputs, warehouse: Warehouse, days: Days = Days()) -> None:
+    """Merge the lines of new log files into the page views, launches and logins of their own days, in `days` or not."""
     with new_rows(inputs, "app_log", warehouse, "traffic_facts") as log:
-        landed_log.merge_lines(warehouse, log)
+        landed_log.merge_lines(replace(warehouse, run_day=days.last), log)
+
+
+def _revised_before(warehouse: Warehouse, days: Days) -> set[date]:
+    """The earlier days whose facts the load of `days` has revised."""
+    revised = replace(warehouse, run_day=days.last).revised_days() if days.first else ()
+    return {day for day in revised if day and day < days.first}
+
+
+def _reopened(warehouse: Warehouse, days: Days) -> tuple[Days, list[date]]:
+    """`days`, extended back over the earlier run days that may depend on revised facts, and those run days."""
+    revised = _revised_before(warehouse, days)
+    if not revised:
+        return days, []
+    first_run = min(filter(None, [days.first, *map(warehouse.first_day, _RUN_DAY_TABLES)]))
+    first = max(first_run, min(revised))
+    return Days(first, days.last), [first + timedelta(offset) for offset in range((days.first - first).days)]
 
 
 def load_facts(inputs: Inputs, warehouse: Warehouse, days: Days, snapshot_day: date | None = None) -> None:
     """Write all facts of `days`. Registrations come last because they look up the stored first lines."""
     sides = {
         "trade facts": partial(load_trade_facts, inputs, warehouse, days, snapshot_day),
-        "traffic facts": partial(load_traffic_facts, inputs, warehouse),
+        "traffic facts": partial(load_traffic_facts, inputs, warehouse, days),
     }
     run_together(inputs.spark, sides)
-    stored, is_due = stored_tables(inputs, warehouse, "user_source", "user_info"), days.covers() | F.isnull("dt")
+    stored = stored_tables(inputs, warehouse, "user_source", "user_info")
+    other_days = {None, *_revised_before(warehouse, days)}
+    is_due = days.covers() | is_one_of("dt", other_days)
     candidates = facts.sign_ups(Snapshot(stored.unmerged())).where(is_due).select(F.col("user_id").alias("id"))
     users = facts.sign_ups(Snapshot(stored.read(among=candidates))).where(is_due)
     registrations = facts.registrations(users, landed_log.first_lines(warehouse).read(among=users.select("user_id")))
     if days.first:
-        warehouse.rewrite("fact_registration", registrations, complete=[None])
+        warehouse.rewrite("fact_registration", registrations, complete=other_days)
     else:
         # A first load reaches back over years of sign-up days with few users each.
         warehouse.replace_partitions("fact_registration", registrations, range_key="user_id")
@@ -115,8 +150,17 @@ def _logins_to_date(warehouse: Warehouse, days: Days) -> DataFrame:
 
 
 def load_summaries(warehouse: Warehouse, days: Days) -> None:
-    """Write the one-day summaries from the stored facts, then the trailing summary from the stored daily one."""
-    fact, dimension = partial(warehouse.read, days=days), partial(warehouse.snapshot, day=days.last)
+    """Write the one-day summaries from the stored facts, then the trailing summary from the stored daily one.
+
+    Earlier days whose facts this day's load has revised are summed again, and so are the run days since.
+    """
+    revised, (run_days, reopened) = _revised_before(warehouse, days), _reopened(warehouse, days)
+    dimension = partial(warehouse.snapshot, day=days.last)
+
+    def fact(name: str) -> DataFrame:
+        rows = warehouse.read(name, days)
+        return stack(rows, warehouse.partitions(name, revised)) if revised else rows
+
     lines, views, skus = fact("fact_order_line"), fact("fact_page_view"), dimension("dim_sku")
     warehouse.replace_days(
         {
@@ -129,16 +173,18 @@ def load_summaries(warehouse: Warehouse, days: Days) -> None:
             "sum_sku_favor_1d": summaries.sku_favors(fact("fact_favor"), skus),
             "sum_session_view_1d": summaries.session_views(views),
             "sum_visitor_page_view_1d": summaries.visitor_page_views(views),
-            "sum_user_login_td": _logins_to_date(warehouse, days),
-        }
+            "sum_user_login_td": _logins_to_date(warehouse, run_days),
+        },
+        complete=revised,
     )
-    daily = warehouse.read("sum_user_sku_order_1d", days.run_days().with_history(max(summaries.TRAILING_SPANS)))
-    trailing = summaries.user_sku_orders_trailing(daily, skus, days.run_days())
-    warehouse.replace_partitions("sum_user_sku_order_nd", trailing)
+    daily = warehouse.read("sum_user_sku_order_1d", run_days.run_days().with_history(max(summaries.TRAILING_SPANS)))
+    trailing = summaries.user_sku_orders_trailing(daily, skus, run_days.run_days())
+    warehouse.rewrite("sum_user_sku_order_nd", trailing, complete=reopened)
 
 
 def load_reports(warehouse: Warehouse, days: Days) -> None:
     """Write the thirteen reports. If some fail the others are still written, and the failures are raised by name."""
+    days, reopened = _reopened(warehouse, days)
     days = days.run_days()
     read = partial(warehouse.read, days=days)
     recent = partial(warehouse.read, days=days.with_history(max(REPORT_SPANS)))
@@ -163,14 +209,15 @@ def load_reports(warehouse: Warehouse, days: Days) -> None:
             "report_most_favored": lambda: reports.most_favored(read("sum_sku_favor_1d")),
             "report_order_to_pay": lambda: reports.order_to_pay(read("fact_trade_flow").where("dt = payment_date")),
             "report_coupon_usage": lambda: reports.coupon_usage(read("sum_user_coupon_use_1d")),
-        }
+        },
+        complete=reopened,
     )
 
 
 def load_summary_sources(inputs: Inputs, warehouse: Warehouse, days: Days) -> None:
     """Write the dimensions and the facts that summaries read, side by side; none of them reads another."""
-    steps = {step.__name__: partial(step, inputs, warehouse, days) for step in (load_dimensions, load_trade_facts)}
-    run_together(inputs.spark, steps | {"load_traffic_facts": partial(load_traffic_facts, inputs, warehouse)})
+    steps = (load_dimensions, load_trade_facts, load_traffic_facts)
+    run_together(inputs.spark, {step.__name__: partial(step, inputs, warehouse, days) for step in steps})
 
 
 def backfill(inputs: Inputs, warehouse: Warehouse, days: Days) -> None:

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartload.days import Days
-from cartload.functions.clock import day_of
+from cartload.functions.clock import day_of, start_millis
 from cartload.operators.joins import enrich, stack
 from cartload.sources.arrivals import new_rows
 from cartload.sources.feed import ChangeFeed, Snapshot, last_changes
 from cartload.sources.inputs import Inputs
 from cartload.sources.storage import materialize
 from cartload.sources.stream_table import StreamTable
-from cartload.sources.warehouse import Warehouse
+from cartload.sources.warehouse import Warehouse, distinct_days
 
 _PERSONAL_CELLS = {"order_info": ("consignee",), "user_info": ("login_name", "name", "phone_num", "email")}
 
@@ -44,24 +46,62 @@ def stored_tables(inputs: Inputs, warehouse: Warehouse, name: str, *tables: str)
     return stored
 
 
-def trade_rows(inputs: Inputs, warehouse: Warehouse, days: Days) -> Snapshot:
-    """The present rows behind the trade facts of `days`, the undated facts and the waiting carts.
+def stored_trade(inputs: Inputs, warehouse: Warehouse) -> StreamTable:
+    return stored_tables(inputs, warehouse, "trade_source", *_FACT_TIMES, *_PROMOTIONS)
 
-    Any stored version can make a row a candidate. Only candidates, and the rest of their orders, are ranked.
-    """
-    stored = stored_tables(inputs, warehouse, "trade_source", *_FACT_TIMES, *_PROMOTIONS)
-    if stored.batch_count() == 1:
-        return Snapshot(stored.read())
-    versions = stored.unmerged().select(
+
+def _placed(versions: DataFrame) -> DataFrame:
+    """The day, order and order line to which each version of a trade row belongs."""
+    return versions.select(
         "source_table",
         "id",
+        "ts_ms",
         day_of(F.coalesce(*(f"{table}.{cell}" for table, cell in _FACT_TIMES.items()))).alias("dt"),
         F.expr("cart_info.is_ordered = '0' AS is_waiting"),
         F.expr(_ORDER_ID).alias("order_id"),
         F.coalesce(*(f"{table}.order_detail_id" for table in _PROMOTIONS)).alias("line_id"),
     )
+
+
+def _sets(table: str, cell: str) -> str:
+    return f"(source_table = '{table}' AND op <> 'd' AND NOT before_row['{cell}'] <=> after_row['{cell}'])"
+
+
+def overdue_days(landed: DataFrame, stored: StreamTable, first_day: date) -> set[date]:
+    """The days before `first_day` whose facts were written without some of the changes that have now landed.
+
+    A change is overdue if it was captured before that day, or moves its row into or out of an earlier day. The days of
+    the rest of its order count too. Ordinary updates and deletes of old rows reopen nothing.
+    """
+    is_late, is_earlier = F.col("ts_ms") < start_millis(first_day), F.col("dt") < first_day
+    is_redated = F.expr(" OR ".join(_sets(table, cell) for table, cell in _FACT_TIMES.items()))
+
+    def before_and_after(is_wanted: Column | str) -> ChangeFeed:
+        # Read as a delete, a change gives the row as it was before.
+        return ChangeFeed.of_shop(landed.where(is_wanted).withColumn("op", F.explode(F.array("op", F.lit("d")))))
+
+    changes = _placed(before_and_after(is_late | is_redated).typed_together(*_FACT_TIMES, *_PROMOTIONS))
+    users = before_and_after(_sets("user_info", "create_time")).typed("user_info")
+    sign_ups = users.select(day_of("create_time").alias("dt"))
+    overdue = materialize(stack(changes.where(is_late | is_earlier), sign_ups.where(is_earlier)))
+    if overdue.isEmpty():
+        return set()
+    versions, promoted = _placed(stored.unmerged()), overdue.selectExpr("line_id AS id").distinct()
+    own = stack(overdue, enrich(versions.where("source_table = 'order_detail'"), promoted, "id", "semi"))
+    of_orders = enrich(versions, own.select("order_id").distinct(), "order_id", "semi")
+    return distinct_days(stack(own, of_orders).where(is_earlier), "dt")
+
+
+def trade_rows(stored: StreamTable, is_due: Column) -> Snapshot:
+    """The present rows behind the trade facts whose `dt` is due, the undated facts and the waiting carts.
+
+    Any stored version can make a row a candidate. Only candidates, and the rest of their orders, are ranked.
+    """
+    if stored.batch_count() == 1:
+        return Snapshot(stored.read())
+    versions = _placed(stored.unmerged())
     is_created = F.col("source_table").isin([table for table, cell in _FACT_TIMES.items() if cell == "create_time"])
-    candidates = versions.where(days.covers() | (F.isnull("dt") & is_created) | F.col("is_waiting"))
+    candidates = versions.where(is_due | (F.isnull("dt") & is_created) | F.col("is_waiting"))
     of_orders = materialize(enrich(versions, candidates.select("order_id").distinct(), "order_id", "semi"))
     lines = of_orders.where("source_table = 'order_detail'").select(F.col("id").alias("line_id"))
     wanted = stack(candidates, of_orders, enrich(versions, lines, "line_id", "semi"))

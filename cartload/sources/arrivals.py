@@ -25,6 +25,15 @@ _EARLIEST, _LATEST = -(2**63), 2**63 - 1
 _FEEDS = {"shop_changes": ChangeFeed.of_shop, "freight_changes": ChangeFeed.of_freight}
 
 
+def _record(job: str) -> str:
+    return f"state/taken_by_{job}"
+
+
+def has_taken(warehouse: Warehouse, job: str) -> bool:
+    """Whether `job` has ever run to its end."""
+    return warehouse.has(_record(job))
+
+
 def _files(inputs: Inputs, table: str, warehouse: Warehouse, record: str) -> DataFrame:
     """The table's files. One that was taken has the time `until_ms` before which it was, and its `newest_ms`."""
     listing = inputs.spark.read.format("binaryFile").option("recursiveFileLookup", True)
@@ -38,7 +47,7 @@ def _files(inputs: Inputs, table: str, warehouse: Warehouse, record: str) -> Dat
 @contextmanager
 def new_rows(inputs: Inputs, table: str, warehouse: Warehouse, job: str) -> Iterator[DataFrame]:
     """All rows of the files that `job` has not taken yet."""
-    record = f"state/taken_by_{job}"
+    record = _record(job)
     files = _files(inputs, table, warehouse, record).where("until_ms IS NULL").fillna(_LATEST).toArrow()
     yield inputs.read_files(table, files["path"].to_pylist())
     warehouse.append(record, inputs.spark.createDataFrame(files))
@@ -50,7 +59,7 @@ def new_changes(inputs: Inputs, table: str, warehouse: Warehouse, job: str, days
 
     A file that holds neither kind is not opened.
     """
-    record = f"state/taken_by_{job}"
+    record = _record(job)
     start_ms = start_millis(days.first) if days.first else _EARLIEST
     since = F.least(F.coalesce("until_ms", F.lit(_EARLIEST)), F.lit(start_ms))
     listed = _files(inputs, table, warehouse, record).withColumn("since_ms", since)

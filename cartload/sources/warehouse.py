@@ -143,8 +143,8 @@ class Warehouse:
         changed = distinct_days(balances.where("_sign <> 0"), by)
         if not changed:
             return
-        for day in changed if self.run_day and by == "dt" else ():
-            storage.make_folder(self.spark, self._folder(f"state/revised_on_{self.run_day}", by, day))
+        if by == "dt":
+            self.note_revised(changed)
         kept = self.partitions(name, changed, by).join(stale.select(*key), list(key), "anti")
         self.rewrite(name, kept.unionByName(rows.where(is_one_of(by, changed))), changed, by)
 
@@ -156,6 +156,11 @@ class Warehouse:
         stale = self.partitions(name, distinct_days(rows, by), by).join(rows.select(*key), list(key), "semi")
         self.swap(name, stale, rows, key, by)
 
+    def note_revised(self, days: DaySet) -> None:
+        """Record that the run day, if there is one, is about to change the rows of `days`."""
+        for day in days if self.run_day else ():
+            storage.make_folder(self.spark, self._folder(f"state/revised_on_{self.run_day}", "dt", day))
+
     def revised_days(self) -> set[date | None]:
         """The days in which merges of this run day have changed rows, including those of attempts that stopped."""
         notes = storage.matches_descending(self.spark, f"{self.path(f'state/revised_on_{self.run_day}')}/dt=*")

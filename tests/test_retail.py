@@ -211,3 +211,38 @@ def test_a_landed_day_corrects_the_day_of_a_late_line_and_no_other(world):
     assert world.warehouse.read("sum_visitor_page_view_1d", Days.only(march(1))).count() == 2
     assert rows_of(landed_log.login_spans(world.warehouse).read()) == [("u", march(1), march(2))]
     assert rows_of(world.warehouse.read("invalid_log_line"), "log_line") == [("{",)]
+
+
+def test_late_changes_and_lines_leave_every_layer_as_one_full_run_does(world, tmp_path):
+    world.add("sku_info", {"sku_id": "s"})
+    world.add("app_log", view(at("03-01"), uid="early"))
+    world.add(
+        "shop_changes",
+        *order(1, "early", "03-01", sku_id="s"),
+        *order(2, "moved", "03-02", sku_id="s"),
+        *order(3, "promoted", "03-03", sku_id="s"),
+        change("favor_info", 1, at("03-04"), sku_id="s", create_time=at("03-04")),
+    )
+    loads.backfill(world.inputs, world.warehouse, Days(march(1), march(8)))
+    first_day_files = set(Path(world.warehouse.root).glob("*/dt=2025-03-01/*.parquet"))
+    world.add("app_log", view(at("03-07"), uid="late"))
+    world.add(
+        "shop_changes",
+        change("order_detail", 2, at("03-09"), before={"create_time": at("03-02")}, create_time=at("03-09")),
+        change("order_detail_coupon", 1, at("03-03"), order_detail_id=3, coupon_id="c"),
+        change("favor_info", 1, at("03-04 13:00"), op="d", sku_id="s", create_time=at("03-04")),
+        *order(4, "late", "03-05", sku_id="s"),
+        change("user_info", "late", at("03-06"), create_time=at("03-06")),
+        change("cart_info", 1, at("03-09 00:00"), sku_id="s", create_time=at("03-08 23:59:59")),
+        change("order_info", 1, at("03-09"), before={"order_status": "1001"}, user_id="early", order_status="1002"),
+    )
+    loads.backfill(world.inputs, world.warehouse, Days.only(march(9)))
+    at_once = Warehouse(world.spark, str(tmp_path / "at_once"))
+    loads.backfill(world.inputs, at_once, Days(march(1), march(9)))
+
+    assert first_day_files == set(Path(world.warehouse.root).glob("*/dt=2025-03-01/*.parquet"))
+    assert rows_of(world.warehouse.read("fact_order_line"), "id", "day(dt)", "coupon_id") == [
+        ("1", 1, None), ("2", 9, None), ("3", 3, "c"), ("4", 5, None)
+    ]
+    for table in at_once.tables():
+        assert rows_of(world.warehouse.read(table)) == rows_of(at_once.read(table)), table
