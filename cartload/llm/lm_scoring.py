@@ -115,7 +115,10 @@ def _values(texts: DataFrame, model: CorpusModel) -> DataFrame:
 
 def _log_probabilities(texts: Texts, values: pa.Table, order: int) -> np.ndarray:
     """The sum of each text's gram values."""
-    index, of_grams, totals = pd.Index(values["gram"].to_numpy()), values["value"].to_numpy(), []
+    listed = pd.Index(values["gram"].to_numpy())
+    # A chunk that was read in several batches has asked for a gram once in each that holds it.
+    is_first = ~listed.duplicated()
+    index, of_grams, totals = listed[is_first], values["value"].to_numpy()[is_first], []
     for _, part in texts.slices(_SLICE_BYTES):
         grams, offsets = grams_of(part.lowered(), order)
         totals.append(arrays.sums(of_grams[index.get_indexer(grams.to_numpy())], offsets))

@@ -64,6 +64,21 @@ def test_scores_equal_the_plain_definitions(spark, order):
         assert row["base_score"] == pytest.approx(baseline)
 
 
+def test_a_chunk_that_spans_arrow_batches_is_scored_like_any_other(spark):
+    texts = ["ab ab", "Ab c", "x", None]
+    rows_per_batch = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    docs = list(enumerate(texts * (rows_per_batch // len(texts) + 2)))
+    plain, counts = PlainPpm(texts[:2], 4), Counter({"ab": 3, "c": 1, END: 2})
+
+    scored = score_texts(frame(spark, docs).coalesce(1), train_model(frame(spark, docs[:2]), 4))
+    for row in in_order(scored, len(docs)):
+        steps, seen = plain.steps(row["text"]), [counts[token] for token in (*words_of(lowered(row["text"])), END)]
+        assert row["score"] == pytest.approx(sum(math.log10(plain.probability(*step)) for step in steps))
+        assert (row["n_tokens"], row["n_known"]) == (len(seen), sum(map(bool, seen)))
+        baseline = sum(math.log10((count + 1) / (counts.total() + len(counts) + 1)) for count in seen)
+        assert row["base_score"] == pytest.approx(baseline)
+
+
 def test_a_model_of_nothing_is_uniform(spark):
     model = train_model(frame(spark, []))
     (row,) = score_texts(frame(spark, [(1, "ab")]), model).collect()
