@@ -38,9 +38,7 @@ def stored_tables(inputs: Inputs, warehouse: Warehouse, name: str, *tables: str)
     if inputs.shop_copy:
         return inputs.copied_shop()
     with new_rows(inputs, "shop_changes", warehouse, name) as rows:
-        changes = ChangeFeed.of_shop(rows).typed_together(*tables)
-        for table in _PERSONAL_CELLS.keys() & tables:
-            changes = changes.withColumn(table, F.col(table).dropFields(*_PERSONAL_CELLS[table]))
+        changes = ChangeFeed.of_shop(rows).typed_together(*tables, without=_PERSONAL_CELLS)
         stored = warehouse.state(name, changes.schema, last_changes, partition_by=["source_table"])
         stored.add(changes)
     return stored

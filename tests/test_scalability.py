@@ -111,6 +111,20 @@ def test_versions_of_a_row_are_reduced_before_the_shuffle(spark, small_data_dir)
     assert "consignee" not in plan
 
 
+def test_typing_a_whole_feed_generates_no_method_too_large_to_compile(spark, small_data_dir, capsys):
+    feed = Inputs(spark, small_data_dir).shop()
+    feed.typed_together(*feed.tables).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
+def test_cells_that_are_left_out_are_never_typed(spark, small_data_dir):
+    feed, tables = Inputs(spark, small_data_dir).shop(), ("order_info", "cart_info")
+    narrow = feed.typed_together(*tables, without={"order_info": ["consignee", "user_id"]})
+    assert "consignee" not in plan_of(narrow)
+    orders = F.col("order_info").dropFields("consignee", "user_id")
+    assert_same_rows(narrow, feed.typed_together(*tables).withColumn("order_info", orders))
+
+
 def test_a_days_changes_are_selected_in_the_scan(spark, small_data_dir):
     day = Inputs(spark, small_data_dir).freight().captured_in(Days.only(date(2025, 3, 5)))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts_ms.*LessThan\(ts_ms", plan_of(day.versions("user_info")))
